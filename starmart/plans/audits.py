@@ -1,0 +1,100 @@
+"""Accounting for the rows that a build drops, and for the differences between the two stars."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starmart.models import GeneratedStar, NaturalStar
+from starmart.models.calendar import order_date_range
+from starmart.operators import lookup, one_row_per_key, union_all, union_tables
+from starmart.plans.stages import side_by_side
+from starmart.sources import Store, Tables
+
+LOADED = "loaded"
+QUARANTINES = {"raw_orderdetails": "dropped_order_lines", "raw_payments": "dropped_payments"}
+
+
+def line_outcomes(raw: Tables) -> DataFrame:
+    """Every order line, once, with the first reason why the generated-key star drops it.
+
+    The ``outcome`` is 'no_order', 'no_product', 'no_customer', 'no_date' or else 'loaded'. Parents
+    are reduced to one row per key first, so that repeated parents multiply nothing.
+    """
+    orders = _flag_known(raw["raw_orders"], raw["raw_customers"], "customer_number", "has_customer")
+    loadable = F.col("has_customer") & F.col("order_date").isNotNull()
+    headers = one_row_per_key(
+        orders,
+        "order_number",
+        F.bool_or("has_customer").alias("has_customer"),
+        F.bool_or(loadable).alias("is_loadable"),
+    )
+    lines = raw["raw_orderdetails"]
+    flagged = _flag_known(lines, raw["raw_products"], "product_code", "has_product")
+    outcome = (
+        F.when(F.col("has_customer").isNull(), "no_order")
+        .when(~F.col("has_product"), "no_product")
+        .when(~F.col("has_customer"), "no_customer")
+        .when(~F.col("is_loadable"), "no_date")
+        .otherwise(LOADED)
+    )
+    judged = lookup(flagged, headers, "order_number", ["has_customer", "is_loadable"])
+    return judged.select(*lines.columns, outcome.alias("outcome"))
+
+
+def payment_outcomes(raw: Tables) -> DataFrame:
+    """Every payment, once, with the ``outcome`` 'no_customer', 'no_date' or 'loaded'."""
+    first, last = order_date_range(raw["raw_orders"]).first()
+    payments = raw["raw_payments"]
+    flagged = _flag_known(payments, raw["raw_customers"], "customer_number", "has_customer")
+    outcome = (
+        F.when(~F.col("has_customer"), "no_customer")
+        .when(F.col("payment_date").between(first, last), LOADED)
+        .otherwise("no_date")
+    )
+    return flagged.select(*payments.columns, outcome.alias("outcome"))
+
+
+def quarantine_dropped_rows(raw: Tables, target: Store) -> DataFrame:
+    """Replace the two quarantine tables, and return the ``row_count`` of each table and outcome."""
+    outcomes = {"raw_orderdetails": line_outcomes, "raw_payments": payment_outcomes}
+
+    def quarantine(table: str) -> None:
+        dropped = outcomes[table](raw).where(F.col("outcome") != LOADED)
+        target.materialize_table(QUARANTINES[table], dropped)
+
+    side_by_side(target.spark, quarantine, QUARANTINES)
+    counts = {table: _outcome_counts(raw[table], target[QUARANTINES[table]]) for table in outcomes}
+    return union_tables(counts, source_column="source_table", where="row_count > 0")
+
+
+def reconcile_stars(raw: Tables) -> DataFrame:
+    """Rows and revenue of both stars' sales facts for each month of the source's order date."""
+    measures = F.trunc("order_date", "month").alias("order_month"), "total_line_amount"
+    stars = {"natural": NaturalStar(raw), "generated": GeneratedStar(raw)}
+    sales = union_tables(
+        {flavour: star.dated_sales().select(*measures) for flavour, star in stars.items()},
+        source_column="flavour",
+    )
+    natural = F.col("flavour") == "natural"
+    return sales.groupBy("order_month").agg(
+        F.count_if(natural).alias("natural_rows"),
+        F.count_if(~natural).alias("generated_rows"),
+        (F.count_if(natural) - F.count_if(~natural)).alias("row_difference"),
+        F.sum(F.when(natural, F.col("total_line_amount"))).alias("natural_revenue"),
+        F.sum(F.when(~natural, F.col("total_line_amount"))).alias("generated_revenue"),
+    )
+
+
+def _flag_known(df: DataFrame, parents: DataFrame, key: str, flag: str) -> DataFrame:
+    found = lookup(df, one_row_per_key(parents, key), key, {flag: True})
+    return found.withColumn(flag, F.col(flag).isNotNull())
+
+
+def _outcome_counts(source: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Count outcomes without joining again: whatever is not in quarantine was loaded."""
+    loaded = F.count("*") - dropped.agg(F.count("*")).scalar()
+    return union_all(
+        [
+            dropped.groupBy("outcome").agg(F.count("*").alias("row_count")),
+            source.agg(F.lit(LOADED).alias("outcome"), loaded.alias("row_count")),
+        ]
+    )
