@@ -39,7 +39,7 @@ def predict_late_shipments(raw: Tables, split_date: date) -> Prediction:
     late_share = late_count / order_count if order_count else 0.5
 
     recent = orders.where(F.col("order_date") >= split_date)
-    if 0 < late_share < 1:
+    if order_count and 0 < late_share < 1:
         risks = _country_risks(cells, late_share)
         log_odds = fit_linear_predictor(
             lookup(cells, risks, "country", "country_risk"),

@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.analytics.base import orders_with_totals
@@ -27,22 +27,21 @@ def buying_habits(raw: Tables) -> DataFrame:
 
 
 def segment_customers(raw: Tables, segments: int = 5, seed: int = 0) -> DataFrame:
-    """``buying_habits`` with a k-means ``segment``, numbered from 1 for the highest spenders."""
+    """``buying_habits`` with a k-means ``segment``, numbered from 1 for the highest spenders.
+
+    Habits are compared as z-scores on a log scale, so that a few huge customers do not decide all.
+    """
     habits = pin(buying_habits(raw), "buying-habits")
-    if habits.isEmpty():
+    logs = [F.log1p(F.greatest(name, F.lit(0))) for name in _HABITS]
+    moments = habits.agg(*(F.struct(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
+    if not any(spread for _, spread in moments):
         return habits.withColumn("segment", F.lit(1))
-    points = habits.withColumn("features", _standardised(habits))
+
+    scores = [(log - mean) / (spread or 1.0) for log, (mean, spread) in zip(logs, moments)]
+    points = habits.withColumn("features", array_to_vector(F.array(*scores)))
     model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01).fit(points)
 
     spend = [centre[_HABITS.index("revenue")] for centre in model.clusterCenters()]
     by_spend = sorted(range(len(spend)), key=spend.__getitem__, reverse=True)
     segment = F.array_position(F.lit(by_spend), F.col("prediction")).cast("int")
     return model.transform(points).select(*habits.columns, segment.alias("segment"))
-
-
-def _standardised(habits: DataFrame) -> Column:
-    """The habits on a log scale, so that a few huge customers do not decide all, as z-scores."""
-    logs = [F.log1p(F.greatest(name, F.lit(0))) for name in _HABITS]
-    moments = habits.agg(*(F.struct(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
-    scores = [(log - mean) / (spread or 1.0) for log, (mean, spread) in zip(logs, moments)]
-    return array_to_vector(F.array(*scores))

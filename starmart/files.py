@@ -11,9 +11,13 @@ class Location:
 
     def __init__(self, spark: SparkSession, uri: str):
         self.uri = uri
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(uri)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(uri)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def absolute(self) -> str:
+        """The full URI, which means the same to the catalog as it does here."""
+        return self._file_system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         return self._file_system.exists(self._path)

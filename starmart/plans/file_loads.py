@@ -16,12 +16,12 @@ def bad_lines(lines: DataFrame, columns: str) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select(*lines.columns, "reason")
 
 
-def load_files(lines: DataFrame, columns: str, target: Schema, table: str) -> None:
-    """Add the rows of every wholly good file to ``table``, and report the other files.
+def load_files(lines: DataFrame, columns: str, target: Schema, table: str) -> DataFrame:
+    """Add the rows of every wholly good file to ``table``, and return a row per aborted file.
 
     ``lines`` holds ``file_name``, ``line_number`` and ``line_text``, so a huge file is parsed by
-    many tasks. ``<table>_aborted`` is replaced by one row per file with a bad line. Each run adds
-    one partition and skips the lines already stored, so a rerun loads no line twice.
+    many tasks. The report is also stored, as ``<table>_aborted``. Each run adds one partition and
+    skips the lines already stored, so a rerun loads no line twice.
     """
     first_fault = F.min(F.struct("line_number", "reason"))
     aborted = (
@@ -34,11 +34,12 @@ def load_files(lines: DataFrame, columns: str, target: Schema, table: str) -> No
         )
     )
     target.materialize_table(f"{table}_aborted", aborted)
+    report = target[f"{table}_aborted"]
 
     definition = f"file_name string, line_number bigint, {columns}, {_LOAD_NUMBER} int"
     target.create_table(table, definition, partition_by=_LOAD_NUMBER)
     earlier_loads = target.partitions(table)
-    wanted = lines.join(target[f"{table}_aborted"], "file_name", "left_anti")
+    wanted = lines.join(report, "file_name", "left_anti")
     if earlier_loads:
         wanted = wanted.join(target[table], _LINE_KEY, "left_anti")
 
@@ -46,6 +47,7 @@ def load_files(lines: DataFrame, columns: str, target: Schema, table: str) -> No
     rows = parse_lines(wanted, StructType.fromDDL(columns))
     rows = rows.withColumn(_LOAD_NUMBER, F.lit(load_number)).to(target[table].schema)
     target.overwrite_partitions(table, rows, _LOAD_NUMBER, [load_number])
+    return report
 
 
 def loaded_rows(target: Schema, table: str) -> DataFrame:

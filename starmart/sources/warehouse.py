@@ -28,6 +28,7 @@ class Schema:
     def __init__(self, spark: SparkSession, name: str, location: str | None = None):
         self.spark = spark
         self.name = name
+        location = location and Location(spark, location).absolute()
         placement = f"LOCATION {_sql_text(location)}" if location else ""
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(name)} {placement}")
         self.location = location or spark.catalog.getDatabase(quoted(name)).locationUri

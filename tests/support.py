@@ -1,12 +1,17 @@
-"""Comparing DataFrames with expected rows and with SQL."""
+"""Building small tables, and comparing DataFrames with expected rows and with SQL."""
 
 import math
 import os
 from collections.abc import Iterable
+from datetime import date
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from starmart.sources.schemas import SCHEMAS
 
@@ -16,9 +21,33 @@ def data_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def jan(day: int) -> date:
+    """A day of January 2024, which began on a Monday."""
+    return date(2024, 1, day)
+
+
+def frame(columns: str, *rows: object) -> DataFrame:
+    """A DataFrame from column DDL, or a declared table's name, and tuples or single values."""
+    schema = StructType.fromDDL(SCHEMAS.get(columns, columns))
+    return SparkSession.active().createDataFrame(_arrow_table(schema, rows), schema)
+
+
+def write_rows(path: Path, table: str, rows: Iterable[tuple]) -> None:
+    """Write rows of a declared table as one Parquet file."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(_arrow_table(StructType.fromDDL(SCHEMAS[table]), rows), path)
+
+
+def final_plan(df: DataFrame) -> str:
+    """Run a query and return the physical plan that adaptive execution ended with."""
+    execution = df._jdf.queryExecution()
+    execution.toRdd().count()
+    return execution.executedPlan().toString().partition("\n+- == Initial Plan ==")[0]
+
+
 def rows_of(rows: DataFrame | Iterable[tuple]) -> list[tuple]:
     """Rows as plain tuples, in an order that does not depend on the last digits of a float."""
-    tuples = map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows)
+    tuples = map(_plain, rows.collect() if isinstance(rows, DataFrame) else rows)
     return sorted(tuples, key=_sort_key)
 
 
@@ -47,6 +76,16 @@ def assert_matches_sql(df: DataFrame, sql: str, folder: str) -> None:
     assert_rows(df, answer.fetchall())
 
 
+def _arrow_table(schema: StructType, rows: Iterable[object]) -> pa.Table:
+    tuples = [row if isinstance(row, tuple) else (row,) for row in rows]
+    records = [dict(zip(schema.names, row, strict=True)) for row in tuples]
+    return pa.Table.from_pylist(records, to_arrow_schema(schema))
+
+
+def _plain(row: tuple) -> tuple:
+    return tuple(_plain(value) if isinstance(value, tuple) else value for value in row)
+
+
 def _same(a: object, b: object) -> bool:
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-7)
