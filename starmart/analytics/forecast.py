@@ -53,8 +53,8 @@ def forecast_daily_lines(raw: Tables, first_day: date, last_day: date) -> Predic
         (F.col("past_lines") * per_past_line).alias("forecast_lines"),
         (F.col("past_lines") / history_days).alias("mean_lines"),
     )
-    misses = (F.abs(F.col("actual_lines") - F.col(name)) for name in ("forecast_lines", "mean_lines"))
-    errors = rows.agg(*map(F.sum, misses)).first()
+    guesses = F.col("forecast_lines"), F.col("mean_lines")
+    errors = rows.agg(*(F.sum(F.abs(F.col("actual_lines") - guess)) for guess in guesses)).first()
     return Prediction(rows.drop("mean_lines"), "summed absolute error", *errors)
 
 

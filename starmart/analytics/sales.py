@@ -102,11 +102,11 @@ def monthly_units_by_line(raw: Tables) -> DataFrame:
 
 def active_customers(raw: Tables) -> DataFrame:
     """Lines and an estimate of the distinct customers per order month and product line."""
-    sketch = F.hll_sketch_agg("customer_number", _SKETCH_BITS)
+    customers = F.hll_sketch_estimate(F.hll_sketch_agg("customer_number", _SKETCH_BITS))
     return (
         product_line_sales(raw)
         .groupBy(_order_month(), "product_line")
-        .agg(F.count("*").alias("line_count"), F.hll_sketch_estimate(sketch).alias("approx_customers"))
+        .agg(F.count("*").alias("line_count"), customers.alias("approx_customers"))
     )
 
 

@@ -19,13 +19,14 @@ def reporting_bridge(employees: DataFrame) -> DataFrame:
         take={"manager_number": "employee_number"},
         required=True,
     )
-    themselves = people.withColumns({"manager_number": F.col("employee_number"), "distance": F.lit(0)})
+    themselves = people.selectExpr("*", "employee_number AS manager_number", "0 AS distance")
     return themselves.unionByName(ancestors(links, "employee_number", "manager_number"))
 
 
 def team_sales(raw: Tables) -> DataFrame:
     """Each employee's own revenue, and the size and revenue of everyone at or below them."""
-    customers = orders_with_totals(raw).groupBy("customer_number").agg(F.sum("total").alias("total"))
+    orders = orders_with_totals(raw)
+    customers = orders.groupBy("customer_number").agg(F.sum("total").alias("total"))
     rep = whole_number("sales_rep_employee_number").alias("employee_number")
     served = require_keys(raw["raw_customers"].select(rep, "customer_number"), "employee_number")
     own = (

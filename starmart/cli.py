@@ -19,9 +19,11 @@ from starmart.sources import (
     DatabaseExtract,
     Extract,
     KeyedTable,
+    Store,
     Tables,
     Warehouse,
     load_headed_csv,
+    read_lines,
 )
 from starmart.sources.schemas import SOURCE_SCHEMAS, SOURCE_TABLES
 
@@ -39,20 +41,21 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild a star in full."""
-    source, target = _source(spark, args), _warehouse(spark, args)
+    source = _source(spark, args)
     retry = RETRY_TWICE if args.flavour == "etl" else RETRY_ONCE
     retry = replace(retry, delay_seconds=args.retry_delay)
     if args.flavour == "etl":
-        plans.build_star_etl(source, target.generated_star, retry=retry)
+        plans.build_star_etl(source, _store(spark, args, "generated_star"), retry=retry)
     elif args.flavour == "bulk":
-        plans.build_star_bulk(source, args.staging or f"{args.warehouse}/staging", target, retry)
+        staging = args.staging or f"{args.warehouse}/staging"
+        plans.build_star_bulk(source, staging, _warehouse(spark, args), retry)
     else:
-        plans.build_star_elt(source, target, retry)
+        plans.build_star_elt(source, _warehouse(spark, args), retry)
 
 
 def _land(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy source tables unchanged into the landing schema."""
-    plans.land_tables(_source(spark, args), _warehouse(spark, args).landing, args.tables)
+    plans.land_tables(_source(spark, args), _store(spark, args, "landing"), args.tables)
 
 
 def _refresh_sales(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -68,9 +71,9 @@ def _merge_orders(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _load_payments(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Load the waiting payment files; the status is 1 if any was aborted."""
+    """Load the delimited payment files at --source; the status is 1 if any was aborted."""
     landing = _warehouse(spark, args).landing
-    lines = _source(spark, args)["payment_file_lines"]
+    lines = read_lines(spark, args.source)
     aborted = plans.load_files(lines, SOURCE_SCHEMAS["raw_payments"], landing, "file_payments")
     aborted.show(truncate=False)
     return int(not aborted.isEmpty())
@@ -128,22 +131,37 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _source(spark: SparkSession, args: argparse.Namespace) -> Tables:
-    if not args.source.startswith("jdbc:"):
-        return Extract(spark, args.source)
-    properties = tomllib.loads(args.jdbc_properties.read_text()) if args.jdbc_properties else {}
-    return DatabaseExtract(Database(spark, args.source, properties, args.connections))
+    if args.source.startswith("jdbc:"):
+        return DatabaseExtract(_database(spark, args, "source"))
+    return Extract(spark, args.source)
+
+
+def _store(spark: SparkSession, args: argparse.Namespace, layer: str) -> Store:
+    if args.warehouse.startswith("jdbc:"):
+        return _database(spark, args, "warehouse")
+    return getattr(_warehouse(spark, args), layer)
+
+
+def _database(spark: SparkSession, args: argparse.Namespace, role: str) -> Database:
+    sections = tomllib.loads(args.jdbc_properties.read_text()) if args.jdbc_properties else {}
+    properties = {key: str(value) for key, value in sections.get(role, {}).items()}
+    return Database(spark, getattr(args, role), properties, args.connections)
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+    if args.warehouse.startswith("jdbc:"):
+        raise SystemExit("Only 'build etl' and 'land' can write to a database.")
     return Warehouse(spark, args.warehouse, args.name)
 
 
 def _parser() -> argparse.ArgumentParser:
     places = argparse.ArgumentParser(add_help=False)
     places.add_argument("--source", required=True, help="an extract's folder or a JDBC URL")
-    places.add_argument("--warehouse", required=True, help="the folder of the warehouse")
+    places.add_argument("--warehouse", required=True, help="its folder or a JDBC URL")
     places.add_argument("--name", default=Warehouse.name, help="the prefix of its schemas")
-    places.add_argument("--jdbc-properties", type=Path, help="a TOML file with user and password")
+    places.add_argument(
+        "--jdbc-properties", type=Path, help="a TOML file with [source] and [warehouse] credentials"
+    )
     places.add_argument("--connections", type=int, default=Database.connections, help="per table")
 
     parser = argparse.ArgumentParser(prog="starmart", description="Run a warehouse job.")
@@ -175,7 +193,7 @@ def _parser() -> argparse.ArgumentParser:
 
     check = add("check", _check, places)
     check.add_argument("subject", choices=["source", "star"])
-    check.add_argument("--checks", type=Path, help="a TOML suite to run instead of the packaged one")
+    check.add_argument("--checks", type=Path, help="a TOML suite in place of the packaged one")
 
     stream = add("stream", _stream, places)
     stream.add_argument("feed", choices=["sales", "payments", "orders"])

@@ -5,6 +5,8 @@ from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+_SPARK_BOOKKEEPING = ("_SUCCESS", "_temporary", "_spark_metadata", ".spark-staging-*", ".*.crc")
+
 
 class Location:
     """A file or folder, named by a path or by a URI such as ``hdfs://`` or ``s3a://``."""
@@ -26,9 +28,11 @@ class Location:
         """How many entries of this folder match a glob pattern."""
         return len(self._file_system.globStatus(self._path.suffix(f"/{pattern}")) or ())
 
-    def is_file(self) -> bool:
-        """Whether there is a plain file here."""
-        return self._file_system.isFile(self._path)
+    def require_only_output(self, *patterns: str) -> None:
+        """Refuse a place that is about to be overwritten but holds more than Spark wrote there."""
+        allowed = "{" + ",".join((*patterns, *_SPARK_BOOKKEEPING)) + "}"
+        if self.exists() and (self._is_file() or self.count() > self.count(allowed)):
+            raise FileExistsError(f"{self.uri} holds files that are not an earlier output.")
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
@@ -40,6 +44,9 @@ class Location:
         with closing(self._file_system.create(self._path, True)) as stream:
             stream.write(bytearray(text.encode()))
 
+    def _is_file(self) -> bool:
+        return self._file_system.getFileStatus(self._path).isFile()
+
 
 class NewFolder(Location):
     """A uniquely named folder made by this object: the only kind the library ever removes."""

@@ -1,10 +1,9 @@
 """The calendar dimension, which spans the order dates."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starmart.functions import calendar_attributes, date_key
-from starmart.operators import date_spine
+from starmart.operators import EmptySeriesError, date_spine
 
 DATE_RANGE_COLUMNS = ("min(order_date) AS min_date", "max(order_date) AS max_date")
 
@@ -14,10 +13,16 @@ def order_date_range(orders: DataFrame) -> DataFrame:
     return orders.selectExpr(*DATE_RANGE_COLUMNS)
 
 
-def calendar(date_range: DataFrame, include_end: bool, weekday: str) -> DataFrame:
-    """One row per day of the range. A range without days fails at once, before any fact is built."""
-    first, last = date_range.select("min_date", "max_date").first()
-    days = date_spine(date_range.sparkSession, "day", first, last, include_end)
-    keyed = days.select(date_key("date_day").alias("date_key"), F.col("date_day").alias("full_date"))
+def calendar(date_range: DataFrame, weekday: str, include_end: bool, required: bool) -> DataFrame:
+    """One row per day of the range. If a calendar is ``required``, having no day fails at once."""
+    spark = date_range.sparkSession
+    first, last = date_range.first()
+    try:
+        days = date_spine(spark, "day", first, last, include_end).toDF("full_date")
+    except EmptySeriesError:
+        if required:
+            raise
+        days = spark.range(0).selectExpr("date(NULL) AS full_date")
+    keyed = days.select(date_key("full_date").alias("date_key"), "full_date")
     # Even all days up to the year 9999 make one small file.
     return keyed.withColumns(calendar_attributes("full_date", weekday)).coalesce(1)

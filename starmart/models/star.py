@@ -17,6 +17,28 @@ FACTS = ("fact_sales", "fact_payments")
 STAR_TABLES = DIMENSIONS + FACTS
 
 _EMPLOYEE_DETAILS = ("employee_number", "last_name", "first_name", "job_title", "email")
+_CUSTOMER_COLUMNS = (
+    "customer_number",
+    "customer_name",
+    "contact_last_name",
+    "contact_first_name",
+    "phone",
+    "city",
+    "state",
+    "country",
+    "credit_limit",
+    "sales_rep_employee_key",
+)
+_PRODUCT_COLUMNS = (
+    "product_code",
+    "product_name",
+    "product_scale",
+    "product_vendor",
+    "buy_price",
+    "msrp",
+    "product_line",
+    "text_description",
+)
 
 
 class Star(ABC):
@@ -24,10 +46,14 @@ class Star(ABC):
 
     ``star[name]`` is how one table reads another. A job passes the place where it has ``stored``
     the earlier tables; without one, they are computed on demand as part of the same query.
+
+    Orders that span no calendar day are an error, which keeps a broken extract from replacing the
+    facts. If the calendar is not required, they only leave all date keys null.
     """
 
-    def __init__(self, raw: Tables, stored: Tables | None = None):
+    def __init__(self, raw: Tables, stored: Tables | None = None, require_calendar: bool = True):
         self.raw = raw
+        self._require_calendar = require_calendar
         self._stored = stored
         self._unsaved: dict[str, DataFrame] = {}
 
@@ -66,19 +92,7 @@ class Star(ABC):
             on=(whole_number("sales_rep_employee_number"), "employee_number"),
             take={"sales_rep_employee_key": "employee_key"},
         )
-        described = customers.select(
-            "customer_number",
-            "customer_name",
-            "contact_last_name",
-            "contact_first_name",
-            "phone",
-            "city",
-            "state",
-            "country",
-            "credit_limit",
-            "sales_rep_employee_key",
-        )
-        return self.with_key(described, "customer_key")
+        return self.with_key(project(customers, _CUSTOMER_COLUMNS), "customer_key")
 
     def dim_product(self) -> DataFrame:
         """Products with the description of their product line."""
@@ -88,17 +102,7 @@ class Star(ABC):
             on="product_line",
             take="text_description",
         )
-        described = products.select(
-            "product_code",
-            "product_name",
-            "product_scale",
-            "product_vendor",
-            "buy_price",
-            "msrp",
-            "product_line",
-            "text_description",
-        )
-        return self.with_key(described, "product_key")
+        return self.with_key(project(products, _PRODUCT_COLUMNS), "product_key")
 
     def fact_payments(self) -> DataFrame:
         """One row per payment whose customer and date both resolve."""
@@ -127,7 +131,8 @@ class NaturalStar(Star):
 
     def dim_date(self) -> DataFrame:
         """The days from the first order date up to, but without, the last. Sunday is day 1."""
-        return calendar(self["stg_date_range"], include_end=False, weekday="sunday1")
+        date_range = self["stg_date_range"]
+        return calendar(date_range, "sunday1", include_end=False, required=self._require_calendar)
 
     def dim_employee(self) -> DataFrame:
         """Employees with the key and code of their office, both null if the office is unknown."""
@@ -147,15 +152,18 @@ class GeneratedStar(Star):
     def dim_date(self) -> DataFrame:
         """The days from the first order date to the last, both included. Monday is day 0."""
         date_range = order_date_range(self.raw["raw_orders"])
-        return calendar(date_range, include_end=True, weekday="monday0")
+        return calendar(date_range, "monday0", include_end=True, required=self._require_calendar)
 
     def dim_employee(self) -> DataFrame:
         """Employees with the key of their office in place of its code."""
-        employees = lookup(self.raw["raw_employees"], self["dim_office"], "office_code", "office_key")
+        employees = lookup(
+            self.raw["raw_employees"], self["dim_office"], on="office_code", take="office_key"
+        )
         columns = [*_EMPLOYEE_DETAILS, "office_key", "reports_to_employee_number"]
         described = project(employees, columns, {"reports_to_employee_number": "reports_to"})
         return self.with_key(described, "employee_key")
 
     def dated_sales(self) -> DataFrame:
         """The sales with a known order date, product and customer."""
-        return require_keys(super().dated_sales(), ["order_date_key", "product_key", "customer_key"])
+        sales = super().dated_sales()
+        return require_keys(sales, ["order_date_key", "product_key", "customer_key"])

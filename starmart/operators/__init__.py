@@ -18,11 +18,12 @@ from starmart.operators.joins import (
 from starmart.operators.ordering import assign_keys, deduplicate, with_previous
 from starmart.operators.projection import columns_except, project, select_except
 from starmart.operators.reshape import group_by_first, pivot, unpivot
-from starmart.operators.series import date_spine, generate_series
+from starmart.operators.series import EmptySeriesError, date_spine, generate_series
 from starmart.operators.unions import union_all, union_tables
 from starmart.operators.values import column_values, single_value
 
 __all__ = [
+    "EmptySeriesError",
     "Step",
     "ancestors",
     "assign_keys",

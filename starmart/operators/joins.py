@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.columns import Expression, as_column, name_list, named
+from starmart.functions.columns import Expression, as_column, name_list, named, quoted
 from starmart.operators.projection import columns_except
 
 On = str | tuple[Expression, Expression] | list[str | tuple[Expression, Expression]]
@@ -49,9 +49,9 @@ def lookup(
         *(value.alias(f"_taken_{i}") for i, value in enumerate(taken.values())),
     )
     condition = [ours == F.col(f"_key_{i}") for i, (ours, _) in enumerate(keys)]
-    return df.join(matches, condition, "inner" if required else "left").select(
-        *map(named, columns_except(df, taken)),
-        *(F.col(f"_taken_{i}").alias(name) for i, name in enumerate(taken)),
+    return df.join(matches, condition, "inner" if required else "left").selectExpr(
+        *map(quoted, columns_except(df, taken)),
+        *(f"_taken_{i} AS {quoted(name)}" for i, name in enumerate(taken)),
     )
 
 

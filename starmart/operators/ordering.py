@@ -21,6 +21,7 @@ _ORIGIN = "_origin"
 _POSITION = "_position"
 _BEFORE = "_before"
 _ENDS_SLICE = "_ends_slice"
+_PART = "_part"
 
 # monotonically_increasing_id counts the rows of a partition in its low 33 bits.
 _POSITION_MASK = 2**33 - 1
@@ -77,23 +78,24 @@ def with_previous(
     before = F.col(_BEFORE)
     previous = F.when(before["key"].eqNullSafe(group), before["row"])
 
-    slice_count = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = _slice_count(df)
     in_slice = Window.partitionBy(_SLICE).orderBy(*order)
-    linked = (
-        _sliced(df, order)
-        .repartitionById(slice_count, _SLICE)
-        .withColumn(_BEFORE, F.lag(this_row).over(in_slice))
-        .withColumn(_ENDS_SLICE, F.lead(_SLICE).over(in_slice).isNull())
-    )
+    neighbours = {
+        _BEFORE: F.lag(this_row).over(in_slice),
+        _ENDS_SLICE: F.lead(_SLICE).over(in_slice).isNull(),
+    }
+    linked = _sliced(df, order).repartitionById(slices, _SLICE).withColumns(neighbours)
 
     # Only the first row of each slice still lacks its predecessor. The two end rows of all slices
-    # meet in one small window partition, while the rows between them stay apart.
+    # meet in one extra, small partition, while the rows between them stay apart.
     starts_slice = before.isNull()
     at_seam = starts_slice | F.col(_ENDS_SLICE)
-    seams = Window.partitionBy(F.when(~at_seam, F.col(_SLICE))).orderBy(_SLICE, ~starts_slice)
+    seams = Window.partitionBy(_PART).orderBy(_SLICE, ~starts_slice)
     return (
         linked.withColumn(name, previous)
         .where(at_seam | as_column(where))
+        .withColumn(_PART, F.when(at_seam, slices).otherwise(F.col(_SLICE)))
+        .repartitionById(slices + 1, _PART)
         .withColumn(_BEFORE, F.coalesce(before, F.lag(this_row).over(seams)))
         .select(*map(named, df.columns), previous.alias(name))
         .where(as_column(where))
@@ -107,5 +109,10 @@ def _sliced(df: DataFrame, order: list[Column]) -> DataFrame:
     many slices and, unlike a random salt, sends each row the same way when a task is run again.
     """
     salted = df.withColumn(_ORIGIN, F.spark_partition_id())
-    ranges = salted.repartitionByRange(*order, _ORIGIN).drop(_ORIGIN)
+    ranges = salted.repartitionByRange(_slice_count(df), *order, _ORIGIN).drop(_ORIGIN)
     return ranges.withColumn(_SLICE, F.spark_partition_id())
+
+
+def _slice_count(df: DataFrame) -> int:
+    """Stated outright, or Spark would merge slices of equal rows again: they compress so well."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

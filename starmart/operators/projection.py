@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
-from starmart.functions.columns import lowered, name_list, named
+from starmart.functions.columns import lowered, name_list, quoted
 
 
 def project(
@@ -14,8 +14,8 @@ def project(
 
     One source may fill several outputs, as when a natural key is also the dimension's key.
     """
-    sources = sources or {}
-    return df.select(*(named(sources.get(name, name)).alias(name) for name in name_list(columns)))
+    pairs = [((sources or {}).get(name, name), name) for name in name_list(columns)]
+    return df.selectExpr(*(f"{quoted(source)} AS {quoted(name)}" for source, name in pairs))
 
 
 def columns_except(df: DataFrame, exclude: Iterable[str] = ()) -> list[str]:
@@ -28,5 +28,5 @@ def select_except(
     df: DataFrame, exclude: Iterable[str] = (), prefix: str = "", suffix: str = ""
 ) -> DataFrame:
     """All columns but those in ``exclude``, renamed with a prefix and a suffix."""
-    kept = columns_except(df, exclude)
-    return df.select(*(named(name).alias(f"{prefix}{name}{suffix}") for name in kept))
+    sources = {f"{prefix}{name}{suffix}": name for name in columns_except(df, exclude)}
+    return project(df, sources.keys(), sources)

@@ -8,10 +8,14 @@ from starmart.functions.columns import Expression, as_column
 from starmart.functions.dates import WHOLE_DAY_PARTS, date_part
 
 
+class EmptySeriesError(ValueError):
+    """A series would have no rows, so that whatever is joined to it would silently vanish."""
+
+
 def generate_series(spark: SparkSession, upper_bound: int) -> DataFrame:
     """The whole numbers from 1 to ``upper_bound`` as ``generated_number``."""
     if upper_bound < 1:
-        raise ValueError(f"The upper bound of a series must be positive, not {upper_bound}.")
+        raise EmptySeriesError(f"The series from 1 to {upper_bound} is empty.")
     return spark.range(1, upper_bound + 1).toDF("generated_number")
 
 
@@ -26,7 +30,7 @@ def date_spine(
 
     The series stops before the period that holds ``end``, or with it if ``include_end``. Steps of
     whole days from a date give dates, and all others timestamps without zone. An empty series is
-    an error, since whatever is joined to it would silently vanish.
+    an error.
     """
     unit = date_part(datepart)
     bounds = spark.sql("VALUES (0)").select(
@@ -37,7 +41,7 @@ def date_spine(
     length = intervals_between("first", "last", unit) + int(include_end)
     first, last, starts_on_date, periods = bounds.select("*", length).first()
     if periods is None or periods < 1:
-        raise ValueError(f"The series of {unit}s from {first} to {last} is empty.")
+        raise EmptySeriesError(f"The series of {unit}s from {first} to {last} is empty.")
 
     moment = add_periods(first, unit, F.col("generated_number") - 1)
     if starts_on_date and unit in WHOLE_DAY_PARTS:

@@ -1,6 +1,5 @@
 """The jobs that a team schedules: they read sources, apply the models and store the results."""
 
-from starmart.plans.audits import quarantine_dropped_rows, reconcile_stars
 from starmart.plans.builds import (
     build_star_bulk,
     build_star_elt,
@@ -16,6 +15,7 @@ from starmart.plans.incremental import (
     upsert_orders,
 )
 from starmart.plans.landing import column_profile, land_tables, land_tables_in_bulk
+from starmart.plans.quarantine import quarantine_dropped_rows
 from starmart.plans.stages import Retry
 
 __all__ = [
@@ -33,7 +33,6 @@ __all__ = [
     "publish_natural_star",
     "quarantine_dropped_rows",
     "read_sales_fact",
-    "reconcile_stars",
     "refresh_sales_fact",
     "star_summary",
     "upsert_orders",

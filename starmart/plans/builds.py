@@ -91,7 +91,8 @@ def _dimensions_then_facts(
 
 def _summary(table: str, df: DataFrame) -> DataFrame:
     is_fact = table in FACTS
-    distinct_keys = F.lit(None) if is_fact else F.count_distinct(f"{table.removeprefix('dim_')}_key")
+    own_key = f"{table.removeprefix('dim_')}_key"
+    distinct_keys = F.lit(None) if is_fact else F.count_distinct(own_key)
     amount_total = F.sum(_AMOUNTS[table]) if is_fact else F.lit(None)
     return df.agg(
         F.lit(table).alias("table_name"),

@@ -11,9 +11,9 @@ from starmart.models.facts import keyed_orders, sales_facts
 from starmart.operators import deduplicate, one_row_per_key, require_keys
 from starmart.sources import KeyedTable, Schema, Tables
 from starmart.sources.rewrite import finish_rewrite, rewrite
+from starmart.sources.schemas import NEWEST_FIRST
 
 LOOKBACK_DAYS = 3
-NEWEST_FIRST = ("captured_at desc", "update_id desc")
 
 # Below this many order lines, a partition per day would hold needlessly small files.
 _LINES_FOR_DAILY_PARTITIONS = 1_000_000_000
@@ -62,8 +62,8 @@ def load_sales_fact(
         is_large = raw["raw_orderdetails"].count() >= _LINES_FOR_DAILY_PARTITIONS
         partition_by = "order_day" if is_large else "order_month"
     period = F.coalesce(_PERIOD_KEYS[partition_by]("order_date"), F.lit(0))
-    facts = NaturalStar(raw).dated_sales().withColumn(partition_by, period)
-    target.materialize_table(table, facts, partition_by)
+    facts = NaturalStar(raw, require_calendar=False).dated_sales()
+    target.materialize_table(table, facts.withColumn(partition_by, period), partition_by)
 
 
 def read_sales_fact(target: Schema, table: str = "fact_sales") -> DataFrame:
@@ -72,7 +72,7 @@ def read_sales_fact(target: Schema, table: str = "fact_sales") -> DataFrame:
 
 
 def lookback_cutoff(target: Schema, table: str, lookback_days: int = LOOKBACK_DAYS) -> date | None:
-    """``lookback_days`` before the latest stored order date that has a date key, if there is one."""
+    """``lookback_days`` before the latest stored order date with a date key, if there is one."""
     if table not in target or (column := _period_column(target[table])) is None:
         return None
     keyed = require_keys(target[table], "order_date_key")
@@ -95,7 +95,7 @@ def upsert_orders(updates: DataFrame, orders: KeyedTable) -> None:
 
 def _sales_since(raw: Tables, cutoff: date) -> DataFrame:
     """The facts of recent orders, keyed by the calendar of the whole extract."""
-    star = NaturalStar(raw)
+    star = NaturalStar(raw, require_calendar=False)
     orders = raw["raw_orders"].where(F.col("order_date") >= cutoff)
     numbers = one_row_per_key(orders, "order_number")
     lines = raw["raw_orderdetails"].join(numbers, "order_number", "left_semi")

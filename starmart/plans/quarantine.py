@@ -1,9 +1,8 @@
-"""Accounting for the rows that a build drops, and for the differences between the two stars."""
+"""Setting aside the rows that the generated-key star silently drops."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.models import GeneratedStar, NaturalStar
 from starmart.models.calendar import order_date_range
 from starmart.operators import lookup, one_row_per_key, union_all, union_tables
 from starmart.plans.stages import side_by_side
@@ -36,8 +35,8 @@ def line_outcomes(raw: Tables) -> DataFrame:
         .when(~F.col("is_loadable"), "no_date")
         .otherwise(LOADED)
     )
-    judged = lookup(flagged, headers, "order_number", ["has_customer", "is_loadable"])
-    return judged.select(*lines.columns, outcome.alias("outcome"))
+    matched = lookup(flagged, headers, "order_number", ["has_customer", "is_loadable"])
+    return matched.select(*lines.columns, outcome.alias("outcome"))
 
 
 def payment_outcomes(raw: Tables) -> DataFrame:
@@ -66,24 +65,6 @@ def quarantine_dropped_rows(raw: Tables, target: Store) -> DataFrame:
     return union_tables(counts, source_column="source_table", where="row_count > 0")
 
 
-def reconcile_stars(raw: Tables) -> DataFrame:
-    """Rows and revenue of both stars' sales facts for each month of the source's order date."""
-    measures = F.trunc("order_date", "month").alias("order_month"), "total_line_amount"
-    stars = {"natural": NaturalStar(raw), "generated": GeneratedStar(raw)}
-    sales = union_tables(
-        {flavour: star.dated_sales().select(*measures) for flavour, star in stars.items()},
-        source_column="flavour",
-    )
-    natural = F.col("flavour") == "natural"
-    return sales.groupBy("order_month").agg(
-        F.count_if(natural).alias("natural_rows"),
-        F.count_if(~natural).alias("generated_rows"),
-        (F.count_if(natural) - F.count_if(~natural)).alias("row_difference"),
-        F.sum(F.when(natural, F.col("total_line_amount"))).alias("natural_revenue"),
-        F.sum(F.when(~natural, F.col("total_line_amount"))).alias("generated_revenue"),
-    )
-
-
 def _flag_known(df: DataFrame, parents: DataFrame, key: str, flag: str) -> DataFrame:
     found = lookup(df, one_row_per_key(parents, key), key, {flag: True})
     return found.withColumn(flag, F.col(flag).isNotNull())

@@ -1,4 +1,4 @@
-"""Checks that judge each row by itself. A rule whose outcome is unknown (null) is not broken.
+"""Checks on each row by itself. A rule whose outcome is unknown (null) is not broken.
 
 Each check returns the offending rows whole. Its condition is also available alone, so that a
 suite can count many of them in one scan.

@@ -148,14 +148,14 @@ def _report(tables: Tables, checks: Sequence[Check]) -> DataFrame:
         if check.rule in _ROW_CONDITIONS:
             row_checks[check.table].append(check)
         else:
-            parts.append(_judged(check.result(tables), [check], [failure_count(check.rule)]))
+            parts.append(_outcomes(check.result(tables), [check], [failure_count(check.rule)]))
     for table, group in row_checks.items():
         broken = [F.when(F.expr(c.where), _ROW_CONDITIONS[c.rule](**c.arguments)) for c in group]
-        parts.append(_judged(tables[table], group, [F.count_if(row) for row in broken]))
+        parts.append(_outcomes(tables[table], group, [F.count_if(row) for row in broken]))
     return union_all(parts)
 
 
-def _judged(df: DataFrame, checks: Sequence[Check], counts: Sequence[Column]) -> DataFrame:
+def _outcomes(df: DataFrame, checks: Sequence[Check], counts: Sequence[Column]) -> DataFrame:
     """The report rows of checks whose failures are the given aggregates over ``df``."""
     totals = df.agg(*(count.alias(f"failures_{i}") for i, count in enumerate(counts)))
     outcomes = [

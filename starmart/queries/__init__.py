@@ -11,6 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.queries import (
+    audits,
     checks,
     columns,
     generated_star,
@@ -32,6 +33,7 @@ _MODULES = (
     reshaping,
     columns,
     checks,
+    audits,
     reports,
     predictions,
 )

@@ -146,7 +146,9 @@ WHERE status = 'Shipped' AND customer_number IS NOT NULL
 def check_exclusive_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the spans from order to shipment that are malformed or overlap a customer's next."""
     orders = Extract(spark, data_dir)["raw_orders"]
-    return quality.mutually_exclusive_ranges(orders, "order_date", "shipped_date", "customer_number")
+    return quality.mutually_exclusive_ranges(
+        orders, lower="order_date", upper="shipped_date", by="customer_number"
+    )
 
 
 CHECK_EXCLUSIVE_RANGES_SQL = """
@@ -301,7 +303,8 @@ UNION ALL SELECT 'b_minus_a', * FROM (FROM prior_orders EXCEPT FROM raw_orders)
 
 def source_check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the packaged checks on the source tables as one report."""
-    report = quality.check_report(spark, Extract(spark, data_dir), quality.packaged_checks("source"))
+    checks = quality.packaged_checks("source")
+    report = quality.check_report(spark, Extract(spark, data_dir), checks)
     return report.select("check_name", "severity", "failures", "status")
 
 
@@ -330,12 +333,14 @@ FROM (VALUES
 
 def star_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the sales fact and the customer dimension, and run the star's checks on them."""
-    star = NaturalStar(Extract(spark, data_dir))
+    star = NaturalStar(Extract(spark, data_dir), require_calendar=False)
     built = Warehouse.scratch(spark, "star_checks", data_dir).star
     tables = {table: star[table] for table in ("fact_sales", "dim_customer")}
     side_by_side(spark, lambda table: built.materialize_table(table, tables[table]), tables)
     report = quality.check_report(spark, built, quality.packaged_checks("star"))
-    return report.selectExpr("table_name", "column_name", "rule AS check_name", "failures", "status")
+    return report.selectExpr(
+        "table_name", "column_name", "rule AS check_name", "failures", "status"
+    )
 
 
 STAR_CHECK_REPORT_SQL = f"""
@@ -345,7 +350,8 @@ FROM (VALUES
     ('fact_sales', 'order_date_key', 'not_null',
      (SELECT count(*) - count(order_date_key) FROM f_sales)),
     ('fact_sales', 'product_key', 'not_null', (SELECT count(*) - count(product_key) FROM f_sales)),
-    ('fact_sales', 'customer_key', 'not_null', (SELECT count(*) - count(customer_key) FROM f_sales)),
+    ('fact_sales', 'customer_key', 'not_null',
+     (SELECT count(*) - count(customer_key) FROM f_sales)),
     ('fact_sales', 'customer_key', 'relationships',
      (SELECT count(customer_key) FROM f_sales ANTI JOIN d_customer USING (customer_key))),
     ('dim_customer', 'customer_key', 'not_null',

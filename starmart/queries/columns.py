@@ -29,7 +29,7 @@ FROM raw_orders
 
 
 def hash_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each order line a hash key that tells null from empty, and a legacy one that does not."""
+    """Give each order line a hash key, and a legacy one that does not tell null from empty."""
     fields = ["order_number", "order_line_number", "product_code"]
     return Extract(spark, data_dir)["raw_orderdetails"].select(
         *fields,
@@ -129,7 +129,8 @@ SELECT page_id, regexp_split_to_array(bare, '[/?]')[1] AS host,
        nullif(regexp_extract(url, '(?s)source=(.*?)(&|source=|$)', 1), '') AS source_param,
        nullif(regexp_extract(url, '(?s)page=(.*?)(&|page=|$)', 1), '') AS page_param
 FROM (SELECT page_id, url, url.replace('http://', '').replace('https://', '') AS rest,
-             url.replace('android-app://', '').replace('http://', '').replace('https://', '') AS bare
+             url.replace('android-app://', '').replace('http://', '').replace('https://', '')
+                 AS bare
       FROM pages)
 """
 

@@ -1,4 +1,4 @@
-"""The generated-key star, table by table and as its daily job, and the audits of what it drops.
+"""The generated-key star, table by table and as its daily job.
 
 Generated keys mean nothing to a reader, so each table is returned with the natural keys that its
 foreign keys lead to in the stored dimensions.
@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart import plans
 from starmart.models import DIMENSIONS
 from starmart.operators import lookup
-from starmart.queries.natural_star import NATURAL_STAR_CTES
 from starmart.sources import Extract, Schema, Warehouse
 
 _NATURAL_KEYS = {
@@ -175,55 +174,3 @@ UNION ALL SELECT 'dim_employee', count(*), count(*), NULL FROM g_employee
 UNION ALL SELECT 'dim_customer', count(*), count(*), NULL FROM g_customer
 UNION ALL SELECT 'dim_product', count(*), count(*), NULL FROM g_product
 """
-
-
-def dropped_rows_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the lines and payments that this star drops, and count each outcome."""
-    target = Warehouse.scratch(spark, "dropped_rows", data_dir).audit
-    return plans.quarantine_dropped_rows(Extract(spark, data_dir), target)
-
-
-DROPPED_ROWS_AUDIT_SQL = """
-WITH served AS (SELECT * FROM raw_orders SEMI JOIN raw_customers USING (customer_number))
-SELECT source_table, outcome, count(*) AS row_count
-FROM (
-    SELECT 'raw_orderdetails' AS source_table, CASE
-        WHEN NOT EXISTS (FROM raw_orders WHERE order_number = l.order_number) THEN 'no_order'
-        WHEN NOT EXISTS (FROM raw_products WHERE product_code = l.product_code) THEN 'no_product'
-        WHEN NOT EXISTS (FROM served WHERE order_number = l.order_number) THEN 'no_customer'
-        WHEN NOT EXISTS (FROM served WHERE order_number = l.order_number AND order_date IS NOT NULL)
-            THEN 'no_date'
-        ELSE 'loaded' END AS outcome
-    FROM raw_orderdetails l
-    UNION ALL
-    SELECT 'raw_payments', CASE
-        WHEN NOT EXISTS (FROM raw_customers WHERE customer_number = p.customer_number)
-            THEN 'no_customer'
-        WHEN payment_date BETWEEN (SELECT min(order_date) FROM raw_orders)
-                              AND (SELECT max(order_date) FROM raw_orders) THEN 'loaded'
-        ELSE 'no_date' END
-    FROM raw_payments p
-) GROUP BY ALL
-"""
-
-
-def reconcile_star_flavours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the sales facts of the two stars month by month."""
-    return plans.reconcile_stars(Extract(spark, data_dir))
-
-
-RECONCILE_STAR_FLAVOURS_SQL = f"""
-WITH {NATURAL_STAR_CTES}, {GENERATED_STAR_CTES}, n AS (
-    SELECT CAST(date_trunc('month', order_date) AS DATE) AS order_month, count(*) AS lines,
-           sum(total_line_amount) AS revenue
-    FROM f_sales GROUP BY 1
-), g AS (
-    SELECT CAST(date_trunc('month', order_date) AS DATE) AS order_month, count(*) AS lines,
-           sum(total_line_amount) AS revenue
-    FROM g_sales GROUP BY 1
-)
-SELECT n.order_month, n.lines AS natural_rows, coalesce(g.lines, 0) AS generated_rows,
-       n.lines - coalesce(g.lines, 0) AS row_difference, n.revenue AS natural_revenue,
-       g.revenue AS generated_revenue
-FROM n LEFT JOIN g ON n.order_month = g.order_month
-"""

@@ -1,4 +1,4 @@
-"""Tables kept current without a rebuild: by a look-back window, by merges and by streams."""
+"""Following changes without a rebuild: by a look-back window, by merges and by streams."""
 
 from collections import ChainMap
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart import plans, streaming
 from starmart.models import NaturalStar
+from starmart.models.history import status_history
 from starmart.queries.natural_star import FACT_SALES_SQL, NATURAL_STAR_CTES, PRIOR_STAR_CTES
 from starmart.sources import Extract, KeyedTable, Warehouse
 
@@ -58,9 +59,9 @@ def stream_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the order lines into a new sales fact."""
     extract = Extract(spark, data_dir)
     target = Warehouse.scratch(spark, "sales_stream").live
+    star = NaturalStar(extract, require_calendar=False)
     lines = extract.stream("raw_orderdetails")
-    stream = streaming.append_sales(lines, extract["raw_orders"], NaturalStar(extract), target)
-    stream.awaitTermination()
+    streaming.append_sales(lines, extract["raw_orders"], star, target).awaitTermination()
     return target["fact_sales"]
 
 
@@ -94,3 +95,18 @@ SELECT order_number, update_id, captured_at, status, shipped_date, customer_numb
        first_captured_at
 FROM ({_NEWEST_UPDATES})
 """
+
+
+def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the captured changes into the spells that each order spent in each status."""
+    return status_history(Extract(spark, data_dir)["order_updates"])
+
+
+ORDER_STATUS_HISTORY_SQL = """
+SELECT order_number, status, captured_at AS valid_from,
+       lead(captured_at) OVER (PARTITION BY order_number ORDER BY captured_at, update_id)
+           AS valid_to
+FROM (SELECT * FROM order_updates WHERE order_number IS NOT NULL
+      WINDOW versions AS (PARTITION BY order_number ORDER BY captured_at, update_id)
+      QUALIFY row_number() OVER versions = 1 OR lag(status) OVER versions IS DISTINCT FROM status)
+"""

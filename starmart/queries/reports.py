@@ -10,7 +10,8 @@ from starmart.sources import Extract
 
 def sales_by_year_product_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report sales and profit by year and product line from the natural-key star."""
-    return sales.sales_by_year_and_line(NaturalStar(Extract(spark, data_dir)))
+    star = NaturalStar(Extract(spark, data_dir), require_calendar=False)
+    return sales.sales_by_year_and_line(star)
 
 
 SALES_BY_YEAR_PRODUCT_LINE_SQL = f"""
@@ -26,7 +27,8 @@ GROUP BY ALL
 
 def sales_rollup_by_office(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report sales and profit per sales rep, with office subtotals and a grand total."""
-    return sales.sales_by_office_and_rep(NaturalStar(Extract(spark, data_dir)))
+    star = NaturalStar(Extract(spark, data_dir), require_calendar=False)
+    return sales.sales_by_office_and_rep(star)
 
 
 SALES_ROLLUP_BY_OFFICE_SQL = f"""
@@ -46,17 +48,17 @@ def daily_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DAILY_SALES_TREND_SQL = """
 WITH days AS (
-    SELECT CAST(unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY)) AS DATE)
-        AS full_date
-    FROM raw_orders
+    SELECT generate_series(min(order_date), max(order_date), INTERVAL 1 DAY) FROM raw_orders
+), grid AS (
+    SELECT product_line, CAST(unnest((FROM days)) AS DATE) AS full_date
+    FROM (SELECT DISTINCT product_line FROM raw_products WHERE product_line IS NOT NULL)
 ), sold AS (
     SELECT product_line, order_date AS full_date, sum(quantity_ordered) AS sold
     FROM raw_orders JOIN raw_orderdetails USING (order_number)
     JOIN raw_products USING (product_code) GROUP BY ALL
 ), daily AS (
     SELECT product_line, full_date, CAST(coalesce(sold, 0) AS BIGINT) AS units
-    FROM (SELECT DISTINCT product_line FROM raw_products WHERE product_line IS NOT NULL)
-    CROSS JOIN days LEFT JOIN sold USING (product_line, full_date)
+    FROM grid LEFT JOIN sold USING (product_line, full_date)
 )
 SELECT *,
        CAST(sum(units) OVER (PARTITION BY product_line ORDER BY full_date

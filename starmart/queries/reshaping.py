@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from starmart import operators
 from starmart.analytics.sales import monthly_units_by_line
-from starmart.plans.incremental import NEWEST_FIRST
 from starmart.sources import Extract, Warehouse
-from starmart.sources.schemas import ORDER_STATUSES
+from starmart.sources.schemas import NEWEST_FIRST, ORDER_STATUSES
 
 
 def union_relations(spark: SparkSession, data_dir: str) -> DataFrame:

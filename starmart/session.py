@@ -1,5 +1,6 @@
 """Spark sessions and their settings."""
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -21,6 +22,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_settings_lock = threading.RLock()
+
 
 def start_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -37,10 +40,11 @@ def start_session(
 
 @contextmanager
 def temporary_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change a session setting for the length of a ``with`` block."""
-    earlier = spark.conf.get(key)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, earlier)
+    """Change a session setting for the length of a ``with`` block, one thread at a time."""
+    with _settings_lock:
+        earlier = spark.conf.get(key)
+        spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(key, earlier)

@@ -7,6 +7,7 @@ from starmart.sources.delimited import (
     export_delimited,
     parse_lines,
     read_delimited,
+    read_lines,
     write_delimited,
 )
 from starmart.sources.extract import Extract
@@ -33,6 +34,7 @@ __all__ = [
     "parse_lines",
     "read_delimited",
     "read_headed_csv",
+    "read_lines",
     "union_by_pattern",
     "union_by_prefix",
     "write_delimited",

@@ -4,7 +4,7 @@ An empty field is null, and nothing is trimmed or escaped. Spark's CSV reader fo
 and padded numbers, which a strict load must refuse, so lines are cut and checked with expressions.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -22,7 +22,8 @@ from pyspark.sql.types import (
 
 from starmart.files import Location
 from starmart.functions.columns import named
-from starmart.operators import sanitize_strings
+from starmart.operators import lookup, sanitize_strings
+from starmart.scratch import pin
 from starmart.sources.tables import Store
 
 SEPARATOR = "|"
@@ -55,14 +56,32 @@ def write_delimited(df: DataFrame, folder: str) -> None:
 
     A folder that holds anything but an earlier export is refused rather than replaced.
     """
-    target = Location(df.sparkSession, folder)
-    if target.is_file() or target.count() > target.count("{part-*.txt,_*,.*.crc}"):
-        raise FileExistsError(f"{folder} holds something other than an export.")
+    Location(df.sparkSession, folder).require_only_output("part-*.txt")
     fields = [_written(column, opens_line=i == 0) for i, column in enumerate(df.schema)]
     line = F.concat_ws(SEPARATOR, *fields)
     df.select(line).write.mode("overwrite").text(folder)
 
 
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of the files in ``folder``, as ``file_name``, ``line_number`` and ``line_text``.
+
+    A large file is read in blocks by many tasks. Its lines are numbered from the blocks' sizes, so
+    no file has to be sorted or brought together.
+    """
+    text = spark.read.text(folder).select(
+        "_metadata.file_name",
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("position"),
+        F.col("value").alias("line_text"),
+    )
+    lines = pin(text, "lines")
+    block = ["file_name", "file_block_start"]
+    blocks = lines.groupBy(*block).agg(F.count("*").alias("size"), F.max("position").alias("last"))
+    lines_so_far = F.sum("size").over(Window.partitionBy("file_name").orderBy("file_block_start"))
+    shifted = lookup(lines, blocks, block, {"shift": lines_so_far - F.col("last")})
+    return shifted.selectExpr("file_name", "position + shift AS line_number", "line_text")
+
+
 def parse_lines(lines: DataFrame, columns: StructType) -> DataFrame:
     """Add the typed ``columns`` that ``line_text`` holds by position, and a ``reason``.
 

@@ -19,7 +19,7 @@ class Extract:
         return self.spark.read.schema(SCHEMAS[table]).parquet(f"{self.folder}/{table}.parquet")
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
-        """Read a table with its declared schema as a stream, in which each new file arrives once."""
+        """Read a table with its declared schema as a stream of its files, each seen once."""
         reader = self.spark.readStream.schema(SCHEMAS[table])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -34,7 +34,11 @@ def rewrite(
         "partitions": sorted(partitions),
     }
     clustered = rows.hint("rebalance", partition_column) if partition_column else rows
-    clustered.write.parquet(change["rows"])
+    try:
+        clustered.write.parquet(change["rows"])
+    except Exception:
+        staging.remove()
+        raise
     schema.journal(table).write_text(json.dumps(change))
     finish_rewrite(schema, table)
     staging.remove()

@@ -52,10 +52,26 @@ SCHEMAS = SOURCE_SCHEMAS | FEED_SCHEMAS
 
 SOURCE_TABLES = tuple(SOURCE_SCHEMAS)
 
+# The columns that are meant to identify a row, although nothing enforces it.
+INTENDED_KEYS = {
+    "raw_orderdetails": ("order_number", "order_line_number"),
+    "raw_orders": ("order_number",),
+    "raw_payments": ("customer_number", "check_number"),
+    "raw_customers": ("customer_number",),
+    "raw_products": ("product_code",),
+    "raw_employees": ("employee_number",),
+    "raw_offices": ("office_code",),
+    "raw_productlines": ("product_line",),
+}
+
 # Employee numbers that the order system stores as doubles because they can be missing.
 FLOAT_TYPED_KEYS = {
     "raw_customers": ("sales_rep_employee_number",),
     "raw_employees": ("reports_to",),
 }
 
+# The order of an order's captured versions. Arrival, which update_id counts, only breaks ties.
+OLDEST_FIRST = ("captured_at", "update_id")
+NEWEST_FIRST = ("captured_at desc", "update_id desc")
+
 ORDER_STATUSES = ("Shipped", "Open", "On Hold", "Back-Ordered", "Cancelled", "Returned")

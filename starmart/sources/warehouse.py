@@ -1,6 +1,7 @@
 """Catalog schemas whose tables are Parquet folders, and the warehouse that they make up."""
 
 import hashlib
+import re
 import uuid
 from collections.abc import Collection
 from contextlib import nullcontext
@@ -15,7 +16,8 @@ from starmart.scratch import scratch_folder
 from starmart.session import temporary_setting
 from starmart.sources.tables import align_by_name
 
-_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+_PARTITION_FOLDERS = "*=*"
+_TABLE_FILES = ("part-*.parquet", _PARTITION_FOLDERS)
 
 
 class Schema:
@@ -39,7 +41,9 @@ class Schema:
 
     def path(self, table: str) -> str:
         """The folder that holds the table."""
-        return f"{self.location}/{table}"
+        if not re.fullmatch(r"\w+", table, re.ASCII):
+            raise ValueError(f"{table!r} is not a table name of letters, digits and underscores.")
+        return f"{self.location}/{table.lower()}"
 
     def journal(self, table: str) -> Location:
         """The file that describes the table's unfinished rewrite, if it has one."""
@@ -56,6 +60,7 @@ class Schema:
     def create_table(self, table: str, columns: str, partition_by: str | None = None) -> None:
         """Define an empty table from column DDL, unless the table exists."""
         if table not in self:
+            Location(self.spark, self.path(table)).require_only_output(*_TABLE_FILES)
             layout = f"PARTITIONED BY ({quoted(partition_by)})" if partition_by else ""
             self.spark.sql(
                 f"CREATE TABLE {self.qualified(table)} ({columns}) USING parquet {layout}"
@@ -65,6 +70,7 @@ class Schema:
 
     def materialize_table(self, table: str, df: DataFrame, partition_by: str | None = None) -> None:
         """Store ``df`` as a table, replacing the earlier rows and definition."""
+        Location(self.spark, self.path(table)).require_only_output(*_TABLE_FILES)
         self._cancel_rewrite(table)
         if partition_by:
             df = df.hint("rebalance", partition_by)
@@ -89,8 +95,9 @@ class Schema:
 
     def overwrite_rows(self, table: str, rows: DataFrame) -> None:
         """Replace all rows of a table by rows that have its columns in its order."""
-        is_static = self.spark.conf.get(_OVERWRITE_MODE).lower() == "static"
-        with nullcontext() if is_static else temporary_setting(self.spark, _OVERWRITE_MODE, "static"):
+        # In a session that overwrites dynamically, partitions without new rows would survive.
+        static = temporary_setting(self.spark, "spark.sql.sources.partitionOverwriteMode", "STATIC")
+        with static if self._is_partitioned(table) else nullcontext():
             rows.write.insertInto(self.qualified(table), overwrite=True)
         self.spark.catalog.refreshTable(self.qualified(table))
 
@@ -110,6 +117,10 @@ class Schema:
             self.spark.sql(f"ALTER TABLE {self.qualified(table)} ADD IF NOT EXISTS {specs}")
         self.spark.catalog.refreshTable(self.qualified(table))
 
+    def _is_partitioned(self, table: str) -> bool:
+        description = self.spark.sql(f"DESCRIBE TABLE {self.qualified(table)}").collect()
+        return any(row.col_name == "# Partition Information" for row in description)
+
     def _register(self, table: str) -> bool:
         if not Location(self.spark, self.path(table)).count("{_SUCCESS,_spark_metadata}"):
             return False
@@ -121,7 +132,7 @@ class Schema:
         return True
 
     def _recover_partitions(self, table: str) -> None:
-        if Location(self.spark, self.path(table)).count("*=*"):
+        if Location(self.spark, self.path(table)).count(_PARTITION_FOLDERS):
             self.spark.catalog.recoverPartitions(self.qualified(table))
 
     def _cancel_rewrite(self, table: str) -> None:

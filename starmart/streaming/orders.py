@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmart.operators import require_keys
 from starmart.sources import KeyedTable
+from starmart.sources.schemas import OLDEST_FIRST
 from starmart.streaming.progress import resumable_writer
 
 _CURRENT = ("update_id", "captured_at", "status", "shipped_date", "customer_number")
@@ -30,7 +31,7 @@ def track_order_state(
 
 
 def _current_state(versions: DataFrame) -> DataFrame:
-    newest = F.max_by(F.struct(*_CURRENT), F.struct("captured_at", "update_id"))
+    newest = F.max_by(F.struct(*_CURRENT), F.struct(*OLDEST_FIRST))
     orders = versions.groupBy("order_number").agg(
         newest.alias("newest"), F.min("first_captured_at").alias("first_captured_at")
     )

@@ -20,6 +20,19 @@ class TestSchema:
         schema.materialize_table("t", frame("b string", "x"))
         assert schema["t"].first().asDict() == {"b": "x"}
 
+    def test_a_table_never_replaces_other_files(self, spark, tmp_path):
+        notes = tmp_path / "t" / "notes.txt"
+        notes.parent.mkdir()
+        notes.write_text("keep")
+        schema = Schema(spark, "occupied", str(tmp_path))
+        with pytest.raises(FileExistsError):
+            schema.materialize_table("t", frame("a int", 1))
+        with pytest.raises(FileExistsError):
+            schema.create_table("t", "a int")
+        with pytest.raises(ValueError, match="not a table name"):
+            schema.materialize_table("", frame("a int", 1))
+        assert notes.read_text() == "keep"
+
     def test_a_view_follows_its_table(self, schema):
         schema.materialize_table("t", frame("a int", 1))
         schema.materialize_view("v", f"SELECT max(a) AS top FROM {schema.qualified('t')}")

@@ -43,8 +43,13 @@ def test_a_suite_that_only_warns_succeeds(run, tmp_path):
     assert run("check", "source", "--checks", str(suite)) == 0
 
 
-def test_aborted_files_set_the_exit_status(run):
-    assert run("load-payments") == 1
+def test_aborted_files_set_the_exit_status(run, warehouse, tmp_path):
+    (tmp_path / "a.txt").write_text("1|CK|2024-01-02|7\n")
+    assert run("load-payments", source=str(tmp_path)) == 0
+    # The broken line is made up for the test.
+    (tmp_path / "b.txt").write_text("one|CK|2024-01-02|7\n")
+    assert run("load-payments", source=str(tmp_path)) == 1
+    assert warehouse.landing["file_payments"].count() == 1
 
 
 def test_csv_types_can_be_stated(run, warehouse, tmp_path):

@@ -82,8 +82,8 @@ class TestLateShipments:
 
     @pytest.mark.parametrize("split", [date(2020, 1, 1), jan(1), jan(5)])
     def test_little_or_no_history_still_gives_probabilities(self, awkward, split):
-        chances = [row.late_probability for row in predict_late_shipments(awkward, split).rows.collect()]
-        assert chances and all(0 <= chance <= 1 for chance in chances)
+        rows = predict_late_shipments(awkward, split).rows.collect()
+        assert rows and all(0 <= row.late_probability <= 1 for row in rows)
 
 
 class TestForecast:
@@ -114,7 +114,8 @@ class TestForecast:
         assert seeing.model_error < seeing.constant_error
 
     @pytest.mark.parametrize(
-        ("first_day", "lines"), [(date(2023, 12, 1), 0), (date(2023, 12, 30), 3), (date(2026, 1, 1), 3)]
+        ("first_day", "lines"),
+        [(date(2023, 12, 1), 0), (date(2023, 12, 30), 3), (date(2026, 1, 1), 3)],
     )
     def test_little_or_no_history_still_gives_finite_numbers(self, awkward, first_day, lines):
         rows = forecast_daily_lines(awkward, first_day, first_day).rows.collect()
@@ -144,7 +145,9 @@ class TestSegments:
         assert ((points - means[segment]) ** 2).sum() <= 0.4 * (points**2).sum()
         assert list(means[:, 2]) == sorted(means[:, 2], reverse=True)
 
-    @pytest.mark.parametrize(("condition", "segments"), [("false", []), ("customer_number = 1", [1])])
+    @pytest.mark.parametrize(
+        ("condition", "segments"), [("false", []), ("customer_number = 1", [1])]
+    )
     def test_one_customer_or_none(self, awkward, condition, segments):
         raw = ChainMap({"raw_orders": awkward["raw_orders"].where(condition)}, awkward)
         assert [row.segment for row in segment_customers(raw).collect()] == segments

@@ -38,9 +38,10 @@ class TestDelimited:
         assert notes.read_text() == "keep"
 
     def test_every_type_survives_writing_and_reading(self, spark, tmp_path):
+        skipped_hour = datetime(2025, 3, 9, 2, 30)
         table = frame(
             "t string, n bigint, x double, m decimal(9,2), b boolean, d date, at timestamp_ntz",
-            ("\N{BOM}a", -(2**63), 1e-7, Decimal("-0.50"), True, jan(1), datetime(2025, 3, 9, 2, 30)),
+            ("\N{BOM}a", -(2**63), 1e-7, Decimal("-0.50"), True, jan(1), skipped_hour),
             ("a|b", 0, 0.1 + 0.2, None, False, None, datetime(2024, 1, 1, 0, 0, 0, 1)),
             (None,) * 7,
         )
@@ -58,6 +59,14 @@ class TestDelimited:
         expected = [(text.translate(spaces) or None,) for text in (MESSY, *texts)]
         assert_rows(sources.read_delimited(spark, folder, table.schema), expected)
 
+    def test_lines_are_numbered_across_the_blocks_of_a_file(self, spark, configure, tmp_path):
+        configure({"spark.sql.files.maxPartitionBytes": 100, "spark.sql.files.openCostInBytes": 1})
+        files = {"long.txt": [f"line {n % 7}" for n in range(200)], "short.txt": ["", "x"]}
+        for name, lines in files.items():
+            (tmp_path / name).write_text("\n".join(lines))
+        expected = [(name, *line) for name in files for line in enumerate(files[name], start=1)]
+        assert_rows(sources.read_lines(spark, str(tmp_path)), expected)
+
     def test_text_that_the_format_cannot_hold_is_refused(self, tmp_path):
         with pytest.raises(SPARK_FAILURES, match="t holds a line break"):
             sources.write_delimited(frame("t string", "a\nb"), str(tmp_path))

@@ -66,8 +66,8 @@ def test_half_cents_go_away_from_zero_as_the_number_is_written():
 def test_one_microsecond_can_cross_a_boundary_of_every_unit(unit):
     before, after = datetime(2023, 12, 31, 23, 59, 59, 999999), datetime(2024, 1, 1)
     rows = (before, after), (after, before), (after, after), (None, after)
-    counts = evaluate(fn.intervals_between("a", "b", unit), "a timestamp_ntz, b timestamp_ntz", *rows)
-    assert counts == [1, -1, 0, None]
+    count = fn.intervals_between("a", "b", unit)
+    assert evaluate(count, "a timestamp_ntz, b timestamp_ntz", *rows) == [1, -1, 0, None]
 
 
 @pytest.mark.parametrize(

@@ -140,7 +140,8 @@ class TestUnions:
 
     def test_the_filter_may_use_a_column_that_is_left_out(self, tables):
         options = {"column_types": {"Extra": "string"}, "source_column": None, "where": "id > 1"}
-        assert_rows(op.union_tables(tables, include=["EXTRA"], **options), [(None,), ("2024-01-01",)])
+        stacked = op.union_tables(tables, include=["EXTRA"], **options)
+        assert_rows(stacked, [(None,), ("2024-01-01",)])
 
     @pytest.mark.parametrize(
         "options",
@@ -162,7 +163,8 @@ class TestSeries:
             op.generate_series(spark, 0)
 
     def test_the_end_of_a_spine_is_optional(self, spark):
-        assert_rows(op.date_spine(spark, "day", jan(1), "DATE '2024-01-03'"), [(jan(1),), (jan(2),)])
+        days = op.date_spine(spark, "day", jan(1), "DATE '2024-01-03'")
+        assert_rows(days, [(jan(1),), (jan(2),)])
         assert_rows(op.date_spine(spark, "day", jan(1), jan(1), include_end=True), [(jan(1),)])
 
     def test_months_are_added_to_the_start_and_not_to_each_other(self, spark):
@@ -190,7 +192,8 @@ class TestValues:
     def test_values_rank_by_frequency_then_by_value(self, spark, max_records):
         table = frame("v string", "b", "b", None, None, "a", "B")
         ranked = [(1, "b", 2), (2, None, 2), (3, "B", 1), (4, "a", 1)]
-        assert_rows(op.column_values(spark, table, "v", max_records=max_records), ranked[:max_records])
+        found = op.column_values(spark, table, "v", max_records=max_records)
+        assert_rows(found, ranked[:max_records])
 
     def test_values_can_rank_by_any_aggregate(self, spark):
         frame("v string, n int", ("a", 5), ("a", 2), ("b", 3)).createOrReplaceTempView("scores")

@@ -57,7 +57,8 @@ def test_without_groups_the_whole_table_is_one_sequence(spark):
 
 
 def test_the_kept_duplicate_stays_whole_even_with_nulls():
-    rows = (1, 1, "old"), (1, 2, None), (1, 2, None), (1, None, "undated"), (None, 1, "a"), (None, 0, "b")
+    rows = (1, 1, "old"), (1, 2, None), (1, 2, None), (1, None, "undated")
+    rows += (None, 1, "a"), (None, 0, "b")
     kept = op.deduplicate(frame("k int, version int, v string", *rows), "k", "version desc")
     assert_rows(kept, [(1, 2, None), (None, 1, "a")])
 

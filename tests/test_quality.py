@@ -70,7 +70,8 @@ class TestComparisons:
         return frame("k int", 1, 1, 1, 2, 3, None), frame("k int", 1, 2, 4, None)
 
     def test_without_parents_every_keyed_row_is_an_orphan(self):
-        assert_rows(q.relationships(frame("k int", 1, 1, None), "k", frame("p int"), "p"), [(1,)] * 2)
+        orphans = q.relationships(frame("k int", 1, 1, None), "k", frame("p int"), "p")
+        assert_rows(orphans, [(1,), (1,)])
 
     def test_one_sided_and_null_groups_count_only_when_strict(self, sides):
         lenient = q.equal_rowcount(*sides, by="k")
@@ -147,7 +148,10 @@ class TestSequences:
 class TestSuites:
     @pytest.fixture
     def run(self, spark):
-        tables = {"t": frame("k int, v string", (1, None), (1, None), (2, "x")), "p": frame("k int", 2)}
+        tables = {
+            "t": frame("k int, v string", (1, None), (1, None), (2, "x")),
+            "p": frame("k int", 2),
+        }
 
         def outcomes(*checks):
             report = q.check_report(spark, tables, checks).collect()
@@ -191,10 +195,20 @@ class TestSuites:
     def test_a_suite_is_read_from_toml(self, run):
         checks = q.read_checks(
             """
-            check = [
-                {name = "a", table = "t", rule = "relationships", column = "k", to = "p", field = "k"},
-                {name = "b", table = "t", rule = "equal_rowcount", compare = "p", where = "k > 1"},
-            ]
+            [[check]]
+            name = "a"
+            table = "t"
+            rule = "relationships"
+            column = "k"
+            to = "p"
+            field = "k"
+
+            [[check]]
+            name = "b"
+            table = "t"
+            where = "k > 1"
+            rule = "equal_rowcount"
+            compare = "p"
             """
         )
         assert run(*checks) == {"a": (2, "fail"), "b": (0, "pass")}

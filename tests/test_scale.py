@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starmart import operators, quality
 from starmart.analytics.base import orders_with_totals
 from starmart.models import NaturalStar
-from starmart.plans.audits import line_outcomes
+from starmart.plans.quarantine import line_outcomes
 from starmart.queries import checks, reports, reshaping
 from starmart.sources import Extract
 from tests.support import data_folder, final_plan
@@ -74,25 +74,27 @@ class TestHotKeys:
         lines, orders = skewed["raw_orderdetails"], skewed["raw_orders"]
         assert split_join_keys(quality.relationships(lines, "order_number", orders, "order_number"))
         repeated = orders.selectExpr("customer_number AS order_number", "order_number AS row")
-        assert split_join_keys(orders_with_totals({"raw_orders": repeated, "raw_orderdetails": lines}))
+        assert split_join_keys(orders_with_totals(skewed.new_child({"raw_orders": repeated})))
 
     def test_a_mass_of_equal_rows_is_numbered_by_many_tasks(self, skewed):
         keyed = operators.assign_keys(skewed["raw_orderdetails"].select("order_number"), "key")
         assert largest_share(keyed, F.input_file_name()) < 0.1
-        assert keyed.agg(F.min("key"), F.max("key"), F.count_distinct("key")).first() == (1, ROWS, ROWS)
+        spread = keyed.agg(F.min("key"), F.max("key"), F.count_distinct("key"))
+        assert spread.first() == (1, ROWS, ROWS)
 
     def test_a_hot_group_of_equal_rows_is_windowed_by_many_tasks(self, skewed):
         lines = skewed["raw_orderdetails"].select("order_number", F.lit(1).alias("v"))
         linked = operators.with_previous(lines, "v", "v", partition_by="order_number")
         linked = linked.where("previous IS NOT NULL")
         assert linked.count() == ROWS // 3
-        assert largest_share(linked, F.spark_partition_id()) < 0.4
+        assert largest_share(linked, F.spark_partition_id()) < 0.2
         assert "SinglePartition" not in final_plan(linked)
 
 
 @pytest.mark.parametrize("query", [reshaping.deduplicate_latest, reports.best_products_by_month])
 def test_first_rows_are_picked_before_the_shuffle(spark, query):
-    assert re.search(r"WindowGroupLimit .*Partial", final_plan(query(spark, data_folder("sf0.001"))))
+    plan = final_plan(query(spark, data_folder("sf0.001")))
+    assert re.search("WindowGroupLimit .*Partial", plan)
 
 
 @pytest.mark.parametrize(

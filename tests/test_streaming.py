@@ -43,7 +43,8 @@ def test_each_line_is_appended_once(deliveries, awkward, awkward_folder, warehou
         stream.awaitTermination()
         assert not warehouse.live["fact_sales"].isEmpty()
     assert [batch.batchId for batch in stream.recentProgress] == [1, 2]
-    assert_matches_sql(warehouse.live["fact_sales"], refreshes.STREAM_FACT_SALES_SQL, awkward_folder)
+    facts = warehouse.live["fact_sales"]
+    assert_matches_sql(facts, refreshes.STREAM_FACT_SALES_SQL, awkward_folder)
 
 
 def test_late_payments_count_and_repeated_batches_do_not(
