@@ -29,6 +29,8 @@ from starmart.sources.schemas import SOURCE_SCHEMAS, SOURCE_TABLES
 
 Command = Callable[[SparkSession, argparse.Namespace], int | None]
 
+_FEEDS = {"sales": "raw_orderdetails", "payments": "raw_payments", "orders": "order_updates"}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job and return the exit status."""
@@ -42,15 +44,16 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _build(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild a star in full."""
     source = _source(spark, args)
-    retry = RETRY_TWICE if args.flavour == "etl" else RETRY_ONCE
-    retry = replace(retry, delay_seconds=args.retry_delay)
     if args.flavour == "etl":
+        retry = replace(RETRY_TWICE, delay_seconds=args.retry_delay)
         plans.build_star_etl(source, _store(spark, args, "generated_star"), retry=retry)
-    elif args.flavour == "bulk":
+        return
+    target, retry = _warehouse(spark, args), replace(RETRY_ONCE, delay_seconds=args.retry_delay)
+    if args.flavour == "bulk":
         staging = args.staging or f"{args.warehouse}/staging"
-        plans.build_star_bulk(source, staging, _warehouse(spark, args), retry)
+        plans.build_star_bulk(source, staging, target, retry, args.partition_facts)
     else:
-        plans.build_star_elt(source, _warehouse(spark, args), retry)
+        plans.build_star_elt(source, target, retry, args.partition_facts)
 
 
 def _land(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -109,15 +112,15 @@ def _quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply newly arrived files to a live table."""
     source, target = Extract(spark, args.source), _warehouse(spark, args)
+    feed = source.stream(_FEEDS[args.feed], args.files_per_batch)
     if args.feed == "sales":
-        lines, orders = source.stream("raw_orderdetails"), source["raw_orders"]
-        query = streaming.append_sales(lines, orders, target.star, target.live, every=args.every)
+        orders = source["raw_orders"]
+        query = streaming.append_sales(feed, orders, target.star, target.live, every=args.every)
     elif args.feed == "payments":
-        payments = source.stream("raw_payments")
-        query = streaming.total_daily_payments(payments, target.live, every=args.every)
+        query = streaming.total_daily_payments(feed, target.live, every=args.every)
     else:
         state = KeyedTable(target.live, "order_state", "order_number")
-        query = streaming.track_order_state(source.stream("order_updates"), state, args.every)
+        query = streaming.track_order_state(feed, state, args.every)
     query.awaitTermination()
 
 
@@ -175,6 +178,7 @@ def _parser() -> argparse.ArgumentParser:
     build = add("build", _build, places)
     build.add_argument("flavour", choices=["elt", "bulk", "etl"])
     build.add_argument("--staging", help="the folder for the bulk flavour's delimited files")
+    build.add_argument("--partition-facts", action="store_true", help="by day, for elt and bulk")
     build.add_argument("--retry-delay", type=float, default=120, help="seconds before a retry")
 
     land = add("land", _land, places)
@@ -196,7 +200,8 @@ def _parser() -> argparse.ArgumentParser:
     check.add_argument("--checks", type=Path, help="a TOML suite in place of the packaged one")
 
     stream = add("stream", _stream, places)
-    stream.add_argument("feed", choices=["sales", "payments", "orders"])
+    stream.add_argument("feed", choices=_FEEDS)
+    stream.add_argument("--files-per-batch", type=int, help="work a backlog off in such steps")
     stream.add_argument("--every", help='keep running at this interval, such as "1 minute"')
 
     query = add("query", _query)

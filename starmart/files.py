@@ -24,14 +24,15 @@ class Location:
         """Whether there is a file or folder here."""
         return self._file_system.exists(self._path)
 
-    def count(self, pattern: str = "*") -> int:
-        """How many entries of this folder match a glob pattern."""
-        return len(self._file_system.globStatus(self._path.suffix(f"/{pattern}")) or ())
+    def count(self, *patterns: str) -> int:
+        """How many entries of this folder match one of the glob patterns."""
+        glob = self._path.suffix("/{" + ",".join(patterns) + "}")
+        return len(self._file_system.globStatus(glob) or ())
 
     def require_only_output(self, *patterns: str) -> None:
         """Refuse a place that is about to be overwritten but holds more than Spark wrote there."""
-        allowed = "{" + ",".join((*patterns, *_SPARK_BOOKKEEPING)) + "}"
-        if self.exists() and (self._is_file() or self.count() > self.count(allowed)):
+        allowed = (*patterns, *_SPARK_BOOKKEEPING)
+        if self.exists() and (self._is_file() or self.count("*") > self.count(*allowed)):
             raise FileExistsError(f"{self.uri} holds files that are not an earlier output.")
 
     def read_text(self) -> str:

@@ -49,8 +49,8 @@ def assign_keys(df: DataFrame, key: str, order_by: OrderBy | None = None) -> Dat
         order_by = [named(name).asc_nulls_last() for name in df.columns]
     order = sort_orders(order_by)
     position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
-    in_order = _sliced(df, order).sortWithinPartitions(*order).withColumn(_POSITION, position)
-    stored = pin(in_order, "sorted")
+    in_order = _sliced(df, order, _slice_count(df)).sortWithinPartitions(*order)
+    stored = pin(in_order.withColumn(_POSITION, position), "sorted")
 
     sizes = dict(stored.groupBy(_SLICE).count().collect())
     first_keys = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=1)
@@ -84,7 +84,7 @@ def with_previous(
         _BEFORE: F.lag(this_row).over(in_slice),
         _ENDS_SLICE: F.lead(_SLICE).over(in_slice).isNull(),
     }
-    linked = _sliced(df, order).repartitionById(slices, _SLICE).withColumns(neighbours)
+    linked = _sliced(df, order, slices).repartitionById(slices, _SLICE).withColumns(neighbours)
 
     # Only the first row of each slice still lacks its predecessor. The two end rows of all slices
     # meet in one extra, small partition, while the rows between them stay apart.
@@ -102,17 +102,24 @@ def with_previous(
     )
 
 
-def _sliced(df: DataFrame, order: list[Column]) -> DataFrame:
+def _sliced(df: DataFrame, order: list[Column], slices: int) -> DataFrame:
     """Partition rows into consecutive ranges of ``order``, numbered in a new column.
 
     Ties are broken by the partition that a row comes from. That spreads a mass of equal rows over
     many slices and, unlike a random salt, sends each row the same way when a task is run again.
     """
     salted = df.withColumn(_ORIGIN, F.spark_partition_id())
-    ranges = salted.repartitionByRange(_slice_count(df), *order, _ORIGIN).drop(_ORIGIN)
+    ranges = salted.repartitionByRange(slices, *order, _ORIGIN).drop(_ORIGIN)
     return ranges.withColumn(_SLICE, F.spark_partition_id())
 
 
 def _slice_count(df: DataFrame) -> int:
-    """Stated outright, or Spark would merge slices of equal rows again: they compress so well."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """The session's number of shuffle partitions, or just one per core for a small input.
+
+    Left to choose, Spark would merge the slices of equal rows again, because they compress so well.
+    """
+    spark = df.sparkSession
+    inputs = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    megabytes = sum(inputs.apply(i).stats().sizeInBytes() for i in range(inputs.size())) // 2**20
+    wanted = max(megabytes, spark.sparkContext.defaultParallelism)
+    return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -18,20 +18,27 @@ from starmart.plans.stages import RETRY_ONCE, RETRY_TWICE, Retry, side_by_side
 from starmart.sources import Schema, Store, Tables, Warehouse
 
 _AMOUNTS = {"fact_sales": "total_line_amount", "fact_payments": "amount"}
+_DATE_KEYS = {"fact_sales": "order_date_key", "fact_payments": "payment_date_key"}
 
 
-def build_star_elt(source: Tables, target: Warehouse, retry: Retry = RETRY_ONCE) -> None:
+def build_star_elt(
+    source: Tables, target: Warehouse, retry: Retry = RETRY_ONCE, partition_facts: bool = False
+) -> None:
     """Land the source tables unchanged, then rebuild the natural-key star from the copies."""
     land_tables(source, target.landing, retry=retry)
-    publish_natural_star(target.landing, target.star, retry=retry)
+    publish_natural_star(target.landing, target.star, retry=retry, partition_facts=partition_facts)
 
 
 def build_star_bulk(
-    source: Tables, staging_folder: str, target: Warehouse, retry: Retry = RETRY_ONCE
+    source: Tables,
+    staging_folder: str,
+    target: Warehouse,
+    retry: Retry = RETRY_ONCE,
+    partition_facts: bool = False,
 ) -> None:
     """Land the source tables through delimited files, then rebuild the natural-key star."""
     land_tables_in_bulk(source, staging_folder, target.landing, retry=retry)
-    publish_natural_star(target.landing, target.star, retry=retry)
+    publish_natural_star(target.landing, target.star, retry=retry, partition_facts=partition_facts)
 
 
 def publish_natural_star(
@@ -39,13 +46,19 @@ def publish_natural_star(
     target: Schema,
     tables: Collection[str] = STAR_TABLES,
     retry: Retry = RETRY_ONCE,
+    partition_facts: bool = False,
 ) -> None:
-    """Publish the date range as a view, and replace ``tables`` from the landed copies."""
+    """Publish the date range as a view, and replace ``tables`` from the landed copies.
+
+    ``partition_facts`` stores each fact by its date key. That costs the build one more shuffle, and
+    lets every later query skip the days it does not ask for.
+    """
     star = NaturalStar(landing, stored=target)
     date_range = f"SELECT {', '.join(DATE_RANGE_COLUMNS)} FROM {landing.qualified('raw_orders')}"
 
     def replace(table: str) -> None:
-        target.materialize_table(table, star.compute(table))
+        partition_by = _DATE_KEYS.get(table) if partition_facts else None
+        target.materialize_table(table, star.compute(table), partition_by)
 
     retry.run("The date range", lambda: target.materialize_view("stg_date_range", date_range))
     _dimensions_then_facts(target.spark, replace, tables, retry)

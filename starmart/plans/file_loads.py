@@ -1,4 +1,8 @@
-"""Loading many delimited files at once, where each file loads completely or not at all."""
+"""Loading many delimited files at once, where each file loads completely or not at all.
+
+The files are given as ``lines`` of ``file_name``, ``line_number`` and ``line_text``, so that a huge
+one is parsed by many tasks.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,7 +10,6 @@ from pyspark.sql.types import StructType
 
 from starmart.sources import Schema, parse_lines
 
-_LINE_KEY = ["file_name", "line_number"]
 _LOAD_NUMBER = "load_number"
 
 
@@ -16,38 +19,45 @@ def bad_lines(lines: DataFrame, columns: str) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select(*lines.columns, "reason")
 
 
+def file_report(lines: DataFrame, columns: str) -> DataFrame:
+    """Each file's number of ``lines`` and ``bad_lines``, and where and why the first is bad."""
+    kinds = (
+        parse_lines(lines, StructType.fromDDL(columns))
+        .groupBy("file_name", "reason")
+        .agg(F.count("*").alias("lines"), F.min("line_number").alias("first_line"))
+    )
+    is_bad = F.col("reason").isNotNull()
+    first_bad_line = F.when(is_bad, F.col("first_line"))
+    return kinds.groupBy("file_name").agg(
+        F.sum("lines").alias("lines"),
+        F.sum(F.when(is_bad, F.col("lines")).otherwise(0)).alias("bad_lines"),
+        F.min(first_bad_line).alias("first_bad_line"),
+        F.min_by("reason", first_bad_line).alias("reason"),
+    )
+
+
 def load_files(lines: DataFrame, columns: str, target: Schema, table: str) -> DataFrame:
-    """Add the rows of every wholly good file to ``table``, and return a row per aborted file.
+    """Add the rows of every wholly good file to ``table``, and return the report of the others.
 
-    ``lines`` holds ``file_name``, ``line_number`` and ``line_text``, so a huge file is parsed by
-    many tasks. The report is also stored, as ``<table>_aborted``. Each run adds one partition and
-    skips the lines already stored, so a rerun loads no line twice.
+    The report on all files of this run is stored as ``<table>_report``. Each run adds one partition
+    and skips the lines already stored, so a rerun loads no line twice.
     """
-    first_fault = F.min(F.struct("line_number", "reason"))
-    aborted = (
-        bad_lines(lines, columns)
-        .groupBy("file_name")
-        .agg(
-            F.count("*").alias("bad_lines"),
-            first_fault["line_number"].alias("first_bad_line"),
-            first_fault["reason"].alias("reason"),
-        )
-    )
-    target.materialize_table(f"{table}_aborted", aborted)
-    report = target[f"{table}_aborted"]
+    target.materialize_table(f"{table}_report", file_report(lines, columns))
+    report = target[f"{table}_report"]
+    aborted = report.where(F.col("bad_lines") > 0)
+    wanted = lines.join(aborted, "file_name", "left_anti")
 
     definition = f"file_name string, line_number bigint, {columns}, {_LOAD_NUMBER} int"
     target.create_table(table, definition, partition_by=_LOAD_NUMBER)
-    earlier_loads = target.partitions(table)
-    wanted = lines.join(report, "file_name", "left_anti")
-    if earlier_loads:
-        wanted = wanted.join(target[table], _LINE_KEY, "left_anti")
+    if earlier_loads := target.partitions(table):
+        stored = target[table].join(report, "file_name", "left_semi")
+        wanted = wanted.join(stored, ["file_name", "line_number"], "left_anti")
 
     load_number = max(earlier_loads, default=0) + 1
     rows = parse_lines(wanted, StructType.fromDDL(columns))
     rows = rows.withColumn(_LOAD_NUMBER, F.lit(load_number)).to(target[table].schema)
     target.overwrite_partitions(table, rows, _LOAD_NUMBER, [load_number])
-    return report
+    return aborted
 
 
 def loaded_rows(target: Schema, table: str) -> DataFrame:

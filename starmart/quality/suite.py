@@ -172,10 +172,11 @@ def _status(check: Check, failures: str) -> Column:
 
 
 def _outcome(check: Check, failures: Column, status: Column) -> Column:
+    column = check.arguments.get("column")
     return F.struct(
         F.lit(check.name).alias("check_name"),
         F.lit(check.table).alias("table_name"),
-        F.lit(check.arguments.get("column")).cast("string").alias("column_name"),
+        F.lit(column if isinstance(column, str) else None).cast("string").alias("column_name"),
         F.lit(check.rule).alias("rule"),
         F.lit(check.severity).alias("severity"),
         failures.alias("failures"),

@@ -80,7 +80,7 @@ class Schema:
             mode="overwrite",
             partitionBy=partition_by,
             path=self.path(table),
-            partitionOverwriteMode="static",
+            partitionOverwriteMode="STATIC",
         )
 
     def materialize_view(self, view: str, query: str) -> None:
@@ -110,7 +110,7 @@ class Schema:
         self, table: str, rows: DataFrame, column: str, values: Collection[int]
     ) -> None:
         """Replace or add the partitions ``values``, which must be those that ``rows`` falls in."""
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
+        writer = rows.write.option("partitionOverwriteMode", "DYNAMIC")
         writer.parquet(self.path(table), mode="overwrite", partitionBy=column)
         if values:
             specs = " ".join(f"PARTITION ({quoted(column)} = {value})" for value in values)
@@ -122,7 +122,8 @@ class Schema:
         return any(row.col_name == "# Partition Information" for row in description)
 
     def _register(self, table: str) -> bool:
-        if not Location(self.spark, self.path(table)).count("{_SUCCESS,_spark_metadata}"):
+        folder = Location(self.spark, self.path(table))
+        if not (folder.count("_SUCCESS", "_spark_metadata") and folder.count(*_TABLE_FILES)):
             return False
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} USING parquet"

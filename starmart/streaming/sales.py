@@ -20,6 +20,7 @@ def append_sales(
     """Append the facts of a stream of order lines, each exactly once.
 
     The orders are keyed once at the start instead of in every batch, and the stream holds no state.
+    So a line whose order was not in ``orders`` at that moment gives no fact, then or later.
     """
     headers = pin(keyed_orders(orders, dimensions), "keyed-orders")
     facts = sales_facts(headers, lines, dimensions["dim_product"]).select(*SALES_COLUMNS)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starmart import plans, quality
 from starmart.models import STAR_TABLES, GeneratedStar, NaturalStar
 from starmart.sources import Schema
-from tests.support import assert_rows, jan
+from tests.support import assert_rows, final_plan, jan
 
 
 def break_writes(monkeypatch, method, table, times):
@@ -102,3 +102,11 @@ def test_dropped_rows_are_quarantined_whole_and_only_once(awkward, warehouse):
         [(103, "P1", 5, 9.99, 1, "no_date"), (107, "P1", 5, 9.99, 1, "no_date")],
     )
     assert warehouse.audit["dropped_payments"].count() == 5
+
+
+def test_partitioned_facts_hold_the_same_rows_and_let_queries_skip_days(awkward, warehouse):
+    plans.build_star_elt(awkward, warehouse, partition_facts=True)
+    stored, expected = warehouse.star["fact_sales"], NaturalStar(awkward)["fact_sales"]
+    assert_rows(stored.select(*expected.columns), expected)
+    one_day = final_plan(stored.where("order_date_key = 20240102"))
+    assert "PartitionFilters: [isnotnull(order_date_key" in one_day

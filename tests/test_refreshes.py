@@ -145,7 +145,7 @@ def test_file_loads_report_bad_files_and_load_each_line_once(warehouse):
 
     good = ("a", 1, "1|x"), ("a", 2, "1|x")
     # The broken lines are made up for the test.
-    assert_rows(load(*good, ("b", 1, "2|y"), ("b", 2, "?|y"), ("b", 3, "")), [("b", 2, 2, "n")])
+    assert_rows(load(*good, ("b", 1, "2|y"), ("b", 2, "?|y"), ("b", 3, "")), [("b", 3, 2, 2, "n")])
     assert_rows(plans.loaded_rows(warehouse.landing, "t"), [("a", 1, 1, "x"), ("a", 2, 1, "x")])
     for _ in range(2):
         assert load(*good, ("b", 1, "2|y")).isEmpty()
