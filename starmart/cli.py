@@ -89,16 +89,16 @@ def _load_csv(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> int:
-    """Check the source or the star and store the report; the status is 1 if a check fails."""
+    """Check the star or a source and store the report; the status is 1 if a check fails."""
     target = _warehouse(spark, args)
-    tables = target.star if args.subject == "star" else _source(spark, args)
+    subject, tables = ("source", _source(spark, args)) if args.source else ("star", target.star)
     checks = (
         quality.read_checks(args.checks.read_text())
         if args.checks
-        else quality.packaged_checks(args.subject)
+        else quality.packaged_checks(subject)
     )
     report = quality.check_report(spark, tables, checks)
-    target.audit.materialize_table(f"{args.subject}_checks", report)
+    target.audit.materialize_table(f"{subject}_checks", report)
     report.orderBy("check_name").show(len(checks), truncate=False)
     return int(not report.where("status IN ('fail', 'error')").isEmpty())
 
@@ -158,14 +158,15 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
 
 
 def _parser() -> argparse.ArgumentParser:
-    places = argparse.ArgumentParser(add_help=False)
-    places.add_argument("--source", required=True, help="an extract's folder or a JDBC URL")
-    places.add_argument("--warehouse", required=True, help="its folder or a JDBC URL")
-    places.add_argument("--name", default=Warehouse.name, help="the prefix of its schemas")
-    places.add_argument(
+    source = argparse.ArgumentParser(add_help=False)
+    source.add_argument("--source", required=True, help="a folder or a JDBC URL")
+    target = argparse.ArgumentParser(add_help=False)
+    target.add_argument("--warehouse", required=True, help="its folder or a JDBC URL")
+    target.add_argument("--name", default=Warehouse.name, help="the prefix of its schemas")
+    target.add_argument(
         "--jdbc-properties", type=Path, help="a TOML file with [source] and [warehouse] credentials"
     )
-    places.add_argument("--connections", type=int, default=Database.connections, help="per table")
+    target.add_argument("--connections", type=int, default=Database.connections, help="per table")
 
     parser = argparse.ArgumentParser(prog="starmart", description="Run a warehouse job.")
     commands = parser.add_subparsers(required=True, metavar="job")
@@ -175,37 +176,39 @@ def _parser() -> argparse.ArgumentParser:
         job.set_defaults(run=run)
         return job
 
-    build = add("build", _build, places)
+    build = add("build", _build, source, target)
     build.add_argument("flavour", choices=["elt", "bulk", "etl"])
     build.add_argument("--staging", help="the folder for the bulk flavour's delimited files")
     build.add_argument("--partition-facts", action="store_true", help="by day, for elt and bulk")
     build.add_argument("--retry-delay", type=float, default=120, help="seconds before a retry")
 
-    land = add("land", _land, places)
+    land = add("land", _land, source, target)
     land.add_argument("--tables", nargs="+", choices=SOURCE_TABLES, default=SOURCE_TABLES)
 
-    refresh = add("refresh-sales", _refresh_sales, places)
+    refresh = add("refresh-sales", _refresh_sales, source, target)
     refresh.add_argument("--lookback-days", type=int, default=LOOKBACK_DAYS)
 
-    add("merge-orders", _merge_orders, places)
-    add("load-payments", _load_payments, places)
-    add("quarantine", _quarantine, places)
+    add("merge-orders", _merge_orders, source, target)
+    add("load-payments", _load_payments, source, target)
+    add("quarantine", _quarantine, source, target)
 
-    load_csv = add("load-csv", _load_csv, places)
+    load_csv = add("load-csv", _load_csv, source, target)
     load_csv.add_argument("table")
     load_csv.add_argument("--types", nargs="+", default=[], metavar="COLUMN=TYPE")
 
-    check = add("check", _check, places)
-    check.add_argument("subject", choices=["source", "star"])
+    check = add("check", _check, target)
+    check.add_argument("--source", help="check this source instead of the warehouse's star")
     check.add_argument("--checks", type=Path, help="a TOML suite in place of the packaged one")
 
-    stream = add("stream", _stream, places)
+    stream = add("stream", _stream, source, target)
     stream.add_argument("feed", choices=_FEEDS)
     stream.add_argument("--files-per-batch", type=int, help="work a backlog off in such steps")
     stream.add_argument("--every", help='keep running at this interval, such as "1 minute"')
 
     query = add("query", _query)
-    query.add_argument("query", choices=sorted(all_queries()))
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {run.__doc__}" for name, run in all_queries().items())
+    query.add_argument("query", choices=all_queries(), metavar="NAME", help="one of those below")
     query.add_argument("--source", required=True, help="an extract's folder")
     query.add_argument("--output", help="a folder that does not exist yet")
     return parser

@@ -12,6 +12,7 @@ from starmart.operators import (
     lookup,
     lookup_chain,
     lookup_date_keys,
+    project,
     require_keys,
 )
 from starmart.sources import Tables
@@ -54,24 +55,24 @@ def keyed_orders(orders: DataFrame, dimensions: Tables) -> DataFrame:
     )
     headers = lookup_chain(orders, [customer, sales_rep])
     roles = {"order_date_key": "order_date", "shipped_date_key": "shipped_date"}
-    return lookup_date_keys(headers, dimensions["dim_date"], roles).select(
-        "order_number",
-        "order_date",
-        F.col("status").alias("order_status"),
-        *roles,
-        *customer.take,
-        *sales_rep.take,
-    )
+    keyed = lookup_date_keys(headers, dimensions["dim_date"], roles)
+    keys = ["order_number", *roles, *customer.take, *sales_rep.take]
+    return project(keyed, [*keys, "order_date", "order_status"], {"order_status": "status"})
+
+
+def product_costs(dimensions: Tables) -> DataFrame:
+    """What order lines need of the product dimension."""
+    return project(dimensions["dim_product"], ["product_code", "product_key", "buy_price"])
 
 
-def sales_facts(headers: DataFrame, lines: DataFrame, dim_product: DataFrame) -> DataFrame:
+def sales_facts(headers: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
     """``SALES_COLUMNS`` and the source's ``order_date`` for each line of the keyed ``headers``.
 
     Lines meet the products while they are still narrow, and are widened by the last join only.
     """
-    costed = lookup(lines, dim_product, "product_code", ["product_key", "buy_price"])
+    costed = lookup(lines, products, "product_code", ["product_key", "buy_price"])
     paired = join_header_lines(headers, costed, "order_number")
-    return line_measures(paired).select(*SALES_COLUMNS, "order_date")
+    return project(line_measures(paired), [*SALES_COLUMNS, "order_date"])
 
 
 def payment_facts(payments: DataFrame, dimensions: Tables) -> DataFrame:

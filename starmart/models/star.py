@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 
 from starmart.functions import whole_number
 from starmart.models.calendar import calendar, order_date_range
-from starmart.models.facts import keyed_orders, payment_facts, sales_facts
+from starmart.models.facts import keyed_orders, payment_facts, product_costs, sales_facts
 from starmart.operators import assign_keys, lookup, project, require_keys
+from starmart.scratch import pin
+from starmart.sizes import input_megabytes
 from starmart.sources import Tables
 
 # Each dimension needs those before it in its chain, and nothing from another chain.
@@ -16,6 +18,8 @@ DIMENSIONS = tuple(table for chain in DIMENSION_CHAINS for table in chain)
 FACTS = ("fact_sales", "fact_payments")
 STAR_TABLES = DIMENSIONS + FACTS
 
+_CHEAP_SHUFFLE_MEGABYTES = 32
+
 _EMPLOYEE_DETAILS = ("employee_number", "last_name", "first_name", "job_title", "email")
 _CUSTOMER_COLUMNS = (
     "customer_number",
@@ -114,8 +118,12 @@ class Star(ABC):
 
     def dated_sales(self) -> DataFrame:
         """The sales fact with the source's ``order_date``, which its date key may not tell."""
-        headers = keyed_orders(self.raw["raw_orders"], self)
-        return sales_facts(headers, self.raw["raw_orderdetails"], self["dim_product"])
+        lines, products = self.raw["raw_orderdetails"], product_costs(self)
+        # Spark cannot tell the size of an unsaved join, and would shuffle all lines by product
+        # before it finds that there are few products.
+        if self._stored is None and input_megabytes(lines) > _CHEAP_SHUFFLE_MEGABYTES:
+            products = pin(products, "product-costs")
+        return sales_facts(keyed_orders(self.raw["raw_orders"], self), lines, products)
 
 
 class NaturalStar(Star):

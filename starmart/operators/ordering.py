@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.columns import Expression, as_column, name_list, named, sort_orders
 from starmart.scratch import pin
+from starmart.sizes import input_megabytes
 
 OrderBy = Column | str | Iterable[Column | str]
 
@@ -119,7 +120,5 @@ def _slice_count(df: DataFrame) -> int:
     Left to choose, Spark would merge the slices of equal rows again, because they compress so well.
     """
     spark = df.sparkSession
-    inputs = df._jdf.queryExecution().optimizedPlan().collectLeaves()
-    megabytes = sum(inputs.apply(i).stats().sizeInBytes() for i in range(inputs.size())) // 2**20
-    wanted = max(megabytes, spark.sparkContext.defaultParallelism)
+    wanted = max(input_megabytes(df), spark.sparkContext.defaultParallelism)
     return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))

@@ -14,7 +14,12 @@ from starmart.plans.incremental import (
     refresh_sales_fact,
     upsert_orders,
 )
-from starmart.plans.landing import column_profile, land_tables, land_tables_in_bulk
+from starmart.plans.landing import (
+    column_profile,
+    copy_database_table,
+    land_tables,
+    land_tables_in_bulk,
+)
 from starmart.plans.quarantine import quarantine_dropped_rows
 from starmart.plans.stages import Retry
 
@@ -25,6 +30,7 @@ __all__ = [
     "build_star_elt",
     "build_star_etl",
     "column_profile",
+    "copy_database_table",
     "land_tables",
     "land_tables_in_bulk",
     "load_files",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions import date_key, month_key
 from starmart.models import NaturalStar
-from starmart.models.facts import keyed_orders, sales_facts
+from starmart.models.facts import keyed_orders, product_costs, sales_facts
 from starmart.operators import deduplicate, one_row_per_key, require_keys
 from starmart.sources import KeyedTable, Schema, Tables
 from starmart.sources.rewrite import finish_rewrite, rewrite
@@ -99,7 +99,7 @@ def _sales_since(raw: Tables, cutoff: date) -> DataFrame:
     orders = raw["raw_orders"].where(F.col("order_date") >= cutoff)
     numbers = one_row_per_key(orders, "order_number")
     lines = raw["raw_orderdetails"].join(numbers, "order_number", "left_semi")
-    return sales_facts(keyed_orders(orders, star), lines, star["dim_product"])
+    return sales_facts(keyed_orders(orders, star), lines, product_costs(star))
 
 
 def _period_column(stored: DataFrame) -> str | None:

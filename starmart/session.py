@@ -11,8 +11,12 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Hash instead of sort when every partition of a dimension is measured to be this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Rows that share a key compress well, so their partition looks smaller than the work it is.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
+    # Beyond 2000 partitions Spark otherwise reports average block sizes, which hides a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "2",
     # One build generates more classes than the default cache of 100 keeps compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of each expression makes plans several times slower to build.
@@ -30,7 +34,7 @@ def start_session(
 ) -> SparkSession:
     """Return a session with the recommended settings, overridden by ``settings``.
 
-    No result depends on these settings, so the library also works in a session of your own.
+    No result depends on these settings, but copy them into a session of your own for large data.
     """
     builder = SparkSession.builder.appName("starmart")
     if master:

@@ -1,5 +1,6 @@
 """Catalog schemas whose tables are Parquet folders, and the warehouse that they make up."""
 
+import atexit
 import hashlib
 import re
 import uuid
@@ -159,6 +160,8 @@ class Warehouse:
         folder = scratch_folder(spark)
         identity = f"{folder.uri} {source or uuid.uuid4()}"
         name = f"{label}_{hashlib.sha256(identity.encode()).hexdigest()[:10]}"
+        if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            atexit.register(_drop_scratch_schemas, spark, name)
         return cls(spark, f"{folder.uri}/{name}", name)
 
     @cached_property
@@ -195,5 +198,12 @@ class Warehouse:
         return Schema(self.spark, f"{self.name}_{layer}", f"{self.location}/{layer}")
 
 
+def _drop_scratch_schemas(spark: SparkSession, warehouse: str) -> None:
+    """Keep a lasting catalog free of this run's scratch schemas, unless Spark has been stopped."""
+    if SparkSession.getActiveSession():
+        for [schema] in spark.sql(f"SHOW SCHEMAS LIKE '{warehouse}_*'").collect():
+            spark.sql(f"DROP SCHEMA {quoted(schema)} CASCADE")
+
+
 def _sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

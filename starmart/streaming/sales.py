@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.models.facts import SALES_COLUMNS, keyed_orders, sales_facts
+from starmart.models.facts import SALES_COLUMNS, keyed_orders, product_costs, sales_facts
 from starmart.scratch import pin
 from starmart.sources import Schema, Tables
 from starmart.streaming.progress import resumable_writer
@@ -23,6 +23,7 @@ def append_sales(
     So a line whose order was not in ``orders`` at that moment gives no fact, then or later.
     """
     headers = pin(keyed_orders(orders, dimensions), "keyed-orders")
-    facts = sales_facts(headers, lines, dimensions["dim_product"]).select(*SALES_COLUMNS)
+    products = pin(product_costs(dimensions), "product-costs")
+    facts = sales_facts(headers, lines, products).select(*SALES_COLUMNS)
     writer = resumable_writer(facts, target, table, every)
     return writer.toTable(target.qualified(table), format="parquet", path=target.path(table))

@@ -8,8 +8,8 @@ from tests.support import assert_matches_sql, assert_rows
 @pytest.fixture
 def run(awkward_folder, warehouse):
     def job(*arguments, source=awkward_folder):
-        places = "--source", source, "--warehouse", warehouse.location, "--name", warehouse.name
-        return main([*arguments, *places])
+        target = "--warehouse", warehouse.location, "--name", warehouse.name
+        return main([*arguments, *target, *(("--source", source) if source else ())])
 
     return job
 
@@ -17,7 +17,7 @@ def run(awkward_folder, warehouse):
 def test_a_day_in_the_warehouse(run, warehouse, awkward_folder):
     assert run("build", "elt", "--retry-delay", "0") == 0
     assert_matches_sql(warehouse.star["fact_sales"], natural_star.FACT_SALES_SQL, awkward_folder)
-    assert run("check", "star") == 1
+    assert run("check", source=None) == 1
     assert warehouse.audit["star_checks"].count() == 6
 
     assert run("stream", "sales") == 0
@@ -40,7 +40,7 @@ def test_a_suite_that_only_warns_succeeds(run, tmp_path):
         severity = "warn"
         """
     )
-    assert run("check", "source", "--checks", str(suite)) == 0
+    assert run("check", "--checks", str(suite)) == 0
 
 
 def test_aborted_files_set_the_exit_status(run, warehouse, tmp_path):
