@@ -26,14 +26,11 @@ def reporting_bridge(employees: DataFrame) -> DataFrame:
 def team_sales(raw: Tables) -> DataFrame:
     """Each employee's own revenue, and the size and revenue of everyone at or below them."""
     orders = orders_with_totals(raw)
-    customers = orders.groupBy("customer_number").agg(F.sum("total").alias("total"))
+    customers = one_row_per_key(orders, "customer_number", F.sum("total").alias("total"))
     rep = whole_number("sales_rep_employee_number").alias("employee_number")
     served = require_keys(raw["raw_customers"].select(rep, "customer_number"), "employee_number")
-    own = (
-        lookup(served.distinct(), customers, "customer_number", "total", required=True)
-        .groupBy("employee_number")
-        .agg(F.sum("total").alias("revenue"))
-    )
+    accounts = lookup(served.distinct(), customers, "customer_number", "total", required=True)
+    own = one_row_per_key(accounts, "employee_number", F.sum("total").alias("revenue"))
     members = lookup(reporting_bridge(raw["raw_employees"]), own, "employee_number", "revenue")
     revenue = F.coalesce("revenue", F.lit(0.0))
     return members.groupBy(F.col("manager_number").alias("employee_number")).agg(
@@ -55,7 +52,7 @@ def office_distances(raw: Tables) -> DataFrame:
         Step(cities, on=place, take={"office_lat": "latitude", "office_lon": "longitude"}),
     ]
     ends = ("latitude", "longitude", "office_lat", "office_lon")
-    return lookup_chain(customers, to_office_location).select(
+    return lookup_chain(customers, to_office_location, split_repeats=True).select(
         "customer_number",
         "office_code",
         haversine_distance(*ends, unit="mi").alias("miles"),

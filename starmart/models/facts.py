@@ -53,7 +53,7 @@ def keyed_orders(orders: DataFrame, dimensions: Tables) -> DataFrame:
         on=("sales_rep_employee_key", "employee_key"),
         take=["employee_key", "office_key"],
     )
-    headers = lookup_chain(orders, [customer, sales_rep])
+    headers = lookup_chain(orders, [customer, sales_rep], split_repeats=True)
     roles = {"order_date_key": "order_date", "shipped_date_key": "shipped_date"}
     keyed = lookup_date_keys(headers, dimensions["dim_date"], roles)
     keys = ["order_number", *roles, *customer.take, *sales_rep.take]
@@ -70,7 +70,8 @@ def sales_facts(headers: DataFrame, lines: DataFrame, products: DataFrame) -> Da
 
     Lines meet the products while they are still narrow, and are widened by the last join only.
     """
-    costed = lookup(lines, products, "product_code", ["product_key", "buy_price"])
+    cost = ["product_key", "buy_price"]
+    costed = lookup(lines, products, "product_code", cost, split_repeats=True)
     paired = join_header_lines(headers, costed, "order_number")
     return project(line_measures(paired), [*SALES_COLUMNS, "order_date"])
 

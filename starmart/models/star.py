@@ -95,6 +95,7 @@ class Star(ABC):
             self["dim_employee"],
             on=(whole_number("sales_rep_employee_number"), "employee_number"),
             take={"sales_rep_employee_key": "employee_key"},
+            split_repeats=True,
         )
         return self.with_key(project(customers, _CUSTOMER_COLUMNS), "customer_key")
 

@@ -1,8 +1,8 @@
 """The joins of a star schema.
 
-Keys match exactly and never on null, and a key that repeats multiplies rows. No join is forced to
-broadcast: Spark does so only when a side is below its size limit, and otherwise shuffles both and
-splits hot keys over many tasks.
+Keys match exactly and never on null, and a key that repeats multiplies rows. No table is forced to
+be broadcast: Spark does so only when it is below its size limit, and otherwise shuffles both sides
+and splits hot keys over many tasks.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.columns import Expression, as_column, name_list, named, quoted
 from starmart.operators.projection import columns_except
+from starmart.operators.skew import left_join_splitting_repeats
 
 On = str | tuple[Expression, Expression] | list[str | tuple[Expression, Expression]]
 Take = str | Iterable[str] | Mapping[str, Expression]
@@ -34,36 +35,49 @@ def join_header_lines(header: DataFrame, lines: DataFrame, on: str | list[str])
 
 
 def lookup(
-    df: DataFrame, dimension: DataFrame, on: On, take: Take, required: bool = False
+    df: DataFrame,
+    dimension: DataFrame,
+    on: On,
+    take: Take,
+    required: bool = False,
+    split_repeats: bool = False,
 ) -> DataFrame:
     """Add columns of the matching ``dimension`` rows, replacing columns of the same name.
 
     ``on`` is a shared column name, a pair of an expression over ``df`` and one over ``dimension``,
     or a list of those. ``take`` lists the columns to fetch, or maps new names to expressions over
     ``dimension``. A row without a match gets nulls, or is dropped if the match is ``required``.
+
+    Set ``split_repeats`` if the dimension might repeat a key more often than one task can handle.
+    A large dimension is then sampled at once for such keys.
     """
-    keys = _key_pairs(on)
+    keys = {f"_key_{i}": pair for i, pair in enumerate(_key_pairs(on))}
     taken = _taken_columns(take)
     matches = dimension.select(
-        *(theirs.alias(f"_key_{i}") for i, (_, theirs) in enumerate(keys)),
+        *(theirs.alias(name) for name, (_, theirs) in keys.items()),
         *(value.alias(f"_taken_{i}") for i, value in enumerate(taken.values())),
     )
-    condition = [ours == F.col(f"_key_{i}") for i, (ours, _) in enumerate(keys)]
-    return df.join(matches, condition, "inner" if required else "left").selectExpr(
+    condition = [ours == F.col(name) for name, (ours, _) in keys.items()]
+    if split_repeats and not required:
+        joined = left_join_splitting_repeats(df, matches, list(keys), condition)
+    else:
+        joined = df.join(matches, condition, "inner" if required else "left")
+    return joined.selectExpr(
         *map(quoted, columns_except(df, taken)),
         *(f"_taken_{i} AS {quoted(name)}" for i, name in enumerate(taken)),
     )
 
 
-def lookup_chain(df: DataFrame, steps: Sequence[Step]) -> DataFrame:
+def lookup_chain(df: DataFrame, steps: Sequence[Step], split_repeats: bool = False) -> DataFrame:
     """Follow a snowflake, where each step starts from the dimension of the step before.
 
     The dimensions are joined to each other first, so the large ``df`` takes part in one join only.
     """
     first, *rest = steps
-    dimension = lookup_chain(first.dimension, rest) if rest else first.dimension
+    dimension = lookup_chain(first.dimension, rest, split_repeats) if rest else first.dimension
     passed_on = [name for step in rest for name in _taken_columns(step.take)]
-    return lookup(df, dimension, first.on, _taken_columns(first.take) | _taken_columns(passed_on))
+    take = _taken_columns(first.take) | _taken_columns(passed_on)
+    return lookup(df, dimension, first.on, take, split_repeats=split_repeats)
 
 
 def lookup_date_keys(df: DataFrame, dim_date: DataFrame, roles: Mapping[str, str]) -> DataFrame:

@@ -5,5 +5,5 @@ from pyspark.sql import DataFrame
 
 def input_megabytes(df: DataFrame) -> int:
     """The total size of the tables that ``df`` reads. One of unknown size counts as enormous."""
-    inputs = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    inputs = df._jdf.queryExecution().analyzed().collectLeaves()
     return sum(inputs.apply(i).stats().sizeInBytes() for i in range(inputs.size())) // 2**20

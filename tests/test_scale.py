@@ -8,18 +8,21 @@ from pyspark.sql import functions as F
 
 from starmart import operators, quality
 from starmart.analytics.base import orders_with_totals
-from starmart.models import NaturalStar
+from starmart.models import NaturalStar, star
+from starmart.operators import ordering, skew
 from starmart.plans.quarantine import line_outcomes
 from starmart.queries import checks, reports, reshaping
 from starmart.sources import Extract
-from tests.support import data_folder, final_plan
+from tests.support import assert_rows, data_folder, final_plan
 
 ROWS = 60_000
 
 
 @pytest.fixture
-def as_if_large(configure):
-    """Scale Spark's size limits down until test tables count as too large to broadcast."""
+def as_if_large(configure, monkeypatch):
+    """Make the test tables count as large, both for the library and for Spark."""
+    for module in (ordering, skew, star):
+        monkeypatch.setattr(module, "input_megabytes", lambda df: 1_000_000)
     configure(
         {
             "spark.sql.shuffle.partitions": "32",
@@ -76,6 +79,17 @@ class TestHotKeys:
         repeated = orders.selectExpr("customer_number AS order_number", "order_number AS row")
         assert split_join_keys(orders_with_totals(skewed.new_child({"raw_orders": repeated})))
 
+    def test_a_key_that_crowds_the_dimension_is_split_and_nothing_changes(
+        self, spark, skewed, monkeypatch
+    ):
+        monkeypatch.setattr(skew, "_HARMLESS_REPEATS", 1000)
+        rows = spark.range(-9, 900).selectExpr("nullif(id, 0) AS order_number")
+        arguments = rows, skewed["raw_orderdetails"], "order_number", "price_each"
+        plain = operators.lookup(*arguments)
+        split = operators.lookup(*arguments, split_repeats=True)
+        assert split_join_keys(split) and not split_join_keys(plain)
+        assert_rows(split, plain)
+
     def test_a_mass_of_equal_rows_is_numbered_by_many_tasks(self, skewed):
         keyed = operators.assign_keys(skewed["raw_orderdetails"].select("order_number"), "key")
         assert largest_share(keyed, F.input_file_name()) < 0.1
