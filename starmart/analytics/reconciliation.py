@@ -1,8 +1,5 @@
 """Why the warehouse's totals differ from the source's, and from each other."""
 
-import operator
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -108,15 +105,14 @@ def lookback_needed(earlier: DataFrame, later: DataFrame) -> DataFrame:
 
 
 def _key_profile(table: DataFrame, key: tuple[str, ...]) -> DataFrame:
-    is_complete = reduce(operator.and_, (F.col(name).isNotNull() for name in key))
-    rows = F.col("count")
-    keyed_rows = F.when(is_complete, rows)
+    is_complete = " AND ".join(f"{name} IS NOT NULL" for name in key)
     counts = table.groupBy(*key).count()
-    return counts.agg(
-        F.sum(rows).alias("row_count"),
-        F.sum(F.when(~is_complete, rows)).alias("null_key_rows"),
-        F.count(keyed_rows).alias("distinct_keys"),
-        F.count_if(keyed_rows > 1).alias("repeated_keys"),
-        F.sum(keyed_rows - 1).alias("surplus_rows"),
-        F.max(keyed_rows).alias("most_rows_per_key"),
+    sizes = counts.selectExpr("count AS all_rows", f"if({is_complete}, count, 0) AS keyed_rows")
+    return sizes.selectExpr(
+        "sum(all_rows) AS row_count",
+        "sum(all_rows - keyed_rows) AS null_key_rows",
+        "count_if(keyed_rows > 0) AS distinct_keys",
+        "count_if(keyed_rows > 1) AS repeated_keys",
+        "sum(greatest(keyed_rows - 1, 0)) AS surplus_rows",
+        "max(keyed_rows) AS most_rows_per_key",
     ).fillna(0)

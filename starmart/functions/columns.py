@@ -37,6 +37,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def sql_text(text: str) -> str:
+    """``text`` as a SQL string constant, whatever characters it holds."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def named(name: str) -> Column:
     """The column with exactly this name, even if the name holds dots or spaces."""
     return F.col(quoted(name))

@@ -22,7 +22,9 @@ def require_keys(df: DataFrame, keys: Iterable[str]) -> DataFrame:
 
 def sanitize_strings(df: DataFrame) -> DataFrame:
     """In every text column, turn each unsafe character into a space and null into empty text."""
-    return df.withColumns({name: _sanitized(named(name)) for name in _text_columns(df)})
+    unsafe, space = F.lit(f"[{UNSAFE_CHARACTERS}]"), F.lit(" ")
+    cleaned = {name: F.regexp_replace(named(name), unsafe, space) for name in _text_columns(df)}
+    return df.withColumns(cleaned).fillna("")
 
 
 def empty_to_null(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
@@ -47,13 +49,6 @@ def _text_columns(df: DataFrame) -> list[str]:
     return [field.name for field in df.schema if isinstance(field.dataType, StringType)]
 
 
-def _sanitized(text: Column) -> Column:
-    # Unlike translate, replace works on bytes and leaves text without a match uncopied.
-    for character in UNSAFE_CHARACTERS:
-        text = F.replace(text, F.lit(character), F.lit(" "))
-    return F.coalesce(text, F.lit(""))
-
-
 def _as_bigint(df: DataFrame, name: str) -> Column:
     value = named(name)
     if isinstance(df.schema[name].dataType, IntegralType):

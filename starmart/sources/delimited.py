@@ -21,15 +21,13 @@ from pyspark.sql.types import (
 )
 
 from starmart.files import Location
-from starmart.functions.columns import named
+from starmart.functions.columns import named, quoted, sql_text
 from starmart.operators import lookup, sanitize_strings
 from starmart.scratch import pin
 from starmart.sources.tables import Store
 
-SEPARATOR = "|"
-ENCLOSURE = "`"
-
 _FIELD = "(`[^`]*`|[^`|]*)"
+_CONTENT_AND_PIPE = r"`?((?<=`)[^`]*|[^`|]*)`?\|"
 _DAY = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 # How a value of each type must be written.
@@ -58,8 +56,7 @@ def write_delimited(df: DataFrame, folder: str) -> None:
     """
     Location(df.sparkSession, folder).require_only_output("part-*.txt")
     fields = [_written(column, opens_line=i == 0) for i, column in enumerate(df.schema)]
-    line = F.concat_ws(SEPARATOR, *fields)
-    df.select(line).write.mode("overwrite").text(folder)
+    df.selectExpr(f"concat_ws('|', {', '.join(fields)})").write.mode("overwrite").text(folder)
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,27 +83,21 @@ def parse_lines(lines: DataFrame, columns: StructType) -> DataFrame:
     """Add the typed ``columns`` that ``line_text`` holds by position, and a ``reason``.
 
     ``reason`` is null for a good line, ``'shape'`` for a wrong number of fields or a misplaced
-    backtick, and otherwise the name of the first column whose field is invalid.
+    backtick, and otherwise the name of the first column whose field is invalid. Only the values of
+    good lines mean anything.
     """
-    text = F.col("line_text")
-    well_enclosed = text.rlike(rf"\A{_FIELD}(\|{_FIELD}){{{len(columns) - 1}}}\z")
-    enclosed_fields = F.regexp_extract_all(F.concat(text, F.lit(SEPARATOR)), F.lit(rf"{_FIELD}\|"))
-    plain_fields = F.split(text, r"\|")
-    cut = F.when(~text.contains(ENCLOSURE), plain_fields).when(well_enclosed, enclosed_fields)
-
     fields = F.col("_fields")
     reason = F.when(~F.array_size(fields).eqNullSafe(len(columns)), "shape")
     values = []
     for position, column in enumerate(columns):
-        field = F.nullif(F.replace(F.get(fields, position), F.lit(ENCLOSURE)), F.lit(""))
-        value = _typed(field, column)
-        values.append(value.alias(column.name))
+        field = F.expr(f"nullif(get(_fields, {position}), '')")
+        values.append(field.try_cast(column.dataType).alias(column.name))
         if not isinstance(column.dataType, StringType):
-            reason = reason.when(field.isNotNull() & value.isNull(), column.name)
+            reason = reason.when(field.isNotNull() & ~_is_valid(field, column), column.name)
 
     # A filter on the reason cannot move below a generator, so each line is cut only once.
-    with_fields = lines.withColumn("_fields", F.explode(F.array(cut)))
-    return with_fields.select(*map(named, lines.columns), *values, reason.alias("reason"))
+    cut = lines.withColumn("_fields", F.explode(F.array(_cut(F.col("line_text"), len(columns)))))
+    return cut.select(*map(named, lines.columns), *values, reason.alias("reason"))
 
 
 def read_delimited(spark: SparkSession, folder: str, columns: StructType) -> DataFrame:
@@ -131,27 +122,34 @@ def bulk_load(folder: str, target: Store, table: str) -> None:
     target.truncate_load(table, read_delimited(target.spark, folder, target[table].schema))
 
 
-def _written(column: StructField, opens_line: bool) -> Column:
-    value = named(column.name)
+def _written(column: StructField, opens_line: bool) -> str:
+    """SQL for the text of a column's field."""
+    value = quoted(column.name)
     if isinstance(column.dataType, StringType):
-        unwritable = value.contains("\n") | value.contains("\r") | value.contains(ENCLOSURE)
+        complaint = sql_text(f"{column.name} holds a line break or a backtick.")
         # Readers drop a byte-order mark that opens a file, unless it is enclosed.
-        needs_enclosure = value.contains(SEPARATOR) | (value.startswith("\N{BOM}") & opens_line)
-        value = (
-            F.when(unwritable, F.raise_error(f"{column.name} holds a line break or a backtick."))
-            .when(needs_enclosure, F.concat(F.lit(ENCLOSURE), value, F.lit(ENCLOSURE)))
-            .otherwise(value)
-        )
+        value = rf"""CASE
+            WHEN contains({value}, '\n') OR contains({value}, '\r') OR contains({value}, '`')
+                THEN raise_error({complaint})
+            WHEN contains({value}, '|') OR ({opens_line} AND startswith({value}, '\uFEFF'))
+                THEN concat('`', {value}, '`')
+            ELSE {value} END"""
     elif isinstance(column.dataType, DoubleType | FloatType):
-        value = F.when(~F.isnan(value), value)
-    return F.coalesce(value.cast("string"), F.lit(""))
+        value = f"if(isnan({value}), NULL, {value})"
+    return f"coalesce(string({value}), '')"
 
 
-def _typed(field: Column, column: StructField) -> Column:
-    """The field's value, or null if it is empty or not a value of the column's type."""
-    if isinstance(column.dataType, StringType):
-        return field
+def _cut(line: Column, count: int) -> Column:
+    """A line's fields without their enclosures, or null if a backtick is misplaced."""
+    well_enclosed = line.rlike(rf"\A{_FIELD}(\|{_FIELD}){{{count - 1}}}\z")
+    contents = F.regexp_extract_all(F.concat(line, F.lit("|")), F.lit(_CONTENT_AND_PIPE))
+    return F.when(~line.contains("`"), F.split(line, r"\|")).when(well_enclosed, contents)
+
+
+def _is_valid(field: Column, column: StructField) -> Column:
+    """Whether a field is spelled like a value of the column's type, and that value exists."""
     for kind, spelling in _SPELLINGS:
         if isinstance(column.dataType, kind):
-            return F.when(field.rlike(rf"\A(?:{spelling})\z"), field.try_cast(column.dataType))
+            is_spelled = field.rlike(rf"\A(?:{spelling})\z")
+            return is_spelled & field.try_cast(column.dataType).isNotNull()
     raise TypeError(f"Delimited files cannot hold {column.simpleString()}.")

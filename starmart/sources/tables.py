@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starmart.functions.columns import lowered, named
+from starmart.functions.columns import lowered
 
 
 class Tables(Protocol):
@@ -36,12 +36,8 @@ def align_by_name(df: DataFrame, target: StructType) -> DataFrame:
 
     A column that the target lacks is an error, since loading would silently lose it.
     """
-    present = {name.lower(): named(name) for name in df.columns}
-    if extra := present.keys() - lowered(target.names):
+    present = lowered(df.columns)
+    if extra := present - lowered(target.names):
         raise ValueError(f"The target table lacks the columns {', '.join(sorted(extra))}.")
-    return df.select(
-        *(
-            present.get(field.name.lower(), F.lit(None)).cast(field.dataType).alias(field.name)
-            for field in target
-        )
-    )
+    missing = {name: F.lit(None) for name in target.names if name.lower() not in present}
+    return df.withColumns(missing).to(target)

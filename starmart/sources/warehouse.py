@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.files import Location
-from starmart.functions.columns import quoted
+from starmart.functions.columns import quoted, sql_text
 from starmart.scratch import scratch_folder
 from starmart.session import temporary_setting
 from starmart.sources.tables import align_by_name
@@ -32,7 +32,7 @@ class Schema:
         self.spark = spark
         self.name = name
         location = location and Location(spark, location).absolute()
-        placement = f"LOCATION {_sql_text(location)}" if location else ""
+        placement = f"LOCATION {sql_text(location)}" if location else ""
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(name)} {placement}")
         self.location = location or spark.catalog.getDatabase(quoted(name)).locationUri
 
@@ -65,7 +65,7 @@ class Schema:
             layout = f"PARTITIONED BY ({quoted(partition_by)})" if partition_by else ""
             self.spark.sql(
                 f"CREATE TABLE {self.qualified(table)} ({columns}) USING parquet {layout}"
-                f" LOCATION {_sql_text(self.path(table))}"
+                f" LOCATION {sql_text(self.path(table))}"
             )
             self._recover_partitions(table)
 
@@ -128,7 +128,7 @@ class Schema:
             return False
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} USING parquet"
-            f" LOCATION {_sql_text(self.path(table))}"
+            f" LOCATION {sql_text(self.path(table))}"
         )
         self._recover_partitions(table)
         return True
@@ -203,7 +203,3 @@ def _drop_scratch_schemas(spark: SparkSession, warehouse: str) -> None:
     if SparkSession.getActiveSession():
         for [schema] in spark.sql(f"SHOW SCHEMAS LIKE '{warehouse}_*'").collect():
             spark.sql(f"DROP SCHEMA {quoted(schema)} CASCADE")
-
-
-def _sql_text(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

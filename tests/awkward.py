@@ -5,7 +5,7 @@ All names, addresses and broken file lines here are made up for the tests.
 
 from datetime import date, datetime
 
-from tests.support import jan
+from tests.support import jan, write_rows
 
 BIG = 2**40
 LARGEST = 2**63 - 1
@@ -184,3 +184,10 @@ TABLES = {
     ],
     "pages": [(number, url, None) for number, url in enumerate(_URLS)],
 }
+
+
+def write_extract(folder):
+    """Write all tables into a folder, and return its name."""
+    for table, rows in TABLES.items():
+        write_rows(folder / f"{table}.parquet", table, rows)
+    return str(folder)

@@ -2,8 +2,7 @@ import pytest
 
 from starmart.session import start_session
 from starmart.sources import Extract, Warehouse
-from tests.awkward import TABLES
-from tests.support import write_rows
+from tests.awkward import write_extract
 
 
 @pytest.fixture(scope="session", autouse=True)
@@ -24,10 +23,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def awkward_folder(spark, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("awkward")
-    for table, rows in TABLES.items():
-        write_rows(folder / f"{table}.parquet", table, rows)
-    return str(folder)
+    return write_extract(tmp_path_factory.mktemp("awkward"))
 
 
 @pytest.fixture

@@ -3,12 +3,14 @@
 import math
 from datetime import datetime
 from decimal import Decimal
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql.types import StructType
 
 from starmart import sources
 from starmart.scratch import scratch_path
@@ -67,6 +69,24 @@ class TestDelimited:
         expected = [(name, *line) for name in files for line in enumerate(files[name], start=1)]
         assert_rows(sources.read_lines(spark, str(tmp_path)), expected)
 
+    def test_every_short_line_is_cut_as_by_trying_each_pipe(self):
+        def content(field):
+            inner = field[1:-1] if len(field) > 1 and field[0] == field[-1] == "`" else None
+            if inner is not None and "`" not in inner:
+                return [inner or None]
+            return [] if set(field) & set("`|") else [field or None]
+
+        def expected(line):
+            cuts = [(line[:i], line[i + 1 :]) for i, mark in enumerate(line) if mark == "|"]
+            good = [(line, a, b) for x, y in cuts for a in content(x) for b in content(y)]
+            return good[0] if good else None
+
+        texts = ["".join(marks) for size in range(8) for marks in product("a`|", repeat=size)]
+        columns = StructType.fromDDL("a string, b string")
+        parsed = sources.parse_lines(frame("line_text string", *texts), columns)
+        accepted = parsed.where("reason IS NULL").drop("reason")
+        assert_rows(accepted, filter(None, map(expected, texts)))
+
     def test_text_that_the_format_cannot_hold_is_refused(self, tmp_path):
         with pytest.raises(SPARK_FAILURES, match="t holds a line break"):
             sources.write_delimited(frame("t string", "a\nb"), str(tmp_path))
