@@ -1,25 +1,34 @@
 """Every ready-made query that has SQL beside it gives the rows of that SQL."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from starmart.queries import all_queries
 from tests.support import assert_matches_sql, data_folder
 
-STATED_IN_SQL = [
-    pytest.param(query, sql, id=name)
+STATED_IN_SQL = {
+    name: (query, sql)
     for name, query in all_queries().items()
     if (sql := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
-]
+}
 
 
-@pytest.mark.parametrize(("query", "sql"), STATED_IN_SQL)
-def test_on_awkward_rows(spark, awkward_folder, query, sql):
-    assert_matches_sql(query(spark, awkward_folder), sql, awkward_folder)
+@pytest.fixture(scope="module", params=["awkward", "sf0.001"])
+def comparisons(request, spark, awkward_folder):
+    """Run the selected comparisons side by side, as one small query leaves most cores idle."""
+    folder = awkward_folder if request.param == "awkward" else data_folder(request.param)
 
+    def compare(query, sql):
+        assert_matches_sql(query(spark, folder), sql, folder)
 
-@pytest.mark.parametrize(("query", "sql"), STATED_IN_SQL)
-def test_on_the_sample_extract(spark, query, sql):
-    folder = data_folder("sf0.001")
-    assert_matches_sql(query(spark, folder), sql, folder)
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    names = [case["name"] for case in cases if case["comparisons"] == request.param]
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(compare, *STATED_IN_SQL[name]) for name in names}
+
+
+@pytest.mark.parametrize("name", STATED_IN_SQL)
+def test_the_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
