@@ -14,6 +14,7 @@ from starmart.operators.joins import (
     lookup_chain,
     lookup_date_keys,
     one_row_per_key,
+    rows_with_keys,
 )
 from starmart.operators.ordering import assign_keys, deduplicate, with_previous
 from starmart.operators.projection import columns_except, project, select_except
@@ -43,6 +44,7 @@ __all__ = [
     "pivot",
     "project",
     "require_keys",
+    "rows_with_keys",
     "sanitize_strings",
     "select_except",
     "single_value",

@@ -5,20 +5,24 @@ be broadcast: Spark does so only when it is below its size limit, and otherwise
 and splits hot keys over many tasks.
 """
 
+import operator
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions import width_bucket
 from starmart.functions.columns import Expression, as_column, name_list, named, quoted
-from starmart.operators.projection import columns_except
+from starmart.operators.projection import columns_except, project
 from starmart.operators.skew import left_join_splitting_repeats
 
 On = str | tuple[Expression, Expression] | list[str | tuple[Expression, Expression]]
 Take = str | Iterable[str] | Mapping[str, Expression]
 
 _SPREAD = "_spread"
+_KEY_RANGES = 32
 
 
 class Step(NamedTuple):
@@ -102,6 +106,22 @@ def one_row_per_key(df: DataFrame, key: str, *aggregates: Column) -> DataFrame:
     return keyed.groupBy(named(key), _SPREAD).agg(*aggregates).drop(_SPREAD)
 
 
+def rows_with_keys(df: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows of a huge table whose numeric key occurs in a much smaller one.
+
+    The ranges that the wanted keys lie in are pushed into the scan before the join. Where keys are
+    issued in sequence, that skips most files instead of shuffling them. There are several ranges so
+    that one stray key does not make them cover everything.
+    """
+    keys, value = one_row_per_key(wanted, key), named(key)
+    low, high = wanted.agg(F.min(value), F.max(value)).first()
+    cells = wanted.groupBy(width_bucket(value, low, high, _KEY_RANGES))
+    ranges = cells.agg(F.min(value), F.max(value)).collect()
+    inside = [value.between(first, last) for _, first, last in ranges if first is not None]
+    nearby = df.where(reduce(operator.or_, inside, F.lit(False)))
+    return project(nearby.join(keys, key, "left_semi"), df.columns)
+
+
 def _key_pairs(on: On) -> list[tuple[Column, Column]]:
     keys = on if isinstance(on, list) else [on]
     pairs = [(named(key), named(key)) if isinstance(key, str) else key for key in keys]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starmart.functions import date_key, month_key
 from starmart.models import NaturalStar
 from starmart.models.facts import keyed_orders, product_costs, sales_facts
-from starmart.operators import deduplicate, one_row_per_key, require_keys
+from starmart.operators import deduplicate, require_keys, rows_with_keys
 from starmart.sources import KeyedTable, Schema, Tables
 from starmart.sources.rewrite import finish_rewrite, rewrite
 from starmart.sources.schemas import NEWEST_FIRST
@@ -97,8 +97,7 @@ def _sales_since(raw: Tables, cutoff: date) -> DataFrame:
     """The facts of recent orders, keyed by the calendar of the whole extract."""
     star = NaturalStar(raw, require_calendar=False)
     orders = raw["raw_orders"].where(F.col("order_date") >= cutoff)
-    numbers = one_row_per_key(orders, "order_number")
-    lines = raw["raw_orderdetails"].join(numbers, "order_number", "left_semi")
+    lines = rows_with_keys(raw["raw_orderdetails"], orders, "order_number")
     return sales_facts(keyed_orders(orders, star), lines, product_costs(star))
 
 

@@ -79,6 +79,14 @@ class TestJoins:
         keyed = op.lookup_date_keys(rows, calendar, {"a_key": "a", "b_key": "b"})
         assert_rows(keyed.select("a_key", "b_key"), [(1, 2), (None, None)])
 
+    @pytest.mark.parametrize(
+        "wanted", [[], [None], [3, 3], [1, 4, None, 9], [-(2**63), 2, 2**63 - 1], [2**63 - 2]]
+    )
+    def test_narrowing_by_key_ranges_loses_no_row(self, wanted):
+        keys = [None, -(2**63), 1, 2, 3, 3, 4, 2**63 - 2, 2**63 - 1]
+        found = op.rows_with_keys(frame("k bigint", *keys), frame("k bigint", *wanted), "k")
+        assert_rows(found, [(key,) for key in keys if key is not None and key in wanted])
+
     def test_one_row_per_key_leaves_out_null(self):
         table = frame("k string, v int", ("a", 1), ("a", 2), (None, 3))
         assert_rows(op.one_row_per_key(table, "k"), [("a",)])

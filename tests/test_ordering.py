@@ -56,6 +56,25 @@ def test_without_groups_the_whole_table_is_one_sequence(spark):
     assert_rows(linked, [(99, None), *((i, (i + 1,)) for i in range(99))])
 
 
+def test_equal_rows_are_neither_lost_nor_doubled_when_shuffle_output_is_lost(spark):
+    linked = op.with_previous(spark.range(900, numPartitions=9).selectExpr("id % 3 AS v"), "v", "v")
+    first_shuffle = spark._jsc.sc().newShuffleId() + 1
+    expected = linked.collect()
+
+    # Forget every other map output, as the loss of an executor would, so that Spark redoes those.
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    tracker, executor = environment.mapOutputTracker(), environment.blockManager().shuffleServerId()
+    shuffles = range(first_shuffle, spark._jsc.sc().newShuffleId())
+    complete = [tracker.getNumAvailableOutputs(shuffle) for shuffle in shuffles]
+    for shuffle, outputs in zip(shuffles, complete):
+        for output in range(0, outputs, 2):
+            tracker.unregisterMapOutput(shuffle, output, executor)
+        assert tracker.getNumAvailableOutputs(shuffle) < outputs
+
+    assert_rows(linked, expected)
+    assert complete and [tracker.getNumAvailableOutputs(i) for i in shuffles] == complete
+
+
 def test_the_kept_duplicate_stays_whole_even_with_nulls():
     rows = (1, 1, "old"), (1, 2, None), (1, 2, None), (1, None, "undated")
     rows += (None, 1, "a"), (None, 0, "b")

@@ -13,7 +13,7 @@ from starmart.operators import ordering, skew
 from starmart.plans.quarantine import line_outcomes
 from starmart.queries import checks, reports, reshaping
 from starmart.sources import Extract
-from tests.support import assert_rows, data_folder, final_plan
+from tests.support import assert_rows, data_folder, final_plan, frame
 
 ROWS = 60_000
 
@@ -132,6 +132,13 @@ def test_row_checks_are_pushed_into_the_scan(spark):
     assert "PushedFilters: [IsNull(product_code)]" in plan
 
 
+def test_the_lines_of_a_few_orders_are_found_by_the_scan(spark):
+    lines = Extract(spark, data_folder("sf0.001"))["raw_orderdetails"]
+    orders = frame("order_number bigint", 7, 5_001_190, 5_001_195)
+    plan = final_plan(operators.rows_with_keys(lines, orders, "order_number"))
+    assert "GreaterThanOrEqual(order_number,5001190)" in plan
+
+
 def test_two_tables_are_compared_in_one_shuffle(awkward):
     plan = final_plan(quality.equality(awkward["raw_orders"], awkward["prior_orders"]))
     assert (plan.count("FileScan"), plan.count("Exchange")) == (2, 1)
