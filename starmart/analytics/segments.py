@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.analytics.base import orders_with_totals
@@ -12,6 +12,9 @@ from starmart.sources import Tables
 
 _HABITS = ("recency_days", "order_count", "revenue")
 
+# In standard deviations.
+_CELL_WIDTH = 0.1
+
 
 def buying_habits(raw: Tables) -> DataFrame:
     """Per customer with a dated sale: days since the last one, distinct orders and revenue."""
@@ -38,10 +41,27 @@ def segment_customers(raw: Tables, segments: int = 5, seed: int = 0) -> DataFram
         return habits.withColumn("segment", F.lit(1))
 
     scores = [(log - mean) / (spread or 1.0) for log, (mean, spread) in zip(logs, moments)]
-    points = habits.withColumn("features", array_to_vector(F.array(*scores)))
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01).fit(points)
+    centres = _centres(habits, scores, segments, seed)
+    distances = F.array(*(_squared_distance(scores, centre) for centre in centres))
+    nearest = F.array_position(distances, F.array_min(distances))
+    return habits.withColumn("segment", nearest.cast("int"))
+
+
+def _centres(habits: DataFrame, scores: list[Column], k: int, seed: int) -> list[list[float]]:
+    """The k-means centres, highest revenue first.
+
+    Customers that share a cell of a fine grid become one weighted point, so the customers are read
+    once and the iterations run over far fewer rows.
+    """
+    cells = habits.groupBy(*(F.floor(score / _CELL_WIDTH) for score in scores)).agg(
+        array_to_vector(F.array(*map(F.avg, scores))).alias("features"),
+        F.count("*").alias("customers"),
+    )
+    means = KMeans(k=k, seed=seed, weightCol="customers", maxIter=100, tol=0.01)
+    model = means.fit(pin(cells.select("features", "customers"), "customer-cells"))
+    centres = [centre.tolist() for centre in model.clusterCenters()]
+    return sorted(centres, key=lambda centre: -centre[_HABITS.index("revenue")])
+
 
-    spend = [centre[_HABITS.index("revenue")] for centre in model.clusterCenters()]
-    by_spend = sorted(range(len(spend)), key=spend.__getitem__, reverse=True)
-    segment = F.array_position(F.lit(by_spend), F.col("prediction")).cast("int")
-    return model.transform(points).select(*habits.columns, segment.alias("segment"))
+def _squared_distance(scores: list[Column], centre: list[float]) -> Column:
+    return sum((score - position) ** 2 for score, position in zip(scores, centre))

@@ -6,40 +6,47 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
-    # Split a hot join key over many tasks, even where that costs a further shuffle.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Rows that share a key compress well, so their partition looks smaller than the work it is.
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
+# These can only be set before Spark starts.
+STARTUP_SETTINGS = {
     # Beyond 2000 partitions Spark otherwise reports average block sizes, which hides a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "2",
     # One build generates more classes than the default cache of 100 keeps compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python call site of each expression makes plans several times slower to build.
+    # Recording the Python call site of each expression makes plans slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+HOT_KEY_SETTINGS = {
+    # Split a hot join key over many tasks, even where that costs a further shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Rows that share a key compress well, so their partition looks smaller than the work it is.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
+}
+
 _settings_lock = threading.RLock()
 
 
 def start_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Return a session with the recommended settings, overridden by ``settings``.
-
-    No result depends on these settings, but copy them into a session of your own for large data.
-    """
+    """Return a session that is set up for these jobs. No result depends on that, only speed."""
     builder = SparkSession.builder.appName("starmart")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    tune_for_hot_keys(spark)
+    return spark
+
+
+def tune_for_hot_keys(spark: SparkSession) -> None:
+    """Apply those of the ``HOT_KEY_SETTINGS`` that neither the cluster nor the caller has set."""
+    for key, value in HOT_KEY_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
 
 
 @contextmanager

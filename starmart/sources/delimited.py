@@ -106,9 +106,9 @@ def read_delimited(spark: SparkSession, folder: str, columns: StructType) -> Dat
         F.col("value").alias("line_text"), F.col("_metadata.file_path").alias("_file")
     )
     parsed = parse_lines(lines, columns)
-    fault = F.when(F.col("reason").isNotNull(), F.concat_ws(": bad ", "_file", "reason"))
-    faults = parsed.select(fault.alias("fault"))
-    bad_lines, example = faults.agg(F.count("fault"), F.min("fault")).first()
+    faults = parsed.where(F.col("reason").isNotNull())
+    description = F.concat_ws(": bad ", "_file", "reason")
+    bad_lines, example = faults.agg(F.count("*"), F.min(description)).first()
     if bad_lines:
         raise BulkLoadError(f"{bad_lines} bad line(s) in {folder}, for example in {example}.")
     return parsed.select(*map(named, columns.names))

@@ -157,3 +157,15 @@ def test_distances():
         pytest.approx(degree * 1.60934),
         None,
     ]
+
+
+def test_worked_examples():
+    paris_to_amsterdam = 48.864716, 2.349014, 52.379189, 4.899431
+    examples = F.struct(
+        F.rint(fn.haversine_distance(*paris_to_amsterdam)),
+        F.rint(fn.haversine_distance(*paris_to_amsterdam, unit="km")),
+        fn.width_bucket(399_999.99, 200_000, 600_000, 4),
+        fn.width_bucket(400_000, 200_000, 600_000, 4),
+        fn.surrogate_key(["'a'", "'b'", "'c'"]),
+    )
+    assert evaluate(examples, "v int", 0) == [(267, 430, 2, 3, "7b193b3d33184464106f41ddf733783b")]

@@ -1,11 +1,13 @@
 """Every ready-made query that has SQL beside it gives the rows of that SQL."""
 
 import inspect
+import logging
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from starmart.queries import all_queries
+from tests.awkward import write_extract
 from tests.support import assert_matches_sql, data_folder
 
 STATED_IN_SQL = {
@@ -24,7 +26,7 @@ def comparisons(request, spark, awkward_folder):
         assert_matches_sql(query(spark, folder), sql, folder)
 
     cases = [item.callspec.params for item in request.session.items if item.path == request.path]
-    names = [case["name"] for case in cases if case["comparisons"] == request.param]
+    names = [case["name"] for case in cases if case.get("comparisons") == request.param]
     with ThreadPoolExecutor(4) as pool:
         yield {name: pool.submit(compare, *STATED_IN_SQL[name]) for name in names}
 
@@ -32,3 +34,22 @@ def comparisons(request, spark, awkward_folder):
 @pytest.mark.parametrize("name", STATED_IN_SQL)
 def test_the_query_matches_its_sql(comparisons, name):
     comparisons[name].result()
+
+
+@pytest.mark.parametrize(
+    "name", ["dim_office", "etl_dim_office", "land_table_bulk", "upsert_orders", "bulk_load_files"]
+)
+def test_a_query_that_stores_tables_can_be_run_again(spark, tmp_path, name):
+    query, sql = STATED_IN_SQL[name]
+    folder = write_extract(tmp_path)
+    query(spark, folder)
+    assert_matches_sql(query(spark, folder), sql, folder)
+
+
+@pytest.mark.parametrize(
+    ("rule", "failures"), [("equal_rowcount", 1), ("fewer_rows_than", 1), ("equality", 12)]
+)
+def test_comparisons_report_their_number_of_failures(spark, awkward_folder, caplog, rule, failures):
+    with caplog.at_level(logging.INFO, logger="starmart"):
+        all_queries()[f"check_{rule}"](spark, awkward_folder)
+    assert f"{rule} found {failures} failures" in caplog.messages
