@@ -114,8 +114,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     source, target = Extract(spark, args.source), _warehouse(spark, args)
     feed = source.stream(_FEEDS[args.feed], args.files_per_batch)
     if args.feed == "sales":
-        orders = source["raw_orders"]
-        query = streaming.append_sales(feed, orders, target.star, target.live, every=args.every)
+        query = streaming.append_sales(feed, source, target.star, target.live, every=args.every)
     elif args.feed == "payments":
         query = streaming.total_daily_payments(feed, target.live, every=args.every)
     else:

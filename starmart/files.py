@@ -5,7 +5,7 @@ from contextlib import closing
 
 from pyspark.sql import SparkSession
 
-_SPARK_BOOKKEEPING = ("_SUCCESS", "_temporary", "_spark_metadata", ".spark-staging-*", ".*.crc")
+_SPARK_BOOKKEEPING = ("_SUCCESS", "_temporary", ".spark-staging-*", ".*.crc")
 
 
 class Location:

@@ -13,6 +13,7 @@ from starmart.operators.joins import (
     lookup,
     lookup_chain,
     lookup_date_keys,
+    near_keys,
     one_row_per_key,
     rows_with_keys,
 )
@@ -40,6 +41,7 @@ __all__ = [
     "lookup",
     "lookup_chain",
     "lookup_date_keys",
+    "near_keys",
     "one_row_per_key",
     "pivot",
     "project",

@@ -106,20 +106,24 @@ def one_row_per_key(df: DataFrame, key: str, *aggregates: Column) -> DataFrame:
     return keyed.groupBy(named(key), _SPREAD).agg(*aggregates).drop(_SPREAD)
 
 
-def rows_with_keys(df: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows of a huge table whose numeric key occurs in a much smaller one.
+def near_keys(wanted: DataFrame, key: str) -> Column:
+    """A condition that holds for every numeric key in ``wanted``, and by which a scan skips files.
 
-    The ranges that the wanted keys lie in are pushed into the scan before the join. Where keys are
-    issued in sequence, that skips most files instead of shuffling them. There are several ranges so
-    that one stray key does not make them cover everything.
+    Where keys are issued in sequence, it spares most of a huge table a join with a few recent rows.
+    It is made of several ranges, so that one stray key does not make it cover everything.
     """
-    keys, value = one_row_per_key(wanted, key), named(key)
+    value = named(key)
     low, high = wanted.agg(F.min(value), F.max(value)).first()
     cells = wanted.groupBy(width_bucket(value, low, high, _KEY_RANGES))
     ranges = cells.agg(F.min(value), F.max(value)).collect()
     inside = [value.between(first, last) for _, first, last in ranges if first is not None]
-    nearby = df.where(reduce(operator.or_, inside, F.lit(False)))
-    return project(nearby.join(keys, key, "left_semi"), df.columns)
+    return reduce(operator.or_, inside, F.lit(False))
+
+
+def rows_with_keys(df: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows of a huge table whose numeric key occurs in a much smaller one."""
+    nearby = df.where(near_keys(wanted, key))
+    return project(nearby.join(one_row_per_key(wanted, key), key, "left_semi"), df.columns)
 
 
 def _key_pairs(on: On) -> list[tuple[Column, Column]]:

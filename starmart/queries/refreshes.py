@@ -61,8 +61,8 @@ def stream_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     target = Warehouse.scratch(spark, "sales_stream").live
     star = NaturalStar(extract, require_calendar=False)
     lines = extract.stream("raw_orderdetails")
-    streaming.append_sales(lines, extract["raw_orders"], star, target).awaitTermination()
-    return target["fact_sales"]
+    streaming.append_sales(lines, extract, star, target).awaitTermination()
+    return target["fact_sales"].drop(streaming.BATCH_ID)
 
 
 STREAM_FACT_SALES_SQL = FACT_SALES_SQL

@@ -26,15 +26,19 @@ class KeyedTable:
     Blocks of consecutive keys are dealt out to a fixed number of partitions. So changes to recent
     orders touch few partitions, and sparse keys cannot create endlessly many. The partition
     column's name records the block size. A table stored without one is rewritten whole.
+
+    By default a load sizes the blocks to fill all partitions. Give a ``block_size`` for a table
+    that starts small: about a thousandth of the keys that it will come to hold.
     """
 
     schema: Schema
     name: str
     key: str
+    block_size: int | None = None
 
-    def load(self, rows: DataFrame, block_size: int | None = None) -> None:
-        """Replace the table by ``rows``. By default, blocks are sized to fill all partitions."""
-        block_size = block_size or max(SMALLEST_BLOCK, rows.count() // PARTITION_COUNT)
+    def load(self, rows: DataFrame) -> None:
+        """Replace the table by ``rows``."""
+        block_size = self.block_size or max(SMALLEST_BLOCK, rows.count() // PARTITION_COUNT)
         column = f"{_LAYOUT_PREFIX}{block_size}"
         placed = rows.withColumn(column, self._partition_of_key(column))
         self.schema.materialize_table(self.name, placed, partition_by=column)

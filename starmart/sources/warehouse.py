@@ -113,6 +113,8 @@ class Schema:
         """Replace or add the partitions ``values``, which must be those that ``rows`` falls in."""
         writer = rows.write.option("partitionOverwriteMode", "DYNAMIC")
         writer.parquet(self.path(table), mode="overwrite", partitionBy=column)
+        # Only this kind of write does not leave the mark by which a complete table is recognised.
+        Location(self.spark, f"{self.path(table)}/_SUCCESS").write_text("")
         if values:
             specs = " ".join(f"PARTITION ({quoted(column)} = {value})" for value in values)
             self.spark.sql(f"ALTER TABLE {self.qualified(table)} ADD IF NOT EXISTS {specs}")
@@ -124,7 +126,7 @@ class Schema:
 
     def _register(self, table: str) -> bool:
         folder = Location(self.spark, self.path(table))
-        if not (folder.count("_SUCCESS", "_spark_metadata") and folder.count(*_TABLE_FILES)):
+        if not (folder.count("_SUCCESS") and folder.count(*_TABLE_FILES)):
             return False
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} USING parquet"

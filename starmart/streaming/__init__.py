@@ -2,6 +2,6 @@
 
 from starmart.streaming.orders import track_order_state
 from starmart.streaming.payments import total_daily_payments
-from starmart.streaming.sales import append_sales
+from starmart.streaming.sales import BATCH_ID, append_sales
 
-__all__ = ["append_sales", "total_daily_payments", "track_order_state"]
+__all__ = ["BATCH_ID", "append_sales", "total_daily_payments", "track_order_state"]

@@ -1,29 +1,39 @@
 """The sales fact, fed by order lines as they arrive."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.models.facts import SALES_COLUMNS, keyed_orders, product_costs, sales_facts
+from starmart.operators import near_keys
 from starmart.scratch import pin
 from starmart.sources import Schema, Tables
 from starmart.streaming.progress import resumable_writer
 
+BATCH_ID = "batch_id"
+
 
 def append_sales(
     lines: DataFrame,
-    orders: DataFrame,
+    raw: Tables,
     dimensions: Tables,
     target: Schema,
     table: str = "fact_sales",
     every: str | None = None,
 ) -> StreamingQuery:
-    """Append the facts of a stream of order lines, each exactly once.
+    """Append the facts of a stream of order lines. The dimensions must stand still meanwhile.
 
-    The orders are keyed once at the start instead of in every batch, and the stream holds no state.
-    So a line whose order was not in ``orders`` at that moment gives no fact, then or later.
+    A plain stream-static join would shuffle all orders for every batch; here a batch reads only the
+    orders near its own numbers. A line that arrives before its order gives no fact. Each batch owns
+    a ``batch_id`` partition, so one that is run again after a stop doubles nothing.
     """
-    headers = pin(keyed_orders(orders, dimensions), "keyed-orders")
     products = pin(product_costs(dimensions), "product-costs")
-    facts = sales_facts(headers, lines, products).select(*SALES_COLUMNS)
-    writer = resumable_writer(facts, target, table, every)
-    return writer.toTable(target.qualified(table), format="parquet", path=target.path(table))
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        orders = raw["raw_orders"].where(near_keys(batch, "order_number"))
+        facts = sales_facts(keyed_orders(orders, dimensions), batch, products)
+        rows = facts.select(*SALES_COLUMNS, F.lit(batch_id).alias(BATCH_ID))
+        target.create_table(table, rows.schema.toNullable().toDDL(), partition_by=BATCH_ID)
+        target.overwrite_partitions(table, rows, BATCH_ID, [batch_id])
+
+    return resumable_writer(lines, target, table, every).foreachBatch(append).start()

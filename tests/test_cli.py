@@ -21,7 +21,7 @@ def test_a_day_in_the_warehouse(run, warehouse, awkward_folder):
     assert warehouse.audit["star_checks"].count() == 6
 
     assert run("stream", "sales") == 0
-    assert_rows(warehouse.live["fact_sales"], warehouse.star["fact_sales"])
+    assert_rows(warehouse.live["fact_sales"].drop("batch_id"), warehouse.star["fact_sales"])
     assert run("merge-orders") == 0
     assert_matches_sql(warehouse.landing["raw_orders"], refreshes.UPSERT_ORDERS_SQL, awkward_folder)
     assert run("refresh-sales") == 0

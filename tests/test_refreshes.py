@@ -98,9 +98,9 @@ class TestKeyedTable:
 
     @pytest.fixture(params=["partitioned", "plain"])
     def table(self, request, warehouse):
-        table = KeyedTable(warehouse.landing, "t", "k")
+        table = KeyedTable(warehouse.landing, "t", "k", block_size=10)
         if request.param == "partitioned":
-            table.load(frame(self.COLUMNS, *self.STORED), block_size=10)
+            table.load(frame(self.COLUMNS, *self.STORED))
         else:
             warehouse.landing.materialize_table("t", frame(self.COLUMNS, *self.STORED))
         return table

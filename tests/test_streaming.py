@@ -36,15 +36,19 @@ def stop_after_next(monkeypatch, owner, method):
     monkeypatch.setattr(owner, method, stop)
 
 
-def test_each_line_is_appended_once(deliveries, awkward, awkward_folder, warehouse):
+def test_each_line_is_appended_once(spark, deliveries, awkward, warehouse, monkeypatch):
     star = NaturalStar(awkward)
     for lines in deliveries("raw_orderdetails"):
-        stream = streaming.append_sales(lines, awkward["raw_orders"], star, warehouse.live)
+        stop_after_next(monkeypatch, Schema, "overwrite_partitions")
+        with pytest.raises(StreamingQueryException):
+            streaming.append_sales(lines, awkward, star, warehouse.live).awaitTermination()
+        stream = streaming.append_sales(lines, awkward, star, warehouse.live)
         stream.awaitTermination()
         assert not warehouse.live["fact_sales"].isEmpty()
+        spark.sql(f"DROP TABLE {warehouse.live.qualified('fact_sales')}")
     assert [batch.batchId for batch in stream.recentProgress] == [1, 2]
-    facts = warehouse.live["fact_sales"]
-    assert_matches_sql(facts, refreshes.STREAM_FACT_SALES_SQL, awkward_folder)
+    facts = warehouse.live["fact_sales"].drop(streaming.BATCH_ID)
+    assert_matches_sql(facts, refreshes.STREAM_FACT_SALES_SQL, awkward.folder)
 
 
 def test_late_payments_count_and_repeated_batches_do_not(
