@@ -97,8 +97,7 @@ def _check(spark: SparkSession, args: argparse.Namespace) -> int:
         if args.checks
         else quality.packaged_checks(subject)
     )
-    report = quality.check_report(spark, tables, checks)
-    target.audit.materialize_table(f"{subject}_checks", report)
+    report = plans.run_suite(tables, checks, target.audit, f"{subject}_checks", args.store_failures)
     report.orderBy("check_name").show(len(checks), truncate=False)
     return int(not report.where("status IN ('fail', 'error')").isEmpty())
 
@@ -198,6 +197,7 @@ def _parser() -> argparse.ArgumentParser:
     check = add("check", _check, target)
     check.add_argument("--source", help="check this source instead of the warehouse's star")
     check.add_argument("--checks", type=Path, help="a TOML suite in place of the packaged one")
+    check.add_argument("--store-failures", action="store_true", help="keep the offending rows too")
 
     stream = add("stream", _stream, source, target)
     stream.add_argument("feed", choices=_FEEDS)

@@ -3,6 +3,7 @@
 import uuid
 from contextlib import closing
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 _SPARK_BOOKKEEPING = ("_SUCCESS", "_temporary", ".spark-staging-*", ".*.crc")
@@ -13,7 +14,8 @@ class Location:
 
     def __init__(self, spark: SparkSession, uri: str):
         self.uri = uri
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(uri)
+        self._jvm = spark._jvm
+        self._path = self._hadoop("Path")(uri)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def absolute(self) -> str:
@@ -26,8 +28,10 @@ class Location:
 
     def count(self, *patterns: str) -> int:
         """How many entries of this folder match one of the glob patterns."""
-        glob = self._path.suffix("/{" + ",".join(patterns) + "}")
-        return len(self._file_system.globStatus(glob) or ())
+        if not self.exists():
+            return 0
+        names = self._hadoop("GlobFilter")("{" + ",".join(patterns) + "}")
+        return len(self._file_system.listStatus(self._path, names))
 
     def require_only_output(self, *patterns: str) -> None:
         """Refuse a place that is about to be overwritten but holds more than Spark wrote there."""
@@ -45,6 +49,9 @@ class Location:
         with closing(self._file_system.create(self._path, True)) as stream:
             stream.write(bytearray(text.encode()))
 
+    def _hadoop(self, name: str) -> JavaClass:
+        return getattr(self._jvm, f"org.apache.hadoop.fs.{name}")
+
     def _is_file(self) -> bool:
         return self._file_system.getFileStatus(self._path).isFile()
 

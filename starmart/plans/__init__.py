@@ -7,6 +7,7 @@ from starmart.plans.builds import (
     publish_natural_star,
     star_summary,
 )
+from starmart.plans.checking import run_suite
 from starmart.plans.file_loads import bad_lines, load_files, loaded_rows
 from starmart.plans.incremental import (
     load_sales_fact,
@@ -40,6 +41,7 @@ __all__ = [
     "quarantine_dropped_rows",
     "read_sales_fact",
     "refresh_sales_fact",
+    "run_suite",
     "star_summary",
     "upsert_orders",
 ]

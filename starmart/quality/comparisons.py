@@ -97,6 +97,7 @@ def _paired_counts(
 ) -> DataFrame:
     keys = {name: named(name) for name in name_list(by)}
     has_null_key = reduce(operator.or_, (key.isNull() for key in keys.values()), F.lit(False))
+    # Grouping would let null keys match. Marking them on one side keeps the two sides' apart.
     kept_apart = F.lit(False) if strict else has_null_key
     counts = _count_sides(
         a.select(*keys.values(), kept_apart.alias("_kept_apart")),

@@ -8,6 +8,7 @@ from collections.abc import Collection
 from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,7 +35,10 @@ class Schema:
         location = location and Location(spark, location).absolute()
         placement = f"LOCATION {sql_text(location)}" if location else ""
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(name)} {placement}")
-        self.location = location or spark.catalog.getDatabase(quoted(name)).locationUri
+        registered = unquote(spark.catalog.getDatabase(quoted(name)).locationUri)
+        self.location = Location(spark, registered).absolute()
+        if location and location != self.location:
+            raise ValueError(f"Schema {name} lies in {self.location}, not in {location}.")
 
     def qualified(self, table: str) -> str:
         """The table's name for use in SQL."""

@@ -33,6 +33,10 @@ class TestSchema:
             schema.materialize_table("", frame("a int", 1))
         assert notes.read_text() == "keep"
 
+    def test_a_schema_cannot_be_given_a_second_location(self, spark, schema, tmp_path):
+        with pytest.raises(ValueError, match="lies in"):
+            Schema(spark, schema.name, str(tmp_path))
+
     def test_a_view_follows_its_table(self, schema):
         schema.materialize_table("t", frame("a int", 1))
         schema.materialize_view("v", f"SELECT max(a) AS top FROM {schema.qualified('t')}")

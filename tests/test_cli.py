@@ -2,7 +2,8 @@ import pytest
 
 from starmart.cli import main
 from starmart.queries import natural_star, refreshes
-from tests.support import assert_matches_sql, assert_rows
+from starmart.sources import Database
+from tests.support import assert_matches_sql, assert_rows, frame, jan
 
 
 @pytest.fixture
@@ -28,7 +29,7 @@ def test_a_day_in_the_warehouse(run, warehouse, awkward_folder):
     assert warehouse.star["fact_sales"].count() == warehouse.live["fact_sales"].count()
 
 
-def test_a_suite_that_only_warns_succeeds(run, tmp_path):
+def test_a_suite_that_only_warns_succeeds_and_can_keep_its_findings(run, warehouse, tmp_path):
     suite = tmp_path / "checks.toml"
     suite.write_text(
         """
@@ -40,7 +41,8 @@ def test_a_suite_that_only_warns_succeeds(run, tmp_path):
         severity = "warn"
         """
     )
-    assert run("check", "--checks", str(suite)) == 0
+    assert run("check", "--checks", str(suite), "--store-failures") == 0
+    assert_rows(warehouse.audit["source_checks_office_has_code"].select("office_code"), [(None,)])
 
 
 def test_aborted_files_set_the_exit_status(run, warehouse, tmp_path):
@@ -62,3 +64,19 @@ def test_a_query_can_be_written_to_a_folder(spark, awkward_folder, tmp_path):
     output = str(tmp_path / "result")
     assert main(["query", "check_unique", "--source", awkward_folder, "--output", output]) == 0
     assert_rows(spark.read.parquet(output), [("", 2), ("2", 2), ("CASH", 2)])
+
+
+def test_a_table_can_be_landed_from_one_database_in_another(spark, warehouse, tmp_path):
+    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    url = f"jdbc:derby:memory:{warehouse.name};create=true"
+    payments = frame("raw_payments", (1, "a", jan(1), 2.0), (None, None, None, None))
+    # The user names are made up for the test; here they only choose the database's schema.
+    Database(spark, url, {"user": "shop"}).materialize_table("payments", payments)
+    users = tmp_path / "users.toml"
+    users.write_text('[source]\nuser = "shop"\n[warehouse]\nuser = "analyst"\n')
+
+    job = ["land", "--tables", "raw_payments", "--jdbc-properties", str(users)]
+    assert main([*job, "--source", url, "--warehouse", url]) == 0
+    assert_rows(Database(spark, url, {"user": "analyst"})["raw_payments"], payments)
+    with pytest.raises(SystemExit, match="can write to a database"):
+        main(["quarantine", "--source", url, "--warehouse", url])

@@ -32,9 +32,10 @@ class TestDelimited:
         assert lines_in(tmp_path) == ["-1| a \\ |2024-01-02|"]
 
     def test_an_export_never_replaces_other_files(self, tmp_path):
-        notes = tmp_path / "notes.txt"
+        notes = tmp_path / "drafts [old]" / "notes.txt"
+        notes.parent.mkdir()
         notes.write_text("keep")
-        for target in (tmp_path, notes):
+        for target in (tmp_path, notes.parent, notes):
             with pytest.raises(FileExistsError):
                 sources.export_delimited(frame("v int", 1), str(target))
         assert notes.read_text() == "keep"
