@@ -46,8 +46,12 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Set the content of a small UTF-8 file."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Set the content of a small file."""
         with closing(self._file_system.create(self._path, True)) as stream:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
 
     def _hadoop(self, name: str) -> JavaClass:
         return getattr(self._jvm, f"org.apache.hadoop.fs.{name}")
