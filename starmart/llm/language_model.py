@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from starmart.files import Location
 from starmart.llm.arrays import chain_hashes, split_words
@@ -25,7 +26,8 @@ from starmart.llm.hash_arrays import BLOCK_COLUMNS, HashArrays
 from starmart.llm.runtime import batch_function, freeing_shuffles, prepare_workers
 from starmart.scratch import scratch_path
 
-_BEGINNING, _END = np.uint64(1), np.uint64(2)
+# No word holds a space, so none is hashed like these.
+_BEGINNING, _END = (np.uint64(xxh3_64_intdigest(mark)) for mark in (b" beginning", b" end"))
 
 # What is stored of an n-gram below the highest order: the distinct tokens before it; the summed
 # counts of the n-grams that extend it, and how many of those have the count 1, 2 or more; and its
