@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.groups import uniform
 from starmart.llm.kdtree import KdTree, PointTree
 from starmart.llm.runtime import Steps, batch_function, store
 from starmart.llm.vectors import (
@@ -88,7 +89,7 @@ class NeighbourIndex:
         sample_rows: int = 65_536,
         seed: int = 0,
     ) -> "NeighbourIndex":
-        """Index every vector. The top of the tree is cut by at most ``sample_rows`` projections.
+        """Index every vector. The top of the tree is cut by about ``sample_rows`` projections.
 
         A cell with more than ``shard_rows`` vectors, such as a mass of copies, gets several shards.
         """
@@ -96,7 +97,7 @@ class NeighbourIndex:
             vectors = steps.store(_directed(embeddings), "vectors")
             count, width = vectors.agg(F.count("*"), F.max(F.size("embedding"))).first()
             directions = np.random.default_rng(seed).standard_normal((width or 1, projections))
-            sample = _sample_points(vectors, directions, sample_rows)
+            sample = _sample_points(vectors, directions, sample_rows / max(count, 1))
             wanted = min(math.ceil(count / shard_rows), len(sample) // _SAMPLED_PER_CELL)
             cells = KdTree(sample, max(0, wanted - 1).bit_length())
             placed = store(_with_cells(vectors, directions, cells), "index")
@@ -192,13 +193,13 @@ def _project(rows: np.ndarray, directions: np.ndarray) -> np.ndarray:
     return np.einsum("ij,jk->ik", rows[:, :width], directions[:width])
 
 
-def _sample_points(vectors: DataFrame, directions: np.ndarray, limit: int) -> np.ndarray:
+def _sample_points(vectors: DataFrame, directions: np.ndarray, share: float) -> np.ndarray:
     def project(embeddings: pa.Array) -> pa.Array:
         return pa.array(_project(_unit_rows(embeddings), directions).tolist())
 
-    chosen = vectors.select("vec_id").orderBy(F.xxhash64("vec_id")).limit(limit)
+    chosen = vectors.where(uniform(F.col("vec_id"), F.lit("sample")) < share)
     point = batch_function(project, "array<double>")("embedding").alias("point")
-    sample = vectors.join(F.broadcast(chosen), "vec_id").select("vec_id", point).toArrow()
+    sample = chosen.select("vec_id", point).toArrow()
     return as_matrix(sample.sort_by("vec_id")["point"], directions.shape[1])
 
 
