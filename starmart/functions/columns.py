@@ -8,7 +8,9 @@ import re
 from collections.abc import Iterable
 from datetime import date, datetime
 from decimal import Decimal
+from typing import NamedTuple
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -66,6 +68,29 @@ def sort_orders(orders: Column | str | Iterable[Column | str]) -> list[Column]:
     return [_sort_order(order) if isinstance(order, str) else order for order in orders]
 
 
+class SortKey(NamedTuple):
+    """A value and the direction that it is sorted in."""
+
+    value: Column
+    descending: bool
+    nulls_first: bool
+
+    def sorts_after(self, other: Column) -> Column:
+        """Whether the value comes after a different one."""
+        later = self.value < other if self.descending else self.value > other
+        return F.coalesce(later, (other if self.nulls_first else self.value).isNull())
+
+
+def sort_key(order: Column) -> SortKey:
+    """Take a sort order such as ``F.desc("x")`` apart, for which PySpark has no public call."""
+    node = order._jc.node()
+    if node.getClass().getSimpleName() != "SortOrder":
+        return SortKey(order, descending=False, nulls_first=True)
+    value = Column(SparkContext.getOrCreate()._jvm.org.apache.spark.sql.Column(node.child()))
+    direction, nulls = (part.toString() for part in (node.sortDirection(), node.nullOrdering()))
+    return SortKey(value, "Descending" in direction, "NullsFirst" in nulls)
+
+
 def _sort_order(text: str) -> Column:
     parts = _SORT_ORDER.fullmatch(text.strip())
     method = f"{parts['direction'] or 'asc'}_nulls_{parts['nulls'] or 'last'}".lower()

@@ -10,8 +10,17 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-
-from starmart.functions.columns import Expression, as_column, name_list, named, sort_orders
+from pyspark.sql.types import ArrayType
+
+from starmart.functions.columns import (
+    Expression,
+    SortKey,
+    as_column,
+    name_list,
+    named,
+    sort_key,
+    sort_orders,
+)
 from starmart.scratch import pin
 from starmart.sizes import input_megabytes
 
@@ -26,6 +35,7 @@ _PART = "_part"
 
 # monotonically_increasing_id counts the rows of a partition in its low 33 bits.
 _POSITION_MASK = 2**33 - 1
+_SAMPLED_PER_SLICE = 40
 
 
 def deduplicate(df: DataFrame, partition_by: str | Iterable[str], order_by: OrderBy) -> DataFrame:
@@ -70,7 +80,8 @@ def with_previous(
     """Add a struct with ``columns`` of the row before, null for the first row of each group.
 
     This is ``lag`` for groups of any size; reverse the order to get ``lead``. ``where`` filters
-    the result and may use the new struct. Passing it here is cheaper than filtering afterwards.
+    the result and may use the new struct. Passing it here is cheaper than filtering afterwards: all
+    rows are shuffled once, and only those that it keeps move again, with two more per slice.
     """
     keys = [named(key) for key in name_list(partition_by)]
     order = [*keys, *sort_orders(order_by)]
@@ -85,7 +96,8 @@ def with_previous(
         _BEFORE: F.lag(this_row).over(in_slice),
         _ENDS_SLICE: F.lead(_SLICE).over(in_slice).isNull(),
     }
-    linked = _sliced(df, order, slices).repartitionById(slices, _SLICE).withColumns(neighbours)
+    placed = _with_slice_numbers(df, order, slices)
+    linked = placed.repartitionById(slices, _SLICE).withColumns(neighbours)
 
     # Only the first row of each slice still lacks its predecessor. The two end rows of all slices
     # meet in one extra, small partition, while the rows between them stay apart.
@@ -114,6 +126,34 @@ def _sliced(df: DataFrame, order: list[Column], slices: int) -> DataFrame:
     return ranges.withColumn(_SLICE, F.spark_partition_id())
 
 
+def _with_slice_numbers(df: DataFrame, order: list[Column], slices: int) -> DataFrame:
+    """Add the number of each row's range of ``order``, without moving any row.
+
+    The bounds are fixed once, from a sample, and each row finds its place by binary search. That
+    keeps the order whatever the bounds are, so they only decide how even the slices become. Ties
+    are broken by the partition that a row comes from, as in ``_sliced``.
+    """
+    keys = [*map(sort_key, order), SortKey(F.col(_ORIGIN), descending=False, nulls_first=True)]
+    rows = df.withColumns({_ORIGIN: F.spark_partition_id(), _SLICE: F.lit(0)})
+    point = F.struct(*(key.value.alias(f"key_{i}") for i, key in enumerate(keys)))
+    share = min(1.0, _SAMPLED_PER_SLICE * slices / max(df.count(), 1))
+    sample = rows.sample(share, seed=0).repartition(1).sortWithinPartitions(*order, _ORIGIN)
+    points = [row[0] for row in sample.select(F.to_json(point)).collect()]
+    chosen = [points[i * len(points) // slices] for i in range(1, slices)] if points else []
+    bound_type = ArrayType(rows.select(point).schema[0].dataType)
+    bounds = F.from_json(F.lit(f"[{', '.join(chosen)}]"), bound_type)
+
+    for step in (2**power for power in reversed(range(len(chosen).bit_length()))):
+        bound = F.get(bounds, F.col(_SLICE) + (step - 1))
+        beyond = F.lit(False)
+        for i, key in reversed(list(enumerate(keys))):
+            limit = bound[f"key_{i}"]
+            beyond = F.when(key.value.eqNullSafe(limit), beyond).otherwise(key.sorts_after(limit))
+        advance = F.when(bound.isNotNull() & beyond, step).otherwise(0)
+        rows = rows.withColumn(_SLICE, F.col(_SLICE) + advance)
+    return rows.drop(_ORIGIN)
+
+
 def _slice_count(df: DataFrame) -> int:
     """The session's number of shuffle partitions, or just one per core for a small input.
 

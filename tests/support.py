@@ -10,6 +10,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -38,6 +39,28 @@ def write_rows(path: Path, table: str, rows: Iterable[tuple]) -> None:
     pq.write_table(_arrow_table(StructType.fromDDL(SCHEMAS[table]), rows), path)
 
 
+def failing(df: DataFrame) -> DataFrame:
+    """The rows of ``df`` and a further task that fails, but only once Spark is running them."""
+    broken = df.sparkSession.range(1).where(F.assert_true(F.col("id") > 0, "broken task").isNull())
+    return df.unionByName(broken.select(), allowMissingColumns=True)
+
+
+def shuffled_rows(df: DataFrame) -> list[int]:
+    """Run a query and return the number of rows that each of its shuffles moved, most first."""
+
+    def below(node):
+        kind = node.getClass().getSimpleName()
+        if kind == "ShuffleExchangeExec":
+            yield node.metrics().apply("shuffleRecordsWritten").value()
+        if kind.endswith("QueryStageExec"):
+            yield from below(node.plan())
+        for i in range(node.children().size()):
+            yield from below(node.children().apply(i))
+
+    final_plan(df)
+    return sorted(below(df._jdf.queryExecution().executedPlan().executedPlan()), reverse=True)
+
+
 def final_plan(df: DataFrame) -> str:
     """Run a query and return the physical plan that adaptive execution ended with."""
     execution = df._jdf.queryExecution()

@@ -5,9 +5,11 @@ from collections import deque
 from itertools import groupby, pairwise
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from starmart import operators as op
+from starmart.functions.columns import sort_orders
 from tests.support import assert_rows, frame
 
 pytestmark = pytest.mark.usefixtures("many_slices")
@@ -56,6 +58,14 @@ def test_without_groups_the_whole_table_is_one_sequence(spark):
     assert_rows(linked, [(99, None), *((i, (i + 1,)) for i in range(99))])
 
 
+@pytest.mark.parametrize("order", ["v", "v desc", "v nulls first", "v desc nulls first"])
+def test_slices_follow_any_direction_and_odd_values(order):
+    values = [None, float("-inf"), float("inf"), *(i / 7 for i in range(40))] * 2
+    table = frame("v double", *values)
+    before = F.lag(F.struct("v")).over(Window.orderBy(*sort_orders(order)))
+    assert_rows(op.with_previous(table, "v", order), table.withColumn("previous", before))
+
+
 def test_equal_rows_are_neither_lost_nor_doubled_when_shuffle_output_is_lost(spark):
     linked = op.with_previous(spark.range(900, numPartitions=9).selectExpr("id % 3 AS v"), "v", "v")
     first_shuffle = spark._jsc.sc().newShuffleId() + 1
