@@ -1,6 +1,7 @@
 """Configured suites of checks, run as one audit report."""
 
 import logging
+import re
 import tomllib
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
@@ -9,7 +10,7 @@ from importlib import resources
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,7 +65,12 @@ _FAILURE_COUNTS = {
 }
 
 _TABLE_ARGUMENTS = ("to", "compare")
-_CHECK_ERRORS = (PySparkException, Py4JJavaError, LookupError, TypeError, ValueError)
+
+# The SQLSTATE classes of faults in a query or its data: cardinality, data, syntax and raised errors.
+_CHECK_FAULTS = ("21", "22", "42", "P0")
+_SQL_STATE = re.compile(r"SQLSTATE: (\w{5})")
+# A missing or unreadable file has one of these classes, but is a fault of the storage.
+_STORAGE_FAULT = re.compile(r"\[(PATH_NOT_FOUND|FAILED_READ_FILE)")
 
 
 @dataclass(frozen=True)
@@ -126,13 +132,16 @@ def check_report(spark: SparkSession, tables: Tables, checks: Sequence[Check]) -
 
     The status is 'pass', 'warn' or 'fail'. All checks run as one query, in which the row checks of
     a table share a scan. If that query breaks, it is halved until the broken checks are found;
-    those get the status 'error' and the others still run.
+    those get the status 'error' and the others still run. A failure that lies in neither a check's
+    definition nor its data, such as a cancelled job or lost storage, is raised.
     """
     if not checks:
         raise ValueError("There are no checks to run.")
     try:
         return pin(_report(tables, checks), "check-report")
-    except _CHECK_ERRORS as error:
+    except (PySparkException, Py4JJavaError, LookupError, TypeError, ValueError) as error:
+        if not _is_fault_of_a_check(error):
+            raise
         if len(checks) == 1:
             log.error("Check %s could not run: %s", checks[0].name, error)
             outcome = _outcome(checks[0], F.lit(None).cast("bigint"), F.lit("error"))
@@ -141,6 +150,13 @@ def check_report(spark: SparkSession, tables: Tables, checks: Sequence[Check]) -
     return union_all([check_report(spark, tables, half) for half in halves])
 
 
+def _is_fault_of_a_check(error: Exception) -> bool:
+    if _STORAGE_FAULT.search(message := str(error)):
+        return False
+    stated = any(state.startswith(_CHECK_FAULTS) for state in _SQL_STATE.findall(message))
+    return stated or isinstance(error, AnalysisException | LookupError | TypeError | ValueError)
+
+
 def _report(tables: Tables, checks: Sequence[Check]) -> DataFrame:
     row_checks = defaultdict(list)
     parts = []

@@ -1,8 +1,11 @@
 from datetime import datetime
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from starmart import quality as q
+from starmart.scratch import pinned
 from tests.support import assert_rows, frame, jan
 
 
@@ -192,6 +195,12 @@ class TestSuites:
             "bad cast": (None, "error"),
         }
 
+    def test_lost_storage_is_not_mistaken_for_a_broken_check(self, spark):
+        with pinned(frame("v int", 1), "rows") as vanishing:
+            tables = {"t": vanishing}
+        with pytest.raises((Py4JJavaError, PySparkException), match="FAILED_READ_FILE"):
+            q.check_report(spark, tables, [q.Check("sound", "t", "unique", {"column": "v"})])
+
     def test_a_suite_is_read_from_toml(self, run):
         checks = q.read_checks(
             """
