@@ -37,7 +37,11 @@ def read_headed_csv(
 
 
 def load_headed_csv(
-    path: str, target: Store, table: str, column_types: Mapping[str, str] | None = None
+    path: str,
+    target: Store,
+    table: str,
+    column_types: Mapping[str, str] | None = None,
+    multiline: bool = True,
 ) -> None:
-    """Store CSV files as a table, replacing the earlier version."""
-    target.materialize_table(table, read_headed_csv(target.spark, path, column_types))
+    """Store CSV files, read as by ``read_headed_csv``, as a table, replacing the earlier version."""
+    target.materialize_table(table, read_headed_csv(target.spark, path, column_types, multiline))
