@@ -19,6 +19,8 @@ from starmart.sources import Tables
 
 _DAYS_IN_YEAR = 365.25
 _SEASONAL_WAVES = 6
+# The weights shrink hard while history is too short to tell season from growth, and then fade out.
+_PENALTY_AT_ONE_YEAR = 0.02
 
 
 def forecast_daily_lines(raw: Tables, first_day: date, last_day: date) -> Prediction:
@@ -62,24 +64,20 @@ def _expected_total(history: DataFrame, start: date, first_day: date) -> Column:
     """The expected number of lines of all product lines together on ``full_date``."""
     days = date_spine(history.sparkSession, "day", start, first_day).toDF("full_date")
     totals = history.groupBy("full_date").agg(F.sum("lines").alias("lines"))
-    history_days = (first_day - start).days
+    history_years = (first_day - start).days / _DAYS_IN_YEAR
     log_lines = fit_linear_predictor(
         lookup(days, totals, "full_date", "lines").coalesce(1),
-        features=_features(first_day, history_days),
+        features=_features(first_day),
         label=F.coalesce("lines", F.lit(0)),
         family="poisson",
-        penalty=0.1 / history_days,
+        penalty=_PENALTY_AT_ONE_YEAR / history_years**3,
     )
     return F.exp(log_lines)
 
 
-def _features(first_day: date, history_days: int) -> list[Column]:
-    """The weekday, and as soon as history is long enough to tell them apart, season and growth."""
+def _features(first_day: date) -> list[Column]:
+    """The weekday, the season and the growth over time."""
     years = F.datediff("full_date", F.lit(first_day)) / _DAYS_IN_YEAR
-    features = indicators(F.weekday("full_date"), range(7))
-    if history_days >= _DAYS_IN_YEAR:
-        angles = [years * (2 * math.pi * wave) for wave in range(1, _SEASONAL_WAVES + 1)]
-        features += [*map(F.sin, angles), *map(F.cos, angles)]
-    if history_days >= 1.5 * _DAYS_IN_YEAR:
-        features.append(years)
-    return features
+    angles = [years * (2 * math.pi * wave) for wave in range(1, _SEASONAL_WAVES + 1)]
+    weekdays = indicators(F.weekday("full_date"), range(7))
+    return [*weekdays, *map(F.sin, angles), *map(F.cos, angles), years]
