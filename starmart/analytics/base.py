@@ -1,10 +1,11 @@
 """Views of the source tables that several reports start from."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.columns import Expression, as_column
-from starmart.operators import join_header_lines, lookup, one_row_per_key
+from starmart.models import Star
+from starmart.operators import HotKeys, join_header_lines, lookup, one_row_per_key
 from starmart.sources import Tables
 
 LINE_AMOUNT = "quantity_ordered * price_each"
@@ -20,5 +21,47 @@ def orders_with_totals(raw: Tables, line_amount: Expression = LINE_AMOUNT) -> Da
 def product_line_sales(raw: Tables) -> DataFrame:
     """The lines of known orders and products, with the order's columns and the ``product_line``."""
     lines, products = raw["raw_orderdetails"], raw["raw_products"]
-    classified = lookup(lines, products, "product_code", "product_line", required=True)
-    return join_header_lines(raw["raw_orders"], classified, "order_number")
+    classified = lookup(lines, products, "product_code", "product_line", True, hot_keys=True)
+    return join_header_lines(raw["raw_orders"], classified, "order_number", hot_orders(raw))
+
+
+def hot_orders(raw: Tables) -> HotKeys:
+    """The order numbers that are too frequent for one task to pair their lines and headers."""
+    numbers = (raw[table].select("order_number") for table in ("raw_orderdetails", "raw_orders"))
+    return HotKeys.between(*numbers)
+
+
+def counted_orders(star: Star) -> DataFrame:
+    """Each order row with how often the lookups of the natural-key star repeat it.
+
+    ``customers`` counts its rows in the customer dimension, null if there are none. ``repeats``
+    counts the header rows that it makes once their reps have been looked up again.
+    """
+    staff = one_row_per_key(star["dim_employee"], "employee_key", F.count("*").alias("reps"))
+    rep = ("sales_rep_employee_key", "employee_key")
+    served = lookup(star["dim_customer"], staff, rep, "reps", hot_keys=True)
+    counts = F.count("*").alias("customers"), F.expr("sum(coalesce(reps, 1)) AS repeats")
+    per_customer = one_row_per_key(served, "customer_number", *counts)
+
+    orders = star.raw["raw_orders"].select("order_number", "order_date", "customer_number")
+    numbers = orders.select("customer_number")
+    hot = HotKeys.between(numbers, numbers.limit(0))
+    counted = lookup(orders, per_customer, "customer_number", ["customers", "repeats"], hot_keys=hot)
+    return counted.fillna(1, "repeats")
+
+
+def product_totals(star: Star, headers: DataFrame, period: str, *totals: Column) -> DataFrame:
+    """``totals`` of the lines of ``headers`` per ``period`` and product code.
+
+    Only these few rows meet the products. They get the code's number of dimension rows,
+    ``products``, how many of those are ``costed``, their summed ``costs`` and first ``product_line``.
+    """
+    lines = star.raw["raw_orderdetails"]
+    sales = join_header_lines(headers, lines, "order_number", hot_orders(star.raw))
+    products = star["dim_product"].groupBy("product_code").agg(
+        F.count("*").alias("products"),
+        F.count("buy_price").alias("costed"),
+        F.sum("buy_price").alias("costs"),
+        F.min("product_line").alias("product_line"),
+    )
+    return sales.groupBy(period, "product_code").agg(*totals).join(products, "product_code", "left")

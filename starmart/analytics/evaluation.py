@@ -1,12 +1,9 @@
 """Predictions together with how well they did on rows that the model never saw."""
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class Prediction:
@@ -20,11 +17,9 @@ class Prediction:
     model_error: float | None
     constant_error: float | None
 
-    def report(self) -> None:
-        """Log the two errors side by side."""
-        log.info(
-            "Held-out %s: %s for the model, %s for a constant guess",
-            self.measure,
-            self.model_error,
-            self.constant_error,
-        )
+    def figures(self) -> dict[str, float | None]:
+        """The two errors by name."""
+        return {
+            f"held-out {self.measure} of the model": self.model_error,
+            f"held-out {self.measure} of a constant guess": self.constant_error,
+        }

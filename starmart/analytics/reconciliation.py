@@ -3,11 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.analytics.base import LINE_AMOUNT
-from starmart.models import GeneratedStar, NaturalStar
-from starmart.models.facts import keyed_orders
+from starmart.analytics.base import LINE_AMOUNT, counted_orders, hot_orders, product_totals
+from starmart.models import NaturalStar
 from starmart.operators import lookup, one_row_per_key, require_keys, union_tables
-from starmart.quality import equality
 from starmart.sources import Tables
 from starmart.sources.schemas import INTENDED_KEYS
 
@@ -32,15 +30,11 @@ def sales_waterfall(raw: Tables) -> DataFrame:
     often every join would repeat it, so the repeats themselves are never produced.
     """
     star = NaturalStar(raw, require_calendar=False)
-    stages = {"orders": raw["raw_orders"], "headers": keyed_orders(raw["raw_orders"], star)}
-    per_order = one_row_per_key(
-        union_tables(stages, include=["order_number"], source_column="stage"),
-        "order_number",
-        *(F.count_if(F.col("stage") == stage).alias(stage) for stage in stages),
-    )
+    counts = F.count("*").alias("orders"), F.sum("repeats").alias("headers")
+    per_order = one_row_per_key(counted_orders(star), "order_number", *counts)
     products = one_row_per_key(star["dim_product"], "product_code", F.count("*").alias("products"))
-    lines = lookup(raw["raw_orderdetails"], products, "product_code", "products")
-    lines = lookup(lines, per_order, "order_number", ["orders", "headers"])
+    lines = lookup(raw["raw_orderdetails"], products, "product_code", "products", hot_keys=True)
+    lines = lookup(lines, per_order, "order_number", ["orders", "headers"], hot_keys=hot_orders(raw))
 
     added_rows = {
         "source_lines": "1",
@@ -62,45 +56,71 @@ def sales_waterfall(raw: Tables) -> DataFrame:
 
 
 def reconcile_stars(raw: Tables) -> DataFrame:
-    """Rows and revenue of both stars' sales facts for each month of the source's order date."""
-    measures = F.trunc("order_date", "month").alias("order_month"), "total_line_amount"
-    stars = {
-        "natural": NaturalStar(raw, require_calendar=False),
-        "generated": GeneratedStar(raw, require_calendar=False),
-    }
-    sales = union_tables(
-        {flavour: star.dated_sales().select(*measures) for flavour, star in stars.items()},
-        source_column="flavour",
+    """Rows and revenue of both stars' sales facts for each month of the source's order date.
+
+    Neither fact is built: one pass over the lines weights each by how often a star would hold it.
+    Generated keys are unique, so that star does not repeat a line for its rep a second time.
+    """
+    star = NaturalStar(raw, require_calendar=False)
+    headers = counted_orders(star).selectExpr(
+        "order_number",
+        "trunc(order_date, 'month') AS order_month",
+        "repeats",
+        "if(order_date IS NULL, NULL, customers) AS resolved",
+    )
+    totals = product_totals(
+        star,
+        headers,
+        "order_month",
+        F.expr("sum(repeats) AS lines"),
+        F.expr("sum(resolved) AS resolved_lines"),
+        F.expr(f"sum({LINE_AMOUNT} * repeats) AS amount"),
+        F.expr(f"sum({LINE_AMOUNT} * resolved) AS resolved_amount"),
     )
-    natural = F.col("flavour") == "natural"
-    return sales.groupBy("order_month").agg(
-        F.count_if(natural).alias("natural_rows"),
-        F.count_if(~natural).alias("generated_rows"),
-        (F.count_if(natural) - F.count_if(~natural)).alias("row_difference"),
-        F.sum(F.when(natural, F.col("total_line_amount"))).alias("natural_revenue"),
-        F.sum(F.when(~natural, F.col("total_line_amount"))).alias("generated_revenue"),
+    natural_rows = F.expr("sum(lines * coalesce(products, 1))")
+    generated_rows = F.expr("coalesce(sum(resolved_lines * products), 0)")
+    return totals.groupBy("order_month").agg(
+        natural_rows.alias("natural_rows"),
+        generated_rows.alias("generated_rows"),
+        (natural_rows - generated_rows).alias("row_difference"),
+        F.expr("sum(amount * coalesce(products, 1)) AS natural_revenue"),
+        F.expr("sum(resolved_amount * products) AS generated_revenue"),
     )
 
 
-def lookback_needed(earlier: DataFrame, later: DataFrame) -> DataFrame:
+def lookback_needed(earlier: DataFrame, later: DataFrame, lines: DataFrame) -> DataFrame:
     """The orders added, changed and removed between two extracts, by the look-back they need.
 
-    A refresh with a shorter look-back than ``lookback_days`` misses them. It is null for undated
-    orders, which only a full load picks up.
+    An order is added or removed if only one extract has its number, and changed if both do but
+    hold one of its rows a different number of times. Columns that reach no fact are ignored.
+
+    A refresh with a shorter look-back than ``lookback_days`` misses them. Like the refresh, it
+    counts back from the last day that has a sale with a date key in the earlier extract. It is null
+    for undated rows, which only a full load picks up, and 0 if the refresh would be one anyway.
     """
-    last_keyed_day = earlier.agg(F.date_sub(F.max("order_date"), 1)).scalar()
-    differences = require_keys(equality(later, earlier, _FACT_INPUTS), "order_number")
-    orders = differences.groupBy("order_number").agg(
-        F.bool_or(F.col("which_diff") == "a_minus_b").alias("has_new"),
-        F.bool_or(F.col("which_diff") == "b_minus_a").alias("has_old"),
-        F.when(F.count("order_date") == F.count("*"), F.min("order_date")).alias("first_date"),
+    sides = union_tables({"old": earlier, "new": later}, include=_FACT_INPUTS, source_column="side")
+    rows = require_keys(sides, "order_number").groupBy(*_FACT_INPUTS)
+    rows = rows.agg(*(F.count_if(F.col("side") == side).alias(side) for side in ("old", "new")))
+    orders = rows.groupBy("order_number").agg(
+        F.expr("max(old) > 0 AS has_old"),
+        F.expr("max(new) > 0 AS has_new"),
+        F.expr("bool_or(order_date IS NULL) FILTER (WHERE old != new) AS undated"),
+        F.expr("min(order_date) FILTER (WHERE old != new) AS first_date"),
     )
-    days_back = F.datediff(last_keyed_day, "first_date")
-    needed = orders.withColumn("lookback_days", F.when(days_back < 0, 0).otherwise(days_back))
-    return needed.groupBy("lookback_days").agg(
-        F.count_if(~F.col("has_old")).alias("added"),
-        F.count_if(F.col("has_old") & F.col("has_new")).alias("changed"),
-        F.count_if(~F.col("has_new")).alias("removed"),
+    keyed = earlier.where(F.col("order_date") < earlier.agg(F.max("order_date")).scalar())
+    sold = keyed.join(one_row_per_key(lines, "order_number"), "order_number", "left_semi")
+    days_back = F.lit(0)
+    if last_keyed_day := sold.agg(F.max("order_date")).first()[0]:
+        days = F.greatest(F.datediff(F.lit(last_keyed_day), "first_date"), F.lit(0))
+        days_back = F.when(~F.col("undated"), days)
+    return (
+        orders.where("undated IS NOT NULL")
+        .groupBy(days_back.alias("lookback_days"))
+        .agg(
+            F.expr("count_if(NOT has_old) AS added"),
+            F.expr("count_if(has_old AND has_new) AS changed"),
+            F.expr("count_if(NOT has_new) AS removed"),
+        )
     )
 
 

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.analytics.base import LINE_AMOUNT, product_line_sales
+from starmart.analytics.base import LINE_AMOUNT, counted_orders, product_line_sales, product_totals
 from starmart.functions import slugify
+from starmart.models import NaturalStar
 from starmart.models.calendar import order_date_range
 from starmart.operators import join_header_lines, lookup, require_keys
 from starmart.sources import Tables
@@ -29,6 +30,28 @@ def sales_by_year_and_line(star: Tables) -> DataFrame:
     return classified.groupBy("year", "product_line").agg(*_totals_of_totals())
 
 
+def unbuilt_sales_by_year_and_line(star: NaturalStar) -> DataFrame:
+    """``sales_by_year_and_line`` straight from the source, without building the fact.
+
+    Lines are joined once, to their headers. What repeated keys would multiply is weighted instead.
+    """
+    keyed = star.add_date_keys(counted_orders(star), {"date_key": "order_date"})
+    headers = keyed.selectExpr("order_number", "int(date_key DIV 10000) AS year", "repeats")
+    totals = product_totals(
+        star,
+        headers,
+        "year",
+        F.expr("sum(repeats) AS lines"),
+        F.expr(f"sum({LINE_AMOUNT} * repeats) AS amount"),
+        F.expr("sum(if(price_each IS NULL, NULL, double(quantity_ordered) * repeats)) AS units"),
+    )
+    return totals.groupBy("year", "product_line").agg(
+        F.expr("sum(lines * coalesce(products, 1)) AS line_count"),
+        F.expr("sum(amount * coalesce(products, 1)) AS revenue"),
+        F.expr("sum(amount * costed - units * costs) AS profit"),
+    )
+
+
 def sales_by_office_and_rep(star: Tables) -> DataFrame:
     """Lines, revenue and profit at each ``level``: 'rep', 'office' and 'total'."""
     keys = ["office_key", "employee_key"]

@@ -52,7 +52,7 @@ def office_distances(raw: Tables) -> DataFrame:
         Step(cities, on=place, take={"office_lat": "latitude", "office_lon": "longitude"}),
     ]
     ends = ("latitude", "longitude", "office_lat", "office_lon")
-    return lookup_chain(customers, to_office_location, split_repeats=True).select(
+    return lookup_chain(customers, to_office_location, hot_keys=True).select(
         "customer_number",
         "office_code",
         haversine_distance(*ends, unit="mi").alias("miles"),

@@ -13,12 +13,11 @@ from starmart import plans, quality, streaming
 from starmart.plans.incremental import LOOKBACK_DAYS
 from starmart.plans.stages import RETRY_ONCE, RETRY_TWICE
 from starmart.queries import all_queries
-from starmart.session import start_session
+from starmart.session import start_session, tune_for_hot_keys
 from starmart.sources import (
     Database,
     DatabaseExtract,
     Extract,
-    KeyedTable,
     Store,
     Tables,
     Warehouse,
@@ -38,6 +37,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or start_session()
+    tune_for_hot_keys(spark)
     return arguments.run(spark, arguments) or 0
 
 
@@ -51,9 +51,9 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> None:
     target, retry = _warehouse(spark, args), replace(RETRY_ONCE, delay_seconds=args.retry_delay)
     if args.flavour == "bulk":
         staging = args.staging or f"{args.warehouse}/staging"
-        plans.build_star_bulk(source, staging, target, retry, args.partition_facts)
+        plans.build_star_bulk(source, staging, target, retry, args.daily_partitions)
     else:
-        plans.build_star_elt(source, target, retry, args.partition_facts)
+        plans.build_star_elt(source, target, retry, args.daily_partitions)
 
 
 def _land(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -61,6 +61,12 @@ def _land(spark: SparkSession, args: argparse.Namespace) -> None:
     plans.land_tables(_source(spark, args), _store(spark, args, "landing"), args.tables)
 
 
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Land the source and rebuild the natural-key star, but of its sales only the last days."""
+    source, target = _source(spark, args), _warehouse(spark, args)
+    plans.refresh_star(source, target, lookback_days=args.lookback_days)
+
+
 def _refresh_sales(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace the last days of the stored sales fact."""
     star = _warehouse(spark, args).star
@@ -69,8 +75,13 @@ def _refresh_sales(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _merge_orders(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge captured changes into the landed orders."""
-    orders = KeyedTable(_warehouse(spark, args).landing, "raw_orders", "order_number")
-    plans.upsert_orders(_source(spark, args)["order_updates"], orders)
+    orders = plans.landed_orders(_warehouse(spark, args).landing)
+    orders.merge(_source(spark, args)["order_updates"])
+
+
+def _compact_orders(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fold the merged changes into the landed orders, which makes them cheaper to read."""
+    plans.landed_orders(_warehouse(spark, args).landing).compact()
 
 
 def _load_payments(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -85,7 +96,8 @@ def _load_payments(spark: SparkSession, args: argparse.Namespace) -> int:
 def _load_csv(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the headed CSV files at --source as a landing table."""
     column_types = dict(entry.split("=", 1) for entry in args.types)
-    load_headed_csv(args.source, _warehouse(spark, args).landing, args.table, column_types)
+    landing = _warehouse(spark, args).landing
+    load_headed_csv(args.source, landing, args.table, column_types, not args.single_line)
 
 
 def _check(spark: SparkSession, args: argparse.Namespace) -> int:
@@ -117,8 +129,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     elif args.feed == "payments":
         query = streaming.total_daily_payments(feed, target.live, every=args.every)
     else:
-        state = KeyedTable(target.live, "order_state", "order_number")
-        query = streaming.track_order_state(feed, state, args.every)
+        query = streaming.track_order_state(feed, target.live, every=args.every)
     query.awaitTermination()
 
 
@@ -177,22 +188,27 @@ def _parser() -> argparse.ArgumentParser:
     build = add("build", _build, source, target)
     build.add_argument("flavour", choices=["elt", "bulk", "etl"])
     build.add_argument("--staging", help="the folder for the bulk flavour's delimited files")
-    build.add_argument("--partition-facts", action="store_true", help="by day, for elt and bulk")
+    build.add_argument("--daily-partitions", action="store_true", help="for elt and bulk facts")
     build.add_argument("--retry-delay", type=float, default=120, help="seconds before a retry")
 
     land = add("land", _land, source, target)
     land.add_argument("--tables", nargs="+", choices=SOURCE_TABLES, default=SOURCE_TABLES)
 
-    refresh = add("refresh-sales", _refresh_sales, source, target)
-    refresh.add_argument("--lookback-days", type=int, default=LOOKBACK_DAYS)
+    for name, run in {"refresh": _refresh, "refresh-sales": _refresh_sales}.items():
+        refresh = add(name, run, source, target)
+        refresh.add_argument("--lookback-days", type=int, default=LOOKBACK_DAYS)
 
     add("merge-orders", _merge_orders, source, target)
+    add("compact-orders", _compact_orders, target)
     add("load-payments", _load_payments, source, target)
     add("quarantine", _quarantine, source, target)
 
     load_csv = add("load-csv", _load_csv, source, target)
     load_csv.add_argument("table")
     load_csv.add_argument("--types", nargs="+", default=[], metavar="COLUMN=TYPE")
+    load_csv.add_argument(
+        "--single-line", action="store_true", help="no value has a line break, so split large files"
+    )
 
     check = add("check", _check, target)
     check.add_argument("--source", help="check this source instead of the warehouse's star")

@@ -1,9 +1,13 @@
 """The calendar dimension, which spans the order dates."""
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.functions import calendar_attributes, date_key
-from starmart.operators import EmptySeriesError, date_spine
+from starmart.functions.columns import named
+from starmart.operators import EmptySeriesError
 
 DATE_RANGE_COLUMNS = ("min(order_date) AS min_date", "max(order_date) AS max_date")
 
@@ -13,16 +17,26 @@ def order_date_range(orders: DataFrame) -> DataFrame:
     return orders.selectExpr(*DATE_RANGE_COLUMNS)
 
 
-def calendar(date_range: DataFrame, weekday: str, include_end: bool, required: bool) -> DataFrame:
-    """One row per day of the range. If a calendar is ``required``, having no day fails at once."""
-    spark = date_range.sparkSession
-    first, last = date_range.first()
-    try:
-        days = date_spine(spark, "day", first, last, include_end).toDF("full_date")
-    except EmptySeriesError:
-        if required:
-            raise
-        days = spark.range(0).selectExpr("date(NULL) AS full_date")
+def calendar_span(date_range: DataFrame, include_end: bool, required: bool) -> tuple[date, int]:
+    """The first day and the number of days. If a calendar is ``required``, having none fails."""
+    [(first, last)] = date_range.collect()
+    days = (last - first).days + include_end if first else 0
+    if required and not days:
+        raise EmptySeriesError(f"The calendar from {first} to {last} is empty.")
+    return first or date.max, days
+
+
+def calendar(spark: SparkSession, span: tuple[date, int], weekday: str) -> DataFrame:
+    """One row per day of the span. Even all days up to the year 9999 make one small partition."""
+    first, length = span
+    day = F.date_add(F.lit(first), F.col("id").cast("int"))
+    days = spark.range(0, length, numPartitions=1).select(day.alias("full_date"))
     keyed = days.select(date_key("full_date").alias("date_key"), "full_date")
-    # Even all days up to the year 9999 make one small file.
-    return keyed.withColumns(calendar_attributes("full_date", weekday)).coalesce(1)
+    return keyed.withColumns(calendar_attributes("full_date", weekday))
+
+
+def key_within(span: tuple[date, int], column: str) -> Column:
+    """The key that the calendar of this span has for the date in ``column``, if it has one."""
+    first, length = span
+    day = named(column).cast("date")
+    return F.when(F.datediff(day, F.lit(first)).between(0, length - 1), date_key(day))

@@ -1,20 +1,27 @@
-"""The joins and measures of the two facts, shared by both stars, the refresh and the stream.
+"""The joins, measures and layout of the facts, shared by both stars, the refresh and the stream.
 
 In this module ``dimensions`` gives the star's dimension tables by name.
 """
 
+import operator
+from collections.abc import Callable, Mapping
+from functools import partial
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions import date_key, month_key
 from starmart.operators import (
-    Step,
+    HotKeys,
     join_header_lines,
     lookup,
-    lookup_chain,
     lookup_date_keys,
     project,
     require_keys,
 )
+from starmart.parallel import side_by_side
+from starmart.scratch import pin
 from starmart.sources import Tables
 
 SALES_COLUMNS = (
@@ -33,6 +40,15 @@ SALES_COLUMNS = (
     "profit",
 )
 
+# The columns that the stored sales fact can be partitioned by, and how a date gives their value.
+SALES_PERIODS = {"order_month": month_key, "order_day": date_key}
+DEFAULT_PERIOD = "order_month"
+
+# Adds a date key to some rows for each role, which maps the key's name to that of a date column.
+AddDateKeys = Callable[[DataFrame, Mapping[str, str]], DataFrame]
+
+_CUSTOMER_KEYS = ("customer_key", "employee_key", "office_key")
+
 
 def line_measures(lines: DataFrame) -> DataFrame:
     """Add each line's ``total_line_amount`` and its ``profit`` over ``buy_price``."""
@@ -42,44 +58,82 @@ def line_measures(lines: DataFrame) -> DataFrame:
     )
 
 
-def keyed_orders(orders: DataFrame, dimensions: Tables) -> DataFrame:
-    """Order headers with their date, customer, employee and office keys, null on a miss.
-
-    These keys are the same for all lines of an order, so they are looked up once per header.
-    """
-    customer = Step(dimensions["dim_customer"], on="customer_number", take=["customer_key"])
-    sales_rep = Step(
-        dimensions["dim_employee"],
-        on=("sales_rep_employee_key", "employee_key"),
-        take=["employee_key", "office_key"],
-    )
-    headers = lookup_chain(orders, [customer, sales_rep], split_repeats=True)
-    roles = {"order_date_key": "order_date", "shipped_date_key": "shipped_date"}
-    keyed = lookup_date_keys(headers, dimensions["dim_date"], roles)
-    keys = ["order_number", *roles, *customer.take, *sales_rep.take]
-    return project(keyed, [*keys, "order_date", "order_status"], {"order_status": "status"})
+def with_period(dated_sales: DataFrame, period: str = DEFAULT_PERIOD) -> DataFrame:
+    """Add the column that the sales fact is partitioned by. Undated rows go to period 0."""
+    return dated_sales.withColumn(period, F.coalesce(SALES_PERIODS[period]("order_date"), F.lit(0)))
 
 
-def product_costs(dimensions: Tables) -> DataFrame:
-    """What order lines need of the product dimension."""
-    return project(dimensions["dim_product"], ["product_code", "product_key", "buy_price"])
+class SalesLookups(NamedTuple):
+    """What sales need of the dimensions, cut down and stored once.
 
-
-def sales_facts(headers: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
-    """``SALES_COLUMNS`` and the source's ``order_date`` for each line of the keyed ``headers``.
-
-    Lines meet the products while they are still narrow, and are widened by the last join only.
+    Stored, they can be sampled cheaply, and Spark knows whether they are small enough to broadcast.
     """
-    cost = ["product_key", "buy_price"]
-    costed = lookup(lines, products, "product_code", cost, split_repeats=True)
-    paired = join_header_lines(headers, costed, "order_number")
-    return project(line_measures(paired), [*SALES_COLUMNS, "order_date"])
-
 
-def payment_facts(payments: DataFrame, dimensions: Tables) -> DataFrame:
+    customers: DataFrame
+    products: DataFrame
+    add_date_keys: AddDateKeys
+
+    @classmethod
+    def of(cls, dimensions: Tables, add_date_keys: AddDateKeys | None = None) -> "SalesLookups":
+        """Prepare the lookups. By default, date keys come from the table ``dim_date``."""
+        products = project(dimensions["dim_product"], ["product_code", "product_key", "buy_price"])
+        jobs = [
+            lambda: pin(_customer_keys(dimensions), "customer-keys"),
+            partial(pin, products, "product-costs"),
+        ]
+
+        def from_calendar(rows: DataFrame, roles: Mapping[str, str]) -> DataFrame:
+            return lookup_date_keys(rows, dimensions["dim_date"], roles)
+
+        stored = side_by_side(products.sparkSession, operator.call, jobs)
+        return cls(*stored, add_date_keys or from_calendar)
+
+    def keyed_orders(self, orders: DataFrame) -> DataFrame:
+        """Order headers with their date, customer, employee and office keys, null on a miss.
+
+        These keys are the same for all lines of an order, so they are looked up once per header.
+        """
+        headers = lookup(orders, self.customers, "customer_number", _CUSTOMER_KEYS, hot_keys=True)
+        roles = {"order_date_key": "order_date", "shipped_date_key": "shipped_date"}
+        columns = ["order_number", *roles, *_CUSTOMER_KEYS, "order_date", "order_status"]
+        return project(self.add_date_keys(headers, roles), columns, {"order_status": "status"})
+
+    def costed_lines(self, lines: DataFrame) -> DataFrame:
+        """Order lines with the key and cost of their product, null on a miss."""
+        cost = ["product_key", "buy_price"]
+        return lookup(lines, self.products, "product_code", cost, hot_keys=True)
+
+    def facts(self, orders: DataFrame, lines: DataFrame) -> DataFrame:
+        """``SALES_COLUMNS`` and the source's ``order_date`` for each line of the ``orders``.
+
+        Lines meet the products while they are still narrow, and are widened by the last join only.
+        """
+        numbers = lines.select("order_number"), orders.select("order_number")
+        jobs = [
+            partial(self.keyed_orders, orders),
+            partial(self.costed_lines, lines),
+            partial(HotKeys.between, *numbers),
+        ]
+        headers, costed, hot_orders = side_by_side(lines.sparkSession, operator.call, jobs)
+        paired = join_header_lines(headers, costed, "order_number", hot_orders)
+        return project(line_measures(paired), [*SALES_COLUMNS, "order_date"])
+
+
+def payment_facts(payments: DataFrame, customers: DataFrame, add_date_keys: AddDateKeys) -> DataFrame:
     """The payments whose customer is known and whose date lies in the calendar."""
-    roles = {"payment_date_key": "payment_date"}
-    dated = lookup_date_keys(payments, dimensions["dim_date"], roles)
-    keyed = lookup(dated, dimensions["dim_customer"], "customer_number", "customer_key")
+    keyed = lookup(payments, customers, "customer_number", "customer_key", True, hot_keys=True)
+    dated = add_date_keys(keyed, {"payment_date_key": "payment_date"})
     keys = ["payment_date_key", "customer_key"]
-    return require_keys(keyed, keys).select(*keys, "check_number", "amount")
+    return require_keys(dated, keys).select(*keys, "check_number", "amount")
+
+
+def _customer_keys(dimensions: Tables) -> DataFrame:
+    """Each customer with the keys of their sales rep and of that rep's office."""
+    customers = lookup(
+        dimensions["dim_customer"],
+        dimensions["dim_employee"],
+        on=("sales_rep_employee_key", "employee_key"),
+        take=["employee_key", "office_key"],
+        hot_keys=True,
+    )
+    return project(customers, ["customer_number", *_CUSTOMER_KEYS])

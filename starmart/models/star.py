@@ -1,15 +1,23 @@
 """The star of five dimensions and two facts, in its two flavours."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
+from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from starmart.functions import whole_number
-from starmart.models.calendar import calendar, order_date_range
-from starmart.models.facts import keyed_orders, payment_facts, product_costs, sales_facts
-from starmart.operators import assign_keys, lookup, project, require_keys
-from starmart.scratch import pin
-from starmart.sizes import input_megabytes
+from starmart.models.calendar import calendar, calendar_span, key_within, order_date_range
+from starmart.models.facts import SalesLookups, payment_facts
+from starmart.operators import (
+    HotKeys,
+    assign_keys,
+    lookup,
+    lookup_date_keys,
+    project,
+    require_keys,
+)
 from starmart.sources import Tables
 
 # Each dimension needs those before it in its chain, and nothing from another chain.
@@ -18,8 +26,6 @@ DIMENSIONS = tuple(table for chain in DIMENSION_CHAINS for table in chain)
 FACTS = ("fact_sales", "fact_payments")
 STAR_TABLES = DIMENSIONS + FACTS
 
-_CHEAP_SHUFFLE_MEGABYTES = 32
-
 _EMPLOYEE_DETAILS = ("employee_number", "last_name", "first_name", "job_title", "email")
 _CUSTOMER_COLUMNS = (
     "customer_number",
@@ -90,12 +96,14 @@ class Star(ABC):
 
     def dim_customer(self) -> DataFrame:
         """Customers with the key of their sales rep, null if there is none or it is unknown."""
+        customers, rep = self.raw["raw_customers"], whole_number("sales_rep_employee_number")
+        staff = self.raw["raw_employees"].select("employee_number")
         customers = lookup(
-            self.raw["raw_customers"],
+            customers,
             self["dim_employee"],
-            on=(whole_number("sales_rep_employee_number"), "employee_number"),
+            on=(rep, "employee_number"),
             take={"sales_rep_employee_key": "employee_key"},
-            split_repeats=True,
+            hot_keys=HotKeys.between(customers.select(rep), staff),
         )
         return self.with_key(project(customers, _CUSTOMER_COLUMNS), "customer_key")
 
@@ -111,7 +119,7 @@ class Star(ABC):
 
     def fact_payments(self) -> DataFrame:
         """One row per payment whose customer and date both resolve."""
-        return payment_facts(self.raw["raw_payments"], self)
+        return payment_facts(self.raw["raw_payments"], self["dim_customer"], self.add_date_keys)
 
     def fact_sales(self) -> DataFrame:
         """One row per order line, with six dimension keys, its amount and its profit."""
@@ -119,12 +127,15 @@ class Star(ABC):
 
     def dated_sales(self) -> DataFrame:
         """The sales fact with the source's ``order_date``, which its date key may not tell."""
-        lines, products = self.raw["raw_orderdetails"], product_costs(self)
-        # Spark cannot tell the size of an unsaved join, and would shuffle all lines by product
-        # before it finds that there are few products.
-        if self._stored is None and input_megabytes(lines) > _CHEAP_SHUFFLE_MEGABYTES:
-            products = pin(products, "product-costs")
-        return sales_facts(keyed_orders(self.raw["raw_orders"], self), lines, products)
+        return self.sales_lookups().facts(self.raw["raw_orders"], self.raw["raw_orderdetails"])
+
+    def sales_lookups(self) -> SalesLookups:
+        """What turns orders and their lines into sales facts of this star."""
+        return SalesLookups.of(self, self.add_date_keys)
+
+    def add_date_keys(self, rows: DataFrame, roles: Mapping[str, str]) -> DataFrame:
+        """Add the calendar's key, under a new name, for each date column; null if it has none."""
+        return lookup_date_keys(rows, self["dim_date"], roles)
 
 
 class NaturalStar(Star):
@@ -140,8 +151,11 @@ class NaturalStar(Star):
 
     def dim_date(self) -> DataFrame:
         """The days from the first order date up to, but without, the last. Sunday is day 1."""
-        date_range = self["stg_date_range"]
-        return calendar(date_range, "sunday1", include_end=False, required=self._require_calendar)
+        return calendar(self["stg_date_range"].sparkSession, self._span, "sunday1")
+
+    def add_date_keys(self, rows: DataFrame, roles: Mapping[str, str]) -> DataFrame:
+        """The calendar has every day of its span, so its keys follow without a join."""
+        return rows.withColumns({key: key_within(self._span, day) for key, day in roles.items()})
 
     def dim_employee(self) -> DataFrame:
         """Employees with the key and code of their office, both null if the office is unknown."""
@@ -150,6 +164,11 @@ class NaturalStar(Star):
         columns = ["employee_key", "office_key", *_EMPLOYEE_DETAILS, "office_code", "reports_to"]
         return project(employees, columns, {"employee_key": "employee_number"})
 
+    @cached_property
+    def _span(self) -> tuple[date, int]:
+        date_range = self["stg_date_range"]
+        return calendar_span(date_range, include_end=False, required=self._require_calendar)
+
 
 class GeneratedStar(Star):
     """The star in which each dimension row has a number. Sales that do not resolve are dropped."""
@@ -161,7 +180,8 @@ class GeneratedStar(Star):
     def dim_date(self) -> DataFrame:
         """The days from the first order date to the last, both included. Monday is day 0."""
         date_range = order_date_range(self.raw["raw_orders"])
-        return calendar(date_range, "monday0", include_end=True, required=self._require_calendar)
+        span = calendar_span(date_range, include_end=True, required=self._require_calendar)
+        return calendar(date_range.sparkSession, span, "monday0")
 
     def dim_employee(self) -> DataFrame:
         """Employees with the key of their office in place of its code."""

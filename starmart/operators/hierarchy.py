@@ -1,10 +1,12 @@
 """Flattening parent links into a bridge table."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup
-from starmart.scratch import pin
+from starmart.scratch import pin, pinned
 
 
 def ancestors(links: DataFrame, child: str, parent: str) -> DataFrame:
@@ -16,16 +18,20 @@ def ancestors(links: DataFrame, child: str, parent: str) -> DataFrame:
     in a tree no pair is found twice.
     """
     edges = links.select(F.col(child).alias("low"), F.col(parent).alias("high"))
-    paths = _shortest(edges.withColumn("distance", F.lit(1)))
-    reach = 1
-    while not (longest := paths.where(F.col("distance") == reach)).isEmpty():
-        onward = {"high": "high", "distance": F.col("distance") + reach}
-        extended = lookup(longest, paths, ("high", "low"), onward, required=True)
-        paths = _shortest(paths.unionByName(extended))
-        reach *= 2
-    return paths.toDF(child, parent, "distance")
+    found, reach = edges.withColumn("distance", F.lit(1)), 1
+    with ExitStack() as passes:
+        superseded = ExitStack()
+        while True:
+            latest = passes.enter_context(ExitStack())
+            paths = latest.enter_context(pinned(_shortest(found), "paths"))
+            superseded.close()
+            if (longest := paths.where(F.col("distance") == reach)).isEmpty():
+                return pin(paths.toDF(child, parent, "distance"), "ancestors")
+            onward = {"high": "high", "distance": F.col("distance") + reach}
+            extended = lookup(longest, paths, ("high", "low"), onward, required=True, hot_keys=True)
+            found, reach, superseded = paths.unionByName(extended), 2 * reach, latest
 
 
 def _shortest(paths: DataFrame) -> DataFrame:
     pairs = paths.where(F.col("low") != F.col("high")).groupBy("low", "high")
-    return pin(pairs.agg(F.min("distance").alias("distance")), "ancestors")
+    return pairs.agg(F.min("distance").alias("distance"))

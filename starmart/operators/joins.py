@@ -1,8 +1,7 @@
 """The joins of a star schema.
 
 Keys match exactly and never on null, and a key that repeats multiplies rows. No table is forced to
-be broadcast: Spark does so only when it is below its size limit, and otherwise shuffles both sides
-and splits hot keys over many tasks.
+be broadcast: Spark does so only when it is below its size limit, and otherwise shuffles both sides.
 """
 
 import operator
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from starmart.functions import width_bucket
 from starmart.functions.columns import Expression, as_column, name_list, named, quoted
 from starmart.operators.projection import columns_except, project
-from starmart.operators.skew import left_join_splitting_repeats
+from starmart.operators.skew import HotKeys
 
 On = str | tuple[Expression, Expression] | list[str | tuple[Expression, Expression]]
 Take = str | Iterable[str] | Mapping[str, Expression]
@@ -33,9 +32,15 @@ class Step(NamedTuple):
     take: Take
 
 
-def join_header_lines(header: DataFrame, lines: DataFrame, on: str | list[str]) -> DataFrame:
-    """Pair each line with its header. Headers without lines and lines without one drop out."""
-    return lines.join(header, on)
+def join_header_lines(
+    header: DataFrame, lines: DataFrame, on: str | list[str], hot_keys: HotKeys | bool = False
+) -> DataFrame:
+    """Pair each line with its header. Headers without lines and lines without one drop out.
+
+    ``hot_keys`` is as for ``lookup``.
+    """
+    paired = lookup(lines, header, on, columns_except(header, on), required=True, hot_keys=hot_keys)
+    return project(paired, [*name_list(on), *columns_except(paired, on)])
 
 
 def lookup(
@@ -44,7 +49,7 @@ def lookup(
     on: On,
     take: Take,
     required: bool = False,
-    split_repeats: bool = False,
+    hot_keys: HotKeys | bool = False,
 ) -> DataFrame:
     """Add columns of the matching ``dimension`` rows, replacing columns of the same name.
 
@@ -52,8 +57,8 @@ def lookup(
     or a list of those. ``take`` lists the columns to fetch, or maps new names to expressions over
     ``dimension``. A row without a match gets nulls, or is dropped if the match is ``required``.
 
-    Set ``split_repeats`` if the dimension might repeat a key more often than one task can handle.
-    A large dimension is then sampled at once for such keys.
+    With ``hot_keys``, a key that is too frequent on either side for one task is split over many.
+    ``True`` samples both sides at once to find them. Otherwise that is left to adaptive execution.
     """
     keys = {f"_key_{i}": pair for i, pair in enumerate(_key_pairs(on))}
     taken = _taken_columns(take)
@@ -61,27 +66,30 @@ def lookup(
         *(theirs.alias(name) for name, (_, theirs) in keys.items()),
         *(value.alias(f"_taken_{i}") for i, value in enumerate(taken.values())),
     )
-    condition = [ours == F.col(name) for name, (ours, _) in keys.items()]
-    if split_repeats and not required:
-        joined = left_join_splitting_repeats(df, matches, list(keys), condition)
+    pairs = [(ours, F.col(name)) for name, (ours, _) in keys.items()]
+    how = "inner" if required else "left"
+    if hot_keys is True:
+        hot_keys = HotKeys.between(df.select(*(ours for ours, _ in pairs)), matches.select(*keys))
+    if hot_keys:
+        joined = hot_keys.join(df, matches, pairs, how)
     else:
-        joined = df.join(matches, condition, "inner" if required else "left")
+        joined = df.join(matches, [ours == theirs for ours, theirs in pairs], how)
     return joined.selectExpr(
         *map(quoted, columns_except(df, taken)),
         *(f"_taken_{i} AS {quoted(name)}" for i, name in enumerate(taken)),
     )
 
 
-def lookup_chain(df: DataFrame, steps: Sequence[Step], split_repeats: bool = False) -> DataFrame:
+def lookup_chain(df: DataFrame, steps: Sequence[Step], hot_keys: bool = False) -> DataFrame:
     """Follow a snowflake, where each step starts from the dimension of the step before.
 
     The dimensions are joined to each other first, so the large ``df`` takes part in one join only.
     """
     first, *rest = steps
-    dimension = lookup_chain(first.dimension, rest, split_repeats) if rest else first.dimension
+    dimension = lookup_chain(first.dimension, rest, hot_keys) if rest else first.dimension
     passed_on = [name for step in rest for name in _taken_columns(step.take)]
     take = _taken_columns(first.take) | _taken_columns(passed_on)
-    return lookup(df, dimension, first.on, take, split_repeats=split_repeats)
+    return lookup(df, dimension, first.on, take, hot_keys=hot_keys)
 
 
 def lookup_date_keys(df: DataFrame, dim_date: DataFrame, roles: Mapping[str, str]) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from starmart.functions.columns import lowered, name_list, quoted
 
@@ -24,9 +25,28 @@ def columns_except(df: DataFrame, exclude: Iterable[str] = ()) -> list[str]:
     return [name for name in df.columns if name.lower() not in unwanted]
 
 
+def columns_of(
+    df: DataFrame,
+    exclude: Iterable[str] = (),
+    prefix: str = "",
+    suffix: str = "",
+    relation_alias: str | None = None,
+) -> list[Column]:
+    """All columns but those in ``exclude``, renamed with a prefix and a suffix.
+
+    ``relation_alias`` takes only those of one side of a join, as named by ``DataFrame.alias``.
+    """
+    side = f"{quoted(relation_alias)}." if relation_alias else ""
+    names = columns_except(df.select(f"{side}*"), exclude)
+    return [F.col(side + quoted(name)).alias(prefix + name + suffix) for name in names]
+
+
 def select_except(
-    df: DataFrame, exclude: Iterable[str] = (), prefix: str = "", suffix: str = ""
+    df: DataFrame,
+    exclude: Iterable[str] = (),
+    prefix: str = "",
+    suffix: str = "",
+    relation_alias: str | None = None,
 ) -> DataFrame:
-    """All columns but those in ``exclude``, renamed with a prefix and a suffix."""
-    sources = {f"{prefix}{name}{suffix}": name for name in columns_except(df, exclude)}
-    return project(df, sources.keys(), sources)
+    """Select the ``columns_of`` a table."""
+    return df.select(*columns_of(df, exclude, prefix, suffix, relation_alias))

@@ -1,44 +1,119 @@
-"""The one kind of hot join key that Spark does not split by itself.
+"""Joins that split their hot keys over many tasks, whatever the session's settings.
 
-Adaptive execution splits a hot key on either side of an inner join, but only on the left of a left
-join. A key that the right side repeats en masse would be left to a single task.
+Adaptive execution cannot be relied on for this. It overlooks hot keys beyond 2000 shuffle
+partitions unless Spark was started with a special setting, and it never splits a key that the right
+side of a left join repeats en masse.
 """
 
+import math
+import operator
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DateType, NumericType
 
-from starmart.scratch import pin
-from starmart.sizes import input_megabytes
+from starmart.functions.columns import named, quoted
 
-_HARMLESS_MEGABYTES = 10
-_HARMLESS_REPEATS = 100_000
 _SAMPLED_SHARE = 0.01
-_MOST_CROWDED_KEYS = 1000
+# Fewer sampled rows of a key say nothing about its size.
+_RELIABLE_ROWS = 10
+
+_KEY_HASH, _LEFT_PART, _RIGHT_PART = "_key_hash", "_left_part", "_right_part"
 
 
-def left_join_splitting_repeats(
-    left: DataFrame, right: DataFrame, right_keys: list[str], condition: list[Column]
-) -> DataFrame:
-    """A left join in which the keys that crowd a large ``right`` take an inner join instead.
+@dataclass(frozen=True)
+class HotKeys:
+    """The number of parts that each side's rows of a hot key are cut into, by the key's hash.
 
-    They are certain to match, so the result is the same. The sample that finds them only decides
-    which way a row takes.
+    A key is hot if it makes up more than one task's share of a join's work. So there are fewer hot
+    keys than ``tasks``, and none has to be left out.
     """
-    crowded = _crowded_keys(right.select(*right_keys))
-    if crowded is None:
-        return left.join(right, condition, "left")
 
-    def joined(membership: str, how: str) -> DataFrame:
-        rows = left.join(crowded, condition, membership)
-        return rows.join(right.join(crowded, right_keys, membership), condition, how)
+    tasks: int
+    key_types: Sequence[DataType]
+    left_parts: Mapping[int, int]
+    right_parts: Mapping[int, int]
+
+    @classmethod
+    def between(cls, left_keys: DataFrame, right_keys: DataFrame) -> "HotKeys":
+        """Find the hot keys of a join from a sample of both sides' key columns.
+
+        The sample only decides which task a row goes to. It may be taken from other tables than
+        those joined, provided that each of its right keys occurs on the right side of the join.
+        """
+        tasks = int(left_keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        names = [f"key_{i}" for i in range(len(left_keys.columns))]
+        left, right = (
+            keys.toDF(*names).sample(_SAMPLED_SHARE, side).selectExpr("*", f"{side} AS side")
+            for side, keys in enumerate((left_keys, right_keys))
+        )
+        sample = left.union(right).where(" AND ".join(f"{name} IS NOT NULL" for name in names))
+        counts = sample.groupBy(F.xxhash64(*names).alias("key")).agg(
+            F.expr("count_if(side = 0) AS lefts"), F.expr("count_if(side = 1) AS rights")
+        )
+        # Reading a key's rows and making their pairs. Keys that are too rare are summed as null.
+        works = counts.selectExpr(
+            f"if(lefts + rights >= {_RELIABLE_ROWS}, struct(key, lefts, rights), NULL) AS sampled",
+            f"lefts + rights + lefts * (rights / {_SAMPLED_SHARE}D) AS work",
+        )
+        sums = works.rollup("sampled").agg(F.sum("work").alias("work"))
+        # These are the total, perhaps the rare keys together, and all keys that can be hot.
+        heaviest = sums.orderBy(F.desc("work")).take(tasks + 2)
+
+        left_parts, right_parts = {}, {}
+        for sampled, work in heaviest:
+            if sampled and (parts := math.ceil(tasks * work / heaviest[0].work)) > 1:
+                key, lefts, rights = sampled
+                across = min(parts, max(1, round(math.sqrt(parts * rights / max(lefts, 1)))))
+                left_parts[key], right_parts[key] = math.ceil(parts / across), across
+        return cls(tasks, [sample.schema[name].dataType for name in names], left_parts, right_parts)
+
+    def join(
+        self, left: DataFrame, right: DataFrame, keys: Sequence[tuple[Column, Column]], how: str
+    ) -> DataFrame:
+        """The ``"inner"`` or ``"left"`` join on pairs of keys. The sides must share no column name.
+
+        Each side's rows of a hot key are salted into that side's parts, and repeated for every part
+        of the other side. Rows with a null key match nothing and are spread over all tasks.
+        """
+        ours, theirs = zip(*keys)
+        lefts, rights = _parts_of_key(self.left_parts), _parts_of_key(self.right_parts)
+        keyless = reduce(operator.or_, (key.isNull() for key in ours))
+        salted_left = self._salted(left, ours, F.when(keyless, self.tasks).otherwise(lefts), rights)
+        salted_right = self._salted(right, theirs, rights, lefts)
+        joined = salted_left.toDF(*left.columns, _KEY_HASH, _LEFT_PART, _RIGHT_PART).join(
+            salted_right.drop(_KEY_HASH).toDF(*right.columns, "_own_part", "_met_part"),
+            [
+                *(our_key == their_key for our_key, their_key in keys),
+                F.expr(f"{_LEFT_PART} = _met_part AND {_RIGHT_PART} = _own_part"),
+            ],
+            how,
+        )
+        # A key that crowds the right side has matches, though perhaps not in each of its parts.
+        whole = joined.where((rights == 1) | F.col("_own_part").isNotNull())
+        return whole.selectExpr(*map(quoted, left.columns + right.columns))
 
-    return joined("left_anti", "left").unionByName(joined("left_semi", "inner"))
+    def _salted(
+        self, df: DataFrame, keys: Sequence[Column], own_parts: Column, other_parts: Column
+    ) -> DataFrame:
+        """Append the key's hash, the row's own part and, a row for each, the parts it must meet."""
+        key_hash = F.xxhash64(*map(Column.cast, keys, self.key_types))
+        # Unlike a random salt, this sends a row the same way when its task is run again. Text is
+        # left out so that it need not be read, and the partition tells equal rows apart.
+        narrow = [named(f.name) for f in df.schema if isinstance(f.dataType, NumericType | DateType)]
+        salt = F.pmod(F.hash(F.spark_partition_id(), *narrow), own_parts)
+        own = F.when(own_parts == 1, 0).otherwise(salt)
+        salted = df.withColumn(_KEY_HASH, key_hash).withColumn("_salt", own)
+        return salted.select("*", F.explode(F.sequence(F.lit(0), other_parts - 1)))
 
 
-def _crowded_keys(keys: DataFrame) -> DataFrame | None:
-    if input_megabytes(keys) < _HARMLESS_MEGABYTES:
-        return None
-    counts = keys.sample(_SAMPLED_SHARE, seed=0).dropna().groupBy(*keys.columns).count()
-    frequent = counts.where(F.col("count") > _HARMLESS_REPEATS * _SAMPLED_SHARE)
-    crowded = pin(frequent.orderBy(F.desc("count")).limit(_MOST_CROWDED_KEYS), "crowded-keys")
-    return None if crowded.isEmpty() else F.broadcast(crowded.drop("count"))
+def _parts_of_key(parts: Mapping[int, int]) -> Column:
+    split = {key: count for key, count in parts.items() if count > 1}
+    if not split:
+        return F.lit(1)
+    keys = ", ".join(f"{key}L" for key in split)
+    counts = ", ".join(f"{key}L, {count}" for key, count in split.items())
+    return F.expr(f"if({_KEY_HASH} IN ({keys}), map({counts})[{_KEY_HASH}], 1)")

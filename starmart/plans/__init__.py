@@ -4,16 +4,18 @@ from starmart.plans.builds import (
     build_star_bulk,
     build_star_elt,
     build_star_etl,
+    daily_summary,
     publish_natural_star,
+    refresh_star,
     star_summary,
 )
 from starmart.plans.checking import run_suite
 from starmart.plans.file_loads import bad_lines, load_files, loaded_rows
 from starmart.plans.incremental import (
-    load_sales_fact,
+    landed_orders,
     read_sales_fact,
     refresh_sales_fact,
-    upsert_orders,
+    store_sales_fact,
 )
 from starmart.plans.landing import (
     column_profile,
@@ -32,16 +34,18 @@ __all__ = [
     "build_star_etl",
     "column_profile",
     "copy_database_table",
+    "daily_summary",
     "land_tables",
     "land_tables_in_bulk",
+    "landed_orders",
     "load_files",
-    "load_sales_fact",
     "loaded_rows",
     "publish_natural_star",
     "quarantine_dropped_rows",
     "read_sales_fact",
     "refresh_sales_fact",
+    "refresh_star",
     "run_suite",
     "star_summary",
-    "upsert_orders",
+    "store_sales_fact",
 ]

@@ -1,4 +1,4 @@
-"""The three daily jobs that rebuild the star in full.
+"""The daily jobs that rebuild the star in full, or refresh it.
 
 Every stage replaces its output, so a job that was stopped is simply run again. A stage that still
 fails after its retries ends the job, and nothing that depends on it runs.
@@ -13,20 +13,27 @@ from pyspark.sql import functions as F
 from starmart.models import DIMENSION_CHAINS, FACTS, STAR_TABLES, GeneratedStar, NaturalStar
 from starmart.models.calendar import DATE_RANGE_COLUMNS
 from starmart.operators import union_all
+from starmart.parallel import side_by_side
+from starmart.plans.incremental import LOOKBACK_DAYS, refresh_sales_fact, store_sales_fact
 from starmart.plans.landing import land_tables, land_tables_in_bulk
-from starmart.plans.stages import RETRY_ONCE, RETRY_TWICE, Retry, side_by_side
+from starmart.plans.stages import RETRY_ONCE, RETRY_TWICE, Retry
+from starmart.scratch import releasing_pins
 from starmart.sources import Schema, Store, Tables, Warehouse
 
 _AMOUNTS = {"fact_sales": "total_line_amount", "fact_payments": "amount"}
-_DATE_KEYS = {"fact_sales": "order_date_key", "fact_payments": "payment_date_key"}
+_DATE_KEYS = {
+    "dim_date": "date_key",
+    "fact_sales": "order_date_key",
+    "fact_payments": "payment_date_key",
+}
 
 
 def build_star_elt(
-    source: Tables, target: Warehouse, retry: Retry = RETRY_ONCE, partition_facts: bool = False
+    source: Tables, target: Warehouse, retry: Retry = RETRY_ONCE, daily_partitions: bool = False
 ) -> None:
     """Land the source tables unchanged, then rebuild the natural-key star from the copies."""
     land_tables(source, target.landing, retry=retry)
-    publish_natural_star(target.landing, target.star, retry=retry, partition_facts=partition_facts)
+    publish_natural_star(target.landing, target.star, STAR_TABLES, retry, daily_partitions)
 
 
 def build_star_bulk(
@@ -34,11 +41,24 @@ def build_star_bulk(
     staging_folder: str,
     target: Warehouse,
     retry: Retry = RETRY_ONCE,
-    partition_facts: bool = False,
+    daily_partitions: bool = False,
 ) -> None:
     """Land the source tables through delimited files, then rebuild the natural-key star."""
     land_tables_in_bulk(source, staging_folder, target.landing, retry=retry)
-    publish_natural_star(target.landing, target.star, retry=retry, partition_facts=partition_facts)
+    publish_natural_star(target.landing, target.star, STAR_TABLES, retry, daily_partitions)
+
+
+def refresh_star(
+    source: Tables, target: Warehouse, retry: Retry = RETRY_ONCE, lookback_days: int = LOOKBACK_DAYS
+) -> None:
+    """Land the source tables and rebuild the star, but of its sales fact only the last days."""
+    landing, star = target.landing, target.star
+    land_tables(source, landing, retry=retry)
+    payments = star.version("fact_payments")
+    rebuilt = [table for table in STAR_TABLES if table != "fact_sales"]
+    publish_natural_star(landing, star, rebuilt, retry, bool(payments and payments.partition_by))
+    refresh = partial(refresh_sales_fact, landing, star, "fact_sales", lookback_days, star)
+    retry.run("Refreshing fact_sales", refresh)
 
 
 def publish_natural_star(
@@ -46,19 +66,22 @@ def publish_natural_star(
     target: Schema,
     tables: Collection[str] = STAR_TABLES,
     retry: Retry = RETRY_ONCE,
-    partition_facts: bool = False,
+    daily_partitions: bool = False,
 ) -> None:
     """Publish the date range as a view, and replace ``tables`` from the landed copies.
 
-    ``partition_facts`` stores each fact by its date key. That costs the build one more shuffle, and
-    lets every later query skip the days it does not ask for.
+    Sales are partitioned by ``order_month``. With ``daily_partitions`` they are by ``order_day``
+    and payments by their date key, which suits facts that fill large files every day.
     """
     star = NaturalStar(landing, stored=target)
     date_range = f"SELECT {', '.join(DATE_RANGE_COLUMNS)} FROM {landing.qualified('raw_orders')}"
 
     def replace(table: str) -> None:
-        partition_by = _DATE_KEYS.get(table) if partition_facts else None
-        target.materialize_table(table, star.compute(table), partition_by)
+        if table == "fact_sales":
+            store_sales_fact(star, target, table, "order_day" if daily_partitions else "order_month")
+        else:
+            partition_by = _DATE_KEYS[table] if daily_partitions and table in FACTS else None
+            target.materialize_table(table, star.compute(table), partition_by)
 
     retry.run("The date range", lambda: target.materialize_view("stg_date_range", date_range))
     _dimensions_then_facts(target.spark, replace, tables, retry)
@@ -75,9 +98,10 @@ def build_star_etl(
     star = GeneratedStar(source, stored=target)
 
     def refill(table: str) -> None:
-        rows = star.compute(table)
-        target.create_table(table, rows.schema.toNullable().toDDL())
-        target.truncate_load(table, rows)
+        with releasing_pins():
+            rows = star.compute(table)
+            target.create_table(table, rows.schema.toNullable().toDDL())
+            target.truncate_load(table, rows)
 
     _dimensions_then_facts(target.spark, refill, tables, retry)
 
@@ -87,6 +111,20 @@ def star_summary(star: Tables) -> DataFrame:
     return union_all([_summary(table, star[table]) for table in STAR_TABLES])
 
 
+def daily_summary(star: Tables) -> DataFrame:
+    """The ``row_count`` and ``amount_total`` of the calendar and both facts for each date key."""
+    days = [
+        star[table].select(
+            F.lit(table).alias("table_name"),
+            F.col(key).alias("date_key"),
+            F.expr(_AMOUNTS.get(table, "double(NULL)")).alias("amount"),
+        )
+        for table, key in _DATE_KEYS.items()
+    ]
+    totals = F.count("*").alias("row_count"), F.sum("amount").alias("amount_total")
+    return union_all(days).groupBy("table_name", "date_key").agg(*totals)
+
+
 def _dimensions_then_facts(
     spark: SparkSession, load: Callable[[str], None], tables: Collection[str], retry: Retry
 ) -> None:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from starmart.functions import slugify_name
-from starmart.plans.stages import side_by_side
+from starmart.parallel import side_by_side
 from starmart.quality import Check, check_report
 from starmart.sources import Store, Tables
 

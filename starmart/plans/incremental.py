@@ -5,19 +5,28 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions import date_key, month_key
-from starmart.models import NaturalStar
-from starmart.models.facts import keyed_orders, product_costs, sales_facts
-from starmart.operators import deduplicate, require_keys, rows_with_keys
+from starmart.models import NaturalStar, Star
+from starmart.models.facts import DEFAULT_PERIOD, SALES_PERIODS, with_period
+from starmart.operators import require_keys, rows_with_keys
+from starmart.scratch import releasing_pins
 from starmart.sources import KeyedTable, Schema, Tables
 from starmart.sources.rewrite import finish_rewrite, rewrite
-from starmart.sources.schemas import NEWEST_FIRST
+from starmart.sources.schemas import OLDEST_FIRST
 
 LOOKBACK_DAYS = 3
 
-# Below this many order lines, a partition per day would hold needlessly small files.
-_LINES_FOR_DAILY_PARTITIONS = 1_000_000_000
-_PERIOD_KEYS = {"order_day": date_key, "order_month": month_key}
+
+def store_sales_fact(
+    star: Star, target: Schema, table: str = "fact_sales", period: str | None = None
+) -> None:
+    """Store the whole sales fact, with the source's ``order_date`` and partitioned by ``period``.
+
+    That is ``"order_month"`` or ``"order_day"``. By default the table keeps the period it has, and
+    a new table gets months.
+    """
+    period = period or _stored_period(target, table) or DEFAULT_PERIOD
+    with releasing_pins():
+        target.materialize_table(table, with_period(star.dated_sales(), period), period)
 
 
 def refresh_sales_fact(
@@ -25,81 +34,60 @@ def refresh_sales_fact(
     target: Schema,
     table: str = "fact_sales",
     lookback_days: int = LOOKBACK_DAYS,
+    dimensions: Tables | None = None,
 ) -> date | None:
     """Bring the stored sales fact up to a newer extract, and return the cutoff that was used.
 
     Stored rows dated on or after the cutoff, ``lookback_days`` before the newest stored day of the
     calendar, are replaced by the extract's facts of those days. Only those are computed, and only
     their partitions rewritten. Older and undated rows stay as they are. Where no cutoff can be
-    found, everything is loaded.
+    found, everything is loaded. Without stored ``dimensions``, they are computed from the extract.
     """
+    star = NaturalStar(raw, dimensions, require_calendar=False)
     finish_rewrite(target, table)
     cutoff = lookback_cutoff(target, table, lookback_days)
     if cutoff is None:
-        load_sales_fact(raw, target, table)
+        store_sales_fact(star, target, table)
         return None
 
-    stored = target[table]
-    column = _period_column(stored)
-    period_key = _PERIOD_KEYS[column]
-    first_period = target.spark.sql("VALUES (0)").select(period_key(cutoff)).first()[0]
-    kept = stored.where((F.col(column) == first_period) & (F.col("order_date") < cutoff))
-    window = _sales_since(raw, cutoff).withColumn(column, period_key("order_date"))
-    replaced = [period for period in target.partitions(table) if period >= first_period]
-    rewrite(target, table, kept.unionByName(window), column, replaced)
+    period = _stored_period(target, table)
+    first = target.spark.sql("VALUES (0)").select(SALES_PERIODS[period](cutoff)).first()[0]
+    kept = target[table].where((F.col(period) == first) & (F.col("order_date") < cutoff))
+    replaced = [value for value in target.partitions(table) if value >= first]
+    orders = raw["raw_orders"].where(F.col("order_date") >= cutoff)
+    with releasing_pins():
+        lines = rows_with_keys(raw["raw_orderdetails"], orders, "order_number")
+        window = with_period(star.sales_lookups().facts(orders, lines), period)
+        rewrite(target, table, kept.unionByName(window), replaced)
     return cutoff
 
 
-def load_sales_fact(
-    raw: Tables, target: Schema, table: str = "fact_sales", partition_by: str | None = None
-) -> None:
-    """Store the whole sales fact in the form that can be refreshed: dated and partitioned.
-
-    ``partition_by`` is ``"order_day"`` or ``"order_month"``, by default chosen by size. Undated
-    rows go to period 0.
-    """
-    if partition_by is None:
-        is_large = raw["raw_orderdetails"].count() >= _LINES_FOR_DAILY_PARTITIONS
-        partition_by = "order_day" if is_large else "order_month"
-    period = F.coalesce(_PERIOD_KEYS[partition_by]("order_date"), F.lit(0))
-    facts = NaturalStar(raw, require_calendar=False).dated_sales()
-    target.materialize_table(table, facts.withColumn(partition_by, period), partition_by)
-
-
 def read_sales_fact(target: Schema, table: str = "fact_sales") -> DataFrame:
-    """The refreshed sales fact without its partition column."""
-    return target[table].drop(*_PERIOD_KEYS)
+    """The stored sales fact without its partition column."""
+    return target[table].drop(*SALES_PERIODS)
 
 
 def lookback_cutoff(target: Schema, table: str, lookback_days: int = LOOKBACK_DAYS) -> date | None:
     """``lookback_days`` before the latest stored order date with a date key, if there is one."""
-    if table not in target or (column := _period_column(target[table])) is None:
+    if (period := _stored_period(target, table)) is None:
         return None
     keyed = require_keys(target[table], "order_date_key")
     # The very last order date has no key, so the answer is nearly always in the last two periods.
-    recent = keyed.where(F.col(column).isin(target.partitions(table)[-2:]))
+    recent = keyed.where(F.col(period).isin(target.partitions(table)[-2:]))
     for rows in (recent, keyed):
         if latest := rows.agg(F.max("order_date")).first()[0]:
             return latest - timedelta(days=lookback_days)
     return None
 
 
-def upsert_orders(updates: DataFrame, orders: KeyedTable) -> None:
-    """Merge captured changes into the stored orders: each order's newest version replaces it.
+def landed_orders(landing: Schema) -> KeyedTable:
+    """The landed orders, as a table that captured changes can be merged into.
 
-    Changes without an order number are ignored. Merging the same changes again changes nothing.
+    An order's newest version replaces all its rows, however late or often a change arrives.
     """
-    newest = deduplicate(require_keys(updates, "order_number"), "order_number", NEWEST_FIRST)
-    orders.upsert(newest.drop("update_id", "captured_at"))
-
-
-def _sales_since(raw: Tables, cutoff: date) -> DataFrame:
-    """The facts of recent orders, keyed by the calendar of the whole extract."""
-    star = NaturalStar(raw, require_calendar=False)
-    orders = raw["raw_orders"].where(F.col("order_date") >= cutoff)
-    lines = rows_with_keys(raw["raw_orderdetails"], orders, "order_number")
-    return sales_facts(keyed_orders(orders, star), lines, product_costs(star))
+    return KeyedTable(landing, "raw_orders", "order_number", OLDEST_FIRST)
 
 
-def _period_column(stored: DataFrame) -> str | None:
-    return next((name for name in stored.columns if name in _PERIOD_KEYS), None)
+def _stored_period(target: Schema, table: str) -> str | None:
+    version = target.version(table)
+    return version.partition_by if version and version.partition_by in SALES_PERIODS else None

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart.models.calendar import order_date_range
 from starmart.operators import lookup, one_row_per_key, union_all, union_tables
-from starmart.plans.stages import side_by_side
+from starmart.parallel import side_by_side
 from starmart.sources import Store, Tables
 
 LOADED = "loaded"

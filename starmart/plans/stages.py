@@ -1,21 +1,12 @@
-"""Running the stages of a job: with retries, and side by side where they are independent."""
+"""Running the stages of a job with retries."""
 
 import logging
 import time
-from collections.abc import Callable, Collection
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable
 from dataclasses import dataclass
-from typing import TypeVar
-
-from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
 
 log = logging.getLogger(__name__)
 
-Item = TypeVar("Item")
-
-_MOST_AT_ONCE = 8
-
 
 @dataclass(frozen=True)
 class Retry:
@@ -42,16 +33,3 @@ class Retry:
 
 RETRY_ONCE = Retry(1)
 RETRY_TWICE = Retry(2)
-
-
-def side_by_side(
-    spark: SparkSession, work: Callable[[Item], object], items: Collection[Item]
-) -> None:
-    """Submit the Spark work for all items at once, so small tables do not leave a cluster idle.
-
-    If one fails, the others still finish before its error is raised.
-    """
-    with ThreadPoolExecutor(_MOST_AT_ONCE) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-    for item in running:
-        item.result()

@@ -107,20 +107,25 @@ FROM levels WINDOW steps AS (ORDER BY position)
 def lookback_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count last week's order changes by how many days a refresh must look back to see them."""
     extract = Extract(spark, data_dir)
-    return reconciliation.lookback_needed(extract["prior_orders"], extract["raw_orders"])
+    tables = (extract[name] for name in ("prior_orders", "raw_orders", "raw_orderdetails"))
+    return reconciliation.lookback_needed(*tables)
 
 
 LOOKBACK_COVERAGE_SQL = """
 WITH earlier AS (SELECT * EXCLUDE (required_date, comments) FROM prior_orders),
      later AS (SELECT * EXCLUDE (required_date, comments) FROM raw_orders),
-     differences AS (SELECT 'new' AS side, * FROM (FROM later EXCEPT FROM earlier)
-                     UNION ALL SELECT 'old', * FROM (FROM earlier EXCEPT FROM later))
-SELECT CAST(if(days < 0, 0, days) AS INTEGER) AS lookback_days,
-       count(*) FILTER (sides = ['new']) AS added, count(*) FILTER (len(sides) = 2) AS changed,
-       count(*) FILTER (sides = ['old']) AS removed
-FROM (SELECT list(DISTINCT side) AS sides,
-             (SELECT max(order_date) - 1 FROM prior_orders)
-                 - first(order_date ORDER BY order_date NULLS FIRST) AS days
-      FROM differences WHERE order_number IS NOT NULL GROUP BY order_number)
+     differences AS ((FROM later EXCEPT ALL FROM earlier)
+                     UNION ALL (FROM earlier EXCEPT ALL FROM later)),
+     anchor AS (SELECT max(order_date) AS day
+                FROM prior_orders SEMI JOIN raw_orderdetails USING (order_number)
+                WHERE order_date < (SELECT max(order_date) FROM prior_orders))
+SELECT CAST(if(day IS NULL OR day < first_date, 0, day - first_date) AS INTEGER) AS lookback_days,
+       count(*) FILTER (NOT was) AS added, count(*) FILTER (was AND stays) AS changed,
+       count(*) FILTER (NOT stays) AS removed
+FROM anchor, (
+    SELECT first(order_date ORDER BY order_date NULLS FIRST) AS first_date,
+           EXISTS (FROM earlier WHERE order_number = d.order_number) AS was,
+           EXISTS (FROM later WHERE order_number = d.order_number) AS stays
+    FROM differences d WHERE order_number IS NOT NULL GROUP BY d.order_number)
 GROUP BY 1
 """

@@ -1,25 +1,24 @@
 """The data checks applied to the sales tables, one by one and as suites."""
 
-import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart import quality
+from starmart.analytics.figures import query_figures, store_figures
 from starmart.models import NaturalStar
-from starmart.plans.stages import side_by_side
+from starmart.parallel import side_by_side
 from starmart.queries.natural_star import NATURAL_STAR_CTES
 from starmart.scratch import pin
 from starmart.sources import Extract, Warehouse
 from starmart.sources.schemas import ORDER_STATUSES
 
-log = logging.getLogger(__name__)
 
-
-def _with_failures_logged(rule: str, result: DataFrame) -> DataFrame:
-    """Log the number of failures of a rule for which it is not simply the number of rows."""
+def _with_failures_stored(rule: str, result: DataFrame, data_dir: str) -> DataFrame:
+    """Store the number of failures of a rule for which it is not simply the number of rows."""
     rows = pin(result, rule)
-    log.info("%s found %d failures", rule, rows.agg(quality.failure_count(rule)).first()[0])
+    figures = rows.agg(quality.failure_count(rule)).first().asDict()
+    store_figures(query_figures(rows.sparkSession, data_dir), f"check_{rule}", figures)
     return rows
 
 
@@ -259,7 +258,7 @@ def check_equal_rowcount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the number of orders per day between the two extracts."""
     extract = Extract(spark, data_dir)
     days = quality.equal_rowcount(extract["raw_orders"], extract["prior_orders"], by="order_date")
-    return _with_failures_logged("equal_rowcount", days)
+    return _with_failures_stored("equal_rowcount", days, data_dir)
 
 
 CHECK_EQUAL_ROWCOUNT_SQL = """
@@ -275,7 +274,7 @@ def check_fewer_rows_than(spark: SparkSession, data_dir: str) -> DataFrame:
     extract = Extract(spark, data_dir)
     payments, orders = extract["raw_payments"], extract["raw_orders"]
     customers = quality.fewer_rows_than(payments, orders, by="customer_number")
-    return _with_failures_logged("fewer_rows_than", customers)
+    return _with_failures_stored("fewer_rows_than", customers, data_dir)
 
 
 CHECK_FEWER_ROWS_THAN_SQL = """
@@ -292,7 +291,7 @@ def check_equality(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the order rows that only one of the two extracts has."""
     extract = Extract(spark, data_dir)
     changes = quality.equality(extract["raw_orders"], extract["prior_orders"])
-    return _with_failures_logged("equality", changes)
+    return _with_failures_stored("equality", changes, data_dir)
 
 
 CHECK_EQUALITY_SQL = """

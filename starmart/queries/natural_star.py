@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart import plans
 from starmart.models import NaturalStar
+from starmart.models.facts import SALES_COLUMNS
 from starmart.sources import Extract, Warehouse
 
 
@@ -126,7 +127,9 @@ FACT_PAYMENTS_SQL = f"WITH {NATURAL_STAR_CTES} SELECT * FROM f_payments"
 
 def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the order lines with six dimension keys, line amount and profit."""
-    return _stored(spark, data_dir, "fact_sales")
+    target = Warehouse.scratch(spark, "fact_sales", data_dir).star
+    plans.store_sales_fact(NaturalStar(Extract(spark, data_dir)), target)
+    return target["fact_sales"].select(*SALES_COLUMNS)
 
 
 FACT_SALES_SQL = f"WITH {NATURAL_STAR_CTES} SELECT * EXCLUDE (order_date) FROM f_sales"

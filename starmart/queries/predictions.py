@@ -1,9 +1,10 @@
-"""Models learned from past orders. Those with a held-out period log how well they did on it."""
+"""Models learned from past orders. Those with a held-out period store how well they did on it."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.analytics.figures import query_figures, store_figures
 from starmart.analytics.forecast import forecast_daily_lines
 from starmart.analytics.late_shipments import predict_late_shipments
 from starmart.analytics.segments import segment_customers
@@ -13,7 +14,7 @@ from starmart.sources import Extract
 def late_shipment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the orders placed since July 2024 by their risk of shipping late."""
     prediction = predict_late_shipments(Extract(spark, data_dir), split_date=date(2024, 7, 1))
-    prediction.report()
+    store_figures(query_figures(spark, data_dir), "late_shipment_model", prediction.figures())
     return prediction.rows
 
 
@@ -21,7 +22,7 @@ def daily_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast daily order lines per product line for the last quarter of 2024."""
     quarter = date(2024, 10, 1), date(2024, 12, 31)
     prediction = forecast_daily_lines(Extract(spark, data_dir), *quarter)
-    prediction.report()
+    store_figures(query_figures(spark, data_dir), "daily_sales_forecast", prediction.figures())
     return prediction.rows
 
 

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart import plans, streaming
 from starmart.models import NaturalStar
+from starmart.models.facts import SALES_COLUMNS
 from starmart.models.history import status_history
+from starmart.operators import union_tables
 from starmart.queries.natural_star import FACT_SALES_SQL, NATURAL_STAR_CTES, PRIOR_STAR_CTES
-from starmart.sources import Extract, KeyedTable, Warehouse
+from starmart.scratch import pin
+from starmart.sources import Extract, Warehouse
 
 
 def fact_sales_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,13 +35,42 @@ SELECT fresh.* FROM fresh, edge WHERE cutoff IS NULL OR order_date >= cutoff
 """
 
 
+def build_then_refresh_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the star from last week's orders, refresh it, and measure each day after both."""
+    current = Extract(spark, data_dir)
+    target = Warehouse.scratch(spark, "build_then_refresh", data_dir)
+    plans.build_star_elt(ChainMap({"raw_orders": current["prior_orders"]}, current), target)
+    built = pin(plans.daily_summary(target.star), "built-days")
+    plans.refresh_star(current, target)
+    runs = {"build": built, "refresh": plans.daily_summary(target.star)}
+    return union_tables(runs, source_column="run_name")
+
+
+def _daily_summary_sql(run: str, star: str, sales: str) -> str:
+    return f"""
+    (WITH {star}
+     SELECT '{run}' AS run_name, table_name, date_key, count(*) AS row_count,
+            sum(amount) AS amount_total
+     FROM (SELECT 'dim_date' AS table_name, date_key, NULL AS amount FROM d_date
+           UNION ALL SELECT 'fact_payments', payment_date_key, amount FROM f_payments
+           UNION ALL SELECT 'fact_sales', order_date_key, total_line_amount FROM {sales})
+     GROUP BY ALL)"""
+
+
+BUILD_THEN_REFRESH_STAR_SQL = f"""
+WITH refreshed AS ({FACT_SALES_INCREMENTAL_SQL})
+{_daily_summary_sql("build", PRIOR_STAR_CTES, "f_sales")}
+UNION ALL
+{_daily_summary_sql("refresh", NATURAL_STAR_CTES, "refreshed")}
+"""
+
+
 def upsert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the orders, then merge the captured changes into them."""
     extract = Extract(spark, data_dir)
-    landing = Warehouse.scratch(spark, "upsert", data_dir).landing
-    orders = KeyedTable(landing, "raw_orders", "order_number")
+    orders = plans.landed_orders(Warehouse.scratch(spark, "upsert", data_dir).landing)
     orders.load(extract["raw_orders"])
-    plans.upsert_orders(extract["order_updates"], orders)
+    orders.merge(extract["order_updates"])
     return orders.read()
 
 
@@ -62,7 +94,7 @@ def stream_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     star = NaturalStar(extract, require_calendar=False)
     lines = extract.stream("raw_orderdetails")
     streaming.append_sales(lines, extract, star, target).awaitTermination()
-    return target["fact_sales"].drop(streaming.BATCH_ID)
+    return target["fact_sales"].select(*SALES_COLUMNS)
 
 
 STREAM_FACT_SALES_SQL = FACT_SALES_SQL
@@ -84,10 +116,10 @@ FROM raw_payments GROUP BY payment_date
 
 def stream_order_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the captured changes into a new table of each order's current state."""
-    state = KeyedTable(Warehouse.scratch(spark, "order_stream").live, "order_state", "order_number")
+    target = Warehouse.scratch(spark, "order_stream").live
     updates = Extract(spark, data_dir).stream("order_updates")
-    streaming.track_order_state(updates, state).awaitTermination()
-    return state.read()
+    streaming.track_order_state(updates, target).awaitTermination()
+    return target["order_state"]
 
 
 STREAM_ORDER_STATE_SQL = f"""

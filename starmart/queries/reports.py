@@ -11,7 +11,7 @@ from starmart.sources import Extract
 def sales_by_year_product_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report sales and profit by year and product line from the natural-key star."""
     star = NaturalStar(Extract(spark, data_dir), require_calendar=False)
-    return sales.sales_by_year_and_line(star)
+    return sales.unbuilt_sales_by_year_and_line(star)
 
 
 SALES_BY_YEAR_PRODUCT_LINE_SQL = f"""

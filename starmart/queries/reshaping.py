@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart import operators
 from starmart.analytics.sales import monthly_units_by_line
+from starmart.functions import whole_number
 from starmart.sources import Extract, Warehouse
 from starmart.sources.schemas import NEWEST_FIRST, ORDER_STATUSES
 
@@ -46,6 +47,25 @@ SELECT COLUMNS(* EXCLUDE (product_description, quantity_in_stock)) AS "src_\0_v1
 """
 
 
+def select_join_sides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each employee beside their manager, picking either side's columns by its alias."""
+    employees = Extract(spark, data_dir)["raw_employees"]
+    reports_to_boss = whole_number("staff.reports_to") == F.col("boss.employee_number")
+    pairs = employees.alias("staff").join(employees.alias("boss"), reports_to_boss, "left")
+    staff = operators.columns_of(pairs, ["EXTENSION", "Email"], relation_alias="staff")
+    unwanted = ["extension", "EMAIL", "Reports_To"]
+    boss = operators.columns_of(pairs, unwanted, prefix="manager_", relation_alias="boss")
+    return pairs.select(*staff, *boss)
+
+
+SELECT_JOIN_SIDES_SQL = """
+SELECT staff.* EXCLUDE (extension, email), boss.employee_number AS manager_employee_number,
+       boss.last_name AS manager_last_name, boss.first_name AS manager_first_name,
+       boss.office_code AS manager_office_code, boss.job_title AS manager_job_title
+FROM raw_employees staff LEFT JOIN raw_employees boss ON staff.reports_to = boss.employee_number
+"""
+
+
 def empty_text_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn empty text into null throughout the customers."""
     return operators.empty_to_null(Extract(spark, data_dir)["raw_customers"])

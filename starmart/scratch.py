@@ -5,7 +5,8 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,7 @@ from starmart.files import NewFolder
 
 _folders: dict[tuple[str, str], NewFolder] = {}
 _folders_lock = threading.Lock()
+_pin_scope: ContextVar[ExitStack | None] = ContextVar("pin_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -49,8 +51,11 @@ def pin(df: DataFrame, label: str) -> DataFrame:
     """Compute ``df`` once, store it in the scratch folder and return the stored rows.
 
     This cuts the lineage and survives the loss of any executor. Unlike an RDD checkpoint, a
-    Parquet table lets later steps prune columns and tells the optimizer its true size.
+    Parquet table lets later steps prune columns and tells the optimizer its true size. It lasts until
+    the application ends, or until the ``releasing_pins`` block does that it was made in.
     """
+    if scope := _pin_scope.get():
+        return scope.enter_context(pinned(df, label))
     return _stored(df, scratch_path(df.sparkSession, label))
 
 
@@ -65,6 +70,14 @@ def pinned(df: DataFrame, label: str) -> Iterator[DataFrame]:
         folder.remove()
 
 
+@contextmanager
+def releasing_pins() -> Iterator[None]:
+    """Remove what is pinned within this block at its end. For work that stores its own result."""
+    with ExitStack() as scope:
+        scope.callback(_pin_scope.reset, _pin_scope.set(scope))
+        yield
+
+
 def _stored(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

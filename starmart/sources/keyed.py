@@ -1,88 +1,93 @@
-"""Stored tables that take updates and inserts by an integer key."""
+"""Stored tables that take versioned updates and inserts by key."""
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
-from starmart.scratch import pinned
-from starmart.sources.rewrite import finish_rewrite, rewrite
+from starmart.functions.columns import named, quoted
+from starmart.sources.tables import align_by_name
+from starmart.sources.versions import ChangeLog
 from starmart.sources.warehouse import Schema
 
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
-
-PARTITION_COUNT = 1024
-SMALLEST_BLOCK = 1_000_000
-
-_LAYOUT_PREFIX = "key_block_"
-_NULL_KEY_PARTITION = -1
-
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table in which a merge rewrites only the partitions that hold a changed key.
+    """A table in which the newest version of a key replaces all other rows of that key.
 
-    Blocks of consecutive keys are dealt out to a fixed number of partitions. So changes to recent
-    orders touch few partitions, and sparse keys cannot create endlessly many. The partition
-    column's name records the block size. A table stored without one is rewritten whole.
+    Versions are ordered by the ``version`` columns, and a row stored without them is older than any
+    change. They are remembered even if the table does not show them, so a late change never undoes
+    a newer one. The ``least`` columns instead keep their smallest value over all versions.
 
-    By default a load sizes the blocks to fill all partitions. Give a ``block_size`` for a table
-    that starts small: about a thousandth of the keys that it will come to hold.
+    A merge only writes the changes, and readers of the table see them applied. ``compact`` folds
+    them into the stored rows when they have grown many, and a full load discards them.
     """
 
     schema: Schema
     name: str
     key: str
-    block_size: int | None = None
+    version: Sequence[str]
+    least: Sequence[str] = ()
 
     def load(self, rows: DataFrame) -> None:
         """Replace the table by ``rows``."""
-        block_size = self.block_size or max(SMALLEST_BLOCK, rows.count() // PARTITION_COUNT)
-        column = f"{_LAYOUT_PREFIX}{block_size}"
-        placed = rows.withColumn(column, self._partition_of_key(column))
-        self.schema.materialize_table(self.name, placed, partition_by=column)
+        self.schema.materialize_table(self.name, rows)
 
     def read(self) -> DataFrame:
-        """The stored rows, without the partition column."""
-        stored = self.schema[self.name]
-        return stored.drop(*_layout_columns(stored))
-
-    def upsert(self, changes: DataFrame) -> None:
-        """Replace all stored rows that share a key with ``changes`` by those changes."""
-
-        def replaced(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return stored.join(new, self.key, "left_anti").unionByName(new)
-
-        self.merge(changes, replaced)
+        """The current rows."""
+        return self.schema[self.name]
 
-    def merge(self, changes: DataFrame, combine: Combine) -> None:
-        """Replace the partitions that ``changes`` falls in by ``combine(their rows, changes)``.
+    def merge(self, changes: DataFrame) -> None:
+        """Apply the ``changes`` that have a key. A missing table is created with their columns.
 
-        A missing table counts as empty. A merge that was stopped is completed first.
+        Neither the order of merges nor a repeat matters, so one that was stopped is just run again.
         """
-        finish_rewrite(self.schema, self.name)
-        with pinned(changes, "changes") as new:
-            if self.name not in self.schema:
-                self.load(combine(new.limit(0), new))
-            elif layout := _layout_columns(self.schema[self.name]):
-                self._merge_partitions(new, combine, layout[0])
-            else:
-                rewrite(self.schema, self.name, combine(self.read(), new))
-
-    def _merge_partitions(self, changes: DataFrame, combine: Combine, column: str) -> None:
-        partition = self._partition_of_key(column)
-        touched = [row[0] for row in changes.select(partition).distinct().collect()]
-        if touched:
-            stored = self.schema[self.name].where(F.col(column).isin(touched)).drop(column)
-            merged = combine(stored, changes).withColumn(column, partition)
-            rewrite(self.schema, self.name, merged, column, touched)
-
-    def _partition_of_key(self, column: str) -> Column:
-        block_size = int(column.removeprefix(_LAYOUT_PREFIX))
-        block = F.call_function("div", F.col(self.key), F.lit(block_size))
-        return F.coalesce(F.pmod(block, PARTITION_COUNT), F.lit(_NULL_KEY_PARTITION)).cast("int")
-
-
-def _layout_columns(stored: DataFrame) -> list[str]:
-    return [name for name in stored.columns if name.startswith(_LAYOUT_PREFIX)]
+        self.schema.create_table(self.name, changes.schema.toNullable().toDDL())
+        shown = self.read().schema
+        hidden = [changes.schema[name] for name in self.version if name not in shown.names]
+        columns = StructType([*shown, *hidden]).toNullable()
+        keyed = align_by_name(changes, columns).where(named(self.key).isNotNull())
+        newest = keyed.sparkSession.sql(self._newest("{rows}", columns.names), rows=keyed)
+        log = ChangeLog(columns.toDDL(), self._applied(shown.names, shown.names))
+        self.schema.log_changes(self.name, log, newest, uuid.uuid4().hex)
+
+    def compact(self) -> None:
+        """Store the current rows anew, with their versions, and start an empty change log."""
+        current = self.schema.version(self.name)
+        if not (log := current and current.change_log()):
+            return
+        spark, stored = self.schema.spark, self.schema.stored_rows(self.name)
+        changes = self.schema.logged_changes(self.name)
+        parts = "WITH stored AS (TABLE {stored}), changes AS (TABLE {changes}) "
+        query = parts + self._applied(stored.columns, changes.columns)
+        rows = spark.sql(query, stored=align_by_name(stored, changes.schema), changes=changes)
+        emptied = ChangeLog(log.columns, self._applied(changes.columns, self.read().columns))
+        self.schema.materialize_table(self.name, rows, log=emptied)
+
+    def _applied(self, stored_columns: Sequence[str], wanted: Sequence[str]) -> str:
+        """SQL for the ``wanted`` columns of the rows ``stored``, with the ``changes`` applied."""
+        key = quoted(self.key)
+        versions = "changes"
+        if set(self.version) <= set(stored_columns):
+            columns = _listed(stored_columns)
+            versions = (
+                f"(SELECT {columns} FROM changes UNION ALL"
+                f" SELECT {columns} FROM stored SEMI JOIN changes USING ({key}))"
+            )
+        unchanged = f"SELECT {_listed(wanted)} FROM stored ANTI JOIN changes USING ({key})"
+        return f"{unchanged} UNION ALL {self._newest(versions, wanted)}"
+
+    def _newest(self, versions: str, wanted: Sequence[str]) -> str:
+        """SQL for one row per key. Spark reduces a hot key in each task before it shuffles."""
+        newest = f"max_by(struct({_listed(wanted)}), struct({_listed(self.version)}))"
+        columns = (
+            (f"min({column})" if name in self.least else f"{newest}.{column}") + f" AS {column}"
+            for name, column in zip(wanted, map(quoted, wanted))
+        )
+        return f"SELECT {', '.join(columns)} FROM {versions} GROUP BY {quoted(self.key)}"
+
+
+def _listed(names: Sequence[str]) -> str:
+    return ", ".join(map(quoted, names))

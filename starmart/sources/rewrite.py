@@ -1,16 +1,16 @@
-"""Changing a Parquet table from its own rows, so that a stop at any point loses nothing.
+"""Changing some partitions of a table from its own rows, so that a stop at any point loses nothing.
 
 Plain Parquet has no transactions: an overwrite that stops halfway has destroyed rows that a rerun
 would need. So the new rows are first staged in full and named in the table's journal. From then
 on the change can be applied again as often as it takes, without reading the table.
 """
 
-import json
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
 from starmart.files import NewFolder
+from starmart.sources.versions import read_entry, write_entry
 from starmart.sources.warehouse import Schema
 
 
@@ -18,55 +18,39 @@ def rewrite(
     schema: Schema,
     table: str,
     rows: DataFrame,
-    partition_column: str | None = None,
     partitions: Collection[int] = (),
+    absorbed: str | None = None,
 ) -> None:
-    """Replace a table's content by ``rows``, which may be computed from it.
+    """Replace the listed ``partitions``, and those that ``rows`` falls in, by ``rows``.
 
-    With a ``partition_column``, only the listed ``partitions`` and those that ``rows`` falls in are
-    replaced. Call ``finish_rewrite`` before reading the table to compute ``rows``.
+    If ``rows`` has ``absorbed`` a delivery of the table's change log, that is emptied with it.
+    Call ``finish_rewrite`` before reading the table to compute ``rows``.
     """
-    rows = rows.to(schema[table].schema)
+    version = schema.version(table)
+    rows = rows.to(schema.stored_rows(table).schema).hint("rebalance", version.partition_by)
     staging = NewFolder(schema.spark, f"{schema.location}/_rewrites", table)
-    change = {
-        "rows": f"{staging.uri}/rows",
-        "partition_column": partition_column,
-        "partitions": sorted(partitions),
-    }
-    clustered = rows.hint("rebalance", partition_column) if partition_column else rows
+    change = {"rows": f"{staging.uri}/rows", "partitions": sorted(partitions), "absorbed": absorbed}
     try:
-        clustered.write.parquet(change["rows"])
+        rows.write.parquet(change["rows"])
     except Exception:
         staging.remove()
         raise
-    schema.journal(table).write_text(json.dumps(change))
+    write_entry(version.journal(), change)
     finish_rewrite(schema, table)
     staging.remove()
 
 
 def finish_rewrite(schema: Schema, table: str) -> None:
     """Apply the change in the table's journal, if there is one."""
-    journal = schema.journal(table)
-    entry = journal.read_text() if journal.exists() else ""
-    # An entry that was cut short was never acted on.
-    if not entry.endswith("}"):
+    version = schema.version(table)
+    if not (change := version and read_entry(version.journal())):
         return
-    change = json.loads(entry)
-    rows = schema.spark.read.parquet(change["rows"])
-    column = change["partition_column"]
-    schema.create_table(table, rows.schema.toDDL(), column)
-    if column:
-        _replace_partitions(schema, table, rows, column, change["partitions"])
-    else:
-        schema.overwrite_rows(table, rows)
-    journal.write_text("")
-
-
-def _replace_partitions(
-    schema: Schema, table: str, rows: DataFrame, column: str, partitions: list[int]
-) -> None:
+    rows, column = schema.spark.read.parquet(change["rows"]), version.partition_by
     filled = {row[0] for row in rows.select(column).distinct().collect()}
-    for emptied in set(partitions) - filled:
-        folder = f"{schema.path(table)}/{column}={emptied}"
+    for emptied in set(change["partitions"]) - filled:
+        folder = f"{version.folder}/{column}={emptied}"
         rows.drop(column).limit(0).write.parquet(folder, mode="overwrite")
     schema.overwrite_partitions(table, rows, column, filled)
+    if change["absorbed"]:
+        schema.log_changes(table, version.change_log(), rows.limit(0), change["absorbed"])
+    version.journal().write_text("")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.columns import quoted
 from starmart.operators import union_tables
+from starmart.sources.warehouse import PART_SUFFIXES
 
 
 def find_tables(
@@ -20,7 +21,8 @@ def find_tables(
     """The tables and views whose names match, by lower-case schema and table name.
 
     Patterns cover the whole name and ignore case: ``%`` stands for any text, ``_`` for any one
-    character, and a backslash makes either ordinary. Tables that match ``exclude`` are left out.
+    character, and a backslash makes either ordinary. Tables that match ``exclude`` are left out,
+    and so are the parts behind a table with a change log, whose rows would count twice.
     """
     root = quoted(catalog or spark.catalog.currentCatalog())
     name = F.col("tableName")
@@ -31,7 +33,8 @@ def find_tables(
     for [schema] in schemas.select(schema_name).collect():
         prefix = f"{root}.{quoted(schema)}"
         for [table] in spark.sql(f"SHOW TABLES IN {prefix}").where(wanted).select(name).collect():
-            found[schema.lower(), table.lower()] = spark.table(f"{prefix}.{quoted(table)}")
+            if not table.endswith(PART_SUFFIXES):
+                found[schema.lower(), table.lower()] = spark.table(f"{prefix}.{quoted(table)}")
     return {key: found[key] for key in sorted(found)}
 
 

@@ -5,28 +5,29 @@ import hashlib
 import re
 import uuid
 from collections.abc import Collection
-from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import cached_property
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from starmart.files import Location
 from starmart.functions.columns import quoted, sql_text
 from starmart.scratch import scratch_folder
-from starmart.session import temporary_setting
 from starmart.sources.tables import align_by_name
+from starmart.sources.versions import SLOT_CONTENT, SLOTS, ChangeLog, Version
 
-_PARTITION_FOLDERS = "*=*"
-_TABLE_FILES = ("part-*.parquet", _PARTITION_FOLDERS)
+# A table with a change log is a view over two tables, whose names end like this.
+PART_SUFFIXES = _STORED, _CHANGES = "__stored", "__changes"
 
 
 class Schema:
     """A catalog schema, created if missing, that keeps each table in a folder under ``location``.
 
-    The folders are the lasting record. A table that is complete on disk but unknown to the
-    catalog, as after a restart without a metastore, is registered again when it is first used.
+    A table stays readable until its replacement is complete, also if writing that fails. The
+    folders are the lasting record: a table that is unknown to the catalog, as after a restart
+    without a metastore, is registered again with its own definition when it is first used.
     """
 
     def __init__(self, spark: SparkSession, name: str, location: str | None = None):
@@ -44,49 +45,40 @@ class Schema:
         """The table's name for use in SQL."""
         return f"{quoted(self.name)}.{quoted(table)}"
 
-    def path(self, table: str) -> str:
-        """The folder that holds the table."""
-        if not re.fullmatch(r"\w+", table, re.ASCII):
-            raise ValueError(f"{table!r} is not a table name of letters, digits and underscores.")
-        return f"{self.location}/{table.lower()}"
-
-    def journal(self, table: str) -> Location:
-        """The file that describes the table's unfinished rewrite, if it has one."""
-        return Location(self.spark, f"{self.location}/_rewrites/{table}.json")
-
     def __contains__(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(self.qualified(table)) or self._register(table)
+        if self._in_catalog(table):
+            return True
+        if version := self.version(table):
+            self._register(table, version)
+        return version is not None
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self:
             raise KeyError(f"Table {self.name}.{table} does not exist.")
         return self.spark.table(self.qualified(table))
 
-    def create_table(self, table: str, columns: str, partition_by: str | None = None) -> None:
+    def version(self, table: str) -> Version | None:
+        """The last complete version of a table, if it has been stored."""
+        return Version.latest(self.spark, self._home(table))
+
+    def create_table(
+        self, table: str, columns: str, partition_by: str | None = None, log: ChangeLog | None = None
+    ) -> None:
         """Define an empty table from column DDL, unless the table exists."""
         if table not in self:
-            Location(self.spark, self.path(table)).require_only_output(*_TABLE_FILES)
-            layout = f"PARTITIONED BY ({quoted(partition_by)})" if partition_by else ""
-            self.spark.sql(
-                f"CREATE TABLE {self.qualified(table)} ({columns}) USING parquet {layout}"
-                f" LOCATION {sql_text(self.path(table))}"
-            )
-            self._recover_partitions(table)
-
-    def materialize_table(self, table: str, df: DataFrame, partition_by: str | None = None) -> None:
-        """Store ``df`` as a table, replacing the earlier rows and definition."""
-        Location(self.spark, self.path(table)).require_only_output(*_TABLE_FILES)
-        self._cancel_rewrite(table)
-        if partition_by:
-            df = df.hint("rebalance", partition_by)
-        df.write.saveAsTable(
-            self.qualified(table),
-            format="parquet",
-            mode="overwrite",
-            partitionBy=partition_by,
-            path=self.path(table),
-            partitionOverwriteMode="STATIC",
-        )
+            version = self._next_version(table, columns, partition_by)
+            if Location(self.spark, version.folder).exists():
+                nothing = align_by_name(self.spark.range(0).select(), StructType.fromDDL(columns))
+                _write(nothing, version)
+            self._publish(table, version, log)
+
+    def materialize_table(
+        self, table: str, df: DataFrame, partition_by: str | None = None, log: ChangeLog | None = None
+    ) -> None:
+        """Store ``df``, which may read the table, in place of its rows, changes and definition."""
+        version = self._next_version(table, df.schema.toNullable().toDDL(), partition_by)
+        _write(df, version)
+        self._publish(table, version, log)
 
     def materialize_view(self, view: str, query: str) -> None:
         """Publish a SQL query as a view, replacing the earlier definition."""
@@ -95,58 +87,126 @@ class Schema:
     def truncate_load(self, table: str, df: DataFrame) -> None:
         """Replace the rows of an existing table by column name, keeping its definition."""
         rows = align_by_name(df, self[table].schema)
-        self._cancel_rewrite(table)
-        self.overwrite_rows(table, rows)
+        self.materialize_table(table, rows, self._current(table).partition_by)
+
+    def stored_rows(self, table: str) -> DataFrame:
+        """A table's rows without the changes in its log."""
+        return self.spark.table(self._stored_table(table))
 
-    def overwrite_rows(self, table: str, rows: DataFrame) -> None:
-        """Replace all rows of a table by rows that have its columns in its order."""
-        # In a session that overwrites dynamically, partitions without new rows would survive.
-        static = temporary_setting(self.spark, "spark.sql.sources.partitionOverwriteMode", "STATIC")
-        with static if self._is_partitioned(table) else nullcontext():
-            rows.write.insertInto(self.qualified(table), overwrite=True)
-        self.spark.catalog.refreshTable(self.qualified(table))
+    def logged_changes(self, table: str, delivery: str = "") -> DataFrame:
+        """The rows in a table's change log, or only those at and below one ``delivery``."""
+        version = self._current(table)
+        reader = self.spark.read.schema(version.change_log().columns)
+        return reader.parquet(f"{version.changes_folder}/{delivery}", recursiveFileLookup=True)
 
     def partitions(self, table: str) -> list[int]:
         """The values, ascending, of the integer column that a table is partitioned by."""
-        listing = self.spark.sql(f"SHOW PARTITIONS {self.qualified(table)}").collect()
+        listing = self.spark.sql(f"SHOW PARTITIONS {self._stored_table(table)}").collect()
         return sorted(int(row[0].rpartition("=")[2]) for row in listing)
 
     def overwrite_partitions(
         self, table: str, rows: DataFrame, column: str, values: Collection[int]
     ) -> None:
         """Replace or add the partitions ``values``, which must be those that ``rows`` falls in."""
+        stored = self._stored_table(table)
         writer = rows.write.option("partitionOverwriteMode", "DYNAMIC")
-        writer.parquet(self.path(table), mode="overwrite", partitionBy=column)
-        # Only this kind of write does not leave the mark by which a complete table is recognised.
-        Location(self.spark, f"{self.path(table)}/_SUCCESS").write_text("")
+        writer.parquet(self._current(table).folder, mode="overwrite", partitionBy=column)
         if values:
             specs = " ".join(f"PARTITION ({quoted(column)} = {value})" for value in values)
-            self.spark.sql(f"ALTER TABLE {self.qualified(table)} ADD IF NOT EXISTS {specs}")
-        self.spark.catalog.refreshTable(self.qualified(table))
+            self.spark.sql(f"ALTER TABLE {stored} ADD IF NOT EXISTS {specs}")
+        self.spark.catalog.refreshTable(stored)
 
-    def _is_partitioned(self, table: str) -> bool:
-        description = self.spark.sql(f"DESCRIBE TABLE {self.qualified(table)}").collect()
-        return any(row.col_name == "# Partition Information" for row in description)
+    def log_changes(self, table: str, log: ChangeLog, rows: DataFrame, delivery: str) -> None:
+        """Put ``rows`` in a table's change log, in place of any earlier ``delivery`` of that name.
 
-    def _register(self, table: str) -> bool:
-        folder = Location(self.spark, self.path(table))
-        if not (folder.count("_SUCCESS") and folder.count(*_TABLE_FILES)):
-            return False
+        A table that has no change log yet is given ``log``.
+        """
+        version = self._current(table)
+        if version.change_log() is None:
+            version.start_change_log(log)
+            self._register(table, version)
+        rows.write.parquet(f"{version.changes_folder}/{delivery}", mode="overwrite")
+        self.spark.catalog.refreshTable(self.qualified(table + _CHANGES))
+
+    def _home(self, table: str) -> str:
+        if not re.fullmatch(r"\w+", table, re.ASCII):
+            raise ValueError(f"{table!r} is not a table name of letters, digits and underscores.")
+        return f"{self.location}/{table.lower()}"
+
+    def _in_catalog(self, table: str) -> bool:
+        return self.spark.catalog.tableExists(self.qualified(table))
+
+    def _stored_table(self, table: str) -> str:
+        return self.qualified(table + _STORED if self._current(table).change_log() else table)
+
+    def _current(self, table: str) -> Version:
+        """The last complete version, which a catalog that lags behind after a stop is set to."""
+        if (version := self.version(table)) is None:
+            raise KeyError(f"{self.name}.{table} is not a table that this library has stored.")
+        if self._registered_as(table) != _stamp(version, version.change_log()):
+            self._register(table, version)
+        return version
+
+    def _next_version(self, table: str, columns: str, partition_by: str | None) -> Version:
+        home = self._home(table)
+        Location(self.spark, home).require_only_output(*SLOTS)
+        number = self._current(table).number + 1 if table in self else 0
+        version = Version(self.spark, home, number, columns, partition_by)
+        Location(self.spark, version.folder).require_only_output(*SLOT_CONTENT)
+        return version
+
+    def _publish(self, table: str, version: Version, log: ChangeLog | None) -> None:
+        if log:
+            version.start_change_log(log)
+        version.complete()
+        self._register(table, version)
+
+    def _registered_as(self, table: str) -> str | None:
+        if not self._in_catalog(table):
+            return None
+        return self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(table)} ('stamp')").collect()[0][1]
+
+    def _register(self, table: str, version: Version) -> None:
+        log = version.change_log()
+        properties = f"TBLPROPERTIES ('stamp' = '{_stamp(version, log)}')"
+        stored = self.qualified(table + _STORED if log else table)
+        layout = f"PARTITIONED BY ({quoted(version.partition_by)})" if version.partition_by else ""
+        self._unregister(table)
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} USING parquet"
-            f" LOCATION {sql_text(self.path(table))}"
+            f"CREATE TABLE {stored} ({version.columns}) USING parquet {layout}"
+            f" LOCATION {sql_text(version.folder)} {properties}"
         )
-        self._recover_partitions(table)
-        return True
+        if version.partition_by:
+            self.spark.catalog.recoverPartitions(stored)
+        if log:
+            changes = self.qualified(table + _CHANGES)
+            self.spark.sql(
+                f"CREATE TABLE {changes} ({log.columns}) USING parquet"
+                f" OPTIONS (recursiveFileLookup true) LOCATION {sql_text(version.changes_folder)}"
+            )
+            self.spark.sql(
+                f"CREATE VIEW {self.qualified(table)} {properties} AS"
+                f" WITH stored AS (TABLE {stored}), changes AS (TABLE {changes}) {log.query}"
+            )
+
+    def _unregister(self, table: str) -> None:
+        """Take a table and its parts out of the catalog. They are external, so their files stay."""
+        if stamp := self._registered_as(table):
+            self.spark.sql(f"DROP {stamp.split()[0]} {self.qualified(table)}")
+        for part in (table + suffix for suffix in PART_SUFFIXES):
+            if self._in_catalog(part):
+                self.spark.sql(f"DROP TABLE {self.qualified(part)}")
+
+
+def _stamp(version: Version, log: ChangeLog | None) -> str:
+    """How a version is registered, and which one it is."""
+    return f"{'VIEW' if log else 'TABLE'} {version.number}"
 
-    def _recover_partitions(self, table: str) -> None:
-        if Location(self.spark, self.path(table)).count(_PARTITION_FOLDERS):
-            self.spark.catalog.recoverPartitions(self.qualified(table))
 
-    def _cancel_rewrite(self, table: str) -> None:
-        journal = self.journal(table)
-        if journal.exists():
-            journal.write_text("")
+def _write(df: DataFrame, version: Version) -> None:
+    rows = df.hint("rebalance", version.partition_by) if version.partition_by else df
+    writer = rows.write.option("partitionOverwriteMode", "STATIC")
+    writer.parquet(version.folder, mode="overwrite", partitionBy=version.partition_by)
 
 
 @dataclass(frozen=True)

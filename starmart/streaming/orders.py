@@ -4,35 +4,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.operators import require_keys
-from starmart.sources import KeyedTable
+from starmart.sources import KeyedTable, Schema
 from starmart.sources.schemas import OLDEST_FIRST
-from starmart.streaming.progress import resumable_writer
+from starmart.streaming.progress import COMPACT_EVERY, resumable_writer
 
-_CURRENT = ("update_id", "captured_at", "status", "shipped_date", "customer_number")
+_CURRENT = ("order_number", "update_id", "captured_at", "status", "shipped_date", "customer_number")
 
 
 def track_order_state(
-    updates: DataFrame, state: KeyedTable, every: str | None = None
+    updates: DataFrame,
+    target: Schema,
+    table: str = "order_state",
+    every: str | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Keep each order's newest version and the time of its first in a table keyed by order number.
 
     The table is the only state, so nothing expires and no change is ever too late. Taking the
     newest and the earliest gives the same answer in any order and however often a change is seen,
-    which also makes it safe to run a batch again after a stop.
+    which also makes it safe to run a batch again after a stop. A batch writes only its own changes,
+    and they are folded into the stored rows after ``compact_every`` batches.
     """
+    state = KeyedTable(target, table, "order_number", OLDEST_FIRST, least=["first_captured_at"])
 
-    def merge(batch: DataFrame, _batch_id: int) -> None:
-        changes = _current_state(batch.withColumn("first_captured_at", F.col("captured_at")))
-        state.merge(changes, lambda stored, new: _current_state(stored.unionByName(new)))
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        state.merge(batch)
+        if (batch_id + 1) % compact_every == 0:
+            state.compact()
 
-    versions = require_keys(updates, "order_number").select("order_number", *_CURRENT)
-    return resumable_writer(versions, state.schema, state.name, every).foreachBatch(merge).start()
-
-
-def _current_state(versions: DataFrame) -> DataFrame:
-    newest = F.max_by(F.struct(*_CURRENT), F.struct(*OLDEST_FIRST))
-    orders = versions.groupBy("order_number").agg(
-        newest.alias("newest"), F.min("first_captured_at").alias("first_captured_at")
-    )
-    return orders.select("order_number", "newest.*", "first_captured_at")
+    versions = updates.select(*_CURRENT, F.col("captured_at").alias("first_captured_at"))
+    return resumable_writer(versions, target, table, every).foreachBatch(merge).start()

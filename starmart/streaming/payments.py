@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.scratch import pinned
 from starmart.session import temporary_setting
 from starmart.sources import Schema
 from starmart.streaming.progress import resumable_writer
@@ -27,9 +26,7 @@ def total_daily_payments(
     target.create_table(table, totals.schema.toNullable().toDDL())
 
     def publish(batch: DataFrame, _batch_id: int) -> None:
-        # The totals are computed first, so that the table is not empty while a batch is running.
-        with pinned(batch, "totals") as rows:
-            target.truncate_load(table, rows)
+        target.truncate_load(table, batch)
 
     writer = resumable_writer(totals, target, table, every).outputMode("complete")
     with temporary_setting(target.spark, "spark.sql.shuffle.partitions", _STATE_PARTITIONS):

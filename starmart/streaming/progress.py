@@ -5,6 +5,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from starmart.sources import Schema
 
+# The batches after which a stream folds its table's change log into the stored rows.
+COMPACT_EVERY = 1000
+
 
 def resumable_writer(
     stream: DataFrame, target: Schema, table: str, every: str | None

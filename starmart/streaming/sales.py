@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.models.facts import SALES_COLUMNS, keyed_orders, product_costs, sales_facts
+from starmart.models.facts import DEFAULT_PERIOD, SalesLookups, with_period
 from starmart.operators import near_keys
-from starmart.scratch import pin
 from starmart.sources import Schema, Tables
-from starmart.streaming.progress import resumable_writer
+from starmart.sources.rewrite import finish_rewrite, rewrite
+from starmart.sources.versions import ChangeLog
+from starmart.streaming.progress import COMPACT_EVERY, resumable_writer
 
-BATCH_ID = "batch_id"
+_APPENDED = "SELECT * FROM stored UNION ALL SELECT * FROM changes"
 
 
 def append_sales(
@@ -20,20 +21,37 @@ def append_sales(
     target: Schema,
     table: str = "fact_sales",
     every: str | None = None,
+    period: str = DEFAULT_PERIOD,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Append the facts of a stream of order lines. The dimensions must stand still meanwhile.
 
     A plain stream-static join would shuffle all orders for every batch; here a batch reads only the
-    orders near its own numbers. A line that arrives before its order gives no fact. Each batch owns
-    a ``batch_id`` partition, so one that is run again after a stop doubles nothing.
+    orders near its own numbers. A line that arrives before its order gives no fact.
+
+    The table has the layout of the built fact. Each batch owns a place in its change log, so one
+    that is run again after a stop doubles nothing. After ``compact_every`` batches, which must not
+    change between runs, the log is folded into the partitions that it touches and starts anew.
     """
-    products = pin(product_costs(dimensions), "product-costs")
+    lookups = SalesLookups.of(dimensions)
 
     def append(batch: DataFrame, batch_id: int) -> None:
         orders = raw["raw_orders"].where(near_keys(batch, "order_number"))
-        facts = sales_facts(keyed_orders(orders, dimensions), batch, products)
-        rows = facts.select(*SALES_COLUMNS, F.lit(batch_id).alias(BATCH_ID))
-        target.create_table(table, rows.schema.toNullable().toDDL(), partition_by=BATCH_ID)
-        target.overwrite_partitions(table, rows, BATCH_ID, [batch_id])
+        rows = with_period(lookups.facts(orders, batch), period)
+        log = ChangeLog(rows.schema.toNullable().toDDL(), _APPENDED)
+        target.create_table(table, log.columns, period, log)
+        cycle, place = divmod(batch_id, compact_every)
+        if cycle and not place:
+            _compact(target, table, f"cycle-{(cycle - 1) % 2}")
+        target.log_changes(table, log, rows, f"cycle-{cycle % 2}/batch-{place}")
 
     return resumable_writer(lines, target, table, every).foreachBatch(append).start()
+
+
+def _compact(target: Schema, table: str, finished: str) -> None:
+    """Move the batches of a finished cycle, none of which can run again, into the partitions."""
+    finish_rewrite(target, table)
+    arrived, period = target.logged_changes(table, finished), target.version(table).partition_by
+    touched = [row[0] for row in arrived.select(period).distinct().collect()]
+    stored = target.stored_rows(table).where(F.col(period).isin(touched))
+    rewrite(target, table, stored.unionByName(arrived), absorbed=finished)

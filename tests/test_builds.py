@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart import plans, quality
 from starmart.models import STAR_TABLES, GeneratedStar, NaturalStar
+from starmart.scratch import scratch_folder
 from starmart.sources import Schema
 from tests.support import assert_rows, final_plan, jan
 
@@ -94,6 +95,22 @@ def test_a_fractional_rep_matches_nobody_but_fails_a_bulk_landing(awkward, wareh
     assert warehouse.landing["raw_customers"].count() == customers.count()
 
 
+def test_a_bulk_landing_defines_its_own_tables_after_any_other_landing(awkward, warehouse, tmp_path):
+    landing, tables = warehouse.landing, ["raw_customers", "raw_orders"]
+    plans.land_tables(awkward, landing, tables)
+    plans.landed_orders(landing).merge(awkward["order_updates"])
+    plans.land_tables_in_bulk(awkward, str(tmp_path), landing, tables)
+    assert ("sales_rep_employee_number", "bigint") in landing["raw_customers"].dtypes
+    assert_rows(*(source["raw_orders"].select("order_number") for source in (landing, awkward)))
+
+
+def test_a_build_leaves_no_intermediate_tables(spark, awkward, warehouse):
+    target = warehouse.generated_star
+    before = scratch_folder(spark).count("*")
+    plans.build_star_etl(awkward, target)
+    assert scratch_folder(spark).count("*") == before
+
+
 def test_dropped_rows_are_quarantined_whole_and_only_once(awkward, warehouse):
     for _ in range(2):
         plans.quarantine_dropped_rows(awkward, warehouse.audit)
@@ -105,8 +122,8 @@ def test_dropped_rows_are_quarantined_whole_and_only_once(awkward, warehouse):
 
 
 def test_partitioned_facts_hold_the_same_rows_and_let_queries_skip_days(awkward, warehouse):
-    plans.build_star_elt(awkward, warehouse, partition_facts=True)
+    plans.build_star_elt(awkward, warehouse, daily_partitions=True)
     stored, expected = warehouse.star["fact_sales"], NaturalStar(awkward)["fact_sales"]
     assert_rows(stored.select(*expected.columns), expected)
-    one_day = final_plan(stored.where("order_date_key = 20240102"))
-    assert "PartitionFilters: [isnotnull(order_date_key" in one_day
+    one_day = final_plan(stored.where("order_day = 20240102"))
+    assert "PartitionFilters: [isnotnull(order_day" in one_day

@@ -1,12 +1,15 @@
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
-from starmart import sources
+from starmart import operators, sources
 from starmart.files import Location
-from starmart.scratch import pin, pinned, shared_folder
+from starmart.parallel import side_by_side
+from starmart.scratch import pin, pinned, releasing_pins, scratch_folder, shared_folder
 from starmart.sources import Schema
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, failing, frame
 
 
 @pytest.fixture
@@ -70,6 +73,43 @@ class TestSchema:
         assert_rows(Schema(spark, "forgetful", location)["t"], rows)
         assert Schema(spark, "forgetful").partitions("t") == [1, 2]
 
+    @pytest.mark.parametrize("replace", [Schema.materialize_table, Schema.truncate_load])
+    def test_a_write_that_fails_leaves_the_old_table_to_every_catalog(self, spark, schema, replace):
+        schema.materialize_table("t", frame("a int", 0))
+        schema.materialize_table("t", frame("a int", 1))
+        for _ in range(2):
+            with pytest.raises((Py4JJavaError, PySparkException), match="broken task"):
+                replace(schema, "t", failing(frame("a int", 2)))
+            assert_rows(spark.table(schema.qualified("t")), [(1,)])
+            spark.sql(f"DROP TABLE {schema.qualified('t')}")
+            assert_rows(schema["t"], [(1,)])
+        replace(schema, "t", schema["t"].selectExpr("a + 2 AS a"))
+        assert_rows(schema["t"], [(3,)])
+
+    def test_a_new_catalog_reloads_a_table_whose_first_load_failed(self, spark, schema):
+        schema.create_table("t", "own decimal(5, 2), a bigint, p string", partition_by="p")
+        rows = frame("a int, p string", (1, "007"))
+        with pytest.raises((Py4JJavaError, PySparkException), match="broken task"):
+            schema.truncate_load("t", failing(rows))
+        spark.sql(f"DROP TABLE {schema.qualified('t')}")
+        schema.truncate_load("t", rows)
+        assert schema["t"].dtypes == [("own", "decimal(5,2)"), ("a", "bigint"), ("p", "string")]
+        assert_rows(schema["t"], [(None, 1, "007")])
+
+    def test_a_catalog_that_missed_a_switch_never_shows_the_next_write(self, schema, monkeypatch):
+        schema.materialize_table("t", frame("a int", 1))
+        with monkeypatch.context() as stopped:
+            stopped.setattr(Schema, "_register", lambda *arguments: None)
+            schema.materialize_table("t", frame("a int", 2))
+        with pytest.raises((Py4JJavaError, PySparkException), match="broken task"):
+            schema.materialize_table("t", failing(frame("a int", 3)))
+        assert_rows(schema["t"], [(2,)])
+
+    def test_a_table_made_by_someone_else_is_not_replaced(self, spark, schema):
+        spark.sql(f"CREATE TABLE {schema.qualified('t')} (a int) USING parquet")
+        with pytest.raises(KeyError, match="not a table that this library has stored"):
+            schema.materialize_table("t", frame("a int", 1))
+
 
 class TestShards:
     @pytest.fixture
@@ -106,6 +146,19 @@ class TestScratch:
             assert file.exists()
         assert not file.exists()
 
+    def test_pins_are_released_with_their_block_in_any_thread(self, spark):
+        with releasing_pins():
+            stored = side_by_side(spark, lambda label: pin(frame("a int", 1), label), "ab")
+            files = [Location(spark, rows.inputFiles()[0]) for rows in stored]
+            assert all(file.exists() for file in files)
+        assert not any(file.exists() for file in files)
+        assert pin(frame("a int", 1), "rows").count() == 1
+
+    def test_a_hierarchy_leaves_only_its_result(self, spark):
+        before = scratch_folder(spark).count("*")
+        operators.ancestors(spark.range(9).selectExpr("id", "id + 1 AS parent"), "id", "parent")
+        assert scratch_folder(spark).count("*") == before + 1
+
     def test_a_cluster_must_name_its_shared_folder(self):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
         named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///c"})

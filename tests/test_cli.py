@@ -17,16 +17,20 @@ def run(awkward_folder, warehouse):
 
 def test_a_day_in_the_warehouse(run, warehouse, awkward_folder):
     assert run("build", "elt", "--retry-delay", "0") == 0
-    assert_matches_sql(warehouse.star["fact_sales"], natural_star.FACT_SALES_SQL, awkward_folder)
+    built = warehouse.star["fact_sales"].drop("order_date", "order_month")
+    assert_matches_sql(built, natural_star.FACT_SALES_SQL, awkward_folder)
     assert run("check", source=None) == 1
     assert warehouse.audit["star_checks"].count() == 6
 
     assert run("stream", "sales") == 0
-    assert_rows(warehouse.live["fact_sales"].drop("batch_id"), warehouse.star["fact_sales"])
+    assert_rows(warehouse.live["fact_sales"], warehouse.star["fact_sales"])
     assert run("merge-orders") == 0
     assert_matches_sql(warehouse.landing["raw_orders"], refreshes.UPSERT_ORDERS_SQL, awkward_folder)
-    assert run("refresh-sales") == 0
-    assert warehouse.star["fact_sales"].count() == warehouse.live["fact_sales"].count()
+    assert run("compact-orders", source=None) == 0
+    assert_matches_sql(warehouse.landing["raw_orders"], refreshes.UPSERT_ORDERS_SQL, awkward_folder)
+    for job in ("refresh-sales", "refresh"):
+        assert run(job) == 0
+        assert_rows(warehouse.star["fact_sales"], warehouse.live["fact_sales"])
 
 
 def test_a_suite_that_only_warns_succeeds_and_can_keep_its_findings(run, warehouse, tmp_path):
@@ -60,6 +64,14 @@ def test_csv_types_can_be_stated(run, warehouse, tmp_path):
     assert_rows(warehouse.landing["codes"], [("007",)])
 
 
+def test_a_large_csv_file_of_single_lines_is_read_by_many_tasks(run, warehouse, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "1k"})
+    (tmp_path / "numbers.csv").write_text("n\n" + "".join(f"{n}\n" for n in range(2000)))
+    assert run("load-csv", "numbers", "--single-line", source=str(tmp_path)) == 0
+    assert_rows(warehouse.landing["numbers"], [(n,) for n in range(2000)])
+    assert len(warehouse.landing["numbers"].inputFiles()) > 4
+
+
 def test_a_query_can_be_written_to_a_folder(spark, awkward_folder, tmp_path):
     output = str(tmp_path / "result")
     assert main(["query", "check_unique", "--source", awkward_folder, "--output", output]) == 0

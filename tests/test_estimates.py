@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.analytics.figures import query_figures
 from starmart.analytics.forecast import forecast_daily_lines
 from starmart.analytics.late_shipments import predict_late_shipments
 from starmart.analytics.segments import segment_customers
@@ -104,7 +105,10 @@ class TestForecast:
         assert len({row[:2] for row in rows}) == len(rows) == 92 * len(means)
         assert all(row.actual_lines == actual.get(row[:2], 0) for row in rows)
         error = sum(abs(row.actual_lines - row.forecast_lines) for row in rows)
-        assert error < 0.85 * sum(abs(row.actual_lines - means[row.product_line]) for row in rows)
+        constant_error = sum(abs(row.actual_lines - means[row.product_line]) for row in rows)
+        assert error < 0.85 * constant_error
+        stored = query_figures(spark, sample.folder)["daily_sales_forecast"]
+        assert_rows(stored.select("value"), [(error,), (constant_error,)])
 
     def test_the_forecast_does_not_see_its_own_days(self, sample):
         history = sample["raw_orders"].where(F.col("order_date") < QUARTER[0])

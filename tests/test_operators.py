@@ -216,3 +216,10 @@ class TestValues:
         assert op.column_values(spark, "no_such_table", "v", default=[]).isEmpty()
         with pytest.raises(LookupError, match="no_such_table"):
             op.column_values(spark, "no_such_table", "v")
+
+
+def test_one_side_of_a_join_is_selected_by_its_alias():
+    people = frame("id int, boss int, name string", (1, 2, "Ann"), (2, None, "Bo"))
+    pairs = people.alias("a").join(people.alias("b"), F.col("a.boss") == F.col("b.id"))
+    bosses = op.select_except(pairs, ["BOSS"], prefix="boss_", relation_alias="b")
+    assert bosses.first().asDict() == {"boss_id": 2, "boss_name": "Bo"}

@@ -1,14 +1,14 @@
 """Every ready-made query that has SQL beside it gives the rows of that SQL."""
 
 import inspect
-import logging
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from starmart.analytics.figures import query_figures
 from starmart.queries import all_queries
 from tests.awkward import write_extract
-from tests.support import assert_matches_sql, data_folder
+from tests.support import assert_matches_sql, assert_rows, data_folder
 
 STATED_IN_SQL = {
     name: (query, sql)
@@ -49,7 +49,6 @@ def test_a_query_that_stores_tables_can_be_run_again(spark, tmp_path, name):
 @pytest.mark.parametrize(
     ("rule", "failures"), [("equal_rowcount", 1), ("fewer_rows_than", 1), ("equality", 12)]
 )
-def test_comparisons_report_their_number_of_failures(spark, awkward_folder, caplog, rule, failures):
-    with caplog.at_level(logging.INFO, logger="starmart"):
-        all_queries()[f"check_{rule}"](spark, awkward_folder)
-    assert f"{rule} found {failures} failures" in caplog.messages
+def test_comparisons_store_their_number_of_failures(spark, awkward_folder, rule, failures):
+    all_queries()[f"check_{rule}"](spark, awkward_folder)
+    assert_rows(query_figures(spark, awkward_folder)[f"check_{rule}"], [("failures", failures)])

@@ -4,12 +4,14 @@ from collections import ChainMap
 from datetime import date
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from starmart import plans
 from starmart.models import NaturalStar
-from starmart.sources import KeyedTable, Schema
+from starmart.sources import KeyedTable, Schema, find_tables
 from starmart.sources.rewrite import finish_rewrite
-from tests.support import assert_rows, frame, jan
+from tests.support import assert_rows, failing, frame, jan
 
 
 def stop_halfway(monkeypatch):
@@ -18,17 +20,11 @@ def stop_halfway(monkeypatch):
     def lose_partitions(schema, table, rows, column, values):
         monkeypatch.undo()
         for value in values:
-            folder = f"{schema.path(table)}/{column}={value}"
+            folder = f"{schema.version(table).folder}/{column}={value}"
             rows.drop(column).limit(0).write.parquet(folder, mode="overwrite")
         raise OSError("stopped")
 
-    def lose_table(schema, table, rows):
-        monkeypatch.undo()
-        schema.overwrite_rows(table, rows.limit(0))
-        raise OSError("stopped")
-
     monkeypatch.setattr(Schema, "overwrite_partitions", lose_partitions)
-    monkeypatch.setattr(Schema, "overwrite_rows", lose_table)
 
 
 class TestSalesFact:
@@ -51,10 +47,10 @@ class TestSalesFact:
     def statuses(schema):
         return plans.read_sales_fact(schema).select("order_number", "order_status")
 
-    @pytest.mark.parametrize("partition_by", ["order_month", "order_day"])
-    def test_only_the_window_is_replaced(self, extract, warehouse, partition_by):
+    @pytest.mark.parametrize("period", ["order_month", "order_day"])
+    def test_only_the_window_is_replaced(self, extract, warehouse, period):
         star = warehouse.star
-        plans.load_sales_fact(extract(self.OLD, "old"), star, partition_by=partition_by)
+        plans.store_sales_fact(NaturalStar(extract(self.OLD, "old")), star, period=period)
         november = {file for file in star["fact_sales"].inputFiles() if "=202311" in file}
 
         new = {**self.OLD, 7: jan(2), 8: date(2024, 3, 1), 9: None}
@@ -89,53 +85,82 @@ class TestSalesFact:
         plans.refresh_sales_fact(extract({3: jan(1), 4: jan(2)}, "new"), warehouse.star)
         assert self.statuses(warehouse.star).isEmpty()
 
+    def test_a_refresh_continues_the_table_of_a_full_build(self, extract, warehouse):
+        star = warehouse.star
+        plans.build_star_elt(extract(self.OLD, "old"), warehouse)
+        columns = star["fact_sales"].dtypes
+        november = {file for file in star["fact_sales"].inputFiles() if "=202311" in file}
+        assert plans.refresh_sales_fact(extract(self.OLD, "new"), star) == jan(28)
+        plans.refresh_star(extract(self.OLD, "newer"), warehouse)
+        assert star["fact_sales"].dtypes == columns
+        assert november and november <= set(star["fact_sales"].inputFiles())
+        assert_rows(self.statuses(star), [(n, "newer" if 3 <= n <= 5 else "old") for n in self.OLD])
 
-class TestKeyedTable:
-    COLUMNS = "k bigint, v string"
-    STORED = [(1, "a"), (1, "b"), (2, "c"), (25, "d"), (25, "d"), (None, "e")]
-    CHANGES = [(1, None), (-(2**63), "f")]
-    MERGED = STORED[2:] + CHANGES
-
-    @pytest.fixture(params=["partitioned", "plain"])
-    def table(self, request, warehouse):
-        table = KeyedTable(warehouse.landing, "t", "k", block_size=10)
-        if request.param == "partitioned":
-            table.load(frame(self.COLUMNS, *self.STORED))
-        else:
-            warehouse.landing.materialize_table("t", frame(self.COLUMNS, *self.STORED))
-        return table
-
-    def test_merging_again_or_merging_nothing_changes_nothing(self, table):
-        for changes in (self.CHANGES, self.CHANGES, []):
-            table.upsert(frame(self.COLUMNS, *changes))
-            assert_rows(table.read(), self.MERGED)
-
-    def test_a_stopped_merge_is_completed_even_by_a_new_catalog(self, spark, table, monkeypatch):
+    def test_a_full_load_supersedes_a_stopped_refresh(self, extract, warehouse, monkeypatch):
+        star = warehouse.star
+        plans.refresh_sales_fact(extract(self.OLD, "old"), star)
         stop_halfway(monkeypatch)
         with pytest.raises(OSError):
-            table.upsert(frame(self.COLUMNS, *self.CHANGES))
-        spark.sql(f"DROP TABLE {table.schema.qualified('t')}")
-        table.upsert(frame(self.COLUMNS, (3, "g")))
-        assert_rows(table.read(), [*self.MERGED, (3, "g")])
+            plans.refresh_sales_fact(extract(self.OLD, "stopped"), star)
+        plans.store_sales_fact(NaturalStar(extract(self.OLD, "fresh")), star)
+        finish_rewrite(star, "fact_sales")
+        # A journal entry that was cut short is ignored as well.
+        star.version("fact_sales").journal().write_text('{"rows": "/half')
+        finish_rewrite(star, "fact_sales")
+        assert_rows(self.statuses(star), [(number, "fresh") for number in self.OLD])
 
-    def test_a_full_load_supersedes_a_stopped_merge(self, table, monkeypatch):
-        stop_halfway(monkeypatch)
-        with pytest.raises(OSError):
-            table.upsert(frame(self.COLUMNS, *self.CHANGES))
-        table.load(frame(self.COLUMNS, (2, "fresh")))
-        table.upsert(frame(self.COLUMNS, (3, "g")))
-        assert_rows(table.read(), [(2, "fresh"), (3, "g")])
 
-    def test_a_journal_entry_that_was_cut_short_is_ignored(self, table):
-        table.schema.journal("t").write_text('{"rows": "/half')
-        finish_rewrite(table.schema, "t")
+class TestKeyedTable:
+    CHANGE = "k bigint, v string, at int"
+    STORED = [(1, "a"), (1, "b"), (2, "c"), (25, "d"), (25, "d"), (None, "e")]
+    CHANGES = [(1, "x", 4), (1, None, 5), (-(2**63), "f", 5), (None, "ignored", 5)]
+    MERGED = STORED[2:] + [(1, None), (-(2**63), "f")]
+
+    @pytest.fixture
+    def table(self, warehouse):
+        warehouse.landing.materialize_table("t", frame("k bigint, v string", *self.STORED))
+        return KeyedTable(warehouse.landing, "t", "k", version=["at"])
+
+    def test_merging_again_or_merging_nothing_changes_nothing(self, spark, table):
+        for changes in (self.CHANGES, self.CHANGES, []):
+            table.merge(frame(self.CHANGE, *changes))
+            assert_rows(spark.table(table.schema.qualified("t")), self.MERGED)
+        assert list(find_tables(spark, table.schema.name, "t%")) == [(table.schema.name, "t")]
+
+    @pytest.mark.parametrize("compacting", [False, True])
+    @pytest.mark.parametrize("direction", [1, -1])
+    def test_merges_in_either_order_give_the_same_table(self, table, direction, compacting):
+        for changes in [self.CHANGES, [(1, "late", 3), (3, "g", 3)]][::direction]:
+            table.merge(frame(self.CHANGE, *changes))
+            if compacting:
+                table.compact()
+        assert_rows(table.read(), [*self.MERGED, (3, "g")])
+        assert table.schema.logged_changes("t").isEmpty() == compacting
+
+    def test_a_stopped_merge_is_completed_even_by_a_new_catalog(self, spark, table):
+        changes = frame(self.CHANGE, *self.CHANGES)
+        broken = failing(changes).fillna(0, "k")
+        with pytest.raises((Py4JJavaError, PySparkException), match="broken task"):
+            table.merge(broken)
+        spark.sql(f"DROP VIEW {table.schema.qualified('t')}")
         assert_rows(table.read(), self.STORED)
+        table.merge(changes)
+        assert_rows(table.read(), self.MERGED)
+
+    def test_a_full_load_supersedes_earlier_merges(self, table):
+        table.merge(frame(self.CHANGE, *self.CHANGES))
+        for _ in range(2):
+            table.load(frame("k bigint, v string", (2, "fresh")))
+        table.merge(frame(self.CHANGE, (3, "g", 0)))
+        assert_rows(table.read(), [(2, "fresh"), (3, "g")])
 
-    @pytest.mark.parametrize("table", ["partitioned"], indirect=True)
-    def test_partitions_without_a_change_are_not_rewritten(self, table):
-        untouched = {file for file in table.read().inputFiles() if "key_block_10=0" not in file}
-        table.upsert(frame(self.COLUMNS, *self.CHANGES))
-        assert len(untouched) == 2 and untouched <= set(table.read().inputFiles())
+    def test_scattered_changes_write_only_themselves(self, spark, table):
+        table.load(spark.range(10_000).selectExpr("id AS k", "'old' AS v"))
+        files = set(table.read().inputFiles())
+        table.merge(spark.range(0, 10_000, 100).selectExpr("id AS k", "'new' AS v", "1 AS at"))
+        assert set(table.schema.stored_rows("t").inputFiles()) == files
+        assert table.schema.logged_changes("t").count() == 100
+        assert_rows(table.read().groupBy("v").count(), [("old", 9900), ("new", 100)])
 
 
 def test_file_loads_report_bad_files_and_load_each_line_once(warehouse):

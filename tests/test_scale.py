@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from starmart import operators, quality
 from starmart.analytics.base import orders_with_totals
-from starmart.models import NaturalStar, star
-from starmart.operators import ordering, skew
+from starmart.models import NaturalStar
+from starmart.operators import HotKeys, ordering
 from starmart.plans.quarantine import line_outcomes
-from starmart.queries import checks, reports, reshaping
+from starmart.queries import audits, checks, reports, reshaping
 from starmart.sources import Extract
-from tests.support import assert_rows, data_folder, final_plan, frame
+from tests.support import assert_rows, data_folder, final_plan, frame, shuffled_rows
 
 ROWS = 60_000
 
@@ -21,8 +21,7 @@ ROWS = 60_000
 @pytest.fixture
 def as_if_large(configure, monkeypatch):
     """Make the test tables count as large, both for the library and for Spark."""
-    for module in (ordering, skew, star):
-        monkeypatch.setattr(module, "input_megabytes", lambda df: 1_000_000)
+    monkeypatch.setattr(ordering, "input_megabytes", lambda df: 1_000_000)
     configure(
         {
             "spark.sql.shuffle.partitions": "32",
@@ -65,12 +64,55 @@ def largest_share(df, partition):
     return sizes.agg(F.max("count") / F.sum("count")).first()[0]
 
 
+class TestSaltedJoins:
+    """These joins split hot keys by themselves, with adaptive execution switched off."""
+
+    @pytest.fixture(autouse=True)
+    def unaided(self, configure):
+        configure(
+            {
+                "spark.sql.shuffle.partitions": "64",
+                "spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.enabled": "false",
+            }
+        )
+
+    def test_the_hot_product_and_customer_are_split_beyond_2000_partitions(self, skewed, configure):
+        lookups = NaturalStar(skewed).sales_lookups()
+        configure({"spark.sql.shuffle.partitions": "2001"})
+        lines = lookups.costed_lines(skewed["raw_orderdetails"])
+        for joined in (lines, lookups.keyed_orders(skewed["raw_orders"])):
+            tasks = joined.select(F.spark_partition_id().alias("task")).toPandas()["task"]
+            assert tasks.value_counts(normalize=True).max() < 0.01
+
+    def test_the_facts_are_spread_evenly_and_have_the_rows_of_plain_joins(self, skewed, monkeypatch):
+        payments = skewed["raw_orders"].selectExpr(
+            "200001 + if(customer_number = 1, 0, customer_number % 100) AS customer_number",
+            "'CASH' AS check_number",
+            "order_date AS payment_date",
+            "double(order_number) AS amount",
+        )
+        raw = skewed.new_child({"raw_payments": payments})
+        facts = {table: NaturalStar(raw)[table] for table in ("fact_sales", "fact_payments")}
+        monkeypatch.setattr(HotKeys, "between", lambda *sides: False)
+        for table, salted in facts.items():
+            plain = NaturalStar(raw)[table]
+            task = F.spark_partition_id()
+            assert largest_share(salted, task) < 0.1 and largest_share(plain, task) > 0.25
+            assert_rows(salted, plain)
+
+    def test_no_crowded_key_of_either_side_is_left_unsplit(self, spark):
+        dimension = spark.range(ROWS).selectExpr("id % 12 AS k", "id AS v")
+        rows = spark.range(-ROWS, 30).selectExpr("if(id < -30000, NULL, greatest(id, -1)) k", "id")
+        hot = HotKeys.between(rows.select("k"), dimension.select("k"))
+        assert sum(parts > 1 for parts in hot.right_parts.values()) == 12
+        split = operators.lookup(rows, dimension, "k", "v", hot_keys=hot)
+        assert_rows(split, operators.lookup(rows, dimension, "k", "v"))
+        assert largest_share(split, F.spark_partition_id()) < 0.1
+
+
 @pytest.mark.usefixtures("as_if_large")
 class TestHotKeys:
-    def test_every_hot_join_of_the_sales_fact_is_split(self, skewed):
-        hot = {"order_number", "product_code", "customer_number"}
-        assert hot <= split_join_keys(NaturalStar(skewed)["fact_sales"])
-
     def test_joins_with_an_aggregated_side_are_split_too(self, skewed):
         hot = {"order_number", "product_code", "customer_number"}
         assert hot <= split_join_keys(line_outcomes(skewed))
@@ -79,17 +121,6 @@ class TestHotKeys:
         repeated = orders.selectExpr("customer_number AS order_number", "order_number AS row")
         assert split_join_keys(orders_with_totals(skewed.new_child({"raw_orders": repeated})))
 
-    def test_a_key_that_crowds_the_dimension_is_split_and_nothing_changes(
-        self, spark, skewed, monkeypatch
-    ):
-        monkeypatch.setattr(skew, "_HARMLESS_REPEATS", 1000)
-        rows = spark.range(-9, 900).selectExpr("nullif(id, 0) AS order_number")
-        arguments = rows, skewed["raw_orderdetails"], "order_number", "price_each"
-        plain = operators.lookup(*arguments)
-        split = operators.lookup(*arguments, split_repeats=True)
-        assert split_join_keys(split) and not split_join_keys(plain)
-        assert_rows(split, plain)
-
     def test_a_mass_of_equal_rows_is_numbered_by_many_tasks(self, skewed):
         keyed = operators.assign_keys(skewed["raw_orderdetails"].select("order_number"), "key")
         assert largest_share(keyed, F.input_file_name()) < 0.1
@@ -104,6 +135,21 @@ class TestHotKeys:
         assert largest_share(linked, F.spark_partition_id()) < 0.2
         assert "SinglePartition" not in final_plan(linked)
 
+    def test_a_sequence_check_shuffles_all_rows_only_once(self, spark):
+        numbers = spark.range(ROWS, numPartitions=16).where("id % 1000 != 500")
+        full, rest = shuffled_rows(quality.sequential_values(numbers, "id"))
+        assert full == ROWS - 60 and rest <= 60 + 2 * 32
+
+    @pytest.mark.parametrize(
+        "query", [reports.sales_by_year_product_line, audits.reconcile_star_flavours]
+    )
+    def test_reports_scan_and_shuffle_the_lines_once(self, spark, query):
+        folder = data_folder("sf0.01")
+        report, lines = query(spark, folder), Extract(spark, folder)["raw_orderdetails"].count()
+        assert sum(rows > 0.9 * lines for rows in shuffled_rows(report)) == 1
+        assert final_plan(report).count("raw_orderdetails.parquet") == 1
+        assert all("/raw_" in file for file in report.inputFiles())
+
 
 @pytest.mark.parametrize("query", [reshaping.deduplicate_latest, reports.best_products_by_month])
 def test_first_rows_are_picked_before_the_shuffle(spark, query):

@@ -3,8 +3,9 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from starmart import streaming
+from starmart import plans, streaming
 from starmart.models import NaturalStar
+from starmart.models.facts import SALES_COLUMNS
 from starmart.queries import refreshes
 from starmart.sources import Extract, KeyedTable, Schema
 from tests.awkward import TABLES
@@ -36,19 +37,30 @@ def stop_after_next(monkeypatch, owner, method):
     monkeypatch.setattr(owner, method, stop)
 
 
-def test_each_line_is_appended_once(spark, deliveries, awkward, warehouse, monkeypatch):
-    star = NaturalStar(awkward)
+@pytest.mark.parametrize("compact_every", [1, 1000])
+def test_each_line_is_appended_once(
+    spark, deliveries, awkward, warehouse, monkeypatch, compact_every
+):
+    star, live = NaturalStar(awkward), warehouse.live
+
+    def run(lines):
+        stream = streaming.append_sales(lines, awkward, star, live, compact_every=compact_every)
+        stream.awaitTermination()
+        return stream
+
     for lines in deliveries("raw_orderdetails"):
-        stop_after_next(monkeypatch, Schema, "overwrite_partitions")
+        stop_after_next(monkeypatch, Schema, "log_changes")
         with pytest.raises(StreamingQueryException):
-            streaming.append_sales(lines, awkward, star, warehouse.live).awaitTermination()
-        stream = streaming.append_sales(lines, awkward, star, warehouse.live)
-        stream.awaitTermination()
-        assert not warehouse.live["fact_sales"].isEmpty()
-        spark.sql(f"DROP TABLE {warehouse.live.qualified('fact_sales')}")
+            run(lines)
+        stream = run(lines)
+        assert not live["fact_sales"].isEmpty()
+        spark.sql(f"DROP VIEW {live.qualified('fact_sales')}")
     assert [batch.batchId for batch in stream.recentProgress] == [1, 2]
-    facts = warehouse.live["fact_sales"].drop(streaming.BATCH_ID)
+    facts = live["fact_sales"].select(*SALES_COLUMNS)
     assert_matches_sql(facts, refreshes.STREAM_FACT_SALES_SQL, awkward.folder)
+    assert bool(live.partitions("fact_sales")) == (compact_every == 1)
+    plans.store_sales_fact(star, warehouse.star)
+    assert live["fact_sales"].dtypes == warehouse.star["fact_sales"].dtypes
 
 
 def test_late_payments_count_and_repeated_batches_do_not(
@@ -59,6 +71,7 @@ def test_late_payments_count_and_repeated_batches_do_not(
         with pytest.raises(StreamingQueryException):
             streaming.total_daily_payments(payments, warehouse.live).awaitTermination()
         streaming.total_daily_payments(payments, warehouse.live).awaitTermination()
+        assert not warehouse.live["daily_payments"].isEmpty()
     totals = warehouse.live["daily_payments"]
     assert_matches_sql(totals, refreshes.STREAM_DAILY_PAYMENTS_SQL, awkward_folder)
 
@@ -66,10 +79,11 @@ def test_late_payments_count_and_repeated_batches_do_not(
 def test_late_and_repeated_changes_never_overwrite_newer_ones(
     deliveries, awkward_folder, warehouse, monkeypatch
 ):
-    state = KeyedTable(warehouse.live, "order_state", "order_number")
+    live = warehouse.live
     for updates in deliveries("order_updates"):
         stop_after_next(monkeypatch, KeyedTable, "merge")
         with pytest.raises(StreamingQueryException):
-            streaming.track_order_state(updates, state).awaitTermination()
-        streaming.track_order_state(updates, state).awaitTermination()
-    assert_matches_sql(state.read(), refreshes.STREAM_ORDER_STATE_SQL, awkward_folder)
+            streaming.track_order_state(updates, live, compact_every=2).awaitTermination()
+        streaming.track_order_state(updates, live, compact_every=2).awaitTermination()
+        assert not live["order_state"].isEmpty()
+    assert_matches_sql(live["order_state"], refreshes.STREAM_ORDER_STATE_SQL, awkward_folder)
