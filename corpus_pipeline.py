@@ -38,9 +38,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by its ``token_ids`` and their number."""
-    encoded = docs.withColumn("token_ids", BytePairTokenizer(spark).encode("text")).drop("text")
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    """Replace each row's text by its ``token_ids``, their number and whether they decode to it."""
+    tokenizer = BytePairTokenizer(spark)
+    encoded = docs.withColumn("token_ids", tokenizer.encode("text"))
+    round_trip = tokenizer.decode("token_ids") == F.coalesce("text", F.lit(""))
+    n_tokens = F.size("token_ids").cast("long")
+    return encoded.withColumns({"n_tokens": n_tokens, "round_trip": round_trip}).drop("text")
 
 
 STAGES = [
@@ -54,10 +57,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, storing each result as Parquet for the next."""
-    *earlier, (last_stored, prepare), (_, finish) = STAGES
+    *preparing, (last_name, last_stage) = STAGES
     docs = read_table(spark, sf_dir, "documents")
     with Steps() as steps:
-        for name, stage in earlier:
+        for name, stage in preparing:
             docs = steps.store(stage(spark, docs, sf_dir), name)
-        docs = store(prepare(spark, docs, sf_dir), last_stored)
-    return finish(spark, docs, sf_dir)
+        return store(last_stage(spark, docs, sf_dir), last_name)
