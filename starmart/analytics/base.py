@@ -1,11 +1,14 @@
 """Views of the source tables that several reports start from."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.columns import Expression, as_column
-from starmart.models import Star
+from starmart.models import NaturalStar
 from starmart.operators import HotKeys, join_header_lines, lookup, one_row_per_key
+from starmart.parallel import together
 from starmart.sources import Tables
 
 LINE_AMOUNT = "quantity_ordered * price_each"
@@ -27,38 +30,43 @@ def product_line_sales(raw: Tables) -> DataFrame:
 
 def hot_orders(raw: Tables) -> HotKeys:
     """The order numbers that are too frequent for one task to pair their lines and headers."""
-    numbers = (raw[table].select("order_number") for table in ("raw_orderdetails", "raw_orders"))
-    return HotKeys.between(*numbers)
+    return HotKeys.on("order_number", raw["raw_orderdetails"], raw["raw_orders"])
 
 
-def counted_orders(star: Star) -> DataFrame:
+def counted_orders(star: NaturalStar) -> DataFrame:
     """Each order row with how often the lookups of the natural-key star repeat it.
 
     ``customers`` counts its rows in the customer dimension, null if there are none. ``repeats``
     counts the header rows that it makes once their reps have been looked up again.
     """
+    orders = star.raw["raw_orders"].select("order_number", "order_date", "customer_number")
+    customers, hot = together(
+        orders.sparkSession,
+        lambda: star["dim_customer"],
+        lambda: HotKeys.on("customer_number", orders, star.raw["raw_customers"]),
+    )
     staff = one_row_per_key(star["dim_employee"], "employee_key", F.count("*").alias("reps"))
     rep = ("sales_rep_employee_key", "employee_key")
-    served = lookup(star["dim_customer"], staff, rep, "reps", hot_keys=True)
+    served = lookup(customers, staff, rep, "reps", hot_keys=star.hot_reps)
     counts = F.count("*").alias("customers"), F.expr("sum(coalesce(reps, 1)) AS repeats")
-    per_customer = one_row_per_key(served, "customer_number", *counts)
-
-    orders = star.raw["raw_orders"].select("order_number", "order_date", "customer_number")
-    numbers = orders.select("customer_number")
-    hot = HotKeys.between(numbers, numbers.limit(0))
-    counted = lookup(orders, per_customer, "customer_number", ["customers", "repeats"], hot_keys=hot)
-    return counted.fillna(1, "repeats")
+    counted = one_row_per_key(served, "customer_number", *counts)
+    orders = lookup(orders, counted, "customer_number", ["customers", "repeats"], hot_keys=hot)
+    return orders.fillna(1, "repeats")
 
 
-def product_totals(star: Star, headers: DataFrame, period: str, *totals: Column) -> DataFrame:
-    """``totals`` of the lines of ``headers`` per ``period`` and product code.
+def product_totals(
+    star: NaturalStar, headers: Callable[[], DataFrame], period: str, *totals: Column
+) -> DataFrame:
+    """``totals`` of the lines of the order ``headers`` per ``period`` and product code.
 
-    Only these few rows meet the products. They get the code's number of dimension rows,
-    ``products``, how many of those are ``costed``, their summed ``costs`` and first ``product_line``.
+    Only these rows meet the products. They get the code's number of dimension rows, ``products``,
+    how many of those are ``costed``, their summed ``costs`` and their first ``product_line``.
     """
     lines = star.raw["raw_orderdetails"]
-    sales = join_header_lines(headers, lines, "order_number", hot_orders(star.raw))
-    products = star["dim_product"].groupBy("product_code").agg(
+    orders, hot = together(lines.sparkSession, headers, lambda: hot_orders(star.raw))
+    sales = join_header_lines(orders, lines, "order_number", hot)
+    by_code = star["dim_product"].groupBy("product_code")
+    products = by_code.agg(
         F.count("*").alias("products"),
         F.count("buy_price").alias("costed"),
         F.sum("buy_price").alias("costs"),

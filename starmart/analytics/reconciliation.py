@@ -62,12 +62,15 @@ def reconcile_stars(raw: Tables) -> DataFrame:
     Generated keys are unique, so that star does not repeat a line for its rep a second time.
     """
     star = NaturalStar(raw, require_calendar=False)
-    headers = counted_orders(star).selectExpr(
-        "order_number",
-        "trunc(order_date, 'month') AS order_month",
-        "repeats",
-        "if(order_date IS NULL, NULL, customers) AS resolved",
-    )
+
+    def headers() -> DataFrame:
+        return counted_orders(star).selectExpr(
+            "order_number",
+            "trunc(order_date, 'month') AS order_month",
+            "repeats",
+            "if(order_date IS NULL, NULL, customers) AS resolved",
+        )
+
     totals = product_totals(
         star,
         headers,

@@ -35,8 +35,11 @@ def unbuilt_sales_by_year_and_line(star: NaturalStar) -> DataFrame:
 
     Lines are joined once, to their headers. What repeated keys would multiply is weighted instead.
     """
-    keyed = star.add_date_keys(counted_orders(star), {"date_key": "order_date"})
-    headers = keyed.selectExpr("order_number", "int(date_key DIV 10000) AS year", "repeats")
+
+    def headers() -> DataFrame:
+        keyed = star.add_date_keys(counted_orders(star), {"date_key": "order_date"})
+        return keyed.selectExpr("order_number", "int(date_key DIV 10000) AS year", "repeats")
+
     totals = product_totals(
         star,
         headers,

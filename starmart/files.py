@@ -36,7 +36,8 @@ class Location:
     def require_only_output(self, *patterns: str) -> None:
         """Refuse a place that is about to be overwritten but holds more than Spark wrote there."""
         allowed = (*patterns, *_SPARK_BOOKKEEPING)
-        if self.exists() and (self._is_file() or self.count("*") > self.count(*allowed)):
+        entries = self._file_system.listStatus(self._path) if self.exists() else []
+        if entries and (self._is_file() or len(entries) > self.count(*allowed)):
             raise FileExistsError(f"{self.uri} holds files that are not an earlier output.")
 
     def read_text(self) -> str:

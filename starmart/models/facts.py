@@ -1,9 +1,8 @@
-"""The joins, measures and layout of the facts, shared by both stars, the refresh and the stream.
+"""The sales fact's joins, measures and layout, shared by both stars, the refresh and the stream.
 
 In this module ``dimensions`` gives the star's dimension tables by name.
 """
 
-import operator
 from collections.abc import Callable, Mapping
 from functools import partial
 from typing import NamedTuple
@@ -20,7 +19,7 @@ from starmart.operators import (
     project,
     require_keys,
 )
-from starmart.parallel import side_by_side
+from starmart.parallel import together
 from starmart.scratch import pin
 from starmart.sources import Tables
 
@@ -63,6 +62,27 @@ def with_period(dated_sales: DataFrame, period: str = DEFAULT_PERIOD) -> DataFra
     return dated_sales.withColumn(period, F.coalesce(SALES_PERIODS[period]("order_date"), F.lit(0)))
 
 
+class SalesSkew(NamedTuple):
+    """The hot keys of the three large joins of the sales fact."""
+
+    customers: HotKeys
+    products: HotKeys
+    orders: HotKeys
+
+    @classmethod
+    def of(
+        cls, orders: DataFrame, lines: DataFrame, customers: DataFrame, products: DataFrame
+    ) -> "SalesSkew":
+        """Sample the key columns of the four tables."""
+        found = together(
+            orders.sparkSession,
+            partial(HotKeys.on, "customer_number", orders, customers),
+            partial(HotKeys.on, "product_code", lines, products),
+            partial(HotKeys.on, "order_number", lines, orders),
+        )
+        return cls(*found)
+
+
 class SalesLookups(NamedTuple):
     """What sales need of the dimensions, cut down and stored once.
 
@@ -74,66 +94,54 @@ class SalesLookups(NamedTuple):
     add_date_keys: AddDateKeys
 
     @classmethod
-    def of(cls, dimensions: Tables, add_date_keys: AddDateKeys | None = None) -> "SalesLookups":
+    def of(
+        cls,
+        dimensions: Tables,
+        add_date_keys: AddDateKeys | None = None,
+        hot_reps: HotKeys | bool = True,
+    ) -> "SalesLookups":
         """Prepare the lookups. By default, date keys come from the table ``dim_date``."""
+        customers = lookup(
+            dimensions["dim_customer"],
+            dimensions["dim_employee"],
+            on=("sales_rep_employee_key", "employee_key"),
+            take=["employee_key", "office_key"],
+            hot_keys=hot_reps,
+        )
         products = project(dimensions["dim_product"], ["product_code", "product_key", "buy_price"])
-        jobs = [
-            lambda: pin(_customer_keys(dimensions), "customer-keys"),
+        stored = together(
+            products.sparkSession,
+            partial(pin, project(customers, ["customer_number", *_CUSTOMER_KEYS]), "customer-keys"),
             partial(pin, products, "product-costs"),
-        ]
+        )
 
         def from_calendar(rows: DataFrame, roles: Mapping[str, str]) -> DataFrame:
             return lookup_date_keys(rows, dimensions["dim_date"], roles)
 
-        stored = side_by_side(products.sparkSession, operator.call, jobs)
         return cls(*stored, add_date_keys or from_calendar)
 
-    def keyed_orders(self, orders: DataFrame) -> DataFrame:
+    def keyed_orders(self, orders: DataFrame, hot_keys: HotKeys | bool = True) -> DataFrame:
         """Order headers with their date, customer, employee and office keys, null on a miss.
 
         These keys are the same for all lines of an order, so they are looked up once per header.
         """
-        headers = lookup(orders, self.customers, "customer_number", _CUSTOMER_KEYS, hot_keys=True)
+        keyed = lookup(orders, self.customers, "customer_number", _CUSTOMER_KEYS, hot_keys=hot_keys)
         roles = {"order_date_key": "order_date", "shipped_date_key": "shipped_date"}
         columns = ["order_number", *roles, *_CUSTOMER_KEYS, "order_date", "order_status"]
-        return project(self.add_date_keys(headers, roles), columns, {"order_status": "status"})
+        return project(self.add_date_keys(keyed, roles), columns, {"order_status": "status"})
 
-    def costed_lines(self, lines: DataFrame) -> DataFrame:
+    def costed_lines(self, lines: DataFrame, hot_keys: HotKeys | bool = True) -> DataFrame:
         """Order lines with the key and cost of their product, null on a miss."""
         cost = ["product_key", "buy_price"]
-        return lookup(lines, self.products, "product_code", cost, hot_keys=True)
+        return lookup(lines, self.products, "product_code", cost, hot_keys=hot_keys)
 
-    def facts(self, orders: DataFrame, lines: DataFrame) -> DataFrame:
+    def facts(self, orders: DataFrame, lines: DataFrame, hot: SalesSkew | None = None) -> DataFrame:
         """``SALES_COLUMNS`` and the source's ``order_date`` for each line of the ``orders``.
 
         Lines meet the products while they are still narrow, and are widened by the last join only.
         """
-        numbers = lines.select("order_number"), orders.select("order_number")
-        jobs = [
-            partial(self.keyed_orders, orders),
-            partial(self.costed_lines, lines),
-            partial(HotKeys.between, *numbers),
-        ]
-        headers, costed, hot_orders = side_by_side(lines.sparkSession, operator.call, jobs)
-        paired = join_header_lines(headers, costed, "order_number", hot_orders)
+        hot = hot or SalesSkew.of(orders, lines, self.customers, self.products)
+        headers = self.keyed_orders(orders, hot.customers)
+        costed = self.costed_lines(lines, hot.products)
+        paired = join_header_lines(headers, costed, "order_number", hot.orders)
         return project(line_measures(paired), [*SALES_COLUMNS, "order_date"])
-
-
-def payment_facts(payments: DataFrame, customers: DataFrame, add_date_keys: AddDateKeys) -> DataFrame:
-    """The payments whose customer is known and whose date lies in the calendar."""
-    keyed = lookup(payments, customers, "customer_number", "customer_key", True, hot_keys=True)
-    dated = add_date_keys(keyed, {"payment_date_key": "payment_date"})
-    keys = ["payment_date_key", "customer_key"]
-    return require_keys(dated, keys).select(*keys, "check_number", "amount")
-
-
-def _customer_keys(dimensions: Tables) -> DataFrame:
-    """Each customer with the keys of their sales rep and of that rep's office."""
-    customers = lookup(
-        dimensions["dim_customer"],
-        dimensions["dim_employee"],
-        on=("sales_rep_employee_key", "employee_key"),
-        take=["employee_key", "office_key"],
-        hot_keys=True,
-    )
-    return project(customers, ["customer_number", *_CUSTOMER_KEYS])

@@ -3,13 +3,13 @@
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
 from starmart.functions import whole_number
 from starmart.models.calendar import calendar, calendar_span, key_within, order_date_range
-from starmart.models.facts import SalesLookups, payment_facts
+from starmart.models.facts import SalesLookups, SalesSkew
 from starmart.operators import (
     HotKeys,
     assign_keys,
@@ -18,6 +18,7 @@ from starmart.operators import (
     project,
     require_keys,
 )
+from starmart.parallel import together
 from starmart.sources import Tables
 
 # Each dimension needs those before it in its chain, and nothing from another chain.
@@ -96,14 +97,12 @@ class Star(ABC):
 
     def dim_customer(self) -> DataFrame:
         """Customers with the key of their sales rep, null if there is none or it is unknown."""
-        customers, rep = self.raw["raw_customers"], whole_number("sales_rep_employee_number")
-        staff = self.raw["raw_employees"].select("employee_number")
         customers = lookup(
-            customers,
+            self.raw["raw_customers"],
             self["dim_employee"],
-            on=(rep, "employee_number"),
+            on=(whole_number("sales_rep_employee_number"), "employee_number"),
             take={"sales_rep_employee_key": "employee_key"},
-            hot_keys=HotKeys.between(customers.select(rep), staff),
+            hot_keys=self.hot_reps,
         )
         return self.with_key(project(customers, _CUSTOMER_COLUMNS), "customer_key")
 
@@ -119,7 +118,16 @@ class Star(ABC):
 
     def fact_payments(self) -> DataFrame:
         """One row per payment whose customer and date both resolve."""
-        return payment_facts(self.raw["raw_payments"], self["dim_customer"], self.add_date_keys)
+        payments = self.raw["raw_payments"]
+        dated, customers, hot = together(
+            payments.sparkSession,
+            partial(self.add_date_keys, payments, {"payment_date_key": "payment_date"}),
+            lambda: self["dim_customer"],
+            partial(HotKeys.on, "customer_number", payments, self._keys_of("customer")),
+        )
+        keyed = lookup(dated, customers, "customer_number", "customer_key", True, hot_keys=hot)
+        keys = ["payment_date_key", "customer_key"]
+        return require_keys(keyed, keys).select(*keys, "check_number", "amount")
 
     def fact_sales(self) -> DataFrame:
         """One row per order line, with six dimension keys, its amount and its profit."""
@@ -127,7 +135,11 @@ class Star(ABC):
 
     def dated_sales(self) -> DataFrame:
         """The sales fact with the source's ``order_date``, which its date key may not tell."""
-        return self.sales_lookups().facts(self.raw["raw_orders"], self.raw["raw_orderdetails"])
+        orders, lines = self.raw["raw_orders"], self.raw["raw_orderdetails"]
+        sampled = self._keys_of("customer"), self._keys_of("product")
+        find_skew = partial(SalesSkew.of, orders, lines, *sampled)
+        lookups, skew = together(orders.sparkSession, self.sales_lookups, find_skew)
+        return lookups.facts(orders, lines, skew)
 
     def sales_lookups(self) -> SalesLookups:
         """What turns orders and their lines into sales facts of this star."""
@@ -137,6 +149,16 @@ class Star(ABC):
         """Add the calendar's key, under a new name, for each date column; null if it has none."""
         return lookup_date_keys(rows, self["dim_date"], roles)
 
+    @cached_property
+    def hot_reps(self) -> HotKeys:
+        """The employee numbers that too many customers name, or staff rows repeat, for one task."""
+        reps = self.raw["raw_customers"].select(whole_number("sales_rep_employee_number"))
+        return HotKeys.between(reps, self._keys_of("employee").select("employee_number"))
+
+    def _keys_of(self, subject: str) -> DataFrame:
+        """A stored table that has the natural keys of a dimension, and so is cheap to sample."""
+        return self.raw[f"raw_{subject}s"] if self._stored is None else self[f"dim_{subject}"]
+
 
 class NaturalStar(Star):
     """The star keyed by the source's own codes and numbers. Sales keep unresolved keys as null."""
@@ -153,6 +175,12 @@ class NaturalStar(Star):
         """The days from the first order date up to, but without, the last. Sunday is day 1."""
         return calendar(self["stg_date_range"].sparkSession, self._span, "sunday1")
 
+    def sales_lookups(self) -> SalesLookups:
+        """A rep's key is their number, so the hot reps are known already."""
+        spark = self["stg_date_range"].sparkSession
+        hot_reps, _ = together(spark, lambda: self.hot_reps, lambda: self._span)
+        return SalesLookups.of(self, self.add_date_keys, hot_reps)
+
     def add_date_keys(self, rows: DataFrame, roles: Mapping[str, str]) -> DataFrame:
         """The calendar has every day of its span, so its keys follow without a join."""
         return rows.withColumns({key: key_within(self._span, day) for key, day in roles.items()})

@@ -29,6 +29,7 @@ OrderBy = Column | str | Iterable[Column | str]
 _SLICE = "_slice"
 _ORIGIN = "_origin"
 _POSITION = "_position"
+_BOUND = "_bound"
 _BEFORE = "_before"
 _ENDS_SLICE = "_ends_slice"
 _PART = "_part"
@@ -136,22 +137,22 @@ def _with_slice_numbers(df: DataFrame, order: list[Column], slices: int) -> Data
     keys = [*map(sort_key, order), SortKey(F.col(_ORIGIN), descending=False, nulls_first=True)]
     rows = df.withColumns({_ORIGIN: F.spark_partition_id(), _SLICE: F.lit(0)})
     point = F.struct(*(key.value.alias(f"key_{i}") for i, key in enumerate(keys)))
-    share = min(1.0, _SAMPLED_PER_SLICE * slices / max(df.count(), 1))
-    sample = rows.sample(share, seed=0).repartition(1).sortWithinPartitions(*order, _ORIGIN)
-    points = [row[0] for row in sample.select(F.to_json(point)).collect()]
+    wanted = _SAMPLED_PER_SLICE * slices
+    sample = rows.sample(min(1.0, wanted / max(df.count(), 1)), seed=0).orderBy(*order, _ORIGIN)
+    points = [row[0] for row in sample.select(F.to_json(point)).take(2 * wanted)]
     chosen = [points[i * len(points) // slices] for i in range(1, slices)] if points else []
     bound_type = ArrayType(rows.select(point).schema[0].dataType)
     bounds = F.from_json(F.lit(f"[{', '.join(chosen)}]"), bound_type)
 
+    bound, number, beyond = F.col(_BOUND), F.col(_SLICE), F.lit(False)
+    for i, key in reversed(list(enumerate(keys))):
+        limit = bound[f"key_{i}"]
+        beyond = F.when(key.value.eqNullSafe(limit), beyond).otherwise(key.sorts_after(limit))
+    advances = (bound.isNotNull() & beyond).cast("int")
     for step in (2**power for power in reversed(range(len(chosen).bit_length()))):
-        bound = F.get(bounds, F.col(_SLICE) + (step - 1))
-        beyond = F.lit(False)
-        for i, key in reversed(list(enumerate(keys))):
-            limit = bound[f"key_{i}"]
-            beyond = F.when(key.value.eqNullSafe(limit), beyond).otherwise(key.sorts_after(limit))
-        advance = F.when(bound.isNotNull() & beyond, step).otherwise(0)
-        rows = rows.withColumn(_SLICE, F.col(_SLICE) + advance)
-    return rows.drop(_ORIGIN)
+        rows = rows.withColumn(_BOUND, F.get(bounds, number + (step - 1)))
+        rows = rows.withColumn(_SLICE, number + advances * step)
+    return rows.drop(_ORIGIN, _BOUND)
 
 
 def _slice_count(df: DataFrame) -> int:

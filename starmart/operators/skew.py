@@ -29,13 +29,18 @@ class HotKeys:
     """The number of parts that each side's rows of a hot key are cut into, by the key's hash.
 
     A key is hot if it makes up more than one task's share of a join's work. So there are fewer hot
-    keys than ``tasks``, and none has to be left out.
+    keys than tasks, and none has to be left out. ``null_parts`` is for left rows without a key.
     """
 
-    tasks: int
     key_types: Sequence[DataType]
     left_parts: Mapping[int, int]
     right_parts: Mapping[int, int]
+    null_parts: int
+
+    @classmethod
+    def on(cls, key: str, left: DataFrame, right: DataFrame) -> "HotKeys":
+        """The hot keys of a join on a column that both sides have."""
+        return cls.between(left.select(named(key)), right.select(named(key)))
 
     @classmethod
     def between(cls, left_keys: DataFrame, right_keys: DataFrame) -> "HotKeys":
@@ -50,26 +55,31 @@ class HotKeys:
             keys.toDF(*names).sample(_SAMPLED_SHARE, side).selectExpr("*", f"{side} AS side")
             for side, keys in enumerate((left_keys, right_keys))
         )
-        sample = left.union(right).where(" AND ".join(f"{name} IS NOT NULL" for name in names))
-        counts = sample.groupBy(F.xxhash64(*names).alias("key")).agg(
-            F.expr("count_if(side = 0) AS lefts"), F.expr("count_if(side = 1) AS rights")
+        sample = left.union(right)
+        complete = " AND ".join(f"{name} IS NOT NULL" for name in names)
+        key = f"struct(false AS is_total, if({complete}, xxhash64({', '.join(names)}), NULL) AS key)"
+        counted = sample.where(f"side = 0 OR {complete}").selectExpr(
+            "side", f"inline(array({key}, struct(true AS is_total, NULL AS key)))"
         )
-        # Reading a key's rows and making their pairs. Keys that are too rare are summed as null.
-        works = counts.selectExpr(
-            f"if(lefts + rights >= {_RELIABLE_ROWS}, struct(key, lefts, rights), NULL) AS sampled",
-            f"lefts + rights + lefts * (rights / {_SAMPLED_SHARE}D) AS work",
+        counts = counted.groupBy("is_total", "key").agg(
+            F.expr("count_if(side = 0) AS lefts"),
+            F.expr("count_if(side = 1) AS rights"),
+            F.expr(f"if(rights < {_RELIABLE_ROWS}, 0, lefts / {_SAMPLED_SHARE}D * rights) AS pairs"),
         )
-        sums = works.rollup("sampled").agg(F.sum("work").alias("work"))
-        # These are the total, perhaps the rare keys together, and all keys that can be hot.
-        heaviest = sums.orderBy(F.desc("work")).take(tasks + 2)
+        # A key's work is reading its rows and, if the right side repeats it, making their pairs.
+        heaviest = counts.orderBy(F.expr("struct(is_total, lefts + rights + pairs)").desc())
+        rows = heaviest.take(tasks + 1)
+        total = sum(row.lefts + row.rights if row.is_total else row.pairs for row in rows)
 
         left_parts, right_parts = {}, {}
-        for sampled, work in heaviest:
-            if sampled and (parts := math.ceil(tasks * work / heaviest[0].work)) > 1:
-                key, lefts, rights = sampled
+        for _, key, lefts, rights, pairs in rows[1:]:
+            parts = math.ceil(tasks * (lefts + rights + pairs) / total)
+            if parts > 1 and lefts + rights >= _RELIABLE_ROWS:
                 across = min(parts, max(1, round(math.sqrt(parts * rights / max(lefts, 1)))))
                 left_parts[key], right_parts[key] = math.ceil(parts / across), across
-        return cls(tasks, [sample.schema[name].dataType for name in names], left_parts, right_parts)
+        null_parts = left_parts.pop(None, 1)
+        key_types = [field.dataType for field in sample.schema[: len(names)]]
+        return cls(key_types, left_parts, right_parts, null_parts)
 
     def join(
         self, left: DataFrame, right: DataFrame, keys: Sequence[tuple[Column, Column]], how: str
@@ -77,19 +87,20 @@ class HotKeys:
         """The ``"inner"`` or ``"left"`` join on pairs of keys. The sides must share no column name.
 
         Each side's rows of a hot key are salted into that side's parts, and repeated for every part
-        of the other side. Rows with a null key match nothing and are spread over all tasks.
+        of the other side.
         """
         ours, theirs = zip(*keys)
+        equal_keys = list(map(operator.eq, ours, theirs))
+        if not self.left_parts and self.null_parts == 1:
+            return left.join(right, equal_keys, how)
         lefts, rights = _parts_of_key(self.left_parts), _parts_of_key(self.right_parts)
         keyless = reduce(operator.or_, (key.isNull() for key in ours))
-        salted_left = self._salted(left, ours, F.when(keyless, self.tasks).otherwise(lefts), rights)
+        own_parts = F.when(keyless, self.null_parts).otherwise(lefts)
+        salted_left = self._salted(left, ours, own_parts, rights)
         salted_right = self._salted(right, theirs, rights, lefts)
         joined = salted_left.toDF(*left.columns, _KEY_HASH, _LEFT_PART, _RIGHT_PART).join(
             salted_right.drop(_KEY_HASH).toDF(*right.columns, "_own_part", "_met_part"),
-            [
-                *(our_key == their_key for our_key, their_key in keys),
-                F.expr(f"{_LEFT_PART} = _met_part AND {_RIGHT_PART} = _own_part"),
-            ],
+            [*equal_keys, F.expr(f"{_LEFT_PART} = _met_part AND {_RIGHT_PART} = _own_part")],
             how,
         )
         # A key that crowds the right side has matches, though perhaps not in each of its parts.

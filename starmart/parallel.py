@@ -1,9 +1,10 @@
 """Submitting independent Spark jobs at the same time."""
 
+import operator
 from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -27,3 +28,8 @@ def side_by_side(
             for item in items
         ]
     return [item.result() for item in running]
+
+
+def together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    """The results of different jobs that run side by side."""
+    return side_by_side(spark, operator.call, jobs)

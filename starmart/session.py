@@ -12,6 +12,8 @@ STARTUP_SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "2",
     # One build generates more classes than the default cache of 100 keeps compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Listing a few years of monthly partitions is quicker than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Recording the Python call site of each expression makes plans slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

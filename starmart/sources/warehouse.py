@@ -164,7 +164,8 @@ class Schema:
     def _registered_as(self, table: str) -> str | None:
         if not self._in_catalog(table):
             return None
-        return self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(table)} ('stamp')").collect()[0][1]
+        [found] = self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(table)} ('stamp')").collect()
+        return found.value
 
     def _register(self, table: str, version: Version) -> None:
         log = version.change_log()
@@ -191,16 +192,16 @@ class Schema:
 
     def _unregister(self, table: str) -> None:
         """Take a table and its parts out of the catalog. They are external, so their files stay."""
-        if stamp := self._registered_as(table):
-            self.spark.sql(f"DROP {stamp.split()[0]} {self.qualified(table)}")
-        for part in (table + suffix for suffix in PART_SUFFIXES):
-            if self._in_catalog(part):
-                self.spark.sql(f"DROP TABLE {self.qualified(part)}")
+        if self._in_catalog(table + _STORED):
+            self.spark.sql(f"DROP VIEW IF EXISTS {self.qualified(table)}")
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table + _CHANGES)}")
+            table += _STORED
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
 
 
 def _stamp(version: Version, log: ChangeLog | None) -> str:
-    """How a version is registered, and which one it is."""
-    return f"{'VIEW' if log else 'TABLE'} {version.number}"
+    """What the catalog notes of a table, to tell whether it is up to date."""
+    return f"version {version.number}{' with changes' if log else ''}"
 
 
 def _write(df: DataFrame, version: Version) -> None:
