@@ -3,9 +3,8 @@
 import hashlib
 import json
 import os
-from array import array
-from functools import lru_cache
-from itertools import pairwise
+import re
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -13,22 +12,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.llm.arrays import cut_bytes, expand, offsets_of, text_bytes
+from starmart.llm.merging import ABSORBED, Merges
 from starmart.llm.runtime import batch_function
 
 # The pieces within which a byte-level tokenizer merges.
 _PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
-# The bytes with which a white space character can begin in UTF-8.
-_WHITE_SPACE_STARTS = b" \t\n\v\f\r\xc2\xe1\xe2\xe3"
 # Options of a BPE model that would change its merges.
 _UNSUPPORTED = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
 
-_CACHED_WORDS = 400_000
-_NO_MERGE = 2**62
-
 
 class BytePairTokenizer:
     """Column functions for a byte-level BPE vocabulary in the ``tokenizers`` JSON format.
@@ -45,11 +41,11 @@ class BytePairTokenizer:
 
     def encode(self, text: Column | str) -> Column:
         """The token ids of a whole text. A null or empty text has none."""
-        return batch_function(self._encode, "array<int>")(text)
+        return batch_function(self._encode, "array<int>")(F.make_valid_utf8(text))
 
     def count(self, text: Column | str) -> Column:
         """The number of ids that ``encode`` gives, without sending them back to the JVM."""
-        return batch_function(self._count, "long")(text)
+        return batch_function(self._count, "long")(F.make_valid_utf8(text))
 
     def decode(self, ids: Column | str) -> Column:
         """The text of token ids.
@@ -74,91 +70,43 @@ class BytePairTokenizer:
         return _worker_vocabularies[self._digest]
 
 
-def merge_pairs(
-    symbols: list[int], ranks: dict[tuple[int, int], int], merged: list[int]
-) -> list[int]:
-    """Merge the leftmost pair of lowest rank, into ``merged[rank]``, until no pair has a rank.
-
-    Leaf ``i`` of the tree holds ``rank * width + i`` for the pair that starts at position ``i``,
-    and every other node the least of its children, so the root names the next merge. A merge
-    changes three leaves, which makes a piece of ``n`` bytes take ``O(n log n)`` steps.
-    """
-    length = len(symbols)
-    width = 1 << (length - 1).bit_length()
-    tree = [_NO_MERGE] * (2 * width)
-    for position, pair in enumerate(pairwise(symbols)):
-        if (rank := ranks.get(pair)) is not None:
-            tree[width + position] = rank * width + position
-    for node in range(width - 1, 0, -1):
-        left, right = tree[2 * node], tree[2 * node + 1]
-        tree[node] = left if left < right else right
-
-    def update(position: int, rank: int | None) -> None:
-        node = width + position
-        least = _NO_MERGE if rank is None else rank * width + position
-        while node and tree[node] != least:
-            tree[node] = least
-            if tree[node ^ 1] < least:
-                least = tree[node ^ 1]
-            node >>= 1
-
-    # Positions are linked to their living neighbours; the extra one pairs with nothing.
-    alive = [*symbols, None]
-    before, after = list(range(-1, length)), list(range(1, length + 1))
-    while tree[1] != _NO_MERGE:
-        rank, position = divmod(tree[1], width)
-        absorbed = after[position]
-        previous, following = before[position], after[absorbed]
-        symbol = alive[position] = merged[rank]
-        alive[absorbed] = None
-        after[position], before[following] = following, position
-        update(absorbed, None)
-        if previous >= 0:
-            update(previous, ranks.get((alive[previous], symbol)))
-        update(position, ranks.get((symbol, alive[following])))
-    return [symbol for symbol in alive if symbol is not None]
-
-
 class _Vocabulary:
-    """The tables of one tokenizer file, and a bounded cache of the words encoded with them."""
+    """The tables of one tokenizer file."""
 
     def __init__(self, definition: dict):
         ids = definition["model"]["vocab"]
         merges = [m.split(" ") if isinstance(m, str) else m for m in definition["model"]["merges"]]
         alphabet = _byte_alphabet()
-        self._byte_ids = [ids[character] for character in alphabet]
-        self._ranks = {(ids[left], ids[right]): rank for rank, (left, right) in enumerate(merges)}
-        self._merged = [ids[left + right] for left, right in merges]
+        self._byte_ids = np.array([ids[character] for character in alphabet], np.int32)
+        self._merges = Merges([(ids[left], ids[right], ids[left + right]) for left, right in merges])
 
-        self._special = {token["content"]: token["id"] for token in definition["added_tokens"]}
-        longest_first = map(regex.escape, sorted(self._special, key=len, reverse=True))
-        self._around_special = regex.compile(f"({'|'.join(longest_first) or '(?!)'})")
-        self._starts_word = np.ones(256, bool)
-        self._starts_word[[*_WHITE_SPACE_STARTS, *(s.encode()[0] for s in self._special)]] = False
+        special = {token["content"]: token["id"] for token in definition["added_tokens"]}
+        self._special = {token.encode(): number for token, number in special.items()}
+        longest_first = map(re.escape, sorted(self._special, key=len, reverse=True))
+        self._special_pattern = re.compile(b"|".join(longest_first) or b"(?!)")
+        self._is_boundary = _certain_boundaries()
 
         to_bytes = {ord(character): byte for byte, character in enumerate(alphabet)}
-        ordinary = (token for token in ids if token not in self._special)
+        ordinary = (token for token in ids if token not in special)
         spelling = {ids[token]: token.translate(to_bytes).encode("latin-1") for token in ordinary}
-        spelling |= {number: token.encode() for token, number in self._special.items()}
+        spelling |= {number: token for token, number in self._special.items()}
         # The last entry is empty and stands for every unknown id.
         self._spellings = pa.array([spelling.get(i, b"") for i in range(max(spelling) + 2)])
-        self._word_ids = lru_cache(_CACHED_WORDS)(self._encode_word)
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """Encode each distinct word of the batch once, and lay the results out in text order.
-
-        A word here begins at a space that is followed by no white space, where a piece always does.
-        """
+        """Encode each distinct word of the batch once, and lay the results out in text order."""
         content, offsets = text_bytes(texts)
-        is_cut = np.zeros(len(content) + 1, bool)
-        is_cut[:-2] = (content[:-1] == ord(" ")) & self._starts_word[content[1:]]
+        is_cut = np.ones(len(content) + 1, bool)
+        is_cut[1:-1] = self._is_boundary[content[:-1].astype(np.uint16) << 8 | content[1:]]
         is_cut[offsets] = True
+        if self._special_pattern.search(content):
+            for text_start, text_end in pairwise(offsets.tolist()):
+                for token in self._special_pattern.finditer(content, text_start, text_end):
+                    is_cut[token.start() : token.end()] = False
+                    is_cut[[*token.span()]] = True
         cuts = np.flatnonzero(is_cut)
         words = cut_bytes(content, cuts).dictionary_encode()
-        encoded = list(map(self._word_ids, words.dictionary.to_numpy(zero_copy_only=False)))
-        known = np.frombuffer(b"".join(encoded), np.int32)
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // known.itemsize
-        ids, word_offsets = expand(known, offsets_of(lengths), words.indices.to_numpy())
+        ids, word_offsets = expand(*self._encode_words(words.dictionary), words.indices.to_numpy())
         text_offsets = word_offsets[np.searchsorted(cuts, offsets)]
         return pa.ListArray.from_arrays(pa.array(text_offsets, pa.int32()), ids)
 
@@ -172,21 +120,45 @@ class _Vocabulary:
         texts = cut_bytes(content, token_offsets[offsets]).to_pylist()
         return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
-    def _encode_word(self, word: bytes) -> bytes:
-        ids = array("i")
-        for part in self._around_special.split(word.decode(errors="replace")):
-            if part in self._special:
-                ids.append(self._special[part])
-                continue
-            for piece in _PIECES.findall(part):
-                symbols = [self._byte_ids[byte] for byte in piece.encode()]
-                ids.fromlist(merge_pairs(symbols, self._ranks, self._merged))
-        return ids.tobytes()
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in a row, and the offsets that divide them."""
+        content, offsets = text_bytes(words)
+        symbols = self._byte_ids[content]
+        is_cut = np.zeros(len(content) + 1, bool)
+        is_cut[offsets] = True
+        one_piece = pc.match_substring_regex(words.cast(pa.large_string()), r"^ ?\pL+$")
+        others = np.flatnonzero(~one_piece.to_numpy(zero_copy_only=False))
+        inner_cuts = []
+        for start, word in zip(offsets[others].tolist(), words.take(others).to_pylist()):
+            if word in self._special:
+                symbols[start : start + len(word)] = ABSORBED
+                symbols[start] = self._special[word]
+            else:
+                sizes = map(len, map(str.encode, _PIECES.findall(word.decode())))
+                inner_cuts += accumulate(sizes, initial=start)
+        is_cut[inner_cuts] = True
+        self._merges.apply(symbols, np.flatnonzero(is_cut))
+        remaining = symbols != ABSORBED
+        return symbols[remaining], offsets_of(remaining)[offsets]
 
 
 _worker_vocabularies: dict[str, _Vocabulary] = {}
 
 
+def _certain_boundaries() -> np.ndarray:
+    """For each pair of bytes, whether a text has the same pieces if it is cut between them.
+
+    It has after an ASCII letter that other ASCII follows, and where a run of white space begins.
+    """
+    letter, plain, space = (
+        np.array([test(bytes([byte])) for byte in range(256)])
+        for test in (bytes.isalpha, bytes.isascii, bytes.isspace)
+    )
+    ends_space = np.zeros(256, bool)
+    ends_space[[c.encode()[-1] for c in map(chr, range(0x3001)) if c.isspace()]] = True
+    return (np.outer(letter, plain & ~letter) | np.outer(~ends_space, space)).ravel()
+
+
 def _byte_alphabet() -> list[str]:
     """The character for each byte: itself if visible in Latin-1, else the next from U+0100."""
     spare = iter(range(256, 512))

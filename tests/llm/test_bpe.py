@@ -3,12 +3,14 @@ import random
 from itertools import pairwise
 from pathlib import Path
 
+import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from starmart.llm.bpe import BytePairTokenizer, merge_pairs
+from starmart.llm.bpe import BytePairTokenizer
+from starmart.llm.merging import ABSORBED, Merges
 from starmart.llm.token_counts import length_histogram, length_quantiles, truncated_totals
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import assert_rows, frame
@@ -26,14 +28,23 @@ def tokenizer(spark):
     return BytePairTokenizer(spark)
 
 
-@given(st.lists(st.integers(0, 2), min_size=1, max_size=70))
-def test_the_tree_merges_as_a_scan_for_the_leftmost_lowest_rank_does(symbols):
-    ranks = {pair: rank for rank, pair in enumerate(RULES)}
-    expected = list(symbols)
-    while found := [(ranks[pair], i) for i, pair in enumerate(pairwise(expected)) if pair in ranks]:
+def merged_by_scanning(symbols):
+    ranks, symbols = {pair: rank for rank, pair in enumerate(RULES)}, list(symbols)
+    while found := [(ranks[pair], i) for i, pair in enumerate(pairwise(symbols)) if pair in ranks]:
         rank, i = min(found)
-        expected[i : i + 2] = [3 + rank]
-    assert merge_pairs(symbols, ranks, [3 + rank for rank in ranks.values()]) == expected
+        symbols[i : i + 2] = [3 + rank]
+    return symbols
+
+
+@pytest.mark.parametrize("copies", [1, 30])
+@settings(deadline=None)
+@given(pieces=st.lists(st.lists(st.integers(0, 2), min_size=1, max_size=70), max_size=5))
+def test_trees_merge_as_a_scan_for_the_leftmost_lowest_rank_does(pieces, copies):
+    symbols = np.array([symbol for piece in pieces * copies for symbol in piece], int)
+    bounds = np.cumsum([0, *map(len, pieces * copies)])
+    Merges([(*pair, 3 + rank) for rank, pair in enumerate(RULES)]).apply(symbols, bounds)
+    expected = [symbol for piece in pieces for symbol in merged_by_scanning(piece)]
+    assert symbols[symbols != ABSORBED].tolist() == expected * copies
 
 
 def test_ids_equal_the_librarys_and_decode_to_the_text(tokenizer, library):
