@@ -92,6 +92,7 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
 
     rows = result.withColumn("text", BytePairTokenizer(spark).decode("token_ids")).collect()
     assert all(row.text == clean[row.doc_id] and row.size == "mine" for row in rows)
+    assert all(row.round_trip and row.n_tokens == len(row.token_ids) for row in rows)
     rare = sorted(row.doc_id for row in rows if row.source is None)
     assert rare == sorted([*range(10)] * 3) and len(rows) == 90
 
