@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart import plans, quality
 from starmart.models import STAR_TABLES, GeneratedStar, NaturalStar
+from starmart.models.facts import with_period
 from starmart.scratch import scratch_folder
 from starmart.sources import Schema
 from tests.support import assert_rows, final_plan, jan
@@ -37,7 +38,8 @@ def test_a_stage_is_retried_once_then_stops_its_dependants_and_a_restart_complet
     assert not {"dim_customer", "fact_sales", "fact_payments"} & attempts.keys()
 
     plans.build_star_elt(awkward, warehouse)
-    expected = NaturalStar(awkward)
+    star = NaturalStar(awkward)
+    expected = ChainMap({"fact_sales": with_period(star.dated_sales())}, star)
     for table in ("stg_date_range", *STAR_TABLES):
         assert_rows(warehouse.star[table], expected[table])
 
