@@ -4,10 +4,10 @@ The classes are exactly those that aligning every pair in every bucket would giv
 how they are reached:
 
 1. Equal texts become one node, named by their least id.
-2. Each node is aligned with one partner, the most central node that shares a bucket with it. That
-   settles a family of copies, however large, with one alignment per member.
-3. A node leaves a crowded bucket if too many of its shingles occur in no other crowded node. That
+2. A node leaves a crowded bucket if too many of its shingles occur in no other crowded node. That
    empties the buckets which a common passage fills with otherwise unrelated texts.
+3. Each node is aligned with one partner, the most central node that shares a bucket with it. That
+   settles a family of copies, however large, with one alignment per member.
 4. The nodes that are still apart from their bucket's main class are screened against the bucket,
    in tiles of bounded size, and aligned with whatever the screen cannot rule out.
 """
@@ -42,11 +42,11 @@ def duplicate_classes(
         sketched = steps.store(sketched, "sketches")
         nodes = steps.store(_distinct_texts(sketched), "distinct-texts")
         candidates = steps.store(_with_texts(_sharing_buckets(nodes), texts), "candidates")
+        members = steps.store(_hopeful_members(candidates, method, tile_rows), "members")
 
-        central = steps.store(_central_partners(candidates), "central-pairs")
+        central = steps.store(_central_partners(members), "central-pairs")
         stars = steps.store(_verified(central, candidates, method), "central-links")
-        members = steps.store(_hopeful_members(candidates, stars, method, tile_rows), "members")
-        rest = steps.store(_screened_pairs(members, method, tile_rows), "other-pairs")
+        rest = steps.store(_screened_pairs(members, stars, method, tile_rows), "other-pairs")
         links = stars.unionByName(steps.store(_verified(rest, candidates, method), "other-links"))
 
         roots = nodes.join(connected_components(links, steps), "node", "left")
@@ -90,56 +90,56 @@ def _with_texts(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     return once.join(nodes.hint("shuffle_hash"), "node")
 
 
-def _central_partners(candidates: DataFrame) -> DataFrame:
-    """Pair each node with the most central one in any of its buckets, unless it is that itself."""
-    members = candidates.select("node", "centrality", F.explode("buckets.bucket").alias("bucket"))
-    centres = members.groupBy("bucket").agg(F.max(F.struct("centrality", "node")).alias("centre"))
-    offers = salted_join(members.select("node", "bucket"), centres, "bucket", "node")
-    best = offers.groupBy("node").agg(F.max("centre")["node"].alias("partner"))
-    return best.where("node != partner")
+def _hopeful_members(candidates: DataFrame, method: OrderMinHash, crowd: int) -> DataFrame:
+    """Each node with its parity and those of its buckets in which it may have a near duplicate.
 
-
-def _verified(pairs: DataFrame, candidates: DataFrame, method: OrderMinHash) -> DataFrame:
-    texts = candidates.select("node", "text")
-    pairs = salted_join(pairs, texts, "node", "partner")
-    pairs = salted_join(pairs, texts.toDF("partner", "other"), "partner", "node")
-    aligned = batch_function(method.aligned, "boolean")("text", "other")
-    return pairs.where(aligned).select("node", "partner")
-
-
-def _hopeful_members(
-    candidates: DataFrame, stars: DataFrame, method: OrderMinHash, crowd: int
-) -> DataFrame:
-    """Each node with its parity, a ``label`` of its class so far, and the buckets worth a look."""
+    Of equally central nodes, the one with the fewest shingles of its own counts as more central.
+    """
     crowded = candidates.where(F.exists("buckets", lambda bucket: bucket["members"] > crowd))
     shingles = batch_function(method.labelled, "array<long>")("text").alias("shingles")
     uses = crowded.select("node", shingles).select("node", F.explode("shingles").alias("shingle"))
     holders = uses.groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("uses"))
     unshared = holders.where("uses = 1").groupBy("node").agg(F.count("*").alias("unshared"))
-    most_matches = F.col("size") - F.coalesce("unshared", F.lit(0))
+    most_matches = F.col("size") - F.col("unshared")
 
     def hopeful(bucket: Column) -> Column:
         together = F.col("size") + F.greatest(bucket["shortest"], most_matches)
         return (bucket["members"] <= crowd) | (most_matches >= method.matching_share * together)
 
     parity = batch_function(method.parities, "binary")("text").alias("parity")
-    nodes = candidates.select("node", "size", "buckets", parity)
-    return (
-        nodes.join(unshared, "node", "left")
-        .join(stars, "node", "left")
-        .select(
-            "node",
-            "size",
-            "parity",
-            F.coalesce("partner", "node").alias("label"),
-            F.filter("buckets", hopeful)["bucket"].alias("buckets"),
-        )
-    )
+    nodes = candidates.select("node", "size", "centrality", "buckets", parity)
+    nodes = nodes.join(unshared, "node", "left").fillna(0, "unshared")
+    centrality = F.struct("centrality", (-F.col("unshared")).alias("plainness")).alias("centrality")
+    buckets = F.filter("buckets", hopeful)["bucket"].alias("buckets")
+    return nodes.select("node", "size", "parity", centrality, buckets)
+
 
+def _central_partners(nodes: DataFrame) -> DataFrame:
+    """Pair each node with the most central one in any of its buckets, unless it is that itself."""
+    members = nodes.select("node", "centrality", F.explode("buckets").alias("bucket"))
+    centres = members.groupBy("bucket").agg(F.max(F.struct("centrality", "node")).alias("centre"))
+    offers = salted_join(members.select("node", "bucket"), centres, "bucket", "node")
+    best = offers.groupBy("node").agg(F.max("centre")["node"].alias("partner"))
+    return best.where("node != partner")
 
-def _screened_pairs(nodes: DataFrame, method: OrderMinHash, tile_rows: int) -> DataFrame:
-    """The pairs that share a bucket but no label, and that may be near duplicates."""
-    members = nodes.withColumn("bucket", F.explode("buckets")).drop("buckets")
+
+def _verified(pairs: DataFrame, candidates: DataFrame, method: OrderMinHash) -> DataFrame:
+    """The pairs whose texts align well enough."""
+    ends = pairs.withColumn("pair", F.hash("node", "partner"))
+    ends = ends.withColumn("end", F.explode(F.array("node", "partner")))
+    fetched = salted_join(ends, candidates.selectExpr("node AS end", "text"), "end", "pair")
+    both = fetched.groupBy("node", "partner").agg(F.expr("min(text) a"), F.expr("max(text) b"))
+    return both.where(batch_function(method.aligned, "boolean")("a", "b")).select("node", "partner")
+
+
+def _screened_pairs(
+    nodes: DataFrame, stars: DataFrame, method: OrderMinHash, tile_rows: int
+) -> DataFrame:
+    """The pairs that share a bucket but not the centre of a star, and may be near duplicates."""
+    label = F.coalesce("partner", "node").alias("label")
+    members = nodes.join(stars, "node", "left").select(
+        "node", "size", "parity", label, "buckets", F.explode("buckets").alias("bucket")
+    )
     main = F.max(F.struct("count", "label"))
     layouts = members.groupBy("bucket", "label").count().groupBy("bucket")
     layouts = layouts.agg(
@@ -157,8 +157,9 @@ def _screened_pairs(nodes: DataFrame, method: OrderMinHash, tile_rows: int) -> D
     members = members.withColumn("own", own).withColumn("met", F.explode(to_meet))
     # Bit 1 marks the tile's first block and bit 2 its second; a pair needs both.
     sides = F.expr("int(own <= met) + 2 * int(own >= met)").alias("sides")
+    earlier = F.filter("buckets", lambda other: other < F.col("bucket")).alias("earlier")
     tiles = members.groupBy("bucket", F.least("own", "met"), F.greatest("own", "met")).agg(
-        F.collect_list(F.struct("size", "node", "label", sides, "parity")).alias("members")
+        F.collect_list(F.struct("size", "node", "label", sides, earlier, "parity")).alias("members")
     )
     pairs = tiles.select(batch_function(method.possible_pairs, PAIRS)("members").alias("pairs"))
-    return pairs.select(F.inline("pairs")).distinct()
+    return pairs.select(F.inline("pairs"))
