@@ -34,7 +34,8 @@ def sales_waterfall(raw: Tables) -> DataFrame:
     per_order = one_row_per_key(counted_orders(star), "order_number", *counts)
     products = one_row_per_key(star["dim_product"], "product_code", F.count("*").alias("products"))
     lines = lookup(raw["raw_orderdetails"], products, "product_code", "products", hot_keys=True)
-    lines = lookup(lines, per_order, "order_number", ["orders", "headers"], hot_keys=hot_orders(raw))
+    hot = hot_orders(raw)
+    lines = lookup(lines, per_order, "order_number", ["orders", "headers"], hot_keys=hot)
 
     added_rows = {
         "source_lines": "1",

@@ -11,14 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import date_key, month_key
-from starmart.operators import (
-    HotKeys,
-    join_header_lines,
-    lookup,
-    lookup_date_keys,
-    project,
-    require_keys,
-)
+from starmart.operators import HotKeys, join_header_lines, lookup, lookup_date_keys, project
 from starmart.parallel import together
 from starmart.scratch import pin
 from starmart.sources import Tables

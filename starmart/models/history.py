@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from starmart.operators import require_keys, with_previous
+from starmart.scratch import pin
 from starmart.sources.schemas import NEWEST_FIRST, OLDEST_FIRST
 
 
@@ -15,6 +16,7 @@ def status_history(updates: DataFrame) -> DataFrame:
     versions = require_keys(updates, "order_number").select("order_number", "status", *OLDEST_FIRST)
     starts_spell = "previous IS NULL OR previous.status IS DISTINCT FROM status"
     starts = with_previous(versions, "status", OLDEST_FIRST, "order_number", where=starts_spell)
+    starts = pin(starts.drop("previous"), "spell-starts")
     spells = with_previous(starts, "captured_at", NEWEST_FIRST, "order_number", name="next")
     return spells.selectExpr(
         "order_number", "status", "captured_at AS valid_from", "next.captured_at AS valid_to"

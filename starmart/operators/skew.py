@@ -57,15 +57,15 @@ class HotKeys:
         )
         sample = left.union(right)
         complete = " AND ".join(f"{name} IS NOT NULL" for name in names)
-        key = f"struct(false AS is_total, if({complete}, xxhash64({', '.join(names)}), NULL) AS key)"
+        key = f"if({complete}, xxhash64({', '.join(names)}), NULL)"
         counted = sample.where(f"side = 0 OR {complete}").selectExpr(
-            "side", f"inline(array({key}, struct(true AS is_total, NULL AS key)))"
+            "side", f"stack(2, false, {key}, true, bigint(NULL)) AS (is_total, key)"
         )
         counts = counted.groupBy("is_total", "key").agg(
-            F.expr("count_if(side = 0) AS lefts"),
-            F.expr("count_if(side = 1) AS rights"),
-            F.expr(f"if(rights < {_RELIABLE_ROWS}, 0, lefts / {_SAMPLED_SHARE}D * rights) AS pairs"),
+            F.expr("count_if(side = 0) AS lefts"), F.expr("count_if(side = 1) AS rights")
         )
+        pairs = f"if(rights < {_RELIABLE_ROWS}, 0, lefts / {_SAMPLED_SHARE}D * rights) AS pairs"
+        counts = counts.selectExpr("*", pairs)
         # A key's work is reading its rows and, if the right side repeats it, making their pairs.
         heaviest = counts.orderBy(F.expr("struct(is_total, lefts + rights + pairs)").desc())
         rows = heaviest.take(tasks + 1)
@@ -114,8 +114,8 @@ class HotKeys:
         key_hash = F.xxhash64(*map(Column.cast, keys, self.key_types))
         # Unlike a random salt, this sends a row the same way when its task is run again. Text is
         # left out so that it need not be read, and the partition tells equal rows apart.
-        narrow = [named(f.name) for f in df.schema if isinstance(f.dataType, NumericType | DateType)]
-        salt = F.pmod(F.hash(F.spark_partition_id(), *narrow), own_parts)
+        narrow = [f.name for f in df.schema if isinstance(f.dataType, NumericType | DateType)]
+        salt = F.pmod(F.hash(F.spark_partition_id(), *map(named, narrow)), own_parts)
         own = F.when(own_parts == 1, 0).otherwise(salt)
         salted = df.withColumn(_KEY_HASH, key_hash).withColumn("_salt", own)
         return salted.select("*", F.explode(F.sequence(F.lit(0), other_parts - 1)))

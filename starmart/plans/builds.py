@@ -78,7 +78,8 @@ def publish_natural_star(
 
     def replace(table: str) -> None:
         if table == "fact_sales":
-            store_sales_fact(star, target, table, "order_day" if daily_partitions else "order_month")
+            period = "order_day" if daily_partitions else "order_month"
+            store_sales_fact(star, target, table, period)
         else:
             partition_by = _DATE_KEYS[table] if daily_partitions and table in FACTS else None
             target.materialize_table(table, star.compute(table), partition_by)

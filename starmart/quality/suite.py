@@ -66,7 +66,7 @@ _FAILURE_COUNTS = {
 
 _TABLE_ARGUMENTS = ("to", "compare")
 
-# The SQLSTATE classes of faults in a query or its data: cardinality, data, syntax and raised errors.
+# The SQLSTATE classes of faults in a query or its data: cardinality, data, syntax and raised.
 _CHECK_FAULTS = ("21", "22", "42", "P0")
 _SQL_STATE = re.compile(r"SQLSTATE: (\w{5})")
 # A missing or unreadable file has one of these classes, but is a fault of the storage.

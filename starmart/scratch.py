@@ -51,8 +51,8 @@ def pin(df: DataFrame, label: str) -> DataFrame:
     """Compute ``df`` once, store it in the scratch folder and return the stored rows.
 
     This cuts the lineage and survives the loss of any executor. Unlike an RDD checkpoint, a
-    Parquet table lets later steps prune columns and tells the optimizer its true size. It lasts until
-    the application ends, or until the ``releasing_pins`` block does that it was made in.
+    Parquet table lets later steps prune columns and tells the optimizer its true size. It lasts
+    until the end of the application, or of the ``releasing_pins`` block that it was made in.
     """
     if scope := _pin_scope.get():
         return scope.enter_context(pinned(df, label))

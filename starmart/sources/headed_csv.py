@@ -43,5 +43,5 @@ def load_headed_csv(
     column_types: Mapping[str, str] | None = None,
     multiline: bool = True,
 ) -> None:
-    """Store CSV files, read as by ``read_headed_csv``, as a table, replacing the earlier version."""
+    """Replace a table by CSV files, which are read as by ``read_headed_csv``."""
     target.materialize_table(table, read_headed_csv(target.spark, path, column_types, multiline))

@@ -62,7 +62,11 @@ class Schema:
         return Version.latest(self.spark, self._home(table))
 
     def create_table(
-        self, table: str, columns: str, partition_by: str | None = None, log: ChangeLog | None = None
+        self,
+        table: str,
+        columns: str,
+        partition_by: str | None = None,
+        log: ChangeLog | None = None,
     ) -> None:
         """Define an empty table from column DDL, unless the table exists."""
         if table not in self:
@@ -73,7 +77,11 @@ class Schema:
             self._publish(table, version, log)
 
     def materialize_table(
-        self, table: str, df: DataFrame, partition_by: str | None = None, log: ChangeLog | None = None
+        self,
+        table: str,
+        df: DataFrame,
+        partition_by: str | None = None,
+        log: ChangeLog | None = None,
     ) -> None:
         """Store ``df``, which may read the table, in place of its rows, changes and definition."""
         version = self._next_version(table, df.schema.toNullable().toDDL(), partition_by)

@@ -97,7 +97,7 @@ def test_a_fractional_rep_matches_nobody_but_fails_a_bulk_landing(awkward, wareh
     assert warehouse.landing["raw_customers"].count() == customers.count()
 
 
-def test_a_bulk_landing_defines_its_own_tables_after_any_other_landing(awkward, warehouse, tmp_path):
+def test_a_bulk_landing_defines_its_own_tables_after_any_other(awkward, warehouse, tmp_path):
     landing, tables = warehouse.landing, ["raw_customers", "raw_orders"]
     plans.land_tables(awkward, landing, tables)
     plans.landed_orders(landing).merge(awkward["order_updates"])

@@ -116,7 +116,8 @@ def test_the_two_stars_reconcile(raw):
 
 def test_balances(raw):
     amounts = ["credit_limit", "ordered", "paid", "balance", "headroom", "paid_share"]
-    found = receivables.balances(raw).selectExpr("customer_number", *map("double({})".format, amounts))
+    doubles = (f"double({amount})" for amount in amounts)
+    found = receivables.balances(raw).selectExpr("customer_number", *doubles)
     expected = [(7, 100.0, 20.0, 5.0, 15.0, 85.0, 0.25), (8, 50.0, 19.0, 19.0, 0.0, 50.0, 1.0)]
     assert_rows(found, [*expected, (9, None, 0.0, 0.0, 0.0, 0.0, None)])
 
@@ -128,7 +129,8 @@ def test_ageing_ignores_payments_after_the_report_date(raw):
 
 
 def test_team_sales(raw):
-    assert_rows(staff.team_sales(raw), [(1, 3, 0.0, 39.0), (10, 2, 20.0, 39.0), (20, 1, 19.0, 19.0)])
+    expected = [(1, 3, 0.0, 39.0), (10, 2, 20.0, 39.0), (20, 1, 19.0, 19.0)]
+    assert_rows(staff.team_sales(raw), expected)
 
 
 def test_the_key_profile(raw):

@@ -64,7 +64,7 @@ def test_csv_types_can_be_stated(run, warehouse, tmp_path):
     assert_rows(warehouse.landing["codes"], [("007",)])
 
 
-def test_a_large_csv_file_of_single_lines_is_read_by_many_tasks(run, warehouse, tmp_path, configure):
+def test_a_csv_file_of_single_lines_is_read_by_many_tasks(run, warehouse, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "1k"})
     (tmp_path / "numbers.csv").write_text("n\n" + "".join(f"{n}\n" for n in range(2000)))
     assert run("load-csv", "numbers", "--single-line", source=str(tmp_path)) == 0

@@ -85,7 +85,7 @@ class TestSaltedJoins:
             tasks = joined.select(F.spark_partition_id().alias("task")).toPandas()["task"]
             assert tasks.value_counts(normalize=True).max() < 0.01
 
-    def test_the_facts_are_spread_evenly_and_have_the_rows_of_plain_joins(self, skewed, monkeypatch):
+    def test_the_facts_are_spread_evenly_and_equal_those_of_plain_joins(self, skewed, monkeypatch):
         payments = skewed["raw_orders"].selectExpr(
             "200001 + if(customer_number = 1, 0, customer_number % 100) AS customer_number",
             "'CASH' AS check_number",
