@@ -78,7 +78,7 @@ class _Vocabulary:
         merges = [m.split(" ") if isinstance(m, str) else m for m in definition["model"]["merges"]]
         alphabet = _byte_alphabet()
         self._byte_ids = np.array([ids[character] for character in alphabet], np.int32)
-        self._merges = Merges([(ids[left], ids[right], ids[left + right]) for left, right in merges])
+        self._merges = Merges([(ids[a], ids[b], ids[a + b]) for a, b in merges])
 
         special = {token["content"]: token["id"] for token in definition["added_tokens"]}
         self._special = {token.encode(): number for token, number in special.items()}

@@ -23,7 +23,6 @@ from starmart.sizes import input_megabytes
 Weigh = Callable[[DataFrame], DataFrame]
 
 _BROADCAST_MEGABYTES = 8
-_DOCUMENTS_PER_SECTION = 200
 
 
 def word_count(text: Column | str) -> Column:
@@ -180,7 +179,7 @@ def _cutoffs(ranked: DataFrame) -> DataFrame:
     ranking = F.col("ranking")
     # This is close to the share of the stratum that ranks lower, so sections are evenly filled.
     quantile = 1 - 1 / (1 + ranking * _odds(F.col("fraction")))
-    section = F.floor(quantile * F.ceil(F.col("documents") / _DOCUMENTS_PER_SECTION))
+    section = F.floor(quantile * F.sqrt("documents"))
     drawn = ranked.where((F.col("sample_size") > 0) & ranking.isNotNull())
     drawn = drawn.select("stratum", "sample_size", ranking, section.alias("part"))
     counted = with_running_totals(drawn, {"rank": F.lit(1)}, ["stratum"], [ranking], F.col("part"))

@@ -91,10 +91,8 @@ def test_the_histogram_answers_as_the_lengths_themselves_do(tokenizer, library):
     quantiles = {0.0: lengths[0], 0.07: lengths[6], 0.5: lengths[49], 1.0: lengths[99]}
     assert_rows(length_quantiles(histogram, list(quantiles)), quantiles.items())
     limits = [0, 1, lengths[50], 333, 10**6]
-    assert_rows(
-        truncated_totals(histogram, limits),
-        [(n, sum(length > n for length in lengths), kept(n), sum(lengths) - kept(n)) for n in limits],
-    )
+    cuts = [(n, sum(size > n for size in lengths), kept(n), sum(lengths) - kept(n)) for n in limits]
+    assert_rows(truncated_totals(histogram, limits), cuts)
 
 
 def test_no_documents_give_no_rows(tokenizer):

@@ -50,7 +50,7 @@ def test_each_stratum_takes_its_fixed_number_of_lowest_odds_ratios(mix):
     draw = uniform(F.col("doc_id"), F.col("size"), F.lit(0)).alias("draw")
     rows = mix.allocation().select("*", draw).where("size > 0").collect()
     for stratum in mix.strata.where("words > 0 AND fraction > 0").collect():
-        members = [row for row in rows if (row.source, row.size.bit_length() - 1) == stratum.stratum]
+        members = [r for r in rows if (r.source, r.size.bit_length() - 1) == stratum.stratum]
         share, typical = stratum.fraction, sum(row.size**2 for row in members) / stratum.words
         chance = {r: share + min(share, 1 - share) * (r.size / typical - 1) for r in members}
         assert sum(r.size * chance[r] for r in members) == pytest.approx(share * stratum.words)

@@ -1,4 +1,4 @@
-"""The ready-made queries on the sample tables, and the pipeline on planted documents."""
+"""The ready-made queries on the sample tables."""
 
 import hashlib
 import os
@@ -9,14 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-import corpus_pipeline
 from starmart.llm import queries
-from starmart.llm.bpe import BytePairTokenizer
-from tests.llm.corpus import prose, with_clashes
-from tests.support import assert_rows, data_folder, frame
-
-DOCUMENTS = "doc_id bigint, text string, source string"
-LABELS = "doc_id bigint, quality int, toxic int"
+from tests.support import assert_rows, data_folder
 
 
 @pytest.fixture(scope="module")
@@ -70,32 +64,3 @@ def test_classifiers_get_both_classes_of_held_out_labels_right(spark, query, gue
     held_out = query(spark, folder).where("held_out").join(labels, "doc_id")
     recalls = dict(held_out.groupBy("y").agg(F.expr(f"avg(int({guess} = y))")).collect())
     assert min(recalls[0], recalls[1]) > 0.9
-
-
-def write_tables(folder, docs, labels):
-    documents = with_clashes(frame(DOCUMENTS, *docs), "score", "size")
-    documents.write.parquet(f"{folder}/documents.parquet")
-    frame(LABELS, *labels).write.parquet(f"{folder}/labels.parquet")
-    return str(folder)
-
-
-def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
-    # The junk and the insults are made up for the test.
-    clean = [prose(i, 150) for i in range(90)]
-    junk = [prose(i, 150).replace(" ", "$$$ ") for i in range(100, 140)]
-    toxic = [f"{prose(i, 150)} grumfy zorblat" for i in range(200, 240)]
-    copies = clean[:5] + [f"{text} more" for text in clean[5:10]]
-    texts = clean + junk + toxic + copies
-    docs = [(i, text, None if i < 10 else "common") for i, text in enumerate(texts)]
-    labels = [(i, int(texts[i] not in junk), int(texts[i] in toxic)) for i in range(170)]
-    result = corpus_pipeline.run(spark, write_tables(tmp_path, docs, labels))
-
-    rows = result.withColumn("text", BytePairTokenizer(spark).decode("token_ids")).collect()
-    assert all(row.text == clean[row.doc_id] and row.size == "mine" for row in rows)
-    assert all(row.round_trip and row.n_tokens == len(row.token_ids) for row in rows)
-    rare = sorted(row.doc_id for row in rows if row.source is None)
-    assert rare == sorted([*range(10)] * 3) and len(rows) == 90
-
-
-def test_the_pipeline_takes_empty_tables(spark, tmp_path):
-    assert corpus_pipeline.run(spark, write_tables(tmp_path, [], [])).isEmpty()

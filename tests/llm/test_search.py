@@ -52,6 +52,10 @@ class TestTopK:
         found = top_k_inner_products(rows.where("vec_id = 1"), rows, 5)
         assert_rows(found, [(1, 1, 2, 1.5), (1, 2, 3, 0.0)])
 
+    def test_quantizing_rounds_down_and_stops_at_the_range_of_a_long(self):
+        rows = frame(COLUMNS, (1, [-0.01, 0.99, 1e30, math.nan, None]))
+        assert rows.select(quantize("embedding", 64)).first()[0] == [-1, 63, 2**63 - 1, None, None]
+
     def test_large_integers_stay_exact(self):
         big = 2**30 + 1
         vectors = (1, [big, 1]), (2, [big, 1]), (3, [big, 2]), (4, [2**62, 0])

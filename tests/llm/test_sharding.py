@@ -64,7 +64,8 @@ def test_no_rows_give_no_rows_and_bad_trees_are_refused():
 
 def test_a_salted_join_spreads_a_hot_key(spark, configure, many_slices):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    rows = spark.range(4000).selectExpr("id", "if(id < 3990, 0, nullif(id, 3999)) AS k", "1 AS salt")
+    key = "if(id < 3990, 0, nullif(id, 3999)) AS k"
+    rows = spark.range(4000).selectExpr("id", key, "1 AS salt")
     table = frame("k bigint, v string", (0, "hot"), (3991, "rare"))
     joined = salted_join(rows, table, "k", "id", "left")
     assert_rows(joined, rows.join(table, "k", "left"))
