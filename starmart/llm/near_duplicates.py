@@ -4,10 +4,10 @@ The classes are exactly those that aligning every pair in every bucket would giv
 how they are reached:
 
 1. Equal texts become one node, named by their least id.
-2. A node leaves a crowded bucket if too many of its shingles occur in no other crowded node. That
-   empties the buckets which a common passage fills with otherwise unrelated texts.
-3. Each node is aligned with one partner, the most central node that shares a bucket with it. That
-   settles a family of copies, however large, with one alignment per member.
+2. A node leaves a bucket if too many of its shingles occur in no other node that shares a bucket.
+   That empties the buckets which a common passage fills with otherwise unrelated texts.
+3. Each bucket is cut into bounded blocks, and a node is aligned with a few likely originals from
+   its blocks. That connects a family of copies, however large, with work in proportion to its size.
 4. The nodes that are still apart from their bucket's main class are screened against the bucket,
    in tiles of bounded size, and aligned with whatever the screen cannot rule out.
 """
@@ -19,9 +19,13 @@ from starmart.functions.columns import named
 from starmart.llm.components import connected_components
 from starmart.llm.groups import salted_join
 from starmart.llm.runtime import Steps, batch_function, store
-from starmart.llm.shingles import PAIRS, SKETCH, OrderMinHash
+from starmart.llm.screening import PAIRS, Screen
+from starmart.llm.shingles import SKETCH, OrderMinHash
 from starmart.operators.ordering import deduplicate
 
+# The partners that a node tries before the exhaustive step. They change only the work, not a class.
+_FIRST_TRIES = 3
+
 
 def duplicate_classes(
     docs: DataFrame, method: OrderMinHash = OrderMinHash(), tile_rows: int = 512
@@ -41,13 +45,16 @@ def duplicate_classes(
         sketched = texts.select("doc_id", sketch).select("doc_id", "sketch.*")
         sketched = steps.store(sketched, "sketches")
         nodes = steps.store(_distinct_texts(sketched), "distinct-texts")
-        candidates = steps.store(_with_texts(_sharing_buckets(nodes), texts), "candidates")
-        members = steps.store(_hopeful_members(candidates, method, tile_rows), "members")
+        sharing = steps.store(_sharing_buckets(nodes), "shared-buckets")
+        candidates = steps.store(_with_texts(sharing, texts), "candidates")
+        members = steps.store(_hopeful_members(candidates, method), "members")
 
-        central = steps.store(_central_partners(members), "central-pairs")
-        stars = steps.store(_verified(central, candidates, method), "central-links")
-        rest = steps.store(_screened_pairs(members, stars, method, tile_rows), "other-pairs")
-        links = stars.unionByName(steps.store(_verified(rest, candidates, method), "other-links"))
+        screen = Screen(method.matching_share)
+        likely = steps.store(_likely_pairs(members, screen, tile_rows), "likely-pairs")
+        confirmed = steps.store(_verified(likely, candidates, method), "likely-links")
+        so_far = connected_components(confirmed, steps)
+        rest = steps.store(_remaining_pairs(members, so_far, screen, tile_rows), "other-pairs")
+        links = so_far.union(steps.store(_verified(rest, candidates, method), "other-links"))
 
         roots = nodes.join(connected_components(links, steps), "node", "left")
         classes = roots.select("digest", F.coalesce("root", "node").alias("class_id"))
@@ -72,7 +79,7 @@ def _distinct_texts(sketched: DataFrame) -> DataFrame:
 
 
 def _sharing_buckets(nodes: DataFrame) -> DataFrame:
-    """The nodes that share a bucket, with those buckets and their summed sizes, ``centrality``."""
+    """The nodes that share a bucket, with each such bucket's members and shortest size."""
     members = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
     sizes = members.groupBy("bucket").agg(
         F.count("*").alias("members"), F.min("size").alias("shortest")
@@ -80,7 +87,6 @@ def _sharing_buckets(nodes: DataFrame) -> DataFrame:
     shared = salted_join(members, sizes.where("members > 1"), "bucket", "node")
     return shared.groupBy("node").agg(
         F.max("size").alias("size"),
-        F.sum("members").alias("centrality"),
         F.collect_list(F.struct("bucket", "members", "shortest")).alias("buckets"),
     )
 
@@ -90,37 +96,37 @@ def _with_texts(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     return once.join(nodes.hint("shuffle_hash"), "node")
 
 
-def _hopeful_members(candidates: DataFrame, method: OrderMinHash, crowd: int) -> DataFrame:
-    """Each node with its parity and those of its buckets in which it may have a near duplicate.
-
-    Of equally central nodes, the one with the fewest shingles of its own counts as more central.
-    """
-    crowded = candidates.where(F.exists("buckets", lambda bucket: bucket["members"] > crowd))
+def _hopeful_members(candidates: DataFrame, method: OrderMinHash) -> DataFrame:
+    """Each node with its parity and those of its buckets in which it may have a near duplicate."""
     shingles = batch_function(method.labelled, "array<long>")("text").alias("shingles")
-    uses = crowded.select("node", shingles).select("node", F.explode("shingles").alias("shingle"))
+    uses = candidates.select("node", shingles).selectExpr("node", "explode(shingles) AS shingle")
     holders = uses.groupBy("shingle").agg(F.min("node").alias("node"), F.count("*").alias("uses"))
     unshared = holders.where("uses = 1").groupBy("node").agg(F.count("*").alias("unshared"))
     most_matches = F.col("size") - F.col("unshared")
 
     def hopeful(bucket: Column) -> Column:
         together = F.col("size") + F.greatest(bucket["shortest"], most_matches)
-        return (bucket["members"] <= crowd) | (most_matches >= method.matching_share * together)
+        return most_matches >= method.matching_share * together
 
     parity = batch_function(method.parities, "binary")("text").alias("parity")
-    nodes = candidates.select("node", "size", "centrality", "buckets", parity)
+    nodes = candidates.select("node", "size", "buckets", parity)
     nodes = nodes.join(unshared, "node", "left").fillna(0, "unshared")
-    centrality = F.struct("centrality", (-F.col("unshared")).alias("plainness")).alias("centrality")
-    buckets = F.filter("buckets", hopeful)["bucket"].alias("buckets")
-    return nodes.select("node", "size", "parity", centrality, buckets)
+    buckets = F.filter("buckets", hopeful).alias("buckets")
+    return nodes.select("node", "size", "unshared", "parity", buckets)
 
 
-def _central_partners(nodes: DataFrame) -> DataFrame:
-    """Pair each node with the most central one in any of its buckets, unless it is that itself."""
-    members = nodes.select("node", "centrality", F.explode("buckets").alias("bucket"))
-    centres = members.groupBy("bucket").agg(F.max(F.struct("centrality", "node")).alias("centre"))
-    offers = salted_join(members.select("node", "bucket"), centres, "bucket", "node")
-    best = offers.groupBy("node").agg(F.max("centre")["node"].alias("partner"))
-    return best.where("node != partner")
+def _likely_pairs(nodes: DataFrame, screen: Screen, tile_rows: int) -> DataFrame:
+    """For each node, the first few partners that connect it to the others of its blocks."""
+    members = nodes.select("*", F.inline("buckets"))
+    block = F.pmod(F.xxhash64("node", "bucket"), F.ceil(F.col("members") / tile_rows))
+    tiles = members.groupBy("bucket", block).agg(
+        F.collect_list(F.struct("node", "size", "unshared", "parity")).alias("members")
+    )
+    pairs = tiles.select(batch_function(screen.spanning_pairs, PAIRS)("members").alias("pairs"))
+    offers = F.sort_array(F.collect_set(F.struct("place", "partner")))["partner"]
+    tries = F.slice(F.array_distinct(offers), 1, _FIRST_TRIES).alias("partners")
+    chosen = pairs.select(F.inline("pairs")).groupBy("node").agg(tries)
+    return chosen.select("node", F.explode("partners").alias("partner"))
 
 
 def _verified(pairs: DataFrame, candidates: DataFrame, method: OrderMinHash) -> DataFrame:
@@ -132,12 +138,13 @@ def _verified(pairs: DataFrame, candidates: DataFrame, method: OrderMinHash) ->
     return both.where(batch_function(method.aligned, "boolean")("a", "b")).select("node", "partner")
 
 
-def _screened_pairs(
-    nodes: DataFrame, stars: DataFrame, method: OrderMinHash, tile_rows: int
+def _remaining_pairs(
+    nodes: DataFrame, classes: DataFrame, screen: Screen, tile_rows: int
 ) -> DataFrame:
-    """The pairs that share a bucket but not the centre of a star, and may be near duplicates."""
-    label = F.coalesce("partner", "node").alias("label")
-    members = nodes.join(stars, "node", "left").select(
+    """The pairs that share a bucket but no class so far, and that may be near duplicates."""
+    label = F.coalesce("root", "node").alias("label")
+    labelled = nodes.join(classes, "node", "left").withColumn("buckets", F.col("buckets.bucket"))
+    members = labelled.select(
         "node", "size", "parity", label, "buckets", F.explode("buckets").alias("bucket")
     )
     main = F.max(F.struct("count", "label"))
@@ -161,5 +168,5 @@ def _screened_pairs(
     tiles = members.groupBy("bucket", F.least("own", "met"), F.greatest("own", "met")).agg(
         F.collect_list(F.struct("size", "node", "label", sides, earlier, "parity")).alias("members")
     )
-    pairs = tiles.select(batch_function(method.possible_pairs, PAIRS)("members").alias("pairs"))
-    return pairs.select(F.inline("pairs"))
+    pairs = tiles.select(batch_function(screen.remaining_pairs, PAIRS)("members").alias("pairs"))
+    return pairs.select(F.inline("pairs")).drop("place")

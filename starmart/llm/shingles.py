@@ -3,7 +3,6 @@
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -12,24 +11,12 @@ import xxhash
 from starmart.llm.arrays import chain_hashes, split_words
 
 SKETCH = "struct<digest: binary, size: long, buckets: array<long>>"
-PAIRS = "array<struct<node: long, partner: long>>"
 
 _HASHES_AT_ONCE = 2**17
 _ROWS_AT_ONCE = 1024
 _ROUNDING = 1e-9
 
 
-class _Member(NamedTuple):
-    """A text in a tile, with the ``sides`` that it is on as two bits, and its earlier buckets."""
-
-    size: int
-    node: int
-    label: int
-    sides: int
-    earlier: np.ndarray
-    parity: bytes
-
-
 @dataclass(frozen=True)
 class OrderMinHash:
     """What makes two texts near duplicates, and how they are found (Marcais et al., 2019).
@@ -86,19 +73,6 @@ class OrderMinHash:
             bitmaps.append(np.packbits(np.bincount(places, minlength=bits) & 1).tobytes())
         return pa.array(bitmaps, pa.binary())
 
-    def possible_pairs(self, tiles: pa.Array) -> pa.Array:
-        """The pairs in each tile whose labels differ and that their parities do not rule out.
-
-        Parities differ in no more bits than the texts do in shingles, so no near duplicate is lost.
-        A pair that shares several buckets is left to the first of them.
-        """
-        fields = tiles.flatten()
-        columns = (fields.field(name).to_numpy(zero_copy_only=False) for name in _Member._fields)
-        members = list(map(_Member, *(column.tolist() for column in columns)))
-        bounds = (tiles.offsets.to_numpy() - tiles.offsets[0].as_py()).tolist()
-        pairs = [list(self._screen(members[start:end])) for start, end in pairwise(bounds)]
-        return pa.array(pairs, pa.list_(pa.struct({"node": pa.int64(), "partner": pa.int64()})))
-
     def aligned(self, texts: pa.Array, others: pa.Array) -> pa.Array:
         """Whether each pair of texts reaches the threshold."""
         verdicts = map(self._align, self._shingles(texts), self._shingles(others))
@@ -115,25 +89,6 @@ class OrderMinHash:
         for start, end in pairwise([0, *(words.offsets[1:] + missing.cumsum()).tolist()]):
             yield shingles[start : end - self.words + 1]
 
-    def _screen(self, members: list[_Member]) -> Iterator[tuple[int, int]]:
-        differing_share = 1 - 2 * self.matching_share
-        members = sorted(members, key=lambda member: member.size)
-        bitmaps = [int.from_bytes(member.parity) for member in members]
-        for i, one in enumerate(members):
-            for other, bitmap in zip(members[i + 1 :], bitmaps[i + 1 :]):
-                if one.label == other.label or one.sides | other.sides != 3:
-                    continue
-                allowed = differing_share * (one.size + other.size)
-                if other.size - one.size > allowed:
-                    break
-                width = 8 * len(other.parity)
-                while width > 8 * len(one.parity):
-                    width //= 2
-                    bitmap = (bitmap >> width) ^ (bitmap & ((1 << width) - 1))
-                close = (bitmaps[i] ^ bitmap).bit_count() <= allowed
-                if close and set(one.earlier).isdisjoint(other.earlier):
-                    yield one.node, other.node
-
     def _align(self, first: np.ndarray, second: np.ndarray) -> bool:
         needed = int(np.ceil(self.matching_share * (len(first) + len(second))))
         shared = np.intersect1d(_labelled(first), _labelled(second), assume_unique=True)
