@@ -38,18 +38,26 @@ class OrdinalRegression:
 
     @classmethod
     def fit(
-        cls, features: SparseRows, width: int, labels: np.ndarray, penalty: float
+        cls,
+        features: SparseRows,
+        width: int,
+        labels: np.ndarray,
+        penalty: float,
+        balance: bool = False,
     ) -> "OrdinalRegression":
         """Maximise the log-likelihood less ``penalty`` times the sum of the weights.
 
-        No weight is negative, and the penalty leaves most at zero. If the labels hold a single
-        grade it is always predicted, and if they hold none, grade 0 is.
+        With ``balance``, an example of a grade that is ``n`` times rarer than the commonest counts
+        ``sqrt(n)`` times. No weight is negative, and the penalty leaves most at zero. If the labels
+        hold a single grade it is always predicted, and if they hold none, grade 0 is.
         """
         grades, level, counts = np.unique(labels, return_inverse=True, return_counts=True)
         if len(grades) < 2:
             return cls(grades if len(grades) else np.zeros(1), np.zeros(0), np.zeros(width))
+        importance = np.sqrt(counts.max() / counts)[level] if balance else np.ones(len(labels))
+        counts = np.bincount(level, importance)
         below = np.cumsum(counts)[:-1]
-        start = np.log(below / (len(labels) - below))
+        start = np.log(below / (counts.sum() - below))
         # The thresholds are the first one and the logarithms of the gaps, which keeps their order.
         fitted = {"weights": np.zeros(width), "first": start[:1], "gaps": np.log(np.diff(start))}
 
@@ -59,8 +67,8 @@ class OrdinalRegression:
         def gradients() -> Parameters:
             bounds = np.array([-np.inf, *thresholds(), np.inf])
             scores = features.times(fitted["weights"])
-            too_low = sigmoid(bounds[level] - scores)
-            too_high = sigmoid(scores - bounds[level + 1])
+            too_low = importance * sigmoid(bounds[level] - scores)
+            too_high = importance * sigmoid(scores - bounds[level + 1])
             by_entry = (too_high - too_low)[features.rows] * features.values
             by_threshold = np.bincount(level, too_low)[1:] - np.bincount(level, too_high)[:-1]
             from_here_on = np.cumsum(by_threshold[::-1])[::-1]

@@ -2,8 +2,8 @@
 
 A term is a word, such as ``idiot``, or the beginning of one, such as ``idi*``, which carries what
 is learned over to inflections and compounds. A text's feature for a term is ``log2(1 + n)``, where
-``n`` of its distinct words match the term. Terms can only raise the grade, so an insult counts the
-same however much harmless text surrounds it.
+``n`` of its words match the term. Terms can only raise the grade, so an insult counts the same
+however much harmless text surrounds it.
 """
 
 from collections.abc import Iterator
@@ -47,14 +47,15 @@ class ToxicityModel:
 
         The training sample is at most ``max_examples`` labelled documents, read whole. Spark picks
         the ``max_terms`` terms that go most clearly with high grades, and only their features are
-        brought together for the fit. Null labels are ignored; without any, every text has grade 0.
+        brought together for the fit, in which rare grades count for more. Null labels are ignored;
+        without any, every text has grade 0.
         """
         with Steps() as steps:
             examples = labelled_sample(docs, labels, label, max_examples)
             examples = steps.store(examples.withColumn("text", F.make_valid_utf8("text")), "graded")
             terms = _telling_terms(examples, max_terms)
             features, grades = _collect_features(examples, terms)
-        fitted = OrdinalRegression.fit(features, len(terms), grades, penalty)
+        fitted = OrdinalRegression.fit(features, len(terms), grades, penalty, balance=True)
         used = np.flatnonzero(fitted.weights)
         return cls([terms[i] for i in used], replace(fitted, weights=fitted.weights[used]))
 
@@ -93,7 +94,7 @@ def _telling_terms(examples: DataFrame, limit: int) -> list[str]:
 
 def _tally_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        vocabulary, text, word = _distinct_words(batch["text"])
+        vocabulary, text, word = _words(batch["text"])
         for terms in map(pc.dictionary_encode, _terms_of(vocabulary)):
             holder, term, _ = _count_pairs(text, terms.indices.fill_null(-1).to_numpy()[word])
             grades = np.bincount(term, batch["label"].to_numpy()[holder]).astype(float)
@@ -117,7 +118,7 @@ def _collect_features(examples: DataFrame, terms: list[str]) -> tuple[SparseRows
 
 
 def _features(texts: pa.Array, terms: list[str]) -> SparseRows:
-    vocabulary, text, word = _distinct_words(texts)
+    vocabulary, text, word = _words(texts)
     wanted = pa.array(terms, vocabulary.type)
     matches = np.column_stack(
         [pc.index_in(own, wanted).fill_null(-1).to_numpy() for own in _terms_of(vocabulary)]
@@ -128,14 +129,13 @@ def _features(texts: pa.Array, terms: list[str]) -> SparseRows:
     return SparseRows(rows, columns, np.log2(1 + counts), len(texts))
 
 
-def _distinct_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The lower-cased runs of letters and digits, and which text holds which of them."""
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The lower-cased runs of letters and digits, and the text and word of each occurrence."""
     tokens = split_words(texts)
     parts = pc.split_pattern_regex(pc.utf8_lower(tokens.vocabulary), r"[^\pL\pM\pN]+")
     words = Words.from_lists(parts)
     codes, token_offsets = expand(words.codes, words.offsets, tokens.codes)
-    text, word, _ = _count_pairs(owners_of(token_offsets[tokens.offsets]), codes)
-    return words.vocabulary, text, word
+    return words.vocabulary, owners_of(token_offsets[tokens.offsets]), codes
 
 
 def _terms_of(words: pa.Array) -> Iterator[pa.Array]:
