@@ -55,6 +55,16 @@ class BytePairTokenizer:
         """
         return batch_function(self._decode, "string")(ids)
 
+    def encode_and_check(self, text: Column | str) -> Column:
+        """A struct of the ``ids`` and whether they decode to the text, from one Python worker."""
+        result = "struct<ids: array<int>, round_trip: boolean>"
+        return batch_function(self._encode_and_check, result)(F.make_valid_utf8(text))
+
+    def _encode_and_check(self, texts: pa.Array) -> pa.Array:
+        ids = self._encode(texts)
+        unchanged = pc.equal(self._decode(ids), texts.fill_null(""))
+        return pa.StructArray.from_arrays([ids, unchanged], ["ids", "round_trip"])
+
     def _encode(self, texts: pa.Array) -> pa.Array:
         return self._vocabulary().encode(texts)
 

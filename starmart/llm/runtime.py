@@ -3,12 +3,13 @@
 import io
 import zipfile
 from collections.abc import Callable
-from contextlib import AbstractContextManager, ExitStack
-from functools import cache
+from contextlib import AbstractContextManager, ExitStack, suppress
+from functools import cache, partial
 from importlib import resources
 from importlib.resources.abc import Traversable
 
 import pyarrow as pa
+from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,7 +37,9 @@ def batch_function(function: Callable[..., pa.Array], return_type: str) -> Calla
     prepare_workers(SparkSession.active())
 
     def apply(*columns: pa.Array) -> pa.Array:
-        return function(*columns)
+        result = function(*columns)
+        pa.default_memory_pool().release_unused()
+        return result
 
     apply.__name__ = function.__name__
     return F.arrow_udf(apply, return_type).asNondeterministic()
@@ -48,8 +51,20 @@ def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     return temporary_setting(spark, setting, "true")
 
 
+def release_memory(spark: SparkSession) -> None:
+    """Hand the memory that this process and its JVM have freed back to the system.
+
+    Their allocators otherwise keep what each step took at its peak, which adds up over a long job
+    and counts against a container's limit. A JVM that lacks the command is left as it is.
+    """
+    pa.default_memory_pool().release_unused()
+    with suppress(Py4JError):
+        _native_heap_trimmer(spark)()
+
+
 def store(df: DataFrame, label: str) -> DataFrame:
     """Keep ``df`` in the cluster's shared folder until the application ends."""
+    release_memory(df.sparkSession)
     with freeing_shuffles(df.sparkSession):
         return pin(df, label)
 
@@ -59,10 +74,24 @@ class Steps(ExitStack):
 
     def store(self, df: DataFrame, label: str) -> DataFrame:
         """Compute ``df`` once and return the stored rows, which outlive any executor."""
+        release_memory(df.sparkSession)
         with freeing_shuffles(df.sparkSession):
             return self.enter_context(pinned(df, label))
 
 
+@cache
+def _native_heap_trimmer(spark: SparkSession) -> Callable[[], str]:
+    """The JVM's command ``System.trim_native_heap``, which Py4J reaches only by its interface."""
+    jvm = spark._jvm
+    arguments = spark.sparkContext._gateway.new_array(jvm.Object, 4)
+    arguments[0] = jvm.javax.management.ObjectName("com.sun.management:type=DiagnosticCommand")
+    arguments[1] = "systemTrimNativeHeap"
+    methods = jvm.Class.forName("javax.management.MBeanServer").getMethods()
+    invoke = next(method for method in methods if method.getName() == "invoke")
+    beans = jvm.java.lang.management.ManagementFactory.getPlatformMBeanServer()
+    return partial(invoke.invoke, beans, arguments)
+
+
 @cache
 def _ship_library(spark: SparkSession) -> None:
     content = io.BytesIO()
