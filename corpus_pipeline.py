@@ -39,11 +39,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each row's text by its ``token_ids``, their number and whether they decode to it."""
-    tokenizer = BytePairTokenizer(spark)
-    encoded = docs.withColumn("token_ids", tokenizer.encode("text"))
-    round_trip = tokenizer.decode("token_ids") == F.coalesce("text", F.lit(""))
-    n_tokens = F.size("token_ids").cast("long")
-    return encoded.withColumns({"n_tokens": n_tokens, "round_trip": round_trip}).drop("text")
+    encoded = docs.withColumn("text", BytePairTokenizer(spark).encode_and_check("text"))
+    ids, round_trip = F.col("text.ids"), F.col("text.round_trip")
+    added = {"token_ids": ids, "n_tokens": F.size(ids).cast("long"), "round_trip": round_trip}
+    return encoded.withColumns(added).drop("text")
 
 
 STAGES = [
