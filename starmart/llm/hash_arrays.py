@@ -9,21 +9,45 @@ import os
 import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
+from functools import lru_cache
 from itertools import pairwise
+from typing import NamedTuple
 from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-import xxhash
 from pyarrow import fs
 from pyspark import SparkFiles
 
 from starmart.llm.arrays import chain_hashes
 
-BLOCK_COLUMNS = "shard long, block binary"
+BLOCK_COLUMNS = "shard int, block binary"
 
-_MAPPED_SHARDS = 4096
+_MAPPED_FILES = 8192
+
+
+class Distinct(NamedTuple):
+    """Sorted distinct ``hashes``, an ``example`` row of each, and every row's ``place``."""
+
+    hashes: np.ndarray
+    example: np.ndarray
+    place: np.ndarray
+
+    @classmethod
+    def of(cls, hashes: np.ndarray) -> "Distinct":
+        """Do what ``np.unique`` does, but by a plain sort with the positions in the lowest bits."""
+        low = np.uint64((1 << len(hashes).bit_length()) - 1)
+        packed = np.sort(hashes & ~low | np.arange(len(hashes), dtype=np.uint64))
+        order = (packed & low).view(np.int64)
+        ordered = hashes[order]
+        if (ordered[1:] < ordered[:-1]).any():
+            order = order[np.argsort(ordered, kind="stable")]
+            ordered = hashes[order]
+        is_new = np.concatenate([[True], ordered[1:] != ordered[:-1]])
+        firsts, place = np.flatnonzero(is_new), np.empty_like(order)
+        place[order] = is_new.cumsum() - 1
+        return cls(ordered[firsts], order[firsts], place)
 
 
 @dataclass(frozen=True)
@@ -33,7 +57,7 @@ class HashArrays:
     folder: str
     shard_bits: int
     width: int
-    _mapped: dict = field(default_factory=dict, repr=False, compare=False)
+    _opening: uuid.UUID = field(default_factory=uuid.uuid4, repr=False)
 
     def blocks(self, hashes: np.ndarray, amounts: Sequence[np.ndarray]) -> pa.RecordBatch:
         """Pack sorted hashes and their partial counts into one compressed block per shard."""
@@ -53,7 +77,7 @@ class HashArrays:
             )
             shards.append(shard)
             blocks.append(block.getvalue().to_pybytes())
-        columns = [pa.array(shards, pa.int64()), pa.array(blocks, pa.binary())]
+        columns = [pa.array(shards, pa.int32()), pa.array(blocks, pa.binary())]
         return pa.record_batch(columns, ["shard", "block"])
 
     def write_shard(self, shard: int, blocks: Sequence[bytes]) -> np.ndarray:
@@ -67,20 +91,23 @@ class HashArrays:
         example = np.zeros(len(distinct.dictionary), np.int64)
         example[codes] = np.arange(len(codes))
         entries = self._remainders(hashes, len(example)) | codes.astype(np.uint64)
-        _save(self._file(shard, "counts"), counts[:, example].T)
+        # One more row, of zeros, stands for every hash that is not stored.
+        _save(self._file(shard, "counts"), np.pad(counts[:, example], [(0, 0), (0, 1)]))
         _save(self._file(shard, "hashes"), np.sort(entries))
         return counts
 
-    def lookup(self, hashes: np.ndarray) -> np.ndarray:
-        """A row of counts for each of the sorted ``hashes``; zeros for one that is not stored."""
-        found = np.zeros((len(hashes), self.width), np.int64)
+    def lookup(self, hashes: np.ndarray, columns: Sequence[int]) -> np.ndarray:
+        """Some ``columns`` of the counts of the sorted ``hashes``; zeros where none are stored."""
+        found = np.zeros((len(columns), len(hashes)), np.int64)
         for shard, part in self._by_shard(hashes):
-            entries, counts = self._shard(shard)
-            if len(entries):
-                wanted = self._remainders(hashes[part], len(counts))
-                codes = entries.take(np.searchsorted(entries, wanted), mode="clip") ^ wanted
-                stored = codes < len(counts)
-                found[part][stored] = counts[codes[stored]]
+            entries = _map(self._file(shard, "hashes"), self._opening)
+            counts = _map(self._file(shard, "counts"), self._opening)
+            if absent := counts.shape[1] - 1:
+                wanted = self._remainders(hashes[part], absent)
+                codes = entries.take(_search(entries, wanted), mode="clip") ^ wanted
+                codes = np.minimum(codes, absent).view(np.int64)
+                for values, column in zip(found, columns):
+                    values[part] = counts[column][codes]
         return found
 
     def _add_up(self, blocks: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -88,7 +115,7 @@ class HashArrays:
             return np.zeros(0, np.uint64), np.zeros((self.width, 0), np.int64)
         parts = [pq.ParquetFile(pa.BufferReader(block)).read(use_threads=False) for block in blocks]
         keys, *amounts = pa.concat_tables(parts).columns
-        hashes, group = np.unique(keys.to_numpy(), return_inverse=True)
+        hashes, _, group = Distinct.of(keys.to_numpy())
         counts = np.empty((self.width, len(hashes)), np.int64)
         for total, amount in zip(counts, amounts):
             total[:] = np.rint(np.bincount(group, amount.to_numpy()))
@@ -104,19 +131,27 @@ class HashArrays:
         code_bits = np.uint64(codes.bit_length())
         return hashes << np.uint64(self.shard_bits) >> code_bits << code_bits
 
-    def _shard(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
-        if shard not in self._mapped:
-            if len(self._mapped) == _MAPPED_SHARDS:
-                self._mapped.popitem()
-            self._mapped[shard] = [_map(self._file(shard, kind)) for kind in ("hashes", "counts")]
-        return self._mapped[shard]
-
     def _file(self, shard: int, kind: str) -> str:
         return f"{self.folder}/{shard:06d}-{kind}.npy"
 
 
+def _search(entries: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """``np.searchsorted`` for evenly spread values, which touches two pages instead of ten."""
+    density = len(entries) / 2**64
+    at = (wanted * density).astype(np.int64)
+    for _ in range(3):
+        at += ((wanted - entries.take(at, mode="clip")).view(np.int64) * density).astype(np.int64)
+    at -= 8
+    for step in (8, 4, 2, 1):
+        at += step * (entries.take(at + (step - 1), mode="clip") < wanted)
+    before, found = entries.take(at - 1, mode="clip"), entries.take(at, mode="clip")
+    astray = (found < wanted) | (before >= wanted)
+    at[astray] = np.searchsorted(entries, wanted[astray])
+    return at
+
+
 def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(quote(uri, safe=":/@"))
+    return fs.FileSystem.from_uri(quote(uri.replace("s3a://", "s3://"), safe=":/@"))
 
 
 def _save(uri: str, values: np.ndarray) -> None:
@@ -129,11 +164,15 @@ def _save(uri: str, values: np.ndarray) -> None:
     files.move(attempt, path)
 
 
-def _map(uri: str) -> np.ndarray:
-    """Map a file where it lies if that is mounted, and else the executor's own copy of it."""
+@lru_cache(_MAPPED_FILES)
+def _map(uri: str, opening: uuid.UUID) -> np.ndarray:
+    """Map a file where it lies if that is mounted, and else the executor's own copy of it.
+
+    A worker keeps the mapping for all tasks that use the same ``opening`` of the table.
+    """
     files, path = _resolve(uri)
     if not isinstance(files, fs.LocalFileSystem):
-        copy = os.path.join(SparkFiles.getRootDirectory(), xxhash.xxh3_128_hexdigest(uri.encode()))
+        copy = os.path.join(SparkFiles.getRootDirectory(), uuid.uuid5(opening, uri).hex)
         if not os.path.exists(copy):
             attempt = f"{copy}.{uuid.uuid4().hex}"
             fs.copy_files(path, attempt, source_filesystem=files)

@@ -22,7 +22,7 @@ from xxhash import xxh3_64_intdigest
 
 from starmart.files import Location
 from starmart.llm.arrays import chain_hashes, split_words
-from starmart.llm.hash_arrays import BLOCK_COLUMNS, HashArrays
+from starmart.llm.hash_arrays import BLOCK_COLUMNS, Distinct, HashArrays
 from starmart.llm.runtime import batch_function, freeing_shuffles, prepare_workers
 from starmart.scratch import scratch_path
 
@@ -170,15 +170,14 @@ class _OrderBelow(NamedTuple):
 
     def __call__(self, tokens: _Tokens) -> _Tally:
         *_, shorter, grams = tokens.grams(self.order)
-        distinct, gram, here = np.unique(grams, return_inverse=True, return_counts=True)
-        example = np.empty(len(distinct), np.int64)
-        example[gram] = np.arange(len(gram))
-        count, occurrences = self.table.lookup(distinct)[:, [_COUNT, _OCCURRENCES]].T
+        distinct, example, gram = Distinct.of(grams)
+        count, occurrences = self.table.lookup(distinct, [_COUNT, _OCCURRENCES])
+        here = np.bincount(gram)
         share = here / np.maximum(occurrences, here)
 
-        hashes, place = np.unique(np.append(shorter, _BEGINNING), return_inverse=True)
+        hashes, _, place = Distinct.of(np.append(shorter, _BEGINNING))
         ending, context = place[example], tokens.previous(place[:-1], place[-1])[example]
-        extensions = [(context, share * (count.clip(max=3) == k)) for k in (1, 2, 3)]
+        extensions = [(context, share * kind) for kind in (count == 1, count == 2, count > 2)]
         amounts = [(ending, share), (context, share * count), *extensions, (ending, here)]
         return hashes, [np.bincount(where, amount, len(hashes)) for where, amount in amounts]
 
@@ -204,9 +203,10 @@ def _count(texts: DataFrame, table: HashArrays, tally: Callable[[_Tokens], _Tall
         figures = [np.count_nonzero(counts), counts.sum(), stored[_OCCURRENCES].sum(), *rare]
         return pa.table([[int(figure)] for figure in figures], list(Census._fields))
 
-    every_shard = spark.range(2**table.shard_bits).toDF("shard")
+    every_shard = spark.range(2**table.shard_bits).selectExpr("int(id) AS shard")
     blocks = texts.mapInArrow(tally_batches, BLOCK_COLUMNS)
-    shards = blocks.unionByName(every_shard, allowMissingColumns=True).groupBy("shard")
+    blocks = blocks.unionByName(every_shard, allowMissingColumns=True)
+    shards = blocks.repartitionById(2**table.shard_bits, "shard").groupBy("shard")
     written = shards.applyInArrow(write_shard, ", ".join(f"`{f}` long" for f in Census._fields))
     with freeing_shuffles(spark):
         return Census(*written.agg(*map(F.sum, Census._fields)).first())
@@ -221,16 +221,16 @@ def _score(tokens: _Tokens, tables: list[HashArrays], censuses: list[Census]) ->
     reserve = words.discounts()[1:] @ [words.once, words.twice, frequent]
 
     for n, grams in enumerate(tokens.grams(len(tables))):
-        distinct, place = np.unique(np.append(grams, _BEGINNING), return_inverse=True)
-        stored, own = tables[n].lookup(distinct), place[:-1]
-        kept = stored[:, _COUNT] - censuses[n].discounts()[stored[:, _COUNT].clip(max=3)]
+        distinct, _, place = Distinct.of(np.append(grams, _BEGINNING))
+        stored, own = tables[n].lookup(distinct, range(tables[n].width)), place[:-1]
+        kept = stored[_COUNT] - censuses[n].discounts().take(stored[_COUNT], mode="clip")
         np.divide(kept[own] + reserve * chance, total, out=chance, where=total > 0)
         if n == 0:
-            seen = stored[own, _OCCURRENCES]
+            seen = stored[_OCCURRENCES][own]
         if n + 1 < len(tables):
             context = tokens.previous(own, place[-1])
-            total = stored[context, _TOTAL]
-            reserve = (stored[:, _EXTENSIONS] @ censuses[n + 1].discounts()[1:])[context]
+            total = stored[_TOTAL][context]
+            reserve = sum(censuses[n + 1].discounts()[1:, None] * stored[_EXTENSIONS])[context]
 
     add_one = (seen + 1) / (words.occurrences + words.distinct + 1)
     per_token = {
