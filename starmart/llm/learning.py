@@ -1,11 +1,14 @@
-"""What the two text classifiers share: a bounded training sample and an optimiser."""
+"""What the two text classifiers share: a bounded training sample, an optimiser and storage."""
 
+import json
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.files import Location
+
 Parameters = dict[str, np.ndarray]
 
 _MOMENTUM = 0.9
@@ -26,6 +29,21 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, limit: int)
     return texts.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
 
 
+def save_parameters(spark: SparkSession, path: str, parameters: Parameters) -> None:
+    """Store a model's arrays exactly, in a JSON file that must be new."""
+    file = Location(spark, path)
+    if file.exists():
+        raise FileExistsError(f"{path} exists already.")
+    arrays = {name: [array.tolist(), array.dtype.str] for name, array in parameters.items()}
+    file.write_text(json.dumps(arrays))
+
+
+def load_parameters(spark: SparkSession, path: str) -> Parameters:
+    """The arrays that ``save_parameters`` has stored."""
+    arrays = json.loads(Location(spark, path).read_text())
+    return {name: np.array(values, dtype) for name, (values, dtype) in arrays.items()}
+
+
 def sigmoid(x: np.ndarray) -> np.ndarray:
     """The logistic function, in a form that cannot overflow."""
     return 0.5 + 0.5 * np.tanh(0.5 * x)

@@ -4,12 +4,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from starmart.llm import convnet
 from starmart.llm.arrays import offsets_of, owners_of
 from starmart.llm.convnet import CHUNK, Chunks
-from starmart.llm.learning import Parameters, labelled_sample, minimise
+from starmart.llm.learning import (
+    Parameters,
+    labelled_sample,
+    load_parameters,
+    minimise,
+    save_parameters,
+)
 from starmart.llm.runtime import batch_function
 
 PASS_MARK = 0.3
@@ -55,6 +61,15 @@ class QualityClassifier:
             _train(weights, sample, steps, random)
         return cls(weights)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityClassifier":
+        """Read a classifier that ``save`` has stored."""
+        return cls(load_parameters(spark, path))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the classifier in a new file, so that later jobs score alike without training."""
+        save_parameters(spark, path, self.weights)
+
     def score(self, text: Column | str) -> Column:
         """The probability that a text, of any length, is good. Null scores as the empty text."""
         return batch_function(self._score, "double")(text)

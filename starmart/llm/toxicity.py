@@ -7,16 +7,16 @@ however much harmless text surrounds it.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import Words, expand, offsets_of, owners_of, split_words
-from starmart.llm.learning import labelled_sample
+from starmart.llm.learning import labelled_sample, load_parameters, save_parameters
 from starmart.llm.ordinal import OrdinalRegression, SparseRows
 from starmart.llm.runtime import Steps, batch_function, prepare_workers
 
@@ -59,6 +59,18 @@ class ToxicityModel:
         used = np.flatnonzero(fitted.weights)
         return cls([terms[i] for i in used], replace(fitted, weights=fitted.weights[used]))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        """Read a model that ``save`` has stored."""
+        stored = load_parameters(spark, path)
+        terms = stored.pop("terms").tolist()
+        return cls(terms, OrdinalRegression(**stored))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a new file, so that later jobs grade alike without training."""
+        terms = np.array(self.terms, object)
+        save_parameters(spark, path, {"terms": terms, **asdict(self.regression)})
+
     def assess(self, text: Column | str) -> Column:
         """A struct of a whole text's expected ``severity``, median ``grade`` and ``probabilities``.
 

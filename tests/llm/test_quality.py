@@ -76,3 +76,12 @@ def test_the_sample_is_bounded_and_independent_of_partitioning():
     sample = labelled_sample(docs, labels, "quality", 20).collect()
     assert len(sample) == 20
     assert_rows(labelled_sample(docs.union(docs).repartition(3), labels, "quality", 20), sample)
+
+
+def test_a_stored_classifier_scores_alike(spark, tmp_path):
+    path, docs = str(tmp_path / "model.json"), documents(ODD_TEXTS)
+    labels = frame("doc_id bigint, quality int", (1, 0), (4, 1))
+    trained = QualityClassifier.fit(docs, labels, steps=10)
+    trained.save(spark, path)
+    both = docs.select(trained.score("text"), QualityClassifier.load(spark, path).score("text"))
+    assert all(before == after != 0.5 for before, after in both.collect())

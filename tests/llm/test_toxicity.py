@@ -53,6 +53,15 @@ def test_insults_count_anywhere_and_in_any_case_and_clean_texts_stay(model):
     assert_rows(kept, [(i, text, "mine") for i, text in enumerate(clean)])
 
 
+def test_a_stored_model_grades_alike_and_is_never_overwritten(spark, model, tmp_path):
+    path, docs = str(tmp_path / "model.json"), documents([*ODD_TEXTS, *map(graded_text, range(8))])
+    model.save(spark, path)
+    both = docs.select(model.assess("text"), ToxicityModel.load(spark, path).assess("text"))
+    assert all(before == after for before, after in both.collect())
+    with pytest.raises(FileExistsError):
+        model.save(spark, path)
+
+
 @pytest.mark.parametrize(("labels", "severity"), [([], 0.0), ([(0, 2), (1, 2)], 2.0)])
 def test_too_few_grades_give_a_constant(labels, severity):
     docs = documents([None, "a b"])
