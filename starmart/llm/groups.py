@@ -65,4 +65,6 @@ def with_running_totals(
         Window.partitionBy(*groups, part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     )
     sums = {name: F.col(before[name]) + F.sum(value).over(so_far) for name, value in values.items()}
-    return rows.join(offsets, [*groups, part]).withColumns(sums).drop(part, *before.values())
+    # The join might otherwise pass on the partitioning of the offsets, which is by whole groups.
+    by_section = rows.join(offsets, [*groups, part]).repartition(*groups, part)
+    return by_section.withColumns(sums).drop(part, *before.values())

@@ -57,17 +57,22 @@ def shard_of(key: Column, shards: Sequence[Shard]) -> Column:
     return node["name"].cast("int")
 
 
-def assign_shards(rows: DataFrame, shards: Sequence[Shard], key: str = "doc_id") -> DataFrame:
+def assign_shards(
+    rows: DataFrame, shards: Sequence[Shard], key: str = "doc_id", group: str | None = None
+) -> DataFrame:
     """Add each row's ``shard`` and its ``slot`` there, which counts from 0 without gaps.
 
     Slots follow a hash of the key, so a shard is well shuffled and no task sorts a whole one. Rows
     with the same key, null included, get neighbouring slots of one shard. No rows give no rows.
+
+    A ``group`` column, such as a class of duplicates, chooses the shard in place of the key. Each
+    group, null included, then stays in one shard, and many tasks still share a large one.
     """
-    placed = rows.withColumn("shard", shard_of(named(key), shards))
+    placed = rows.withColumn("shard", shard_of(named(group or key), shards))
     draw = uniform(named(key), F.lit("slot"))
     heaviest = max(shard.weight for shard in shards) / sum(shard.weight for shard in shards)
     # Several sections per task even out what hashing them to tasks leaves uneven.
-    section = F.floor(draw * math.ceil(8 * shuffle_partitions(rows) * heaviest))
+    section = F.floor(draw * math.ceil(8 * shuffle_partitions(rows) * (1 if group else heaviest)))
     counted = with_running_totals(
         placed, {"slot": F.lit(1)}, ["shard"], [draw, named(key)], section
     )
@@ -75,9 +80,15 @@ def assign_shards(rows: DataFrame, shards: Sequence[Shard], key: str = "doc_id")
     return counted.select(*others, "shard", (F.col("slot") - 1).alias("slot"))
 
 
-def write_shards(rows: DataFrame, shards: Sequence[Shard], path: str, key: str = "doc_id") -> None:
+def write_shards(
+    rows: DataFrame,
+    shards: Sequence[Shard],
+    path: str,
+    key: str = "doc_id",
+    group: str | None = None,
+) -> None:
     """Write a new Parquet folder with a subfolder per shard, whose files hold runs of slots."""
-    placed = assign_shards(rows, shards, key).repartitionByRange("shard", "slot")
+    placed = assign_shards(rows, shards, key, group).repartitionByRange("shard", "slot")
     placed.sortWithinPartitions("shard", "slot").write.parquet(path, partitionBy="shard")
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from starmart.llm.groups import salted_join
 from starmart.llm.sharding import Shard, assign_shards, even_tree, shard_of, write_shards
 from tests.llm.corpus import ODD_TEXTS, documents, with_clashes
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, shuffled_rows
 
 KEYS = 40_000
 
@@ -48,6 +48,26 @@ def test_slots_have_no_gaps_and_odd_rows_are_placed(many_slices):
         assert shard["task"].nunique() > 4
 
 
+@pytest.mark.parametrize("hot", ["0", "NULL"])
+def test_a_group_of_a_third_of_all_rows_keeps_one_shard_but_many_tasks(spark, many_slices, hot):
+    rows = spark.range(3000).selectExpr("id AS doc_id", f"if(id < 1000, {hot}, id DIV 2) AS copies")
+    placed = assign_shards(rows, even_tree(16), group="copies")
+    found = placed.withColumn("task", F.spark_partition_id()).toPandas()
+    assert found.groupby("copies", dropna=False)["shard"].nunique().max() == 1
+    assert found[found["doc_id"] < 1000]["task"].value_counts().max() < 350
+    for _, shard in found.groupby("shard"):
+        assert sorted(shard["slot"]) == list(range(len(shard)))
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "100k"])
+def test_numbering_the_slots_shuffles_the_rows_once(spark, configure, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    partitions, sections = 4, 64
+    rows = spark.range(KEYS, numPartitions=partitions)
+    most, *totals = shuffled_rows(assign_shards(rows, even_tree(4), key="id"))
+    assert most == KEYS and max(totals) == partitions * sections
+
+
 def test_shards_are_written_to_their_own_folders(spark, tmp_path):
     docs, path = documents(map(str, range(60))), str(tmp_path / "shards")
     write_shards(docs, even_tree(2), path)
