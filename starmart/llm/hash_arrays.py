@@ -1,16 +1,22 @@
 """Counts by 64-bit hash: summed by a Spark shuffle, kept as sorted arrays, read by memory mapping.
 
-The leading bits of a hash choose its shard. A shard is two ``.npy`` files. One holds its distinct
-rows of counts, which are few. The other is sorted and has eight bytes per hash: the hash without
-the shard's bits, whose lowest bits are given over to the number of its row of counts.
+The leading bits of a hash choose its shard, which is as much as a task adds up at once. A shard is
+sorted and has eight bytes per hash: the hash without the shard's bits, whose lowest bits are given
+over to the number of its row of counts. Its distinct rows of counts are few, and kept apart.
+
+If every batch had to visit every shard, the work would grow with the square of the input. So
+partial counts are cut into a bounded number of ranges, which are added up and cut again until they
+are shards, and consecutive shards share a file that is searched for all of them at once.
 """
 
 import os
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
-from functools import lru_cache
-from itertools import pairwise
+from functools import lru_cache, partial
+from itertools import groupby, pairwise
+from operator import itemgetter
 from typing import NamedTuple
 from urllib.parse import quote
 
@@ -19,12 +25,21 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark import SparkFiles
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+from starmart.llm.arrays import chain_hashes, offsets_of
+from starmart.llm.runtime import freeing_shuffles, prepare_workers
 
-from starmart.llm.arrays import chain_hashes
+# Sorted distinct hashes, and for each column of counts what is to be added to them.
+Tally = tuple[np.ndarray, Sequence[np.ndarray]]
 
-BLOCK_COLUMNS = "shard int, block binary"
+_Batches = Iterator[pa.RecordBatch]
 
-_MAPPED_FILES = 8192
+# A block holds part of the tally of one range of hashes, and is labelled with its first shard.
+_BLOCKS = "shard int, block binary"
+_BYTES_ADDED_AT_ONCE = 8 << 20
+_MAPPED_FILES = 16_384
 
 
 class Distinct(NamedTuple):
@@ -50,21 +65,63 @@ class Distinct(NamedTuple):
         return cls(ordered[firsts], order[firsts], place)
 
 
+class Layout(NamedTuple):
+    """``2**shard_bits`` shards. No cut makes, and no file holds, over ``2**fan_bits`` ranges."""
+
+    shard_bits: int
+    fan_bits: int
+
+    @property
+    def file_bits(self) -> int:
+        """The leading bits of a hash that choose its file."""
+        return max(min(self.shard_bits, self.fan_bits), self.shard_bits - self.fan_bits)
+
+    @property
+    def shards_per_file(self) -> int:
+        """The number of consecutive shards that one task writes."""
+        return 2 ** (self.shard_bits - self.file_bits)
+
+
 @dataclass(frozen=True)
 class HashArrays:
-    """A table of ``2**shard_bits`` shards in ``folder``, with ``width`` counts per hash."""
+    """A table in ``folder`` with ``width`` counts per hash."""
 
     folder: str
-    shard_bits: int
+    layout: Layout
     width: int
     _opening: uuid.UUID = field(default_factory=uuid.uuid4, repr=False)
 
-    def blocks(self, hashes: np.ndarray, amounts: Sequence[np.ndarray]) -> pa.RecordBatch:
-        """Pack sorted hashes and their partial counts into one compressed block per shard."""
+    def write(
+        self,
+        rows: DataFrame,
+        tally: Callable[[pa.RecordBatch], Tally],
+        measure: Callable[[np.ndarray], Sequence[int]],
+        figures: Sequence[str],
+    ) -> Row:
+        """Store the sum of the tallies of all batches of ``rows``.
+
+        Returns the totals of the ``figures``, which ``measure`` takes of each shard's counts.
+        """
+        prepare_workers(rows.sparkSession)
+
+        def write_files(batches: _Batches) -> _Batches:
+            per_file = self.layout.shards_per_file
+            for number, shards in groupby(_by_shard(batches), lambda own: own[0] // per_file):
+                for counts in self.write_file(number, shards):
+                    yield pa.record_batch([[int(x)] for x in measure(counts)], list(figures))
+
+        blocks = self._shard_blocks(rows, tally).sortWithinPartitions("shard")
+        written = blocks.mapInArrow(write_files, ", ".join(f"`{name}` long" for name in figures))
+        with freeing_shuffles(rows.sparkSession):
+            return written.agg(*map(F.sum, figures)).first()
+
+    def blocks(self, tally: Tally, bits: int) -> pa.RecordBatch:
+        """Cut a tally by the leading ``bits`` of its hashes, into one compressed block a range."""
+        hashes, amounts = tally
         names = [f"amount_{i}" for i in range(self.width)]
         rows = pa.table([hashes, *amounts], ["hash", *names])
         shards, blocks = [], []
-        for shard, part in self._by_shard(hashes):
+        for prefix, part in _ranges(hashes, bits):
             block = pa.BufferOutputStream()
             pq.write_table(
                 rows[part],
@@ -75,101 +132,217 @@ class HashArrays:
                 write_statistics=False,
                 store_schema=False,
             )
-            shards.append(shard)
+            shards.append(prefix << (self.layout.shard_bits - bits))
             blocks.append(block.getvalue().to_pybytes())
-        columns = [pa.array(shards, pa.int32()), pa.array(blocks, pa.binary())]
-        return pa.record_batch(columns, ["shard", "block"])
-
-    def write_shard(self, shard: int, blocks: Sequence[bytes]) -> np.ndarray:
-        """Add up a shard's blocks, store the sums as whole numbers, and return them by column."""
-        hashes, counts = self._add_up(blocks)
-        signature = np.zeros(len(hashes), np.uint64)
-        for column in counts:
-            signature = chain_hashes(signature, column.astype(np.uint64))
-        distinct = pa.array(signature).dictionary_encode()
-        codes = distinct.indices.to_numpy()
-        example = np.zeros(len(distinct.dictionary), np.int64)
-        example[codes] = np.arange(len(codes))
-        entries = self._remainders(hashes, len(example)) | codes.astype(np.uint64)
-        # One more row, of zeros, stands for every hash that is not stored.
-        _save(self._file(shard, "counts"), np.pad(counts[:, example], [(0, 0), (0, 1)]))
-        _save(self._file(shard, "hashes"), np.sort(entries))
-        return counts
+        return _labelled(shards, blocks)
+
+    def write_file(
+        self, number: int, shards: Iterable[tuple[int, Iterable[bytes]]]
+    ) -> Iterator[np.ndarray]:
+        """Add up the blocks of one shard after the other, and store the sums as whole numbers.
+
+        Yields each shard's counts by column. The file holds the entries of all its shards, then
+        their rows of counts, and last how many of both each shard has.
+        """
+        sizes = np.zeros((2, self.layout.shards_per_file), np.int64)
+        # The first row, of zeros, stands for every hash that is not stored.
+        rows = [np.zeros((self.width, 1), np.int64)]
+        with _new_file(self._file(number)) as stream:
+            for shard, blocks in shards:
+                hashes, sums = self._add_up(blocks)
+                counts = np.rint(sums, out=sums).astype(np.int64)
+                codes, distinct = _number_rows(counts)
+                rows.append(distinct)
+                sizes[:, shard % sizes.shape[1]] = len(hashes), distinct.shape[1]
+                stream.write(np.sort(self._remainders(hashes) & _mask(distinct.shape[1]) | codes))
+                yield counts
+            stream.write(np.append(np.concatenate(rows, axis=1), sizes))
 
     def lookup(self, hashes: np.ndarray, columns: Sequence[int]) -> np.ndarray:
         """Some ``columns`` of the counts of the sorted ``hashes``; zeros where none are stored."""
-        found = np.zeros((len(columns), len(hashes)), np.int64)
-        for shard, part in self._by_shard(hashes):
-            entries = _map(self._file(shard, "hashes"), self._opening)
-            counts = _map(self._file(shard, "counts"), self._opening)
-            if absent := counts.shape[1] - 1:
-                wanted = self._remainders(hashes[part], absent)
-                codes = entries.take(_search(entries, wanted), mode="clip") ^ wanted
-                codes = np.minimum(codes, absent).view(np.int64)
-                for values, column in zip(found, columns):
-                    values[part] = counts[column][codes]
+        found = np.empty((len(columns), len(hashes)), np.int64)
+        per_file = self.layout.shards_per_file
+        for number, part in _ranges(hashes, self.layout.file_bits):
+            file = _open(self._file(number), self._opening, per_file, self.width)
+            shards = _prefixes(hashes[part], self.layout.shard_bits) & (per_file - 1)
+            rows = file.rows_of(shards, self._remainders(hashes[part]))
+            for values, column in zip(found, columns):
+                values[part] = file.counts[column].take(rows)
         return found
 
-    def _add_up(self, blocks: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        if not blocks:
-            return np.zeros(0, np.uint64), np.zeros((self.width, 0), np.int64)
+    def _shard_blocks(self, rows: DataFrame, tally: Callable[[pa.RecordBatch], Tally]) -> DataFrame:
+        """The tallies as blocks of one shard each, in the partition of their file."""
+        layout = self.layout
+        files, file = 2**layout.file_bits, F.expr(f"int(shard DIV {layout.shards_per_file})")
+        cuts = range(layout.file_bits, 0, -layout.fan_bits)[::-1]
+
+        def tally_batches(batches: _Batches) -> _Batches:
+            for batch in batches:
+                yield self.blocks(tally(batch), cuts[0])
+
+        def cut(blocks: DataFrame, bits: int) -> DataFrame:
+            in_order = blocks.sortWithinPartitions("shard")
+            return in_order.mapInArrow(partial(self._cut_finer, bits), _BLOCKS)
+
+        blocks = rows.mapInArrow(tally_batches, _BLOCKS)
+        for coarse, fine in pairwise(cuts):
+            # A range is spread over as many tasks as it will have files.
+            salt = F.pmod(F.hash("block"), files >> coarse)
+            blocks = cut(blocks.repartitionById(files, file + salt), fine)
+        firsts = rows.sparkSession.range(0, 2**layout.shard_bits, layout.shards_per_file)
+        every_file = firsts.selectExpr("int(id)", "binary(NULL)")
+        blocks = blocks.union(every_file).repartitionById(files, file)
+        return cut(blocks, layout.shard_bits) if layout.shards_per_file > 1 else blocks
+
+    def _cut_finer(self, bits: int, batches: _Batches) -> _Batches:
+        for shard, blocks in _by_shard(batches):
+            # A range without counts stays known, so that its file is written all the same.
+            yield _labelled([shard], [None])
+            for run in _runs(blocks):
+                yield self.blocks(self._add_up(run), bits)
+
+    def _add_up(self, blocks: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
         parts = [pq.ParquetFile(pa.BufferReader(block)).read(use_threads=False) for block in blocks]
+        if not parts:
+            return np.zeros(0, np.uint64), np.zeros((self.width, 0))
         keys, *amounts = pa.concat_tables(parts).columns
         hashes, _, group = Distinct.of(keys.to_numpy())
-        counts = np.empty((self.width, len(hashes)), np.int64)
-        for total, amount in zip(counts, amounts):
-            total[:] = np.rint(np.bincount(group, amount.to_numpy()))
-        return hashes, counts
+        sums = np.empty((self.width, len(hashes)))
+        for total, amount in zip(sums, amounts):
+            total[:] = np.bincount(group, amount.to_numpy())
+        return hashes, sums
+
+    def _remainders(self, hashes: np.ndarray) -> np.ndarray:
+        return hashes << np.uint64(self.layout.shard_bits)
 
-    def _by_shard(self, hashes: np.ndarray) -> Iterator[tuple[int, slice]]:
-        shards = (hashes >> np.uint64(64 - self.shard_bits)).astype(np.int64)
-        starts = np.flatnonzero(np.diff(shards, prepend=-1)).tolist()
-        for start, end in pairwise([*starts, len(hashes)]):
-            yield int(shards[start]), slice(start, end)
+    def _file(self, number: int) -> str:
+        return f"{self.folder}/{number:06d}.hashes"
 
-    def _remainders(self, hashes: np.ndarray, codes: int) -> np.ndarray:
-        code_bits = np.uint64(codes.bit_length())
-        return hashes << np.uint64(self.shard_bits) >> code_bits << code_bits
 
-    def _file(self, shard: int, kind: str) -> str:
-        return f"{self.folder}/{shard:06d}-{kind}.npy"
+class _MappedFile(NamedTuple):
+    """A file's entries and rows of counts, where each shard's begin, and the shards' masks."""
 
+    entries: np.ndarray
+    counts: np.ndarray
+    entry_offsets: np.ndarray
+    row_offsets: np.ndarray
+    masks: np.ndarray
 
-def _search(entries: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """``np.searchsorted`` for evenly spread values, which touches two pages instead of ten."""
-    density = len(entries) / 2**64
-    at = (wanted * density).astype(np.int64)
+    def rows_of(self, shards: np.ndarray, remainders: np.ndarray) -> np.ndarray:
+        start, end = self.entry_offsets.take(shards), self.entry_offsets[1:].take(shards)
+        masks = self.masks.take(shards)
+        wanted = remainders & masks
+        at, found = _search(self.entries, wanted, start, end)
+        codes = found ^ wanted
+        is_stored = (at < end) & (codes & masks == 0)
+        return (self.row_offsets.take(shards) + codes.view(np.int64)) * is_stored
+
+
+def _prefixes(hashes: np.ndarray, bits: int) -> np.ndarray:
+    return (hashes >> np.uint64(64 - bits)).view(np.int64)
+
+
+def _ranges(hashes: np.ndarray, bits: int) -> Iterator[tuple[int, slice]]:
+    """The stretches of sorted hashes that agree in their leading ``bits``."""
+    prefixes = _prefixes(hashes, bits)
+    starts = np.flatnonzero(np.diff(prefixes, prepend=-1)).tolist()
+    for start, end in pairwise([*starts, len(hashes)]):
+        yield int(prefixes[start]), slice(start, end)
+
+
+def _labelled(shards: list[int], blocks: list[bytes | None]) -> pa.RecordBatch:
+    columns = [pa.array(shards, pa.int32()), pa.array(blocks, pa.binary())]
+    return pa.record_batch(columns, ["shard", "block"])
+
+
+def _by_shard(batches: _Batches) -> Iterator[tuple[int, Iterator[bytes]]]:
+    """Stream the blocks of each label, from rows that are sorted by it."""
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    for shard, own in groupby(rows, itemgetter(0)):
+        yield shard, (block for _, block in own if block is not None)
+
+
+def _runs(blocks: Iterable[bytes]) -> Iterator[list[bytes]]:
+    run, size = [], 0
+    for block in blocks:
+        run.append(block)
+        size += len(block)
+        if size >= _BYTES_ADDED_AT_ONCE:
+            yield run
+            run, size = [], 0
+    if run:
+        yield run
+
+
+def _number_rows(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each hash's row of counts among the distinct ones, and those by column."""
+    signature = np.zeros(counts.shape[1], np.uint64)
+    for column in counts:
+        signature = chain_hashes(signature, column.view(np.uint64))
+    distinct = pa.array(signature).dictionary_encode()
+    codes = distinct.indices.to_numpy()
+    example = np.zeros(len(distinct.dictionary), np.int64)
+    example[codes] = np.arange(len(codes))
+    return codes.astype(np.uint64), counts[:, example]
+
+
+def _mask(rows: int) -> np.uint64:
+    """The bits of an entry that are left for its hash, in a shard with so many rows of counts."""
+    return np.uint64(2**64 - 2 ** rows.bit_length())
+
+
+def _search(
+    entries: np.ndarray, wanted: np.ndarray, start: np.ndarray, end: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Where each value sorts into its own stretch of evenly spread entries, and the entry there.
+
+    Interpolating touches two pages where bisecting, which settles the few misses, touches ten.
+    """
+    density = (end - start) * 2.0**-64
+    at = start + (wanted * density).astype(np.int64)
     for _ in range(3):
         at += ((wanted - entries.take(at, mode="clip")).view(np.int64) * density).astype(np.int64)
     at -= 8
     for step in (8, 4, 2, 1):
         at += step * (entries.take(at + (step - 1), mode="clip") < wanted)
-    before, found = entries.take(at - 1, mode="clip"), entries.take(at, mode="clip")
-    astray = (found < wanted) | (before >= wanted)
-    at[astray] = np.searchsorted(entries, wanted[astray])
-    return at
+    at = np.minimum(np.maximum(at, start), end)
+    found = entries.take(at)
+    astray = (found < wanted) & (at < end) | (entries.take(at - 1) >= wanted) & (at > start)
+    for i in np.flatnonzero(astray).tolist():
+        at[i] = start[i] + entries[start[i] : end[i]].searchsorted(wanted[i])
+        found[i] = entries[at[i]]
+    return at, found
 
 
 def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(quote(uri.replace("s3a://", "s3://"), safe=":/@"))
 
 
-def _save(uri: str, values: np.ndarray) -> None:
+@contextmanager
+def _new_file(uri: str) -> Iterator[pa.NativeFile]:
     """Write under a passing name and then rename, so that a repeated task does no harm."""
     files, path = _resolve(uri)
     files.create_dir(path.rpartition("/")[0])
     attempt = f"{path}.{uuid.uuid4().hex}"
     with files.open_output_stream(attempt) as stream:
-        np.save(stream, np.ascontiguousarray(values))
+        yield stream
     files.move(attempt, path)
 
 
 @lru_cache(_MAPPED_FILES)
-def _map(uri: str, opening: uuid.UUID) -> np.ndarray:
-    """Map a file where it lies if that is mounted, and else the executor's own copy of it.
+def _open(uri: str, opening: uuid.UUID, shards: int, width: int) -> _MappedFile:
+    """A worker keeps the mapping for all tasks that use the same ``opening`` of the table."""
+    words = np.frombuffer(_map(uri, opening), np.int64)
+    entries, rows = words[-2 * shards :].reshape(2, shards)
+    counts = words[entries.sum() : -2 * shards].reshape(width, -1)
+    masks = np.array(list(map(_mask, rows.tolist())))
+    # What follows the entries lets a search read just past the last one.
+    padded = words.view(np.uint64)
+    return _MappedFile(padded, counts, offsets_of(entries), offsets_of(rows) + 1, masks)
 
-    A worker keeps the mapping for all tasks that use the same ``opening`` of the table.
-    """
+
+def _map(uri: str, opening: uuid.UUID) -> pa.Buffer:
+    """Map a file where it lies if that is mounted, and else the executor's own copy of it."""
     files, path = _resolve(uri)
     if not isinstance(files, fs.LocalFileSystem):
         copy = os.path.join(SparkFiles.getRootDirectory(), uuid.uuid5(opening, uri).hex)
@@ -180,6 +353,4 @@ def _map(uri: str, opening: uuid.UUID) -> np.ndarray:
         path = copy
     # Unlike numpy's own mapping, Arrow's does not keep a descriptor open for every file.
     with pa.memory_map(path) as mapped:
-        np.lib.format.read_magic(mapped)
-        shape, _, dtype = np.lib.format.read_array_header_1_0(mapped)
-        return np.frombuffer(mapped.read_buffer(), dtype).reshape(shape)
+        return mapped.read_buffer()

@@ -3,7 +3,7 @@
 A text's tokens are its words, with A to Z in lower case, and then one end. Before the first stand
 as many beginnings as a context needs.
 
-The orders are counted from the highest down, each by one pass over the texts and one shuffle on
+The orders are counted from the highest down, each by one pass over the texts and a shuffle on
 the n-grams' hashes. An n-gram that occurs ``c`` times adds ``1 / c`` per occurrence to the tallies
 of its first and last ``n - 1`` tokens. That turns the distinct counts of Kneser-Ney into plain
 sums, so no task ever has to see all that precedes or follows a frequent word.
@@ -22,8 +22,8 @@ from xxhash import xxh3_64_intdigest
 
 from starmart.files import Location
 from starmart.llm.arrays import chain_hashes, split_words
-from starmart.llm.hash_arrays import BLOCK_COLUMNS, Distinct, HashArrays
-from starmart.llm.runtime import batch_function, freeing_shuffles, prepare_workers
+from starmart.llm.hash_arrays import Distinct, HashArrays, Layout, Tally
+from starmart.llm.runtime import batch_function
 from starmart.scratch import scratch_path
 
 # No word holds a space, so none is hashed like these.
@@ -41,8 +41,6 @@ _SCORES = (
     " perplexity: double>"
 )
 
-_Tally = tuple[np.ndarray, list[np.ndarray]]
-
 
 class Census(NamedTuple):
     """Of one order: its distinct n-grams, their counts and occurrences, and the rarest counts."""
@@ -55,6 +53,13 @@ class Census(NamedTuple):
     thrice: int
     four_times: int
 
+    @classmethod
+    def of(cls, stored: np.ndarray) -> "Census":
+        """The census of some n-grams, from what is stored of them."""
+        counts = stored[_COUNT]
+        rare = np.bincount(counts.clip(max=5), minlength=6)[1:5]
+        return cls(np.count_nonzero(counts), counts.sum(), stored[_OCCURRENCES].sum(), *rare)
+
     def discounts(self) -> np.ndarray:
         """What is taken off a count of 0, 1, 2, and 3 or more; usual values for too little text."""
         rare = np.array([self.once, self.twice, self.thrice, self.four_times], float)
@@ -72,40 +77,47 @@ class KneserNeyModel:
     """A stored model; ``censuses`` has an entry for each order, from unigrams up."""
 
     folder: str
-    shard_bits: int
+    layout: Layout
     censuses: list[Census]
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, order: int = 3, folder: str | None = None, shard_bytes: int = 6 << 20
+        cls,
+        docs: DataFrame,
+        order: int = 3,
+        folder: str | None = None,
+        shard_bytes: int = 6 << 20,
+        fan_out: int = 128,
     ) -> "KneserNeyModel":
         """Count every n-gram of every row, repeated or not, into ``folder``, which must be new.
 
         Without a ``folder`` the model lies in the cluster's shared one until the application ends.
-        It has a shard for every ``shard_bytes`` of text or less, which bounds a task's memory. A
-        model of no documents gives every token the probability 1.
+        It has a shard for every ``shard_bytes`` of text or less, which bounds a task's memory.
+        ``fan_out`` bounds the parts that a batch's counts are cut into, and the shards in a file.
+        Neither changes a score. A model of no documents gives every token the probability 1.
         """
-        if order < 1:
-            raise ValueError("The order must be at least 1.")
+        if order < 1 or fan_out < 2:
+            raise ValueError("The order must be at least 1 and fan_out at least 2.")
         spark, texts = docs.sparkSession, docs.select("text")
         place = Location(spark, folder or scratch_path(spark, "language-model"))
         if place.exists():
             raise FileExistsError(f"{place.uri} exists already.")
         size = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0] or 0
-        shard_bits = max(1, (size // shard_bytes).bit_length())
-        tables = _tables(place.absolute(), shard_bits, order)
+        layout = Layout(max(1, (size // shard_bytes).bit_length()), fan_out.bit_length() - 1)
+        tables = _tables(place.absolute(), layout, order)
 
         censuses = [_count(texts, tables[-1], _HighestOrder(order))]
         for n in range(order - 1, 0, -1):
             censuses.insert(0, _count(texts, tables[n - 1], _OrderBelow(n + 1, tables[n])))
-        Location(spark, f"{place.uri}/model.json").write_text(json.dumps([shard_bits, censuses]))
-        return cls(place.absolute(), shard_bits, censuses)
+        Location(spark, f"{place.uri}/model.json").write_text(json.dumps([layout, censuses]))
+        return cls(place.absolute(), layout, censuses)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "KneserNeyModel":
         """Open a model that ``fit`` has stored."""
-        shard_bits, censuses = json.loads(Location(spark, f"{folder}/model.json").read_text())
-        return cls(Location(spark, folder).absolute(), shard_bits, [Census(*c) for c in censuses])
+        folder = Location(spark, folder).absolute()
+        layout, censuses = json.loads(Location(spark, f"{folder}/model.json").read_text())
+        return cls(folder, Layout(*layout), [Census(*census) for census in censuses])
 
     @property
     def train_tokens(self) -> int:
@@ -118,7 +130,7 @@ class KneserNeyModel:
         It also holds ``n_tokens``, those of them seen in training, ``n_known``, and for comparison
         the ``unigram_score`` of add-one smoothing. A null or empty text is just an end.
         """
-        tables = _tables(self.folder, self.shard_bits, len(self.censuses))
+        tables = _tables(self.folder, self.layout, len(self.censuses))
 
         def score_texts(texts: pa.Array) -> pa.Array:
             return _score(_Tokens.of(texts), tables, self.censuses)
@@ -156,7 +168,7 @@ class _HighestOrder(NamedTuple):
 
     order: int
 
-    def __call__(self, tokens: _Tokens) -> _Tally:
+    def __call__(self, tokens: _Tokens) -> Tally:
         *_, grams = tokens.grams(self.order)
         hashes, occurrences = np.unique(grams, return_counts=True)
         return hashes, [occurrences]
@@ -168,7 +180,7 @@ class _OrderBelow(NamedTuple):
     order: int
     table: HashArrays
 
-    def __call__(self, tokens: _Tokens) -> _Tally:
+    def __call__(self, tokens: _Tokens) -> Tally:
         *_, shorter, grams = tokens.grams(self.order)
         distinct, example, gram = Distinct.of(grams)
         count, occurrences = self.table.lookup(distinct, [_COUNT, _OCCURRENCES])
@@ -182,34 +194,18 @@ class _OrderBelow(NamedTuple):
         return hashes, [np.bincount(where, amount, len(hashes)) for where, amount in amounts]
 
 
-def _tables(folder: str, shard_bits: int, order: int) -> list[HashArrays]:
+def _tables(folder: str, layout: Layout, order: int) -> list[HashArrays]:
     widths = [_LOWER_WIDTH] * (order - 1) + [1]
-    return [HashArrays(f"{folder}/order-{n}", shard_bits, w) for n, w in enumerate(widths, 1)]
+    return [HashArrays(f"{folder}/order-{n}", layout, w) for n, w in enumerate(widths, 1)]
 
 
-def _count(texts: DataFrame, table: HashArrays, tally: Callable[[_Tokens], _Tally]) -> Census:
-    """Tally each batch of texts, and shuffle the tallies to the tasks that write the shards."""
-    spark = texts.sparkSession
-    prepare_workers(spark)
+def _count(texts: DataFrame, table: HashArrays, tally: Callable[[_Tokens], Tally]) -> Census:
+    """Fill the table of one order with the tallies of all texts."""
 
-    def tally_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield table.blocks(*tally(_Tokens.of(batch["text"])))
+    def tally_texts(batch: pa.RecordBatch) -> Tally:
+        return tally(_Tokens.of(batch["text"]))
 
-    def write_shard(rows: pa.Table) -> pa.Table:
-        stored = table.write_shard(rows["shard"][0].as_py(), rows["block"].drop_null().to_pylist())
-        counts = stored[_COUNT]
-        rare = np.bincount(counts.clip(max=5), minlength=6)[1:5]
-        figures = [np.count_nonzero(counts), counts.sum(), stored[_OCCURRENCES].sum(), *rare]
-        return pa.table([[int(figure)] for figure in figures], list(Census._fields))
-
-    every_shard = spark.range(2**table.shard_bits).selectExpr("int(id) AS shard")
-    blocks = texts.mapInArrow(tally_batches, BLOCK_COLUMNS)
-    blocks = blocks.unionByName(every_shard, allowMissingColumns=True)
-    shards = blocks.repartitionById(2**table.shard_bits, "shard").groupBy("shard")
-    written = shards.applyInArrow(write_shard, ", ".join(f"`{f}` long" for f in Census._fields))
-    with freeing_shuffles(spark):
-        return Census(*written.agg(*map(F.sum, Census._fields)).first())
+    return Census(*table.write(texts, tally_texts, Census.of, Census._fields))
 
 
 def _score(tokens: _Tokens, tables: list[HashArrays], censuses: list[Census]) -> pa.Array:

@@ -3,7 +3,15 @@ import pytest
 from pyarrow import fs
 
 from starmart.llm import hash_arrays
-from starmart.llm.hash_arrays import Distinct, HashArrays
+from starmart.llm.hash_arrays import Distinct, HashArrays, Layout
+
+
+def write_thrice(table, tally):
+    blocks = table.blocks(tally, table.layout.shard_bits).to_pydict()
+    shards = [(shard, [block] * 3) for shard, block in zip(blocks["shard"], blocks["block"])]
+    for number in range(2**table.layout.file_bits):
+        own = [shard for shard in shards if shard[0] // table.layout.shards_per_file == number]
+        list(table.write_file(number, own))
 
 
 def test_hashes_that_differ_only_in_their_lowest_bits_stay_apart():
@@ -14,18 +22,32 @@ def test_hashes_that_differ_only_in_their_lowest_bits_stay_apart():
 
 
 @pytest.mark.parametrize("mounted", [True, False])
-def test_partial_counts_are_summed_and_found_again(tmp_path, monkeypatch, mounted):
+@pytest.mark.parametrize("layout", [Layout(2, 7), Layout(6, 3), Layout(2, 1)])
+def test_partial_counts_are_summed_and_found_again(tmp_path, monkeypatch, mounted, layout):
     if not mounted:
         remote = fs.SubTreeFileSystem("/", fs.LocalFileSystem())
         monkeypatch.setattr(hash_arrays, "_resolve", lambda uri: (remote, uri.partition(":/")[2]))
-    table = HashArrays(f"file:{tmp_path}", shard_bits=2, width=2)
+    table = HashArrays(f"file:{tmp_path}", layout, width=2)
     hashes = np.sort(np.random.default_rng(0).integers(3 << 62, size=20_000, dtype=np.uint64))
     stored = hashes[::2].copy()
-    blocks = table.blocks(stored, [np.arange(10_000) / 3, np.ones(10_000)]).to_pydict()
-    by_shard = dict(zip(blocks["shard"], blocks["block"]))
-    for shard in range(4):
-        table.write_shard(shard, [by_shard[shard]] * 3 if shard in by_shard else [])
+    write_thrice(table, (stored, [np.arange(10_000) / 3, np.ones(10_000)]))
 
     found = table.lookup(np.append(hashes, np.uint64(2**64 - 1)), [0, 1])
     assert found[:, :-1:2].tolist() == [list(range(10_000)), [3] * 10_000]
     assert not found[:, 1::2].any() and not found[:, -1].any()
+
+
+def test_a_hash_is_not_mistaken_for_its_like_in_a_neighbouring_shard(tmp_path):
+    table = HashArrays(f"file:{tmp_path}", Layout(4, 2), width=1)
+    crowded = [i << 12 for i in range(300)] + [2**60 - 2**12]
+    asked = [shard << 60 | rest for shard in range(16) for rest in crowded]
+    stored = {own: place for place, own in enumerate(asked, 1) if own >> 60 in (1, 2, 7, 8, 15)}
+    write_thrice(table, (np.array(list(stored), np.uint64), [np.array(list(stored.values()))]))
+    [found] = table.lookup(np.array(asked, np.uint64), [0])
+    assert found.tolist() == [3 * stored.get(own, 0) for own in asked]
+
+
+def test_runs_keep_every_block_and_end_at_their_size(monkeypatch):
+    monkeypatch.setattr(hash_arrays, "_BYTES_ADDED_AT_ONCE", 3)
+    runs = hash_arrays._runs([b"a", b"bc", b"defg", b"h"])
+    assert list(runs) == [[b"a", b"bc"], [b"defg"], [b"h"]]

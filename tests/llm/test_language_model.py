@@ -87,6 +87,18 @@ def test_scores_equal_the_textbook_models(order, configure):
     assert_rows(scored(model, texts), [(i, *plain.scores(text)) for i, text in enumerate(texts)])
 
 
+@pytest.mark.parametrize(
+    ("training", "shard_bytes"),
+    [([skewed_text(i, 300) for i in range(40)], 4000), (["a a a a"], 1)],
+)
+def test_counts_that_are_cut_several_times_give_the_same_model(tmp_path, training, shard_bytes):
+    folder = tmp_path / "model"
+    model = KneserNeyModel.fit(documents(training), 2, str(folder), shard_bytes, fan_out=2)
+    assert model.layout == (4, 1) and len(list(folder.glob("order-2/*"))) == 8
+    texts, plain = [*training, skewed_text(99, 500)], PlainKneserNey(training, 2)
+    assert_rows(scored(model, texts), [(i, *plain.scores(text)) for i, text in enumerate(texts)])
+
+
 def test_the_textbook_model_is_a_distribution():
     plain = PlainKneserNey([skewed_text(i, 200) for i in range(9)], 3)
     for context in [(BEGINNING, BEGINNING), (b"w1", b"w2"), (b"unseen", b"w1")]:
