@@ -14,6 +14,7 @@ from starmart.functions import date_key, month_key
 from starmart.operators import HotKeys, join_header_lines, lookup, lookup_date_keys, project
 from starmart.parallel import together
 from starmart.scratch import pin
+from starmart.sizes import fits_broadcast
 from starmart.sources import Tables
 
 SALES_COLUMNS = (
@@ -131,10 +132,14 @@ class SalesLookups(NamedTuple):
     def facts(self, orders: DataFrame, lines: DataFrame, hot: SalesSkew | None = None) -> DataFrame:
         """``SALES_COLUMNS`` and the source's ``order_date`` for each line of the ``orders``.
 
-        Lines meet the products while they are still narrow, and are widened by the last join only.
+        Lines are shuffled as narrow as they can be. They meet products that Spark broadcasts last
+        of all, and a larger catalogue before the headers widen them.
         """
         hot = hot or SalesSkew.of(orders, lines, self.customers, self.products)
         headers = self.keyed_orders(orders, hot.customers)
-        costed = self.costed_lines(lines, hot.products)
-        paired = join_header_lines(headers, costed, "order_number", hot.orders)
-        return project(line_measures(paired), [*SALES_COLUMNS, "order_date"])
+        with_headers = partial(join_header_lines, headers, on="order_number", hot_keys=hot.orders)
+        if fits_broadcast(self.products):
+            sales = self.costed_lines(with_headers(lines), hot_keys=False)
+        else:
+            sales = with_headers(self.costed_lines(lines, hot.products))
+        return project(line_measures(sales), [*SALES_COLUMNS, "order_date"])

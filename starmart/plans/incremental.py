@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starmart.models import NaturalStar, Star
 from starmart.models.facts import DEFAULT_PERIOD, SALES_PERIODS, with_period
 from starmart.operators import require_keys, rows_with_keys
+from starmart.parallel import together
 from starmart.scratch import releasing_pins
 from starmart.sources import KeyedTable, Schema, Tables
 from starmart.sources.rewrite import finish_rewrite, rewrite
@@ -22,11 +23,13 @@ def store_sales_fact(
     """Store the whole sales fact, with the source's ``order_date`` and partitioned by ``period``.
 
     That is ``"order_month"`` or ``"order_day"``. By default the table keeps the period it has, and
-    a new table gets months.
+    a new table gets months. The periods are counted, which can spare the finished rows a shuffle.
     """
     period = period or _stored_period(target, table) or DEFAULT_PERIOD
+    periods = with_period(star.raw["raw_orders"], period).select(period).distinct()
     with releasing_pins():
-        target.materialize_table(table, with_period(star.dated_sales(), period), period)
+        sales, period_count = together(target.spark, star.dated_sales, periods.count)
+        target.materialize_table(table, with_period(sales, period), period, None, period_count)
 
 
 def refresh_sales_fact(

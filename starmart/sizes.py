@@ -7,3 +7,9 @@ def input_megabytes(df: DataFrame) -> int:
     """The total size of the tables that ``df`` reads. One of unknown size counts as enormous."""
     inputs = df._jdf.queryExecution().analyzed().collectLeaves()
     return sum(inputs.apply(i).stats().sizeInBytes() for i in range(inputs.size())) // 2**20
+
+
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether ``df`` is within the size up to which this session joins a table by broadcast."""
+    limit = df.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit

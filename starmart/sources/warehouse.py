@@ -2,6 +2,7 @@
 
 import atexit
 import hashlib
+import math
 import re
 import uuid
 from collections.abc import Collection
@@ -15,12 +16,20 @@ from pyspark.sql.types import StructType
 from starmart.files import Location
 from starmart.functions.columns import quoted, sql_text
 from starmart.scratch import scratch_folder
+from starmart.session import temporary_setting
+from starmart.sizes import input_megabytes
 from starmart.sources.tables import align_by_name
 from starmart.sources.versions import SLOT_CONTENT, SLOTS, ChangeLog, Version
 
 # A table with a change log is a view over two tables, whose names end like this.
 PART_SUFFIXES = _STORED, _CHANGES = "__stored", "__changes"
 
+# A task fills this many partitions at once, without sorting its rows. Each open file holds its
+# current row group and its dictionaries in memory, so those are kept small.
+_MOST_OPEN_FILES = 64
+_SMALL_BUFFERS = {"parquet.block.size": 4 * 2**20, "parquet.dictionary.page.size": 64 * 2**10}
+_INPUT_MEGABYTES_PER_WRITER = 128
+
 
 class Schema:
     """A catalog schema, created if missing, that keeps each table in a folder under ``location``.
@@ -82,10 +91,15 @@ class Schema:
         df: DataFrame,
         partition_by: str | None = None,
         log: ChangeLog | None = None,
+        partition_count: int | None = None,
     ) -> None:
-        """Store ``df``, which may read the table, in place of its rows, changes and definition."""
+        """Store ``df``, which may read the table, in place of its rows, changes and definition.
+
+        A shuffle first gathers each partition's rows into few files. A large table is spared that
+        if its expected ``partition_count`` is low enough for every task to write a file to each.
+        """
         version = self._next_version(table, df.schema.toNullable().toDDL(), partition_by)
-        _write(df, version)
+        _write(df, version, partition_count)
         self._publish(table, version, log)
 
     def materialize_view(self, view: str, query: str) -> None:
@@ -212,9 +226,30 @@ def _stamp(version: Version, log: ChangeLog | None) -> str:
     return f"version {version.number}{' with changes' if log else ''}"
 
 
-def _write(df: DataFrame, version: Version) -> None:
-    rows = df.hint("rebalance", version.partition_by) if version.partition_by else df
-    writer = rows.write.option("partitionOverwriteMode", "STATIC")
+def _write(df: DataFrame, version: Version, partition_count: int | None = None) -> None:
+    """Write a version's rows. Partitions of less than a megabyte are not worth a file per task."""
+    if not version.partition_by:
+        _write_files(df, version)
+    elif partition_count and partition_count <= min(_MOST_OPEN_FILES, input_megabytes(df)):
+        _write_unshuffled(df, version)
+    else:
+        _write_files(df.hint("rebalance", version.partition_by), version)
+
+
+def _write_unshuffled(df: DataFrame, version: Version) -> None:
+    """Write from tasks that keep all cores busy, but are few enough to fill sizeable files."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    waves = math.ceil(input_megabytes(df) / (cores * _INPUT_MEGABYTES_PER_WRITER))
+    rows = df.coalesce(min(cores * waves, 2**31 - 1))
+    # Spark starts to sort as soon as it reaches this limit.
+    limit = "spark.sql.maxConcurrentOutputFileWriters"
+    with temporary_setting(df.sparkSession, limit, str(_MOST_OPEN_FILES + 1)):
+        _write_files(rows, version, **_SMALL_BUFFERS)
+
+
+def _write_files(df: DataFrame, version: Version, **options: int) -> None:
+    codec = df.sparkSession.conf.get("spark.sql.parquet.compression.codec", "zstd")
+    writer = df.write.options(partitionOverwriteMode="STATIC", compression=codec, **options)
     writer.parquet(version.folder, mode="overwrite", partitionBy=version.partition_by)
 
 
