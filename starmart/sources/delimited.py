@@ -30,6 +30,9 @@ _FIELD = "(`[^`]*`|[^`|]*)"
 _CONTENT_AND_PIPE = r"`?((?<=`)[^`]*|[^`|]*)`?\|"
 _DAY = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
+# A gzip file is read by a single task, so none may grow with its table.
+_LINES_PER_GZIP_FILE = 500_000
+
 # How a value of each type must be written.
 _SPELLINGS = (
     (IntegralType, "-?[0-9]+"),
@@ -44,19 +47,23 @@ class BulkLoadError(ValueError):
     """A file holds a line that does not fit its table."""
 
 
-def export_delimited(df: DataFrame, folder: str) -> None:
+def export_delimited(df: DataFrame, folder: str, gzip: bool = False) -> None:
     """Clean the text of ``df`` and write it to ``folder``, replacing an earlier export."""
-    write_delimited(sanitize_strings(df), folder)
+    write_delimited(sanitize_strings(df), folder, gzip)
 
 
-def write_delimited(df: DataFrame, folder: str) -> None:
+def write_delimited(df: DataFrame, folder: str, gzip: bool = False) -> None:
     """Write ``df`` as it is. Text with a line break or a backtick cannot be written and fails.
 
-    A folder that holds anything but an earlier export is refused rather than replaced.
+    A folder that holds anything but an earlier export is refused rather than replaced. With
+    ``gzip`` the files are compressed; the readers here take both kinds.
     """
-    Location(df.sparkSession, folder).require_only_output("part-*.txt")
+    Location(df.sparkSession, folder).require_only_output("part-*.txt", "part-*.txt.gz")
     fields = [_written(column, opens_line=i == 0) for i, column in enumerate(df.schema)]
-    df.selectExpr(f"concat_ws('|', {', '.join(fields)})").write.mode("overwrite").text(folder)
+    writer = df.selectExpr(f"concat_ws('|', {', '.join(fields)})").write.mode("overwrite")
+    if gzip:
+        writer = writer.options(compression="gzip", maxRecordsPerFile=_LINES_PER_GZIP_FILE)
+    writer.text(folder)
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,3 +1,4 @@
+import gzip
 from collections import ChainMap, Counter
 
 import pytest
@@ -9,7 +10,7 @@ from starmart import plans, quality
 from starmart.models import STAR_TABLES, GeneratedStar, NaturalStar
 from starmart.models.facts import with_period
 from starmart.scratch import scratch_folder
-from starmart.sources import Schema
+from starmart.sources import Schema, delimited
 from tests.support import assert_rows, final_plan, jan
 
 
@@ -106,6 +107,25 @@ def test_a_bulk_landing_defines_its_own_tables_after_any_other(awkward, warehous
     assert_rows(*(source["raw_orders"].select("order_number") for source in (landing, awkward)))
 
 
+def test_a_bulk_landing_stages_compressed_files_of_bounded_length(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(delimited, "_LINES_PER_GZIP_FILE", 1000, raising=False)
+    rows = spark.range(3000, numPartitions=1).selectExpr("id", "'On|Hold' AS status")
+    staged = tmp_path / "raw_orders"
+    delimited.export_delimited(rows, str(staged))
+    plain_size = sum(file.stat().st_size for file in staged.glob("part-*"))
+    for _ in range(2):
+        source = {"raw_orders": rows}
+        plans.land_tables_in_bulk(source, str(tmp_path), warehouse.landing, list(source))
+    files = sorted(staged.glob("part-*"))
+    assert sum(file.stat().st_size for file in files) < plain_size / 2
+    assert [gzip.decompress(file.read_bytes()).decode().splitlines() for file in files] == [
+        [f"{n}|On Hold" for n in range(first, first + 1000)] for first in (0, 1000, 2000)
+    ]
+    assert_rows(warehouse.landing["raw_orders"], [(n, "On Hold") for n in range(3000)])
+
+
 def test_a_build_leaves_no_intermediate_tables(spark, awkward, warehouse):
     target = warehouse.generated_star
     before = scratch_folder(spark).count("*")
